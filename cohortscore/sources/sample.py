@@ -1,0 +1,138 @@
+"""Made-up cohorts with a known signal, for trying the jobs out and for testing that a model learns.
+
+Every value is a function of the seed and the row's key, so a sample is the same however it is
+partitioned and after any retry.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortscore.functions.values import finite, flag, or_zero
+from cohortscore.schema import COHORT_DATE, COHORT_KEY, TARGET, UNLABELLED_COHORT_SCHEMA, USER_ID
+
+FIRST_USER_ID = 100_000
+SAMPLE_DAY = date(2026, 1, 27)
+
+# Features with a few values, and the share of each value.
+SHARES = {
+    "recharge_count_on_day": {1: 0.72, 2: 0.18, 3: 0.07, 4: 0.03},
+    "has_used_coupon_on_day": {0: 0.68, 1: 0.32},
+    "has_done_promo_recharge": {0: 0.76, 1: 0.24},
+    "is_free_consultation_taken": {0: 0.35, 1: 0.65},
+    "has_push_enabled": {0: 0.18, 1: 0.82},
+    "country": {"India": 0.76, "USA": 0.08, "UAE": 0.07, "Canada": 0.05, "UK": 0.04},
+    "device_type": {"Android": 0.78, "iOS": 0.17, "Web": 0.05},
+    "acquisition_source": {"Organic": 0.38, "Google Ads": 0.22, "Meta Ads": 0.18, "Referral": 0.09, "CRM": 0.13},
+    "campaign_group": {"Brand": 0.22, "Performance": 0.34, "Remarketing": 0.18, "Influencer": 0.10, "Unmapped": 0.16},
+    "city_tier": {"Tier 1": 0.36, "Tier 2": 0.42, "Tier 3": 0.22},
+}
+
+# Poisson-distributed counts, and their means.
+MEAN_COUNTS = {
+    "lifetime_recharge_count_before_day": 2.2,
+    "sessions_last_7d": 4.5,
+    "app_launches_last_7d": 6.0,
+    "notifications_clicked_last_7d": 1.1,
+    "consultations_last_7d": 1.5,
+}
+
+# Gamma-distributed amounts: shape, scale, decimal places, and the count that the amount is per.
+AMOUNTS = {
+    "recharge_amount_on_day": (2.2, 250, 0, None),
+    "wallet_balance_after_recharge": (1.8, 120, 0, None),
+    "lifetime_recharge_amount_before_day": (2.0, 300, 0, "lifetime_recharge_count_before_day"),
+    "paid_consult_minutes_last_7d": (1.7, 5, 1, "consultations_last_7d"),
+}
+
+MAX_TENURE_DAYS = 540
+RATING_MEAN, RATING_DEVIATION = 4.0, 0.9
+
+# The planted log-odds of paying again: a constant, a weight per unit of a number, a bonus per category.
+BASE_LOG_ODDS = -2.4
+UNIT_EFFECTS = {
+    "recharge_amount_on_day": 0.004,
+    "recharge_count_on_day": 0.28,
+    "sessions_last_7d": 0.08,
+    "notifications_clicked_last_7d": 0.10,
+    "consultations_last_7d": 0.16,
+    "has_push_enabled": 0.10,
+    "has_done_promo_recharge": -0.18,
+    "has_used_coupon_on_day": -0.12,
+}
+CATEGORY_EFFECTS = {
+    ("acquisition_source", "CRM"): 0.25,
+    ("acquisition_source", "Referral"): 0.25,
+    ("device_type", "iOS"): 0.15,
+}
+
+
+def sample_cohort(spark: SparkSession, rows: int, seed: int = 42, day: date = SAMPLE_DAY) -> DataFrame:
+    """An unlabelled cohort of ``rows`` made-up users."""
+    users = spark.range(FIRST_USER_ID, FIRST_USER_ID + rows)
+    return with_sample_features(users.select(F.col("id").alias(USER_ID), F.lit(day).alias(COHORT_DATE)), seed)
+
+
+def with_sample_features(members: DataFrame, seed: int = 42) -> DataFrame:
+    """A standard cohort with the ids and dates of ``members`` and made-up values for every feature."""
+    counts = {name: _Draw(seed, name).poisson(mean) for name, mean in MEAN_COUNTS.items()}
+    choices = {name: _Draw(seed, name).choice(shares) for name, shares in SHARES.items()}
+    amounts = {
+        name: F.bround(_Draw(seed, name).gamma(shape) * scale * (F.col(per) if per else 1), places)
+        for name, (shape, scale, places, per) in AMOUNTS.items()
+    }
+    rating = RATING_MEAN + RATING_DEVIATION * _Draw(seed, "rating").normal()
+    others = {
+        "days_since_signup": F.floor(_Draw(seed, "tenure").uniform() * MAX_TENURE_DAYS),
+        "avg_consult_rating": F.bround(F.least(F.greatest(rating, F.lit(1.0)), F.lit(5.0)), 1),
+    }
+    rows = members.select(*COHORT_KEY).withColumns({**counts, **choices, **others}).withColumns(amounts)
+    return rows.to(UNLABELLED_COHORT_SCHEMA)
+
+
+def planted_probability() -> Column:
+    """The true chance of paying again in a sample. A missing feature adds nothing to it."""
+    numbers = sum(weight * or_zero(finite(name)) for name, weight in UNIT_EFFECTS.items())
+    categories = sum(bonus * flag(F.col(name) == value) for (name, value), bonus in CATEGORY_EFFECTS.items())
+    return 1 / (1 + F.exp(-(BASE_LOG_ODDS + numbers + categories)))
+
+
+def with_sample_target(cohort: DataFrame, seed: int = 42) -> DataFrame:
+    """Add a made-up 0/1 target, drawn with the ``planted_probability``."""
+    return cohort.withColumn(TARGET, flag(_Draw(seed, TARGET).uniform() < planted_probability()))
+
+
+@dataclass(frozen=True)
+class _Draw:
+    """Random values for one purpose, independent of the draws for any other."""
+
+    seed: int
+    purpose: str
+
+    def uniform(self, part: int = 0) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{self.seed} {self.purpose} {part}"), *COHORT_KEY), 12)
+        return (bits + 0.5) / 2.0**52
+
+    def normal(self) -> Column:
+        """The Box-Muller transform."""
+        return F.sqrt(-2 * F.log(self.uniform(0))) * F.cos(math.tau * self.uniform(1))
+
+    def gamma(self, shape: float) -> Column:
+        """The Wilson-Hilferty approximation, at scale 1."""
+        spread = 1 / (9 * shape)
+        return shape * F.greatest(1 - spread + math.sqrt(spread) * self.normal(), F.lit(0.0)) ** 3
+
+    def choice(self, shares: Mapping) -> Column:
+        draw, upper_ends = self.uniform(), list(accumulate(shares.values()))[:-1]
+        return F.lit(list(shares))[F.size(F.filter(F.lit(upper_ends), lambda end: end < draw))]
+
+    def poisson(self, mean: float) -> Column:
+        reachable = range(math.ceil(mean + 8 * math.sqrt(mean)) + 1)
+        return self.choice({count: math.exp(-mean) * mean**count / math.factorial(count) for count in reachable})
