@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,19 @@ def dated_between(timestamp: str, first_day: date | None = None, last_day: date
     return test
 
 
+def is_one_of_days(day: Column, days: Iterable[date]) -> Column:
+    """Membership in a set of days, as one range test per run of consecutive days, which Parquet can use."""
+    test = F.lit(False)
+    for _, run in groupby(enumerate(sorted(days)), key=lambda entry: entry[1].toordinal() - entry[0]):
+        consecutive = [member for _, member in run]
+        test |= day.between(consecutive[0], consecutive[-1])
+    return test
+
+
+def monday_of(day: date) -> date:
+    return day - timedelta(days=day.weekday())
+
+
 def shift_day(day: date | None, days: int) -> date | None:
     """Move one end of a range of days; an open end stays open."""
     return None if day is None else day + timedelta(days=days)

@@ -116,7 +116,9 @@ def learn_slots(training: DataFrame, features: FeatureSet) -> list[Slot]:
 def fill_numbers(cohort: DataFrame, features: Sequence[str], medians: Mapping[str, float]) -> DataFrame:
     """The features as doubles, with null, NaN and infinities filled; all null if there is no median."""
     dropped = F.lit(None).cast("double")
-    return cohort.withColumns({name: _filled_number(name, medians) if name in medians else dropped for name in features})
+    return cohort.withColumns(
+        {name: _filled_number(name, medians) if name in medians else dropped for name in features}
+    )
 
 
 def fill_categories(cohort: DataFrame, features: Sequence[str], fills: Mapping[str, str]) -> DataFrame:
@@ -130,7 +132,8 @@ def fill_categories(cohort: DataFrame, features: Sequence[str], fills: Mapping[s
 def nonzero_slots(encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The input matrix in long form: ``keep``, ``slot`` and ``slot_value`` for every entry that is not 0."""
     vector, kept = F.unwrap_udt(VECTOR), [column(name) for name in keep]
-    stored = encoded.select(*kept, vector["indices"].alias("_slots"), F.posexplode(vector["values"]).alias("_n", "slot_value"))
+    entries = F.posexplode(vector["values"]).alias("_n", "slot_value")
+    stored = encoded.select(*kept, vector["indices"].alias("_slots"), entries)
     # A dense vector stores no indices.
     slot = F.coalesce(F.get("_slots", F.col("_n")), F.col("_n"))
     return stored.where(F.col("slot_value") != 0).select(*kept, slot.alias("slot"), "slot_value")

@@ -24,7 +24,7 @@ from cohortscore.sources.storage import read_text, use_shared_checkpoints, write
 LABEL = "_label"
 
 _MANIFEST, _CLASSIFIER = "model.json", "classifier"
-_WORKING_COLUMNS = {"rawPredictionCol": "_margin", "probabilityCol": "_probability", "predictionCol": "_class"}
+_MARGIN, _PROBABILITY, _CLASS = "_margin", "_probability", "_class"
 
 # Training makes hundreds of passes, so its tasks should be neither tiny nor too large to cache.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 1_000_000
@@ -47,8 +47,8 @@ class PropensityModel:
         return self.score_encoded(self.encoding.transform(cohort), name).drop(VECTOR)
 
     def score_encoded(self, encoded: DataFrame, name: str = SCORE) -> DataFrame:
-        probability = vector_to_array(F.col(_WORKING_COLUMNS["probabilityCol"]))[1]
-        return self.classifier.transform(encoded).withColumn(name, probability).drop(*_WORKING_COLUMNS.values())
+        probability = vector_to_array(F.col(_PROBABILITY))[1]
+        return self.classifier.transform(encoded).withColumn(name, probability).drop(_MARGIN, _PROBABILITY, _CLASS)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model under ``path``, replacing an earlier one."""
@@ -128,9 +128,8 @@ class TrainingSet:
         however rare repeaters are, but they are not the rates at which users repeat.
         """
         examples = as_examples(self._matrix, target or self._default_target, balanced)
-        estimator = learner.estimator().setParams(
-            featuresCol=VECTOR, labelCol=LABEL, weightCol=CLASS_WEIGHT, **_WORKING_COLUMNS
-        )
+        estimator = learner.estimator().setFeaturesCol(VECTOR).setLabelCol(LABEL).setWeightCol(CLASS_WEIGHT)
+        estimator.setRawPredictionCol(_MARGIN).setProbabilityCol(_PROBABILITY).setPredictionCol(_CLASS)
         return PropensityModel(self.encoding, learner, estimator.fit(examples))
 
 

@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscore.functions.days import monday_of
 from cohortscore.functions.values import column
 from cohortscore.model.learners import BoostedTrees, Learner
 from cohortscore.model.propensity import PropensityModel, TrainingSet, as_examples, train_model
@@ -118,7 +119,8 @@ def weekly_backtest(
     daily_classes = rows.groupBy(day, column(roles.target)).count().collect()
 
     def tagged(scored: DataFrame, monday: date | None, train_rows: int) -> DataFrame:
-        return scored.withColumns({"week_start": F.lit(monday).cast("date"), "train_rows": F.lit(train_rows).cast("long")})
+        tags = {"week_start": F.lit(monday).cast("date"), "train_rows": F.lit(train_rows).cast("long")}
+        return scored.withColumns(tags)
 
     def score_week(monday: date, known_before: date, train_rows: int) -> DataFrame:
         model = train_model(rows.where(day < known_before), learner, roles=roles)
@@ -126,7 +128,7 @@ def weekly_backtest(
         return tagged(model.score(week, roles.score), monday, train_rows)
 
     weeks = []
-    for monday in sorted({cohort_day - timedelta(days=cohort_day.weekday()) for cohort_day, _, _ in daily_classes}):
+    for monday in sorted({monday_of(cohort_day) for cohort_day, _, _ in daily_classes}):
         known_before = monday - timedelta(days=horizon)
         known: Counter[int] = Counter()
         for cohort_day, label, size in daily_classes:

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from cohortscore.functions.days import dated_between, shift_day
 from cohortscore.functions.values import flag, or_zero
-from cohortscore.operators.cohorts import payments
-from cohortscore.operators.joins import join_lookup
+from cohortscore.operators.cohorts import payments, select_cohort
+from cohortscore.operators.joins import fits_broadcast, join_lookup
 from cohortscore.schema import COHORT_DATE, COHORT_KEY, STANDARD_FEATURES, TARGET, USER_ID
+from cohortscore.sources.storage import checkpoint
 from cohortscore.sources.tables import RawLogs
 
 LOOKBACK_DAYS = 7
@@ -93,7 +94,7 @@ def profile_features(
 ) -> DataFrame:
     """Tenure, device, location and acquisition of each cohort row, as they stood on its day."""
     rows = _cohort_rows([_membership_group(recharges, days), _profile_group(user_profiles, days)], days)
-    return _in_cohort_order(with_campaign(rows, campaigns))
+    return _in_cohort_order(_unpack_profile(rows, campaigns))
 
 
 def build_cohort(logs: RawLogs, days: CohortDays = ALL_DAYS, targets: dict[str, int] | None = None) -> DataFrame:
@@ -108,12 +109,13 @@ def build_cohort(logs: RawLogs, days: CohortDays = ALL_DAYS, targets: dict[str,
         _consultation_group(logs.consultations, days),
         _profile_group(logs.user_profiles, days),
     ]
-    return _in_cohort_order(with_campaign(_cohort_rows(groups, days), logs.campaigns))
+    return _in_cohort_order(_unpack_profile(_cohort_rows(groups, days), logs.campaigns))
 
 
 def build_day_cohort(logs: RawLogs, day: date, horizon: int | None = None) -> DataFrame:
     """One day's cohort: a training table if a horizon is given, else a prediction table."""
-    return build_cohort(logs, CohortDays(day, day), None if horizon is None else {TARGET: horizon})
+    targets = None if horizon is None else {TARGET: horizon}
+    return build_cohort(_narrowed_to_members(logs, day), CohortDays(day, day), targets)
 
 
 def with_campaign(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -134,6 +136,18 @@ def engagement_counts() -> list[Column]:
     return [F.count_if(F.col("event_type") == kind).alias(name) for name, kind in ENGAGEMENT_EVENTS.items()]
 
 
+def _narrowed_to_members(logs: RawLogs, day: date) -> RawLogs:
+    """Drop other users' log rows before any shuffle, if the day's members are few enough to broadcast.
+
+    Otherwise those rows fall away later, with the same result.
+    """
+    members = checkpoint(select_cohort(logs.recharges, day).select(USER_ID))
+    if not fits_broadcast(members):
+        return logs
+    by_user = (logs.recharges, logs.app_events, logs.consultations, logs.user_profiles)
+    return RawLogs(*(log.join(F.broadcast(members), USER_ID, "left_semi") for log in by_user), logs.campaigns)
+
+
 def _cohort_rows(groups: Sequence[FeatureGroup], days: CohortDays) -> DataFrame:
     """Evaluate the groups' features on their joint timeline and keep the rows of payment days."""
     timeline = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (group.daily for group in groups))
@@ -152,6 +166,15 @@ def _over_days(start: int, end: int) -> WindowSpec:
     return Window.partitionBy(USER_ID).orderBy("_day_number").rangeBetween(start, end)
 
 
+def _sum_before(name: str, days_back: int = 1) -> Column:
+    return or_zero(F.sum(name).over(_over_days(Window.unboundedPreceding, -days_back)))
+
+
+def _recent_sum(name: str) -> Column:
+    """The sum over the look-back days. Two running sums are cheaper than a sliding frame."""
+    return _sum_before(name) - _sum_before(name, LOOKBACK_DAYS + 1)
+
+
 def _membership_group(recharges: DataFrame, days: CohortDays) -> FeatureGroup:
     paid = payments(recharges, days.first, days.last)
     return FeatureGroup(paid.groupBy(*COHORT_KEY).agg(F.count("*").alias("_payments")), {})
@@ -173,15 +196,14 @@ def _payment_group(recharges: DataFrame, days: CohortDays, targets: dict[str, in
         F.bool_or("_coupon").alias("_coupon"),
         F.bool_or("is_promo").alias("_promo"),
     )
-    before, through = _over_days(Window.unboundedPreceding, -1), _over_days(Window.unboundedPreceding, 0)
     features = {
         "recharge_amount_on_day": or_zero("_amount").cast("double"),
         "recharge_count_on_day": F.col("_payments"),
         "wallet_balance_after_recharge": F.col("_balance").cast("double"),
-        "lifetime_recharge_count_before_day": or_zero(F.sum("_payments").over(before)),
-        "lifetime_recharge_amount_before_day": or_zero(F.sum("_amount").over(before)).cast("double"),
+        "lifetime_recharge_count_before_day": _sum_before("_payments"),
+        "lifetime_recharge_amount_before_day": _sum_before("_amount").cast("double"),
         "has_used_coupon_on_day": flag(F.col("_coupon")),
-        "has_done_promo_recharge": flag(F.bool_or("_promo").over(through)),
+        "has_done_promo_recharge": flag(F.bool_or("_promo").over(_over_days(Window.unboundedPreceding, 0))),
     }
     labels = {name: flag(F.count("_payments").over(_over_days(1, horizon)) > 0) for name, horizon in targets.items()}
     return FeatureGroup(daily, {**features, **labels})
@@ -195,8 +217,7 @@ def _engagement_group(app_events: DataFrame, days: CohortDays) -> FeatureGroup:
         .groupBy(*COHORT_KEY)
         .agg(*engagement_counts())
     )
-    recent = _over_days(-LOOKBACK_DAYS, -1)
-    return FeatureGroup(daily, {f"{name}_last_7d": or_zero(F.sum(name).over(recent)) for name in ENGAGEMENT_EVENTS})
+    return FeatureGroup(daily, {f"{name}_last_7d": _recent_sum(name) for name in ENGAGEMENT_EVENTS})
 
 
 def _consultation_group(consultations: DataFrame, days: CohortDays) -> FeatureGroup:
@@ -213,10 +234,10 @@ def _consultation_group(consultations: DataFrame, days: CohortDays) -> FeatureGr
             F.bool_or("is_free").alias("_free_call"),
         )
     )
-    recent, before = _over_days(-LOOKBACK_DAYS, -1), _over_days(Window.unboundedPreceding, -1)
+    before = _over_days(Window.unboundedPreceding, -1)
     features = {
-        "consultations_last_7d": or_zero(F.sum("_calls").over(recent)),
-        "paid_consult_minutes_last_7d": or_zero(F.sum("_paid_seconds").over(recent)) / 60,
+        "consultations_last_7d": _recent_sum("_calls"),
+        "paid_consult_minutes_last_7d": _recent_sum("_paid_seconds") / 60,
         "avg_consult_rating": F.try_divide(F.sum("_stars").over(before), F.sum("_ratings").over(before)),
         "is_free_consultation_taken": flag(F.bool_or("_free_call").over(before)),
     }
@@ -231,10 +252,14 @@ def _profile_group(user_profiles: DataFrame, days: CohortDays) -> FeatureGroup:
         .groupBy(USER_ID, days.day_of("updated_at"))
         .agg(F.max_by(version, "updated_at").alias("_profile"))
     )
-    profile = F.last("_profile", ignorenulls=True).over(_over_days(Window.unboundedPreceding, 0))
-    features = {
-        "days_since_signup": F.datediff(COHORT_DATE, profile["signup_date"]).cast("long"),
-        "has_push_enabled": profile["has_push_enabled"].cast("int"),
-        **{name: profile[name] for name in ("country", "device_type", "city_tier", "campaign_id")},
+    current = F.last("_profile", ignorenulls=True).over(_over_days(Window.unboundedPreceding, 0))
+    return FeatureGroup(daily, {"_profile": current})
+
+
+def _unpack_profile(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
+    numbers = {
+        "days_since_signup": F.datediff(COHORT_DATE, "signup_date").cast("long"),
+        "has_push_enabled": F.col("has_push_enabled").cast("int"),
     }
-    return FeatureGroup(daily, features)
+    unpacked = rows.select("*", "_profile.*").withColumns(numbers).drop("_profile", "signup_date")
+    return with_campaign(unpacked, campaigns)

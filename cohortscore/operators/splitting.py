@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,10 @@ FOLD = "fold"
 DEFAULT_SEED = 42
 DEFAULT_TEST_SIZE = 0.2
 
-_LOT_BITS = 10
+_LOTS = 1024
+
+# In a small cohort a lot can exceed its expected size by this many rows through chance alone.
+_CHANCE_ROWS = 20
 
 
 def stratified_split(
@@ -31,37 +34,52 @@ def stratified_split(
 ) -> DataFrame:
     """The labelled rows, tagged in ``dataset`` as train or test, with exact sizes per class.
 
-    Each row draws a seeded hash of its own values, and a class's lowest draws are held out, so
-    membership does not depend on row order or partitioning. The draws fall evenly into 1,024
-    lots. Whole lots go to one side without any shuffle; only the lot in which a class's quota
-    runs out is sorted.
+    A seeded hash of the key deals each class's rows into 1,024 lots, so the split does not depend
+    on row order or partitioning. Whole lots go to one side without any shuffle. Only the lots that
+    must be shared are sorted: the one where a class's quota runs out, and any that a hot key swells.
     """
-    draw = F.xxhash64(F.lit(seed), *map(column, sorted(cohort.columns)))
-    lot = F.shiftrightunsigned(draw, 64 - _LOT_BITS)
-    rows = labelled_rows(cohort, roles)
+    columns = [column(name) for name in cohort.columns]
+    draw = F.pmod(F.xxhash64(F.lit(seed), *map(column, roles.keys_in(cohort))), F.lit(_LOTS))
+    rows = labelled_rows(cohort, roles).withColumn("_lot", (column(roles.target) * _LOTS + draw).cast("int"))
+
+    sizes = dict(rows.groupBy("_lot").count().collect())
+    quotas = _lot_quotas(sizes, test_size)
+    held_out = _lot_in(lot for lot, quota in quotas.items() if quota == sizes[lot])
+    shared = {lot: quota for lot, quota in quotas.items() if 0 < quota < sizes[lot]}
+
+    def tagged(part: DataFrame, is_test: Column) -> DataFrame:
+        return part.select(*columns, F.when(is_test, TEST).otherwise(TRAIN).alias(DATASET))
+
+    whole_lots = tagged(rows.where(~_lot_in(shared)), held_out)
+    if not shared:
+        return whole_lots
+    values = [column(name) for name in sorted(cohort.columns)]
+    shuffled = with_rank(rows.where(_lot_in(shared)), [F.xxhash64(F.lit(seed), *values), *values], "_turn", ["_lot"])
+    quota = F.map_from_arrays(F.lit(list(shared)), F.lit(list(shared.values())))[F.col("_lot")]
+    return whole_lots.unionByName(tagged(shuffled, F.col("_turn") <= quota))
 
-    lot_sizes = sorted(rows.groupBy(column(roles.target), lot.alias("_lot")).count().collect())
+
+def _lot_in(lots: Iterable[int]) -> Column:
+    listed = ", ".join(map(str, lots))
+    return F.expr(f"_lot in ({listed})" if listed else "false")
+
+
+def _lot_quotas(sizes: Mapping[int, int], test_size: float) -> dict[int, int]:
+    """How many rows of each lot to hold out: a swollen lot's fair share, then whole lots in order."""
     class_sizes: Counter[int] = Counter()
-    for label, _, size in lot_sizes:
-        class_sizes[label] += size
-    places_left = holdout_quotas(class_sizes, test_size)
-    cut_lots: dict[int, int] = {}
-    for label, number, size in lot_sizes:
-        if label in cut_lots:
-            continue
-        if size < places_left[label]:
-            places_left[label] -= size
-        else:
-            cut_lots[label] = number
-
-    def tagged(part: DataFrame, held_out: Column) -> DataFrame:
-        return part.select(*map(column, cohort.columns), F.when(held_out, TEST).otherwise(TRAIN).alias(DATASET))
-
-    cut_lot = _by_class(cut_lots, roles)
-    undecided = with_rank(rows.where(lot == cut_lot), [draw, *map(column, cohort.columns)], "_turn", [roles.target])
-    return tagged(rows.where(lot != cut_lot), lot < cut_lot).unionByName(
-        tagged(undecided, F.col("_turn") <= _by_class(places_left, roles))
-    )
+    for lot, size in sizes.items():
+        class_sizes[lot // _LOTS] += size
+    quotas = {}
+    for label, places in holdout_quotas(class_sizes, test_size).items():
+        lots = sorted(lot for lot in sizes if lot // _LOTS == label)
+        swollen = {lot for lot in lots if sizes[lot] > _CHANCE_ROWS + 4 * class_sizes[label] / _LOTS}
+        quotas |= {lot: places * sizes[lot] // class_sizes[label] if lot in swollen else 0 for lot in lots}
+        left = places - sum(quotas[lot] for lot in swollen)
+        for lot in sorted(lots, key=swollen.__contains__):
+            taken = min(left, sizes[lot] - quotas[lot])
+            quotas[lot] += taken
+            left -= taken
+    return quotas
 
 
 def holdout_quotas(class_sizes: Mapping[int, int], test_size: float) -> dict[int, int]:

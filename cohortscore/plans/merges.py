@@ -7,8 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscore.functions.days import days_around
-from cohortscore.operators.cohorts import DEFAULT_HORIZON, cohort_members, repeat_label, with_next_payment
+from cohortscore.functions.days import days_around, is_one_of_days
+from cohortscore.functions.values import flag
+from cohortscore.operators.cohorts import (
+    DEFAULT_HORIZON,
+    cohort_members,
+    pays_again_within,
+    repeat_label,
+    with_next_payment,
+)
 from cohortscore.operators.score_feed import SCORE_KEY, SCORE_VERSION, is_valid_delivery
 from cohortscore.schema import COHORT_DATE, COHORT_KEY, TARGET
 from cohortscore.session import run_together
@@ -67,22 +74,21 @@ class LabelStore:
         """
         self.table.recover()
         arrivals = checkpoint(cohort_members(new_recharges))
-        stored = self.table.read()
-        open_days = self.table.partitions_of(stored.where(F.col(TARGET).isNull()))
+        open_days = self.table.partitions_of(self.table.read().where(F.col(TARGET).isNull()))
         days = open_days | days_around(self.table.partitions_of(arrivals), before=self.horizon)
 
-        context = stored.where(F.col(COHORT_DATE).isin(list(days_around(days, after=self.horizon))))
+        context = self.table.read(days_around(days, after=self.horizon))
         known = context.select(*COHORT_KEY, F.col(TARGET).alias(PREVIOUS_LABEL), F.lit(True).alias("_stored"))
         # A window that is closed stays closed, even if an earlier run is repeated after a later one.
         label = F.coalesce(
             repeat_label(self.horizon, observed_through),
-            F.when(F.col(PREVIOUS_LABEL).isNotNull(), repeat_label(self.horizon, date.max)),
+            F.when(F.col(PREVIOUS_LABEL).isNotNull(), flag(pays_again_within(self.horizon))),
         )
         change = F.when(F.col("_stored").isNull(), "inserted").when(~label.eqNullSafe(F.col(PREVIOUS_LABEL)), "updated")
         changes = checkpoint(
             with_next_payment(known.join(arrivals, list(COHORT_KEY), "full"))
             .select(*COHORT_KEY, PREVIOUS_LABEL, label.alias(TARGET), change.alias(CHANGE_TYPE))
-            .where(F.col(COHORT_DATE).isin(list(days)) & F.col(CHANGE_TYPE).isNotNull())
+            .where(is_one_of_days(F.col(COHORT_DATE), days) & F.col(CHANGE_TYPE).isNotNull())
         )
         self.table.upsert(changes, COHORT_KEY)
         return changes

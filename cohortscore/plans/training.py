@@ -89,8 +89,8 @@ def _read_inputs(spark: SparkSession, settings: TrainingSettings) -> tuple[DataF
 def _separate_labelled(cohort: DataFrame, roles: ColumnRoles) -> tuple[DataFrame, DataFrame]:
     """The rows with a 0/1 target, which becomes an integer, and all the others unchanged."""
     target = column(roles.target)
-    as_number = F.coalesce(target.try_cast("double"), F.when(target.cast("string").isin("True", "False"), target.try_cast("boolean").cast("double")))
-    marked = cohort.withColumn("_target", as_number)
+    spelled_out = F.when(target.cast("string") == "True", 1.0).when(target.cast("string") == "False", 0.0)
+    marked = cohort.withColumn("_target", F.coalesce(spelled_out, target.try_cast("double")))
     usable = F.coalesce(is_binary("_target"), F.lit(False))
     labelled = marked.where(usable).withColumn(roles.target, F.col("_target").cast("int")).drop("_target")
 
@@ -107,10 +107,13 @@ def _score_everything(
 
     Only the test rows keep their features, as no report looks at the others'.
     """
-    is_test = F.col(DATASET) == TEST
-    labelled = model.score(split, roles.score).withColumns({name: F.when(is_test, column(name)) for name in features.names})
     unlabelled = scored_projection(model.score(prediction, roles.score), roles).withColumn(DATASET, F.lit(PREDICT))
-    mismatched = [name for name in roles.keys if labelled.schema[name].dataType != unlabelled.schema[name].dataType]
-    # The exports show the prediction cohort's keys; the labelled rows use theirs only to break ties.
-    aligned = labelled.withColumns({name: column(name).cast("string").try_cast(unlabelled.schema[name].dataType) for name in mismatched})
-    return spool(aligned.unionByName(unlabelled, allowMissingColumns=True))
+    test_features = {name: F.when(F.col(DATASET) == TEST, column(name)) for name in features.names}
+    # The exports show the prediction cohort's keys, so its types prevail. The others only break ties.
+    keys = {
+        name: column(name).cast("string").try_cast(unlabelled.schema[name].dataType)
+        for name in roles.keys
+        if split.schema[name].dataType != unlabelled.schema[name].dataType
+    }
+    labelled = model.score(split, roles.score).withColumns({**test_features, **keys})
+    return spool(labelled.unionByName(unlabelled, allowMissingColumns=True))

@@ -1,4 +1,4 @@
-"""The days that the ready-made queries use, and the SQL definitions that their statements share."""
+"""The days and inputs that the ready-made queries share, and the common parts of their SQL statements."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortscore.model.learners import QUICK_TREES
+from cohortscore.model.propensity import PropensityModel, train_model
 from cohortscore.operators.selection import in_dataset
 from cohortscore.schema import STANDARD_FEATURES
 from cohortscore.sources.tables import load_table
@@ -24,6 +26,13 @@ def stored_scores(spark: SparkSession, data_dir: str, *datasets: str) -> DataFra
     return in_dataset(scored, *datasets) if datasets else scored
 
 
+def save_quick_model(spark: SparkSession, data_dir: str, path: str) -> PropensityModel:
+    """Fit the small boosted-tree model on the whole training cohort and save it."""
+    model = train_model(load_table(spark, data_dir, "train_cohort"), QUICK_TREES)
+    model.save(spark, path)
+    return model
+
+
 END_SQL = f"DATE '{OBSERVED_THROUGH}'"
 PAYMENTS_SQL = "(SELECT DISTINCT *, paid_at::DATE AS cohort_recharge_date FROM recharges WHERE status = 'success')"
 MEMBERS_SQL = f"(SELECT DISTINCT user_id, cohort_recharge_date FROM {PAYMENTS_SQL})"
@@ -59,7 +68,8 @@ def ranked_sql(rows: str, by: str = "", ties: str = "user_id, cohort_recharge_da
     """``rows`` with their ``score_rank``, their group's size ``n`` and their ``score_decile``."""
     group = f"PARTITION BY {by}" if by else ""
     return f"""(
-        SELECT *, CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(10 * (score_rank - 1) / (n - 1))) END::INT AS score_decile
+        SELECT *, CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(10 * (score_rank - 1) / (n - 1))) END::INT
+                      AS score_decile
         FROM (SELECT *, row_number() OVER ({group} ORDER BY propensity_score DESC, {ties}) AS score_rank,
                      count(*) OVER ({group}) AS n
               FROM {rows}))"""
@@ -93,7 +103,8 @@ def feature_names_sql(names: Sequence[str]) -> str:
 
 def numbers_long_sql(rows: str) -> str:
     """``rows`` once per numeric feature, with its name as ``feature`` and its finite ``value``."""
-    return f"(SELECT *, unnest({NUMBERS}) AS feature, unnest([{', '.join(map(finite_sql, NUMBERS))}]) AS value FROM {rows})"
+    values = ", ".join(map(finite_sql, NUMBERS))
+    return f"(SELECT *, unnest({NUMBERS}) AS feature, unnest([{values}]) AS value FROM {rows})"
 
 
 def categories_long_sql(rows: str, missing: str = "NULL") -> str:

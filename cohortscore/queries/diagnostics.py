@@ -99,7 +99,8 @@ def daily_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_MODEL_MONITORING_SQL = f"""
 WITH marked AS (
-    SELECT *, coalesce(propensity_score BETWEEN 0 AND 1, false) AS sound, sound AND future_recharged IN (0, 1) AS labelled
+    SELECT *, coalesce(propensity_score BETWEEN 0 AND 1, false) AS sound,
+           sound AND future_recharged IN (0, 1) AS labelled
     FROM scored_cohort)
 SELECT dataset, cohort_recharge_date, count(*) AS row_count, count(*) FILTER (NOT sound) AS bad_scores,
        avg(propensity_score) FILTER (sound) AS avg_score, count(*) FILTER (labelled) AS labelled_rows,

@@ -21,23 +21,16 @@ from cohortscore.plans.publishing import AUDIENCE_SCHEMA, DAY_FOLDER, top_export
 from cohortscore.plans.scoring import score_cohort, score_waiting_days
 from cohortscore.plans.settings import DEFAULT_TOP_PERCENT
 from cohortscore.plans.training import run_training
-from cohortscore.queries.common import SCORING_DAY, TRAINING_DAY
+from cohortscore.queries.common import SCORING_DAY, TRAINING_DAY, save_quick_model
 from cohortscore.schema import COHORT_KEY, DATASET, SCORE, TARGET, TEST, FeatureSet
 from cohortscore.sources.cohort_files import read_written_csv
 from cohortscore.sources.storage import absolute, new_work_folder, write_text
-from cohortscore.sources.tables import load_table, small_table, table_path
+from cohortscore.sources.tables import RawLogs, load_table, small_table, table_path
 
 TUNED_DEPTHS = (3, 5, 7)
 TUNED_RATE_PERCENTS = (5, 10)
 
 
-def save_quick_model(spark: SparkSession, data_dir: str, path: str) -> PropensityModel:
-    """Fit the small boosted-tree model on the whole training cohort and save it."""
-    model = train_model(load_table(spark, data_dir, "train_cohort"), QUICK_TREES)
-    model.save(spark, path)
-    return model
-
-
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split(load_table(spark, data_dir, "train_cohort"))
 

@@ -11,8 +11,8 @@ from cohortscore.queries.common import (
     MEMBERS_SQL,
     OBSERVED_THROUGH,
     PAYMENTS_SQL,
+    save_quick_model,
 )
-from cohortscore.queries.models import save_quick_model
 from cohortscore.schema import COHORT_DATE
 from cohortscore.sources.storage import new_work_folder
 from cohortscore.sources.tables import load_table

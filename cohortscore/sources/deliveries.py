@@ -22,7 +22,16 @@ from cohortscore.functions.csv_text import (
 from cohortscore.functions.values import column
 from cohortscore.operators.joins import join_lookup
 from cohortscore.operators.ordering import number_rows
-from cohortscore.schema import CATEGORICAL, COHORT_SCHEMA, DEFAULT_ROLES, NUMERIC, PREDICT, TRAIN, ColumnRoles, FeatureSet
+from cohortscore.schema import (
+    CATEGORICAL,
+    COHORT_SCHEMA,
+    DEFAULT_ROLES,
+    NUMERIC,
+    PREDICT,
+    TRAIN,
+    ColumnRoles,
+    FeatureSet,
+)
 
 FILE_NAME, LINE_NO, LINE_TEXT = "file_name", "line_no", "line_text"
 REJECT_REASON = "reason"
@@ -67,7 +76,9 @@ def parse_deliveries(
     return typed.select(FILE_NAME, LINE_NO, LINE_TEXT, *map(column, schema.names), reason.alias(REJECT_REASON))
 
 
-def check_headers(lines: DataFrame, schema: T.StructType = COHORT_SCHEMA, roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:
+def check_headers(
+    lines: DataFrame, schema: T.StructType = COHORT_SCHEMA, roles: ColumnRoles = DEFAULT_ROLES
+) -> DataFrame:
     """Whether each file has the columns that its kind needs.
 
     A file named ``train...`` needs the id, the date and the target. Any other is for prediction:

@@ -16,7 +16,7 @@ from cohortscore.sources.tables import small_table
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table partitioned by a column with few values, such as a day. It allows one writer at a time.
+    """A table partitioned by a date or a small integer. It allows one writer at a time.
 
     A change reads and rewrites only the partitions that it touches.
     """
@@ -28,28 +28,30 @@ class PartitionedTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The given partitions, or all of them. A table that was never written is empty."""
-        if not exists(self.spark, self.path):
+        prefix = f"{self.partition_column}="
+        folders = {name for name in list_names(self.spark, self.path) if name.startswith(prefix)}
+        if partitions is not None:
+            folders &= {f"{prefix}{value}" for value in partitions}
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        rows = self._conform(self.spark.read.schema(self.schema).parquet(self.path))
-        return rows if partitions is None else rows.where(F.col(self.partition_column).isin(list(partitions)))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return self._conform(reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders))))
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that ``rows`` belong to."""
-        return {value for (value,) in rows.select(self.partition_column).distinct().collect()}
-
-    def stored_partitions(self) -> set[str]:
-        """The partition values that have a folder, as text."""
-        prefix = f"{self.partition_column}="
-        return {name.removeprefix(prefix) for name in list_names(self.spark, self.path) if name.startswith(prefix)}
+        values = {value for (value,) in rows.select(self.partition_column).distinct().collect()}
+        if None in values:
+            raise ValueError(f"every row of {self.path} needs a {self.partition_column}")
+        return values
 
-    def append(self, rows: DataFrame) -> set:
-        """Add ``rows`` and return the partitions that got any."""
-        self._writer(rows).parquet(self.path, mode="append")
-        return self.partitions_of(rows)
+    def append(self, rows: DataFrame) -> None:
+        self._conform(rows).write.partitionBy(self.partition_column).parquet(self.path, mode="append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their partitions, and leave the other partitions alone."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        writer = self._conform(rows).hint("rebalance", self.partition_column).write.partitionBy(self.partition_column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def upsert(self, changes: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
         """Insert new keys and update existing ones. Applying the same changes again changes nothing.
@@ -84,7 +86,3 @@ class PartitionedTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(T.StructType.fromDDL(self.schema))
-
-    def _writer(self, rows: DataFrame):
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        return self._conform(rows).hint("rebalance", self.partition_column).write.partitionBy(self.partition_column)

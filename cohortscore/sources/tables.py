@@ -10,19 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cohortscore import schema
+
+# The logs have fixed schemas. Cohort tables do not, because their features are the user's choice.
+LOG_SCHEMAS = {
+    "recharges": schema.RECHARGES_SCHEMA,
+    "app_events": schema.APP_EVENTS_SCHEMA,
+    "consultations": schema.CONSULTATIONS_SCHEMA,
+    "user_profiles": schema.USER_PROFILES_SCHEMA,
+    "campaigns": schema.CAMPAIGNS_SCHEMA,
+    "score_feed": schema.SCORE_FEED_SCHEMA,
+}
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as the file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read.schema(LOG_SCHEMAS[name]) if name in LOG_SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A table of a few constants or fitted values. Going through Arrow avoids starting Python workers."""
-    struct = T.StructType.fromDDL(schema)
+    struct = T.StructType.fromDDL(columns)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

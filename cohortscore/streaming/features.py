@@ -13,6 +13,7 @@ from cohortscore.schema import APP_EVENTS_SCHEMA, USER_ID, USER_PROFILES_SCHEMA
 from cohortscore.sources.partitioned import PartitionedTable
 from cohortscore.sources.storage import checkpoint
 from cohortscore.streaming.base import MicroBatchJob
+from cohortscore.streaming.ledger import Ledger
 
 ACTIVITY_DATE = "activity_date"
 MAX_EVENT_DELAY = timedelta(hours=72)
@@ -36,7 +37,7 @@ class EngagementStream(MicroBatchJob):
         user_day = f"{USER_ID} bigint, {ACTIVITY_DATE} date"
         ledger_schema = f"{user_day}, event_id bigint, event_type string"
         count_schema = ", ".join([user_day, *(f"{name} bigint" for name in ENGAGEMENT_EVENTS)])
-        self.ledger = PartitionedTable(spark, f"{folder}/ledger", ledger_schema, ACTIVITY_DATE)
+        self.ledger = Ledger(spark, f"{folder}/ledger", ledger_schema, ACTIVITY_DATE)
         self.counts = PartitionedTable(spark, f"{folder}/counts", count_schema, ACTIVITY_DATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

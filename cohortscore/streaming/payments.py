@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortscore.functions.days import days_around
+from cohortscore.functions.days import days_around, is_one_of_days
 from cohortscore.functions.values import flag, or_zero
 from cohortscore.operators.cohorts import (
     DEFAULT_HORIZON,
@@ -21,7 +21,9 @@ from cohortscore.operators.cohorts import (
 )
 from cohortscore.schema import COHORT_DATE, COHORT_KEY, RECHARGES_SCHEMA, TARGET
 from cohortscore.sources.partitioned import PartitionedTable
+from cohortscore.sources.storage import list_names, write_text
 from cohortscore.streaming.base import MicroBatchJob
+from cohortscore.streaming.ledger import Ledger
 
 _MEMBER_SCHEMA = "user_id bigint, cohort_recharge_date date"
 
@@ -39,7 +41,7 @@ class DailyCohortStream(MicroBatchJob):
         super().__init__(spark, folder)
         ledger_schema = f"{_MEMBER_SCHEMA}, recharge_id bigint, amount decimal(12,2)"
         cohort_schema = f"{_MEMBER_SCHEMA}, recharge_count_on_day bigint, recharge_amount_on_day double"
-        self.ledger = PartitionedTable(spark, f"{folder}/ledger", ledger_schema, COHORT_DATE)
+        self.ledger = Ledger(spark, f"{folder}/ledger", ledger_schema, COHORT_DATE)
         self.cohorts = PartitionedTable(spark, f"{folder}/cohorts", cohort_schema, COHORT_DATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -70,7 +72,7 @@ class RepeatLabelStream(MicroBatchJob):
         self.observed_through = observed_through
         self.horizon = horizon
         label_schema = f"{_MEMBER_SCHEMA}, {TARGET} int, {NEXT_PAYMENT} date"
-        self.ledger = PartitionedTable(spark, f"{folder}/ledger", _MEMBER_SCHEMA, COHORT_DATE)
+        self.ledger = Ledger(spark, f"{folder}/ledger", _MEMBER_SCHEMA, COHORT_DATE)
         self.labels = PartitionedTable(spark, f"{folder}/labels", label_schema, COHORT_DATE)
 
     def start(self, landing: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
@@ -85,13 +87,17 @@ class RepeatLabelStream(MicroBatchJob):
         return self.labels.read()
 
     def _relabel(self, changed_days: Collection[date]) -> None:
-        """Label the closed days among ``changed_days`` and among those that have no labels yet."""
+        """Label the closed days among ``changed_days``, and the days that have closed since the last time."""
         observed_through = self.observed_through or date.today() - timedelta(days=1)
-        unlabelled = map(date.fromisoformat, self.ledger.stored_partitions() - self.labels.stored_partitions())
-        days = [day for day in {*changed_days, *unlabelled} if day + timedelta(days=self.horizon) <= observed_through]
-        if not days:
-            return
-        members = with_next_payment(self.ledger.read(days_around(days, after=self.horizon)).distinct())
-        repeats = pays_again_within(self.horizon)
-        labels = members.withColumns({TARGET: flag(repeats), NEXT_PAYMENT: F.when(repeats, F.col(NEXT_PAYMENT))})
-        self.labels.replace(labels.where(F.col(COHORT_DATE).isin(days)))
+        last_closed = observed_through - timedelta(days=self.horizon)
+        marks = f"{self.folder}/labelled_through"
+        last_labelled = max(map(date.fromisoformat, list_names(self.spark, marks)), default=last_closed)
+        newly_closed = days_around([last_closed], before=(last_closed - last_labelled).days - 1)
+
+        days = {day for day in changed_days if day <= last_closed} | newly_closed
+        if days:
+            members = with_next_payment(self.ledger.read(days_around(days, after=self.horizon)).distinct())
+            repeats = pays_again_within(self.horizon)
+            labels = members.withColumns({TARGET: flag(repeats), NEXT_PAYMENT: F.when(repeats, F.col(NEXT_PAYMENT))})
+            self.labels.replace(labels.where(is_one_of_days(F.col(COHORT_DATE), days)))
+        write_text(self.spark, f"{marks}/{last_closed}")

@@ -23,6 +23,7 @@ from cohortscore.schema import (
 )
 from cohortscore.sources.partitioned import PartitionedTable
 from cohortscore.streaming.base import MicroBatchJob, StreamJob
+from cohortscore.streaming.ledger import Ledger
 
 
 class BucketVolumeStream(MicroBatchJob):
@@ -38,7 +39,7 @@ class BucketVolumeStream(MicroBatchJob):
         super().__init__(spark, folder)
         self.bands = bands
         schema = f"{MODEL_NAME} string, {COHORT_DATE} date, {BUCKET} string, users bigint, avg_score double"
-        self.ledger = PartitionedTable(spark, f"{folder}/ledger", SCORE_FEED_SCHEMA, COHORT_DATE)
+        self.ledger = Ledger(spark, f"{folder}/ledger", SCORE_FEED_SCHEMA, COHORT_DATE)
         self.volumes = PartitionedTable(spark, f"{folder}/volumes", schema, COHORT_DATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
