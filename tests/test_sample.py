@@ -1,0 +1,60 @@
+from __future__ import annotations
+
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
+from cohortscore.model.learners import QUICK_TREES
+from cohortscore.model.propensity import train_model
+from cohortscore.operators.cohorts import cohort_members
+from cohortscore.queries import preparation
+from cohortscore.schema import COHORT_KEY, COHORT_SCHEMA, TARGET
+from cohortscore.sources import sample
+from cohortscore.sources.storage import checkpoint
+from cohortscore.sources.tables import load_table
+from tests.brute_force import auc
+from tests.comparison import assert_same_rows
+
+ROWS = 20_000
+
+
+@pytest.fixture(scope="module")
+def cohort(spark):
+    return checkpoint(sample.with_sample_target(sample.sample_cohort(spark, ROWS)))
+
+
+def test_features_follow_their_distributions(cohort):
+    assert cohort.schema.simpleString() == COHORT_SCHEMA.simpleString()
+    rows = cohort.toPandas()
+    assert rows.notna().all().all()
+    for name, shares in sample.SHARES.items():
+        assert rows[name].value_counts(normalize=True).to_dict() == pytest.approx(shares, abs=0.015)
+    for name, mean in sample.MEAN_COUNTS.items():
+        assert (rows[name].mean(), rows[name].var()) == pytest.approx((mean, mean), rel=0.05)
+    for name, (shape, scale, _, per) in sample.AMOUNTS.items():
+        each = (rows[name] / rows[per]).dropna() if per else rows[name]
+        assert (each.mean(), each.std()) == pytest.approx((shape * scale, math.sqrt(shape) * scale), rel=0.04)
+    assert (rows["days_since_signup"].min(), rows["days_since_signup"].max()) == (0, 539)
+    assert rows["avg_consult_rating"].between(1, 5).all() and rows["avg_consult_rating"].median() == 4
+
+
+def test_a_model_recovers_the_planted_signal(cohort):
+    is_held_out = F.col("user_id") < sample.FIRST_USER_ID + ROWS // 5
+    model = train_model(cohort.where(~is_held_out), QUICK_TREES)
+    scored = model.score(cohort.where(is_held_out)).withColumn("truth", sample.planted_probability()).toPandas()
+    assert auc(scored) > auc(scored, "truth") - 0.02
+
+
+def test_stand_in_cohort_has_the_real_members_whatever_the_partitioning(spark, awkward_dir):
+    members = cohort_members(load_table(spark, awkward_dir, "recharges"))
+    stand_in = preparation.synth_cohort(spark, awkward_dir)
+    assert_same_rows(stand_in.select(*COHORT_KEY), members.collect())
+    assert_same_rows(stand_in, sample.with_sample_features(members.repartition(5)).collect())
+
+
+def test_planted_targets_occur_at_their_probability(spark, data_dir):
+    rows = preparation.synth_label(spark, data_dir).withColumn("truth", sample.planted_probability()).toPandas()
+    assert len(rows) == load_table(spark, data_dir, "predict_cohort").count()
+    for _, half in rows.groupby(rows["truth"] > rows["truth"].median()):
+        assert half[TARGET].mean() == pytest.approx(half["truth"].mean(), abs=2 / math.sqrt(len(half)))
