@@ -20,6 +20,7 @@ from cohortscore.session import build_session
 from cohortscore.sources.cohort_files import read_cohort, write_csv
 from cohortscore.sources.deliveries import read_delivery_lines
 from cohortscore.sources.sample import sample_cohort, with_sample_target
+from cohortscore.sources.storage import write_parquet
 from cohortscore.sources.tables import RawLogs
 
 
@@ -55,7 +56,7 @@ def _explain(spark: SparkSession, options: Namespace) -> None:
     """Write each row's score with the contribution of every feature, as Parquet."""
     roles = _roles(options)
     cohort = read_cohort(spark, options.input, load_encoding(spark, options.model).features, roles)
-    explain_scores(spark, options.model, cohort, roles).write.parquet(options.output, mode="overwrite")
+    write_parquet(explain_scores(spark, options.model, cohort, roles), options.output)
 
 
 def _cohort(spark: SparkSession, options: Namespace) -> None:

@@ -10,8 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortscore.functions.values import quoted
-
 # The spellings of a missing value in cohort files.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
@@ -22,9 +20,9 @@ NON_FINITE_TOKENS = ("nan", "inf", "-inf", "Inf", "-Inf", "Infinity", "-Infinity
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_INTEGER = r"\A([+-]?[0-9]++)(?:\.0++)?\z"
-_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+INTEGER = r"\A[+-]?[0-9]++(?:\.0++)?\z"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -46,37 +44,33 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def unless_missing(name: str, spellings: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """The text column with every spelling of a missing value turned into null."""
-    tokens = ", ".join(f"'{token}'" for token in spellings)
-    return F.expr(f"if({quoted(name)} in ({tokens}), null, {quoted(name)})")
-
-
-def is_integer(name: str) -> Column:
-    return F.expr(f"try_cast(regexp_extract({quoted(name)}, r'{_INTEGER}') as bigint) is not null")
+def unless_missing(text: Column, spellings: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """The text, or null if it is one of the spellings of a missing value."""
+    return F.when(~F.array_contains(F.expr(f"array{spellings}"), text), text)
 
 
-def reads_as_numeric(name: str) -> Column:
+def reads_as_numeric(text: Column) -> Column:
     """An aggregate: are the non-null values all decimal numbers, or all True or False?"""
-    text = quoted(name)
-    return F.expr(f"coalesce(every({text} rlike r'{_DECIMAL}') or every({text} in ('True', 'False')), true)")
+    return F.coalesce(F.every(text.rlike(DECIMAL)) | F.every(text.isin("True", "False")), F.lit(True))
 
 
-def parse_text(name: str, data_type: T.DataType) -> Column:
-    """The text column as ``data_type``; null where it does not fit.
+def castable_text(text: Column, data_type: T.DataType, strict: bool = True) -> Column:
+    """The text in the form that Spark casts to ``data_type``; if ``strict``, null where it is ill-formed.
 
     True and False are the numbers 1 and 0, an integer may end in ``.0`` and dates are yyyy-MM-dd.
     """
-    text = quoted(name)
+
+    def matching(pattern: str, value: Column) -> Column:
+        return F.when(text.rlike(pattern), value) if strict else value
+
     if isinstance(data_type, T.StringType):
-        return F.col(text)
+        return text
     if isinstance(data_type, T.DateType):
-        return F.expr(f"if({text} rlike r'{_ISO_DATE}', try_cast({text} as date), null)")
+        return matching(ISO_DATE, text)
+    number = F.when(text == "True", "1").when(text == "False", "0")
+    if isinstance(data_type, T.FractionalType):
+        return number.otherwise(matching(DECIMAL, text))
     if isinstance(data_type, T.IntegralType):
-        number = f"regexp_extract({text}, r'{_INTEGER}')"
-    elif isinstance(data_type, T.FractionalType):
-        number = f"if({text} rlike r'{_DECIMAL}', {text}, null)"
-    else:
-        raise ValueError(f"cohort files hold numbers, dates and text, not {data_type.simpleString()}")
-    digits = f"case {text} when 'True' then '1' when 'False' then '0' else {number} end"
-    return F.expr(f"try_cast({digits} as {data_type.simpleString()})")
+        plain = number.when(~text.contains("."), matching(INTEGER, text))
+        return plain.when(text.rlike(INTEGER), F.substring_index(text, ".", 1)).otherwise(None if strict else text)
+    raise ValueError(f"cohort files hold numbers, dates and text, not {data_type.simpleString()}")

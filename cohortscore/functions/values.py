@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ def column(name: str | Column) -> Column:
     return F.col(quoted(name)) if isinstance(name, str) else name
 
 
+def constant_array(values: Iterable, element_type: str = "string") -> Column:
+    """An array literal. Unlike ``lit``, it reaches the JVM in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def is_finite(name: str) -> Column:
     """A range test that Parquet can use. Spark orders NaN above infinity, so NaN fails it too."""
     value = column(name)

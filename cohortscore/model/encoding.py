@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import category, column, finite
+from cohortscore.functions.values import category, column, constant_array, finite
 from cohortscore.operators.distributions import FEATURE, VALUE, exact_medians, modes, value_counts
 from cohortscore.schema import FeatureSet, require_columns
 from cohortscore.session import run_together
@@ -60,7 +62,7 @@ class Encoding:
     def category_index(self, name: str) -> Column:
         """The place of a row's filled value among the categories; one past the last for an unseen value."""
         known = self.categories[name]
-        place = F.array_position(F.lit(known), F.coalesce(category(name), F.lit(self.modes[name])))
+        place = F.array_position(constant_array(known), _filled_category(name, self.modes[name]))
         return F.pmod(place - 1, F.lit(len(known) + 1)).cast("int")
 
     def indicator_digits(self, name: str) -> Column:
@@ -74,23 +76,31 @@ class Encoding:
     def transform(self, cohort: DataFrame) -> DataFrame:
         """Add the input vector as ``_features``. Features are bound by name; works on streams too."""
         require_columns(cohort, self.features.names, "the cohort")
-        numbers = {f"_number_{n}": _filled_number(name, self.medians) for n, name in enumerate(self.medians)}
-        # Declaring the number of values spares the encoder a scan. It drops the last one, the unseen value.
-        indexes = [
-            self.category_index(name).alias(
-                f"_index_{n}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
-            )
-            for n, (name, known) in enumerate(self.categories.items())
-        ]
-        rows = cohort.select("*", *(value.alias(name) for name, value in numbers.items()), *indexes)
-        indicators = [f"_indicators_{n}" for n in range(len(indexes))]
-        if indicators:
-            encoder = OneHotEncoder(inputCols=[f"_index_{n}" for n in range(len(indexes))], outputCols=indicators)
-            rows = encoder.fit(rows).transform(rows)
-        assembled = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR).transform(rows)
+        rows, parts = cohort, []
+        if self.medians:
+            # One array for all the numbers keeps the generated code small however wide the cohort is.
+            numbers = F.array(*(column(name).cast("double") for name in self.medians))
+            filled = F.zip_with(numbers, constant_array(self.medians.values(), "double"), _filled_number)
+            rows = rows.withColumn("_numbers", array_to_vector(filled))
+            rows = rows.withMetadata("_numbers", {"ml_attr": {"num_attrs": len(self.medians)}})
+            parts.append("_numbers")
+        if self.categories:
+            indexes = [f"_index_{number}" for number in range(len(self.categories))]
+            indicators = [f"{index}_indicators" for index in indexes]
+            for index, (name, known) in zip(indexes, self.categories.items()):
+                rows = rows.select("*", self.category_index(name).alias(index, metadata=nominal(len(known) + 1)))
+            # The encoder drops each feature's last value, which is the unseen one.
+            rows = OneHotEncoder(inputCols=indexes, outputCols=indicators).fit(rows).transform(rows)
+            parts += indicators
+        assembled = VectorAssembler(inputCols=parts, outputCol=VECTOR).transform(rows)
         return assembled.select(*map(column, cohort.columns), VECTOR)
 
 
+def nominal(values: int) -> dict:
+    """Column metadata that tells MLlib how many values there are, which spares it a scan."""
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+
+
 def learn_medians(training: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """The exact median of each numeric feature that has a finite value."""
     return _in_feature_order(exact_medians(value_counts(training, features, finite)), features)
@@ -115,18 +125,15 @@ def learn_slots(training: DataFrame, features: FeatureSet) -> list[Slot]:
 
 def fill_numbers(cohort: DataFrame, features: Sequence[str], medians: Mapping[str, float]) -> DataFrame:
     """The features as doubles, with null, NaN and infinities filled; all null if there is no median."""
-    dropped = F.lit(None).cast("double")
-    return cohort.withColumns(
-        {name: _filled_number(name, medians) if name in medians else dropped for name in features}
-    )
+    dropped = dict.fromkeys(features, F.lit(None).cast("double"))
+    filled = {name: _filled_number(column(name).cast("double"), F.lit(median)) for name, median in medians.items()}
+    return cohort.withColumns(dropped | filled)
 
 
 def fill_categories(cohort: DataFrame, features: Sequence[str], fills: Mapping[str, str]) -> DataFrame:
     """The features as text, with nulls filled; all null if there is no mode."""
-    dropped = F.lit(None).cast("string")
-    return cohort.withColumns(
-        {name: F.coalesce(category(name), F.lit(fills[name])) if name in fills else dropped for name in features}
-    )
+    dropped = dict.fromkeys(features, F.lit(None).cast("string"))
+    return cohort.withColumns(dropped | {name: _filled_category(name, mode) for name, mode in fills.items()})
 
 
 def nonzero_slots(encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -144,8 +151,12 @@ def _slots(numbers: Iterable[str], categories: Mapping[str, list[str]]) -> list[
     return [Slot(name, name) for name in numbers] + indicators
 
 
-def _filled_number(name: str, medians: Mapping[str, float]) -> Column:
-    return F.coalesce(finite(name), F.lit(medians[name]))
+def _filled_number(value: Column, median: Column) -> Column:
+    return F.when(F.abs(value) < math.inf, value).otherwise(median)
+
+
+def _filled_category(name: str, mode: str) -> Column:
+    return F.coalesce(category(name), F.lit(mode))
 
 
 def _in_feature_order(per_feature: DataFrame, features: Sequence[str]) -> dict:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscore.functions.values import column
-from cohortscore.model.encoding import VECTOR, Encoding
+from cohortscore.model.encoding import VECTOR, Encoding, nominal
 from cohortscore.model.learners import LEARNERS, PRODUCTION_TREES, Learner
 from cohortscore.operators.selection import labelled_rows
 from cohortscore.operators.splitting import CLASS_WEIGHT, with_class_weights
@@ -135,8 +135,7 @@ class TrainingSet:
 
 def as_examples(encoded: DataFrame, target: str, balanced: bool = True) -> DataFrame:
     """Encoded rows in the form that the classifiers read: vector, label and weight."""
-    # Declaring two classes spares MLlib a scan, and holds even if a small sample has only one.
-    label = column(target).cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    label = column(target).cast("double").alias(LABEL, metadata=nominal(2))
     examples = encoded.select(VECTOR, label)
     if balanced:
         return with_class_weights(examples, ColumnRoles(target=LABEL))

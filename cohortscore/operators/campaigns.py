@@ -12,6 +12,7 @@ from cohortscore.functions.days import dated_between
 from cohortscore.functions.scores import DEFAULT_BANDS, ScoreBands
 from cohortscore.functions.values import category_or_unknown, column, finite, or_zero
 from cohortscore.operators.cohorts import cohort_members, pays_again_within, window_is_closed, with_next_payment
+from cohortscore.operators.joins import prefiltered
 from cohortscore.operators.ranking import in_top_percent, rank_scores
 from cohortscore.operators.score_feed import current_scores
 from cohortscore.operators.selection import scored_rows
@@ -26,6 +27,7 @@ from cohortscore.schema import (
     USER_ID,
     ColumnRoles,
 )
+from cohortscore.sources.storage import checkpoint
 
 WAVE = "wave"
 
@@ -95,13 +97,13 @@ def retention_nudges(
     likely = current_scores(feed.where(F.col(MODEL_NAME) == model)).where(F.col(SCORE) > above_score)
     members = with_next_payment(cohort_members(recharges, last_day=observed_through))
     quiet = members.where(window_is_closed(quiet_days, observed_through) & ~pays_again_within(quiet_days))
-    candidates = likely.join(quiet, list(COHORT_KEY), "left_semi").select(
-        *COHORT_KEY, SCORE, F.date_add(COHORT_DATE, quiet_days).alias("_day")
-    )
+    last_quiet_day = F.date_add(COHORT_DATE, quiet_days).alias("_day")
+    candidates = checkpoint(likely.join(quiet, list(COHORT_KEY)).select(*COHORT_KEY, SCORE, last_quiet_day))
+    (events,) = prefiltered([app_events], candidates.select(USER_ID))
 
     # Events shrink to one row per user and day, and each candidate looks back along that timeline.
     active_days = (
-        app_events.where(F.col(USER_ID).isNotNull() & dated_between("event_at", last_day=observed_through))
+        events.where(F.col(USER_ID).isNotNull() & dated_between("event_at", last_day=observed_through))
         .select(USER_ID, F.col("event_at").cast("date").alias("_day"))
         .distinct()
         .withColumn("_active_day", F.col("_day"))

@@ -7,11 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import column, floor_div
-from cohortscore.operators.ordering import with_running_total
+from cohortscore.functions.values import column, constant_array, floor_div
+from cohortscore.operators.ordering import with_running_totals
 
 FEATURE, VALUE, ROW_COUNT = "feature", "value", "row_count"
 
+# A quantile from Spark's sketch is off by at most one part in this many of the rows.
+SKETCH_ACCURACY = 4000
+
 
 def unpivot_features(
     rows: DataFrame, features: Sequence[str], read: Callable[[str], Column], keep: Sequence[str] = ()
@@ -25,7 +28,7 @@ def unpivot_features(
         nothing = rows.limit(0).withColumn(VALUE, F.lit(None))
         return nothing.select(*kept, F.lit("").alias(FEATURE), read(VALUE).alias(VALUE))
     values = rows.select(*kept, F.posexplode(F.array(*map(read, features))).alias("_index", VALUE))
-    return values.select(*kept, F.lit(list(features))[F.col("_index")].alias(FEATURE), VALUE)
+    return values.select(*kept, constant_array(features)[F.col("_index")].alias(FEATURE), VALUE)
 
 
 def value_counts(
@@ -39,6 +42,17 @@ def value_counts(
     return values.groupBy(*by, FEATURE, VALUE).agg(F.count("*").alias(ROW_COUNT))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Merge input partitions down to the cluster's width, without a shuffle.
+
+    Each partition yields one sketch per group, and one task merges them all. This keeps their
+    number from growing with the data.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return rows.coalesce(tasks)
+
+
 def exact_medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``median`` of each group and feature in numeric ``value_counts`` that has a value.
 
@@ -46,7 +60,7 @@ def exact_medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     all distinct values of a feature in one task; this finds the middle from running totals.
     """
     groups = [*by, FEATURE]
-    running = with_running_total(counts.where(F.col(VALUE).isNotNull()), ROW_COUNT, VALUE, groups)
+    running = with_running_totals(counts.where(F.col(VALUE).isNotNull()), [ROW_COUNT], VALUE, groups)
     below, total = F.col(f"{ROW_COUNT}_below"), F.col(f"{ROW_COUNT}_total")
     lower_middle, upper_middle = floor_div(total + 1, 2), floor_div(total, 2) + 1
     middle = running.where((below < upper_middle) & (below + F.col(ROW_COUNT) >= lower_middle))

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from cohortscore.functions.scores import DECILES
 from cohortscore.functions.values import category, column, finite, floor_div, or_zero
 from cohortscore.operators.distributions import FEATURE, VALUE, unpivot_features
-from cohortscore.operators.joins import join_lookup
-from cohortscore.operators.ordering import with_running_total
+from cohortscore.operators.ordering import with_running_totals
 from cohortscore.operators.selection import scored_rows
 from cohortscore.schema import DEFAULT_ROLES, ColumnRoles, FeatureSet
 from cohortscore.sources.storage import checkpoint
@@ -43,7 +42,7 @@ def score_drift(
         .groupBy(VALUE)
         .agg(F.sum("baseline").alias("baseline"))
     )
-    curve = checkpoint(with_running_total(every_score, "baseline", VALUE).withColumn("_bin", _decile_bin()))
+    curve = checkpoint(with_running_totals(every_score, ["baseline"], VALUE).withColumn("_bin", _decile_bin()))
     baseline_bins = dict(curve.groupBy("_bin").sum("baseline").collect())
     baseline_rows = F.lit(sum(baseline_bins.values()))
 
@@ -61,7 +60,8 @@ def score_drift(
         )
         for number in range(DECILES)
     )
-    steps = join_lookup(with_running_total(recent_counts, "recent", VALUE, by), curve, [VALUE])
+    # A score has one row per group however often it occurs, so this join has no hot key.
+    steps = with_running_totals(recent_counts, ["recent"], VALUE, by).join(curve, VALUE)
     return steps.groupBy(*groups).agg(
         F.sum("recent").alias("row_count"),
         F.when(baseline_rows > 0, psi).alias("psi"),
@@ -83,13 +83,9 @@ def feature_drift(baseline: DataFrame, recent: DataFrame, features: FeatureSet)
         new = unpivot_features(recent, names, read).withColumns({"baseline": F.lit(0), "recent": F.lit(1)})
         return old.unionByName(new).groupBy(FEATURE, VALUE).agg(*side_sums)
 
+    numbers = counts(features.numeric, finite).withColumn("_missing", F.col(VALUE).isNull())
     number_bins = (
-        with_running_total(
-            counts(features.numeric, finite).withColumn("_missing", F.col(VALUE).isNull()),
-            "baseline",
-            VALUE,
-            [FEATURE, "_missing"],
-        )
+        with_running_totals(numbers, ["baseline"], VALUE, [FEATURE, "_missing"])
         .groupBy(FEATURE, "_missing", _decile_bin().alias("_bin"))
         .agg(*side_sums)
         .drop("_missing", "_bin")

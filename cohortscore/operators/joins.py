@@ -31,6 +31,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted_join(rows, lookup, on, how)
 
 
+def prefiltered(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
+    """Drop the rows that match none of ``keys`` before any shuffle, if the keys are few enough to broadcast.
+
+    Otherwise the tables come back whole, so use this only where those rows would fall away anyway.
+    """
+    keys = checkpoint(keys.distinct())
+    if not fits_broadcast(keys):
+        return list(tables)
+    return [table.join(F.broadcast(keys), keys.columns, "left_semi") for table in tables]
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of ``rows`` is within ``spark.cohortscore.broadcastBytes``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -48,8 +59,8 @@ def _value_bytes(value: Column, data_type: T.DataType) -> Column:
         filled = F.aggregate(value, size, lambda total, item: total + _value_bytes(item, data_type.elementType))
         return F.coalesce(filled, size)
     if isinstance(data_type, T.MapType):
-        keys = _value_bytes(F.map_keys(value), T.ArrayType(data_type.keyType))
-        return keys + _value_bytes(F.map_values(value), T.ArrayType(data_type.valueType))
+        entry_type = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _value_bytes(F.map_entries(value), T.ArrayType(entry_type))
     return size
 
 

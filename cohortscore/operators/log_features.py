@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from cohortscore.functions.days import dated_between, shift_day
 from cohortscore.functions.values import flag, or_zero
-from cohortscore.operators.cohorts import payments, select_cohort
-from cohortscore.operators.joins import fits_broadcast, join_lookup
+from cohortscore.operators.cohorts import payments
+from cohortscore.operators.joins import join_lookup, prefiltered
 from cohortscore.schema import COHORT_DATE, COHORT_KEY, STANDARD_FEATURES, TARGET, USER_ID
-from cohortscore.sources.storage import checkpoint
 from cohortscore.sources.tables import RawLogs
 
 LOOKBACK_DAYS = 7
@@ -115,7 +114,9 @@ def build_cohort(logs: RawLogs, days: CohortDays = ALL_DAYS, targets: dict[str,
 def build_day_cohort(logs: RawLogs, day: date, horizon: int | None = None) -> DataFrame:
     """One day's cohort: a training table if a horizon is given, else a prediction table."""
     targets = None if horizon is None else {TARGET: horizon}
-    return build_cohort(_narrowed_to_members(logs, day), CohortDays(day, day), targets)
+    by_user = [logs.recharges, logs.app_events, logs.consultations, logs.user_profiles]
+    of_members = prefiltered(by_user, payments(logs.recharges, day, day).select(USER_ID))
+    return build_cohort(RawLogs(*of_members, logs.campaigns), CohortDays(day, day), targets)
 
 
 def with_campaign(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -136,18 +137,6 @@ def engagement_counts() -> list[Column]:
     return [F.count_if(F.col("event_type") == kind).alias(name) for name, kind in ENGAGEMENT_EVENTS.items()]
 
 
-def _narrowed_to_members(logs: RawLogs, day: date) -> RawLogs:
-    """Drop other users' log rows before any shuffle, if the day's members are few enough to broadcast.
-
-    Otherwise those rows fall away later, with the same result.
-    """
-    members = checkpoint(select_cohort(logs.recharges, day).select(USER_ID))
-    if not fits_broadcast(members):
-        return logs
-    by_user = (logs.recharges, logs.app_events, logs.consultations, logs.user_profiles)
-    return RawLogs(*(log.join(F.broadcast(members), USER_ID, "left_semi") for log in by_user), logs.campaigns)
-
-
 def _cohort_rows(groups: Sequence[FeatureGroup], days: CohortDays) -> DataFrame:
     """Evaluate the groups' features on their joint timeline and keep the rows of payment days."""
     timeline = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (group.daily for group in groups))

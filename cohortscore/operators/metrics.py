@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortscore.functions.scores import DECISION_THRESHOLD, predicted_class
 from cohortscore.functions.values import ceil_div, column, finite, flag, or_zero, rate_or_zero
 from cohortscore.operators.distributions import FEATURE, VALUE, unpivot_features
-from cohortscore.operators.ordering import GROUP_SIZE, SLICE, in_slices, slice_groups, with_running_total
+from cohortscore.operators.ordering import GROUP_SIZE, SLICE, in_slices, slice_groups, with_running_totals
 from cohortscore.operators.ranking import rank_scores
 from cohortscore.operators.selection import evaluable_rows, labelled_rows
 from cohortscore.schema import DEFAULT_ROLES, RANK, ColumnRoles
@@ -132,10 +132,9 @@ def auc_confidence_interval(scored: DataFrame, level: float = 0.95, roles: Colum
     The AUC's variance follows from the variances of the placements, so nothing is resampled.
     The bounds are null if a class is too small for the normal approximation.
     """
-    scores = classes_per_score(scored, roles)
+    scores = with_running_totals(classes_per_score(scored, roles), [POSITIVES, NEGATIVES], roles.score)
     moments = []
     for own, other in ((POSITIVES, NEGATIVES), (NEGATIVES, POSITIVES)):
-        scores = with_running_total(scores, other, roles.score)
         placement = F.try_divide(F.col(f"{other}_below") + F.col(other) / 2, F.col(f"{other}_total"))
         moments += [
             or_zero(F.sum(own)).alias(own),

@@ -40,15 +40,20 @@ def number_rows(rows: DataFrame, slice_key: Column, name: str, by: Sequence[str]
     follow one another in the order of that key. Adds ``name`` and ``group_size``.
     """
     # Range bounds are sampled anew on each evaluation, so the layout is pinned before it is read twice.
-    placed = checkpoint(rows.withColumns({SLICE: _slice_id(by, slice_key), "_place": F.monotonically_increasing_id()}))
-    slices = placed.groupBy(SLICE).agg(F.count("*").alias("_weight"), F.min("_place").alias("_first"))
-    offsets = _with_offsets(slices, by)
+    pinned = checkpoint(rows.withColumns({"_order": slice_key, "_place": F.monotonically_increasing_id()}))
+    slice_id = _slice_id(by, F.col("_order")).alias(SLICE)
+    slices = (
+        pinned.groupBy(*map(column, by), "_order")
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+        .select(slice_id, "_rows", "_first")
+    )
+    placed, offsets = pinned.select("*", slice_id), _with_offsets(slices, ["_rows"], by)
     # A single group has one offset per partition or file block, which is always small enough to broadcast.
     numbered = join_lookup(placed, offsets, [SLICE]) if by else placed.join(F.broadcast(offsets), SLICE)
     return numbered.select(
         *map(column, rows.columns),
-        (F.col("_before") + F.col("_place") - F.col("_first") + 1).alias(name),
-        F.col("_total").alias(GROUP_SIZE),
+        (F.col("_rows_before") + F.col("_place") - F.col("_first") + 1).alias(name),
+        F.col("_rows_total").alias(GROUP_SIZE),
     )
 
 
@@ -66,20 +71,18 @@ def slice_groups(by: Sequence[str]) -> list[Column]:
     return [F.col(SLICE)[name] for name in by]
 
 
-def with_running_total(rows: DataFrame, weight: str, order: str, by: Sequence[str] = ()) -> DataFrame:
+def with_running_totals(rows: DataFrame, weights: Sequence[str], order: str, by: Sequence[str] = ()) -> DataFrame:
     """For one row per group and ``order`` value, add ``<weight>_below`` and ``<weight>_total``.
 
-    These sum ``weight`` over the group's lower values, and over the whole group.
+    These sum each of the ``weights`` over the group's lower values, and over the whole group.
     """
     sliced = checkpoint(in_slices(rows, order, by))
-    offsets = _with_offsets(sliced.groupBy(SLICE).agg(F.sum(weight).alias("_weight")), by)
+    offsets = _with_offsets(sliced.groupBy(SLICE).agg(*(F.sum(name).alias(name) for name in weights)), weights, by)
     so_far = Window.partitionBy(SLICE).orderBy(column(order)).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumn("_within", F.sum(weight).over(so_far) - F.col(weight))
-    return local.join(offsets, SLICE).select(
-        *map(column, rows.columns),
-        (F.col("_before") + F.col("_within")).alias(f"{weight}_below"),
-        F.col("_total").alias(f"{weight}_total"),
-    )
+    within_slice = {f"{name}_below": F.sum(name).over(so_far) - F.col(name) for name in weights}
+    within_group = {f"{name}_below": F.col(f"{name}_before") + F.col(f"{name}_below") for name in weights}
+    running = sliced.withColumns(within_slice).join(offsets, SLICE).withColumns(within_group)
+    return running.drop(SLICE, *(f"{name}_before" for name in weights))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -97,9 +100,11 @@ def _slice_id(by: Sequence[str], slice_key: Column) -> Column:
     return F.struct(*(column(name).alias(name) for name in by), slice_key.alias("_order"))
 
 
-def _with_offsets(slices: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each slice's ``_before`` and its group's ``_total``. The window sees only slice summaries."""
+def _with_offsets(slices: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Replace each weight by its sum over the earlier slices, and over all slices, of the same group."""
     group = Window.partitionBy(*slice_groups(by)).orderBy(F.col(SLICE)["_order"])
-    so_far = F.sum("_weight").over(group.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("_weight").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return slices.withColumns({"_before": so_far - F.col("_weight"), "_total": total}).drop("_weight")
+    so_far = group.rowsBetween(Window.unboundedPreceding, 0)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in weights}
+    totals = {f"{name}_total": F.sum(name).over(whole) for name in weights}
+    return slices.withColumns({**before, **totals}).drop(*weights)

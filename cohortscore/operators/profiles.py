@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscore.functions.scores import DEFAULT_BANDS, ScoreBands
-from cohortscore.functions.values import OTHER, category_or_unknown, finite, or_zero
+from cohortscore.functions.values import OTHER, category_or_unknown, constant_array, finite, or_zero
 from cohortscore.operators.distributions import FEATURE, ROW_COUNT, VALUE, exact_medians, unpivot_features, value_counts
 from cohortscore.operators.reports import every_band, in_reading_order
 from cohortscore.schema import BUCKET, CATEGORICAL, DEFAULT_ROLES, NUMERIC, ColumnRoles, FeatureSet
@@ -48,11 +48,11 @@ def numeric_bucket_profile(
     """The mean finite value of each feature in every band; null where a band has none."""
     if not features:
         return small_table(scored.sparkSession, [], _PROFILE_SCHEMA)
-    means = F.map_from_arrays(F.lit(list(features)), F.array(*(F.avg(finite(name)) for name in features)))
+    means = F.map_from_arrays(constant_array(features), F.array(*(F.avg(finite(name)) for name in features)))
     per_band = scored.groupBy(bands.label(roles.score).alias(BUCKET)).agg(means.alias("_means"))
     return (
         every_band(per_band, bands)
-        .withColumn(FEATURE, F.explode(F.lit(list(features))))
+        .withColumn(FEATURE, F.explode(constant_array(features)))
         .select(
             FEATURE,
             F.lit(NUMERIC).alias("feature_type"),
@@ -94,7 +94,7 @@ def feature_bucket_report(
     """The numeric and the categorical profile as one long table, in feature, band and value order."""
     numeric = numeric_bucket_profile(scored, features.numeric, bands, roles)
     categorical = categorical_bucket_profile(scored, features.categorical, bands, keep, roles)
-    feature_order = F.array_position(F.lit(features.names), F.col(FEATURE))
+    feature_order = F.array_position(constant_array(features.names), F.col(FEATURE))
     return in_reading_order(numeric.unionByName(categorical), feature_order, F.col(BUCKET), F.col(VALUE))
 
 

@@ -17,13 +17,11 @@ from cohortscore.functions.scores import (
     share_of_percent,
 )
 from cohortscore.functions.values import column, finite
+from cohortscore.operators.distributions import SKETCH_ACCURACY, for_sketching
 from cohortscore.operators.ordering import GROUP_SIZE, with_rank
 from cohortscore.operators.selection import scored_rows
 from cohortscore.schema import BUCKET, DECILE, DEFAULT_ROLES, RANK, ColumnRoles
 
-# A quantile from Spark's sketch is off by at most one part in this many of the rows.
-SKETCH_ACCURACY = 10_000
-
 
 def best_first(scored: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> list[Column]:
     """The one order used for ranks, exports and cuts: score falling, then id, date and target."""
@@ -53,7 +51,8 @@ def top_percent(scored: DataFrame, percent: float, roles: ColumnRoles = DEFAULT_
     """
     rows, score = scored_rows(scored, roles), column(roles.score)
     safe_quantile = max(0.0, 1 - float(share_of_percent(percent)) - 10 / SKETCH_ACCURACY)
-    size, floor_score = rows.agg(F.count("*"), F.percentile_approx(score, safe_quantile, SKETCH_ACCURACY)).first()
+    estimate = F.percentile_approx(score, safe_quantile, SKETCH_ACCURACY)
+    size, floor_score = for_sketching(rows).agg(F.count("*"), estimate).first()
     if size == 0:
         return rows
     ranked = with_rank(rows.where(score >= floor_score), best_first(rows, roles), RANK)

@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscore.functions.scores import DECILES, share_of_percent
-from cohortscore.functions.values import column, finite, or_zero
+from cohortscore.functions.values import column, constant_array, finite, or_zero
 from cohortscore.operators.cohorts import payments
-from cohortscore.operators.distributions import FEATURE, ROW_COUNT
+from cohortscore.operators.distributions import FEATURE, ROW_COUNT, SKETCH_ACCURACY, for_sketching
 from cohortscore.operators.joins import join_lookup
 from cohortscore.operators.metrics import NEGATIVES, POSITIVES
-from cohortscore.operators.ranking import SKETCH_ACCURACY
 from cohortscore.operators.selection import evaluable_rows, scored_rows
 from cohortscore.schema import COHORT_DATE, DECILE, DEFAULT_ROLES, USER_ID, ColumnRoles
 from cohortscore.sources.storage import checkpoint
@@ -34,7 +33,7 @@ def decile_cutoffs(scored: DataFrame, by: Sequence[str] = (), roles: ColumnRoles
     cutoffs = F.percentile_approx(column(roles.score), quantiles, SKETCH_ACCURACY)
     groups = [column(name) for name in by]
     return (
-        scored_rows(scored, roles)
+        for_sketching(scored_rows(scored, roles))
         .groupBy(*groups)
         .agg(F.count("*").alias(ROW_COUNT), cutoffs.alias("_cutoffs"))
         .select(*groups, ROW_COUNT, F.posexplode("_cutoffs").alias("_index", "cutoff_score"))
@@ -45,8 +44,8 @@ def decile_cutoffs(scored: DataFrame, by: Sequence[str] = (), roles: ColumnRoles
 def about_top_percent(scored: DataFrame, percent: float, roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:
     """Every row at or above one estimated cut-off score, so equal scores are all in or all out."""
     rows, score = scored_rows(scored, roles), column(roles.score)
-    cutoff = rows.agg(F.percentile_approx(score, float(1 - share_of_percent(percent)), SKETCH_ACCURACY)).first()[0]
-    return rows.where(score >= F.lit(cutoff))
+    cutoff = F.percentile_approx(score, float(1 - share_of_percent(percent)), SKETCH_ACCURACY)
+    return rows.where(score >= F.lit(for_sketching(rows).agg(cutoff).first()[0]))
 
 
 def approximate_medians(cohort: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -60,7 +59,7 @@ def approximate_medians(cohort: DataFrame, features: Sequence[str]) -> DataFrame
         )
         for name in features
     ]
-    numbers = cohort.select(*(finite(name).alias(name) for name in features))
+    numbers = for_sketching(cohort).select(*(finite(name).alias(name) for name in features))
     return numbers.agg(F.array(*summaries).alias("_features")).select(F.inline("_features"))
 
 
@@ -76,10 +75,10 @@ def auc_bounds(scored: DataFrame, by: Sequence[str] = (), roles: ColumnRoles = D
     rows = evaluable_rows(scored, roles).select(group.alias("_group"), score, target)
 
     last_cut = 2**_SEARCH_STEPS - 2
-    quantiles = F.expr(f"array({', '.join(f'{step}D / {last_cut}' for step in range(last_cut + 1))})")
-    cuts = rows.where(target == 1).groupBy("_group").agg(F.percentile_approx(score, quantiles, SKETCH_ACCURACY))
-    with_cuts = join_lookup(rows, cuts.toDF("_group", "_cuts"), ["_group"], "left")
-    searched = _with_cuts_below(with_cuts, score)
+    quantiles = constant_array((step / last_cut for step in range(last_cut + 1)), "double")
+    sketch = F.percentile_approx(score, quantiles, SKETCH_ACCURACY)
+    cuts = for_sketching(rows.where(target == 1)).groupBy("_group").agg(sketch.alias("_cuts"))
+    searched = _with_cuts_below(join_lookup(rows, cuts, ["_group"], "left"), score)
     on_cut = F.coalesce(F.get("_cuts", F.col("_cuts_below")) == score, F.lit(False))
     bins = searched.groupBy("_group", "_cuts_below", on_cut.alias("_on_cut")).agg(
         F.count_if(target == 1).alias(POSITIVES), F.count_if(target == 0).alias(NEGATIVES)
@@ -142,4 +141,4 @@ def cohort_reach(recharges: DataFrame, app_events: DataFrame, payer_days: int =
 def _daily_sketches(log: DataFrame, timestamp: str) -> DataFrame:
     known = log.where(F.col(USER_ID).isNotNull() & F.col(timestamp).isNotNull())
     day = F.col(timestamp).cast("date").alias("_day")
-    return known.groupBy(day).agg(F.hll_sketch_agg(USER_ID, _HLL_BITS).alias("_users"))
+    return for_sketching(known).groupBy(day).agg(F.hll_sketch_agg(USER_ID, _HLL_BITS).alias("_users"))

@@ -10,10 +10,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import column
+from cohortscore.functions.values import column, constant_array
 from cohortscore.operators.ordering import with_rank
 from cohortscore.operators.selection import labelled_rows
 from cohortscore.schema import DATASET, DEFAULT_ROLES, TEST, TRAIN, ColumnRoles
+from cohortscore.sources.storage import checkpoint
 
 CLASS_WEIGHT = "class_weight"
 FOLD = "fold"
@@ -54,8 +55,9 @@ def stratified_split(
     if not shared:
         return whole_lots
     values = [column(name) for name in sorted(cohort.columns)]
-    shuffled = with_rank(rows.where(_lot_in(shared)), [F.xxhash64(F.lit(seed), *values), *values], "_turn", ["_lot"])
-    quota = F.map_from_arrays(F.lit(list(shared)), F.lit(list(shared.values())))[F.col("_lot")]
+    undecided = checkpoint(rows.where(_lot_in(shared)))
+    shuffled = with_rank(undecided, [F.xxhash64(F.lit(seed), *values), *values], "_turn", ["_lot"])
+    quota = F.map_from_arrays(constant_array(shared, "int"), constant_array(shared.values(), "long"))[F.col("_lot")]
     return whole_lots.unionByName(tagged(shuffled, F.col("_turn") <= quota))
 
 

@@ -10,7 +10,7 @@ from cohortscore.operators.quality import validate_rows
 from cohortscore.schema import COHORT_SCHEMA, DEFAULT_ROLES, ColumnRoles
 from cohortscore.session import run_together
 from cohortscore.sources.deliveries import FILE_NAME, LINE_NO, LINE_TEXT, REJECT_REASON, parse_deliveries
-from cohortscore.sources.storage import checkpoint, exists
+from cohortscore.sources.storage import checkpoint, exists, write_parquet
 
 
 def load_deliveries(
@@ -52,8 +52,8 @@ def clean_cohort(
     run_together(
         cohort.sparkSession,
         [
-            lambda: validation.clean.write.parquet(clean_path, mode="overwrite"),
-            lambda: validation.quarantined.write.parquet(quarantine_path, mode="overwrite"),
+            lambda: write_parquet(validation.clean, clean_path),
+            lambda: write_parquet(validation.quarantined, quarantine_path),
         ],
     )
     return validation.summary

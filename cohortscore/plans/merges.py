@@ -20,7 +20,7 @@ from cohortscore.operators.score_feed import SCORE_KEY, SCORE_VERSION, is_valid_
 from cohortscore.schema import COHORT_DATE, COHORT_KEY, TARGET
 from cohortscore.session import run_together
 from cohortscore.sources.partitioned import PartitionedTable
-from cohortscore.sources.storage import checkpoint
+from cohortscore.sources.storage import checkpoint, write_parquet
 
 PREVIOUS_LABEL, CHANGE_TYPE = "previous_label", "change_type"
 
@@ -48,7 +48,7 @@ class CurrentScores:
             self.table.spark,
             [
                 lambda: self.table.upsert(accepted, SCORE_KEY, SCORE_VERSION),
-                lambda: rejected.write.parquet(f"{self.quarantine_path}/batch={batch_name}", mode="overwrite"),
+                lambda: write_parquet(rejected, f"{self.quarantine_path}/batch={batch_name}"),
             ],
         )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +18,18 @@ from cohortscore.operators.selection import in_dataset, scored_projection
 from cohortscore.schema import DECILE, DEFAULT_ROLES, PREDICT, RANK, TEST, ColumnRoles, FeatureSet
 from cohortscore.session import run_together
 from cohortscore.sources.cohort_files import write_csv, write_csv_folders
-from cohortscore.sources.storage import exists, list_names
+from cohortscore.sources.storage import exists, list_names, write_parquet
 from cohortscore.sources.tables import small_table
 
 FULL_EXPORT = "all_predicted_users"
-IMPORTANCE_TABLE = "Feature_Importance"
+METRICS_TABLE, IMPORTANCE_TABLE = "Model_Metrics", "Feature_Importance"
 DAY_FOLDER = "day"
 
 AUDIENCE_SCHEMA = "user_id bigint, cohort_recharge_date date, propensity_score double, score_decile int"
 
-TableBuilders = Mapping[str, Callable[[], DataFrame]]
+REPORT_WRITERS = {"parquet": write_parquet, "csv": write_csv}
+
+TableBuilders = dict[str, Callable[[], DataFrame]]
 
 
 def top_export_name(percent: float) -> str:
@@ -85,7 +87,7 @@ def report_builders(
     test, prediction = in_dataset(scored, TEST), in_dataset(scored, PREDICT)
     features = FeatureSet.of_scored(scored.schema, roles)
     return {
-        "Model_Metrics": lambda: reports.model_metrics(scored, model_name, roles=roles),
+        METRICS_TABLE: lambda: reports.model_metrics(scored, model_name, roles=roles),
         "Percentile_Distribution": lambda: reports.percentile_distribution(scored, roles),
         "Test_Score_Buckets": lambda: reports.bucket_response(test, bands, roles),
         "Predict_Score_Buckets": lambda: reports.bucket_summary(prediction, bands, roles),
@@ -97,11 +99,7 @@ def publish_report(spark: SparkSession, builders: TableBuilders, report_dir: str
     """Compute the tables side by side and write each, rounded, to its own folder, replacing the last report."""
 
     def publish(name: str, build: Callable[[], DataFrame]) -> None:
-        table, path = reports.rounded(build()), f"{report_dir}/{name}"
-        if file_format == "csv":
-            write_csv(table, path)
-        else:
-            table.write.save(path, file_format, mode="overwrite")
+        REPORT_WRITERS[file_format](reports.rounded(build()), f"{report_dir}/{name}")
 
     if IMPORTANCE_TABLE not in builders and exists(spark, f"{report_dir}/{IMPORTANCE_TABLE}"):
         # An earlier model's importances must not pass for part of this report.

@@ -12,8 +12,8 @@ from cohortscore.operators.ranking import rank_scores
 from cohortscore.operators.selection import scored_projection
 from cohortscore.plans.publishing import DAY_FOLDER, audience_columns
 from cohortscore.schema import DECILE, DEFAULT_ROLES, RANK, ColumnRoles, require_columns
-from cohortscore.sources.cohort_files import read_cohort, write_csv, write_csv_folders
-from cohortscore.sources.storage import checkpoint, exists, write_text
+from cohortscore.sources.cohort_files import CATALOG_PREFIX, read_cohort, write_csv, write_csv_folders
+from cohortscore.sources.storage import absolute, checkpoint, exists, write_text
 
 DAYS_PER_PASS = 31
 DONE_MARKER = "_SUCCESS"
@@ -26,6 +26,8 @@ def score_cohort(
 
     The id and the date are optional. Deciles are relative to this cohort, not to the training rows.
     """
+    if absolute(spark, output_path) == absolute(spark, input_path.removeprefix(CATALOG_PREFIX)):
+        raise ValueError(f"will not replace the cohort at {input_path} by its own scores")
     model = PropensityModel.load(spark, model_path)
     cohort = read_cohort(spark, input_path, model.features, roles)
     # A sort reads its input twice; pinning the narrow result keeps the model from running twice.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -13,12 +13,20 @@ from pyspark.sql import SparkSession
 from cohortscore.functions.scores import DEFAULT_BANDS, ScoreBands, share_of_percent
 from cohortscore.model.learners import PRODUCTION_TREES, BoostedTrees
 from cohortscore.operators.splitting import DEFAULT_SEED, DEFAULT_TEST_SIZE
+from cohortscore.plans.publishing import REPORT_WRITERS
 from cohortscore.schema import DEFAULT_ROLES, ColumnRoles
 from cohortscore.sources.storage import read_text
 
 DEFAULT_TOP_PERCENT = 10
 
-_PATH_KEYS = ("train_file", "predict_file", "output_dir", "model_dir")
+# The sections of a settings file, and the keys that each may have.
+_KEYS = {
+    "paths": ["train_file", "predict_file", "output_dir", "model_dir"],
+    "columns": [field.name for field in fields(ColumnRoles)],
+    "model": ["test_size", "random_state", "top_percent_export", "score_buckets"],
+    "learner": [field.name for field in fields(BoostedTrees)],
+    "report": ["format"],
+}
 
 
 @dataclass(frozen=True)
@@ -38,8 +46,8 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         # These are used only after training, which is too late to learn of a typo.
         share_of_percent(self.top_percent)
-        if self.report_format not in ("parquet", "csv"):
-            raise ValueError(f"the report format must be parquet or csv, not {self.report_format!r}")
+        if self.report_format not in REPORT_WRITERS:
+            raise ValueError(f"the report format must be one of {list(REPORT_WRITERS)}, not {self.report_format!r}")
 
     @property
     def model_path(self) -> str:
@@ -49,15 +57,13 @@ class TrainingSettings:
     def load(cls, spark: SparkSession, path: str) -> TrainingSettings:
         """Read a YAML or JSON settings file. Relative paths in it start at the file's own folder."""
         document = _parse(read_text(spark, path), path)
-        paths, columns, model, learner, report = (
-            document.get(section) or {} for section in ("paths", "columns", "model", "learner", "report")
-        )
-        missing = [key for key in _PATH_KEYS if key not in paths]
+        paths, columns, model, learner, report = (_section(document, name) for name in _KEYS)
+        missing = [key for key in _KEYS["paths"] if key not in paths]
         if missing:
             raise ValueError(f"{path} lacks the paths: {', '.join(missing)}")
         seed = model.get("random_state", DEFAULT_SEED)
         return cls(
-            *(_resolve(str(paths[key]), posixpath.dirname(path)) for key in _PATH_KEYS),
+            *(_resolve(str(paths[key]), posixpath.dirname(path)) for key in _KEYS["paths"]),
             roles=ColumnRoles(**columns),
             test_size=model.get("test_size", DEFAULT_TEST_SIZE),
             seed=seed,
@@ -78,6 +84,14 @@ def _parse(text: str, path: str) -> dict:
     return yaml.safe_load(text) or {}
 
 
+def _section(document: dict, name: str) -> dict:
+    section = document.get(name) or {}
+    unknown = [str(key) for key in section if key not in _KEYS[name]]
+    if unknown:
+        raise ValueError(f"unknown settings under {name}: {', '.join(unknown)}; known are {', '.join(_KEYS[name])}")
+    return section
+
+
 def _resolve(path: str, folder: str) -> str:
     return path if urlparse(path).scheme else posixpath.join(folder, path)
 

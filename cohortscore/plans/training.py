@@ -12,12 +12,18 @@ from cohortscore.model.validation import train_on_split
 from cohortscore.operators.reports import rounded
 from cohortscore.operators.selection import in_dataset, scored_projection
 from cohortscore.operators.splitting import count_classes, stratified_split
-from cohortscore.plans.publishing import IMPORTANCE_TABLE, export_audiences, publish_report, report_builders
+from cohortscore.plans.publishing import (
+    IMPORTANCE_TABLE,
+    METRICS_TABLE,
+    export_audiences,
+    publish_report,
+    report_builders,
+)
 from cohortscore.plans.settings import TrainingSettings
 from cohortscore.schema import DATASET, PREDICT, TEST, ColumnRoles, FeatureSet, require_columns
 from cohortscore.session import run_together
 from cohortscore.sources.cohort_files import is_csv, read_cohort
-from cohortscore.sources.storage import checkpoint, spool
+from cohortscore.sources.storage import checkpoint, shared_folder, spool, staging_folder, write_parquet
 
 REPORT_FOLDER = "model_analysis_report"
 SET_ASIDE_FOLDER = "rows_without_target"
@@ -38,38 +44,44 @@ def train_and_report(spark: SparkSession, settings: TrainingSettings) -> DataFra
     target. The inputs are checked before anything is written, and a rerun replaces everything.
     """
     roles = settings.roles
-    cohort, features, prediction = _read_inputs(spark, settings)
-    labelled, set_aside = _separate_labelled(cohort, roles)
-
-    split = stratified_split(labelled, settings.test_size, settings.seed, roles)
-    model = train_on_split(split, settings.learner, roles)
-    scored, _, _ = run_together(
-        spark,
-        [
-            lambda: _score_everything(model, split, prediction, features, roles),
-            lambda: model.save(spark, settings.model_path),
-            lambda: set_aside.write.parquet(f"{settings.output_dir}/{SET_ASIDE_FOLDER}", mode="overwrite"),
-        ],
-    )
-
-    builders = report_builders(scored, settings.learner.name, settings.bands, roles)
-    metrics = checkpoint(rounded(builders["Model_Metrics"]()))
-    builders = {
-        **builders,
-        "Model_Metrics": lambda: metrics,
-        IMPORTANCE_TABLE: lambda: split_importance(spark, settings.model_path),
-    }
+    cohort, prediction = _read_inputs(spark, settings)
+    with staging_folder(spark, shared_folder(spark)) as scratch:
+        if is_csv(spark, settings.train_file):
+            # The training rows are scanned several times, and their text should be parsed only once.
+            cohort = spool(cohort, f"{scratch}/cohort")
+        labelled, set_aside = _separate_labelled(cohort, roles)
+        write_parquet(set_aside, f"{settings.output_dir}/{SET_ASIDE_FOLDER}")
+
+        split = stratified_split(labelled, settings.test_size, settings.seed, roles)
+        model = train_on_split(split, settings.learner, roles)
+        scored, _ = run_together(
+            spark,
+            [
+                lambda: spool(_score_everything(model, split, prediction, roles), f"{scratch}/scored"),
+                lambda: model.save(spark, settings.model_path),
+            ],
+        )
+        return _publish(spark, scored, settings)
+
+
+def _publish(spark: SparkSession, scored: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """Write the audiences and the report, and return the model summary."""
+    builders = report_builders(scored, settings.learner.name, settings.bands, settings.roles)
+    metrics = checkpoint(rounded(builders[METRICS_TABLE]()))
+    builders[METRICS_TABLE] = lambda: metrics
+    builders[IMPORTANCE_TABLE] = lambda: split_importance(spark, settings.model_path)
+    prediction = in_dataset(scored, PREDICT)
     run_together(
         spark,
         [
-            lambda: export_audiences(in_dataset(scored, PREDICT), settings.output_dir, settings.top_percent, roles),
+            lambda: export_audiences(prediction, settings.output_dir, settings.top_percent, settings.roles),
             lambda: publish_report(spark, builders, f"{settings.output_dir}/{REPORT_FOLDER}", settings.report_format),
         ],
     )
     return metrics
 
 
-def _read_inputs(spark: SparkSession, settings: TrainingSettings) -> tuple[DataFrame, FeatureSet, DataFrame]:
+def _read_inputs(spark: SparkSession, settings: TrainingSettings) -> tuple[DataFrame, DataFrame]:
     roles = settings.roles
     cohort = read_cohort(spark, settings.train_file, roles=roles)
     require_columns(cohort, [*roles.keys, roles.target], "the training cohort")
@@ -80,10 +92,7 @@ def _read_inputs(spark: SparkSession, settings: TrainingSettings) -> tuple[DataF
 
     prediction = read_cohort(spark, settings.predict_file, features, roles)
     require_columns(prediction, [*roles.keys, *features.names], "the prediction cohort")
-    if is_csv(spark, settings.train_file):
-        # The training rows are scanned several times, and their text should be parsed only once.
-        cohort = spool(cohort)
-    return cohort, features, prediction
+    return cohort, prediction
 
 
 def _separate_labelled(cohort: DataFrame, roles: ColumnRoles) -> tuple[DataFrame, DataFrame]:
@@ -100,15 +109,13 @@ def _separate_labelled(cohort: DataFrame, roles: ColumnRoles) -> tuple[DataFrame
     return labelled, marked.where(~usable).drop("_target")
 
 
-def _score_everything(
-    model: PropensityModel, split: DataFrame, prediction: DataFrame, features: FeatureSet, roles: ColumnRoles
-) -> DataFrame:
-    """Score the three datasets once, into a table that all the outputs read.
+def _score_everything(model: PropensityModel, split: DataFrame, prediction: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """The three datasets with their scores, as the one table that all the outputs read.
 
     Only the test rows keep their features, as no report looks at the others'.
     """
     unlabelled = scored_projection(model.score(prediction, roles.score), roles).withColumn(DATASET, F.lit(PREDICT))
-    test_features = {name: F.when(F.col(DATASET) == TEST, column(name)) for name in features.names}
+    test_features = {name: F.when(F.col(DATASET) == TEST, column(name)) for name in model.features.names}
     # The exports show the prediction cohort's keys, so its types prevail. The others only break ties.
     keys = {
         name: column(name).cast("string").try_cast(unlabelled.schema[name].dataType)
@@ -116,4 +123,4 @@ def _score_everything(
         if split.schema[name].dataType != unlabelled.schema[name].dataType
     }
     labelled = model.score(split, roles.score).withColumns({**test_features, **keys})
-    return spool(labelled.unionByName(unlabelled, allowMissingColumns=True))
+    return labelled.unionByName(unlabelled, allowMissingColumns=True)

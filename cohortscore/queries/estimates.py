@@ -13,7 +13,7 @@ from cohortscore.sources.tables import load_table
 
 
 def approx_decile_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine scores that separate each dataset's deciles, to within 0.01% of its rows."""
+    """The nine scores that separate each dataset's deciles, to within 0.025% of its rows."""
     return sketches.decile_cutoffs(stored_scores(spark, data_dir), [DATASET])
 
 

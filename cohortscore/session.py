@@ -16,12 +16,15 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, and a wide cohort would then be read five times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-MAX_CONCURRENT_STEPS = 6
+CONCURRENT_STEPS_SETTING = "spark.cohortscore.concurrentSteps"
+DEFAULT_CONCURRENT_STEPS = 6
 
 
 def build_session(
@@ -34,6 +37,6 @@ def build_session(
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's idle executors serve the others."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_STEPS_SETTING, str(DEFAULT_CONCURRENT_STEPS)))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

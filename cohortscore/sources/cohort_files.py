@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortscore.functions.csv_text import NON_FINITE_TOKENS, is_integer, parse_text, reads_as_numeric, unless_missing
+from cohortscore.functions.csv_text import NON_FINITE_TOKENS, castable_text, reads_as_numeric, unless_missing
 from cohortscore.functions.values import column, finite
 from cohortscore.operators.ordering import GROUP_SIZE, number_rows
 from cohortscore.schema import DEFAULT_ROLES, NUMERIC, ColumnRoles, FeatureSet
+from cohortscore.sources.storage import require_replaceable
 
 CATALOG_PREFIX = "table:"
 
@@ -54,6 +55,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     The parts follow the partitions, so sorted rows stay sorted across the files in name order.
     """
+    require_replaceable(rows.sparkSession, path)
     cleaned = rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
     cleaned.write.options(**_DIALECT).csv(path, mode="overwrite")
 
@@ -78,36 +80,26 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: T.StructType | str
 def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     # Without enforceSchema, a part file with another header fails instead of being bound by position.
     raw = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(path)
-    return raw.select(*(unless_missing(name).alias(name) for name in raw.columns))
-
-
-def _as_number_text(text: DataFrame, names: Sequence[str]) -> DataFrame:
-    return text.withColumns({name: unless_missing(name, NON_FINITE_TOKENS) for name in names})
+    return raw.select(*(unless_missing(column(name)).alias(name) for name in raw.columns))
 
 
 def _infer_types(text: DataFrame, names: Sequence[str], roles: ColumnRoles) -> dict[str, T.DataType]:
     """One scan decides for each column between the type that suits its role and plain text."""
+    key_types = {roles.user_id: T.LongType(), roles.cohort_date: T.DateType()}
 
-    def candidate(name: str) -> tuple[T.DataType, Column]:
-        if name == roles.user_id:
-            return T.LongType(), F.count_if(is_integer(name)) == F.count(column(name))
-        if name == roles.cohort_date:
-            return T.DateType(), F.count(parse_text(name, T.DateType())) == F.count(column(name))
-        return T.DoubleType(), reads_as_numeric(name)
+    def all_fit(name: str) -> Column:
+        value = column(name)
+        if name in key_types:
+            return F.count(castable_text(value, key_types[name]).try_cast(key_types[name])) == F.count(value)
+        return reads_as_numeric(unless_missing(value, NON_FINITE_TOKENS))
 
-    if not names:
-        return {}
-    types, tests = zip(*map(candidate, names))
-    verdicts = _as_number_text(text, names).agg(*tests).first()
-    return {name: data_type if fits else T.StringType() for name, data_type, fits in zip(names, types, verdicts)}
+    verdicts = text.agg(*map(all_fit, names)).first() if names else []
+    return {name: key_types.get(name, T.DoubleType()) for name, fits in zip(names, verdicts) if fits}
 
 
 def _typed(text: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
-    """Convert the text columns. A value that does not fit fails the job rather than passing as missing."""
-    names = [name for name in text.columns if types.get(name, T.StringType()) != T.StringType()]
-
-    def converted(name: str) -> Column:
-        complaint = F.concat(F.lit(f"column {name} needs {types[name].simpleString()} values, not: "), column(name))
-        return F.when(column(name).isNotNull(), F.coalesce(parse_text(name, types[name]), F.raise_error(complaint)))
-
-    return _as_number_text(text, names).withColumns({name: converted(name) for name in names})
+    """Convert the text columns. In ANSI mode, a value that does not fit fails the job."""
+    present = {name: data_type for name, data_type in types.items() if name in text.columns}
+    return text.withColumns(
+        {name: castable_text(column(name), kind, strict=False).cast(kind) for name, kind in present.items()}
+    )

@@ -7,19 +7,19 @@ over as many tasks as it has blocks. All that travels is a short description of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscore.functions.csv_text import (
-    parse_text,
+    castable_text,
     reads_as_numeric,
     split_fields,
     unless_missing,
     without_byte_order_mark,
     without_carriage_returns,
 )
-from cohortscore.functions.values import column
+from cohortscore.functions.values import column, constant_array
 from cohortscore.operators.joins import join_lookup
 from cohortscore.operators.ordering import number_rows
 from cohortscore.schema import (
@@ -54,25 +54,31 @@ def parse_deliveries(
 
     Columns are bound by exact name, first occurrence; absent ones are null and extra ones ignored.
     """
-    places = F.transform(F.lit(schema.names), lambda name: (F.array_position("_names", name) - 1).cast("int"))
+    places = F.transform(constant_array(schema.names), lambda name: (F.array_position("_names", name) - 1).cast("int"))
     layouts = _headers(lines).select(FILE_NAME, F.size("_names").alias("_width"), places.alias("_places"))
-    records = join_lookup(_records(lines), layouts, [FILE_NAME], "left")
-
-    texts = {field.name: f"_text_{number}" for number, field in enumerate(schema)}
-    typed = (
-        records.withColumns({text: F.expr(f"get(_fields, _places[{n}])") for n, text in enumerate(texts.values())})
-        .withColumns({text: unless_missing(text) for text in texts.values()})
-        .withColumns({field.name: parse_text(texts[field.name], field.dataType) for field in schema})
-    )
-    reason = (
+    structure_fault = (
         F.when(F.col("_width").isNull(), "unreadable_header")
         .when(F.col("_fields").isNull(), "broken_quoting")
         .when(F.size("_fields") != F.col("_width"), "wrong_field_count")
     )
-    for name, text in texts.items():
-        reason = reason.when(F.isnull(column(name)) & F.isnotnull(text), f"bad_value:{name}")
-    for name in roles.keys:
-        reason = reason.when(F.isnull(column(name)), f"missing:{name}")
+    texts = F.transform("_places", lambda place: unless_missing(F.get("_fields", place)))
+    records = join_lookup(_records(lines), layouts, [FILE_NAME], "left").select(
+        FILE_NAME, LINE_NO, LINE_TEXT, structure_fault.alias("_fault"), texts.alias("_texts")
+    )
+
+    values = {
+        field.name: castable_text(F.get("_texts", number), field.dataType).try_cast(field.dataType)
+        for number, field in enumerate(schema)
+    }
+    # With a lambda in this step Spark compiles it column by column, and not as one method too large for the JIT.
+    typed = records.withColumns({**values, "_given": F.transform("_texts", lambda text: text.isNotNull())})
+    absent = F.array(*(F.isnull(column(name)) for name in schema.names))
+    unfit = F.array_position(F.zip_with(absent, "_given", lambda is_null, given: is_null & given), True)
+    reason = F.coalesce(
+        F.col("_fault"),
+        F.get(constant_array(f"bad_value:{name}" for name in schema.names), (unfit - 1).cast("int")),
+        *(F.when(F.isnull(column(name)), f"missing:{name}") for name in roles.keys),
+    )
     return typed.select(FILE_NAME, LINE_NO, LINE_TEXT, *map(column, schema.names), reason.alias(REJECT_REASON))
 
 
@@ -84,15 +90,14 @@ def check_headers(
     A file named ``train...`` needs the id, the date and the target. Any other is for prediction:
     it needs the id, the date and every feature, and must not have the target.
     """
-    header = F.max(F.when(F.col(LINE_NO) == 1, F.col(LINE_TEXT)))
-    files = lines.groupBy(FILE_NAME).agg(header.alias(LINE_TEXT))
+    files = lines.select(FILE_NAME).distinct().join(_headers(lines), FILE_NAME, "left")
     names, is_training = F.col("_names"), F.col(FILE_NAME).startswith(TRAIN)
     required = F.when(is_training, F.lit([*roles.keys, roles.target])).otherwise(F.lit(list(roles.keys)))
-    findings = files.withColumn("_names", F.coalesce(_header_names(), F.array())).select(
+    findings = files.withColumn("_names", F.coalesce(names, F.array())).select(
         FILE_NAME,
         F.when(is_training, TRAIN).otherwise(PREDICT).alias("kind"),
         F.array_join(F.array_except(required, names), ",").alias("missing_required"),
-        F.size(F.array_except(F.lit(FeatureSet.of(schema, roles).names), names)).alias("missing_features"),
+        F.size(F.array_except(constant_array(FeatureSet.of(schema, roles).names), names)).alias("missing_features"),
         F.size(F.filter(names, lambda name: ~name.isin(schema.names))).alias("extra_columns"),
         F.array_contains(names, roles.target).alias("has_target"),
     )
@@ -108,9 +113,9 @@ def infer_feature_types(lines: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) ->
     columns = (
         join_lookup(_records(lines), widths, [FILE_NAME])
         .select(FILE_NAME, F.posexplode(whole_record).alias("_index", "_text"))
-        .withColumn("_text", unless_missing("_text"))
+        .withColumn("_text", unless_missing(F.col("_text")))
         .groupBy(FILE_NAME, "_index")
-        .agg(reads_as_numeric("_text").alias("_numeric"), F.count_if(F.isnull("_text")).alias("_missing"))
+        .agg(reads_as_numeric(F.col("_text")).alias("_numeric"), F.count_if(F.isnull("_text")).alias("_missing"))
     )
     features = headers.select(FILE_NAME, F.posexplode("_names").alias("_index", "feature")).where(
         ~F.col("feature").isin(*roles.keys, roles.target)
@@ -124,14 +129,10 @@ def infer_feature_types(lines: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) ->
     )
 
 
-def _header_names() -> Column:
-    text = without_carriage_returns(without_byte_order_mark(F.col(LINE_TEXT)))
-    return F.when(text != "", split_fields(text))
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     """The column ``_names`` of each file that has a readable header."""
-    headers = lines.where(F.col(LINE_NO) == 1).select(FILE_NAME, _header_names().alias("_names"))
+    text = without_carriage_returns(without_byte_order_mark(F.col(LINE_TEXT)))
+    headers = lines.where((F.col(LINE_NO) == 1) & (text != "")).select(FILE_NAME, split_fields(text).alias("_names"))
     return headers.where(F.col("_names").isNotNull())
 
 

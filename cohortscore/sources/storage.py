@@ -6,11 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# How the names begin that a finished or an interrupted write leaves in its folder.
+_OUTPUT_PREFIXES = ("part-", "_", "spark-staging-")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
@@ -30,8 +34,8 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 def use_shared_checkpoints(spark: SparkSession) -> None:
     """Make sure that Spark's own checkpoints go to the shared folder."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
+    folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if current is None or not urlparse(current).path.startswith(urlparse(folder).path):
         spark.sparkContext.setCheckpointDir(folder)
 
 
@@ -41,13 +45,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table in the shared folder.
+def spool(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` once, into a new Parquet table.
 
     Unlike ``checkpoint`` this forgets the partitioning, but lets each later scan skip the columns
     and rows that it does not need.
     """
-    path = new_work_folder(rows.sparkSession, "spool")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -76,6 +79,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds more than an earlier output, since overwriting would empty it."""
+    foreign = [name for name in list_names(spark, path) if not name.lstrip(".").startswith(_OUTPUT_PREFIXES)]
+    if foreign:
+        raise ValueError(f"will not replace {path}: it holds {foreign[0]!r}, which is not part of a Spark output")
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a folder of Parquet parts, replacing an earlier one."""
+    require_replaceable(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     files, location = _locate(spark, path)
     if not files.exists(location):

@@ -3,12 +3,28 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortscore.operators.batches import in_arrival_order
+from cohortscore.sources.storage import list_names, write_text
+
+
+@dataclass(frozen=True)
+class Progress:
+    """How far a job has got. Each number is the name of an empty file, so a stop cannot leave half of one."""
+
+    spark: SparkSession
+    folder: str
+
+    def latest(self, default: int) -> int:
+        return max((int(name) for name in list_names(self.spark, self.folder) if name.isdigit()), default=default)
+
+    def reach(self, number: int) -> None:
+        write_text(self.spark, f"{self.folder}/{number}")
 
 
 class StreamJob(ABC):
@@ -36,7 +52,7 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(self.source_schema)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = self.writer(reader.parquet(landing)).option("checkpointLocation", f"{self.folder}/progress")
+        writer = self.writer(reader.parquet(landing)).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, landing: str) -> None:

@@ -11,8 +11,8 @@ from cohortscore.operators.log_features import ENGAGEMENT_EVENTS, engagement_cou
 from cohortscore.operators.ordering import latest_per_key
 from cohortscore.schema import APP_EVENTS_SCHEMA, USER_ID, USER_PROFILES_SCHEMA
 from cohortscore.sources.partitioned import PartitionedTable
-from cohortscore.sources.storage import checkpoint
-from cohortscore.streaming.base import MicroBatchJob
+from cohortscore.sources.storage import write_parquet
+from cohortscore.streaming.base import MicroBatchJob, Progress
 from cohortscore.streaming.ledger import Ledger
 
 ACTIVITY_DATE = "activity_date"
@@ -20,6 +20,11 @@ MAX_EVENT_DELAY = timedelta(hours=72)
 
 USER_BUCKET = "user_bucket"
 
+_PROFILE_SCHEMA = f"""
+    user_id bigint, updated_at timestamp_ntz, signup_date date, has_push_enabled int, country string,
+    device_type string, acquisition_source string, campaign_group string, city_tier string, {USER_BUCKET} int
+"""
+
 
 class EngagementStream(MicroBatchJob):
     """Each user's sessions, app launches and notification clicks per day.
@@ -43,7 +48,7 @@ class EngagementStream(MicroBatchJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.where(is_engagement())
         too_late = F.coalesce(F.col("received_at") > F.col("event_at") + F.lit(self.max_delay), F.lit(False))
-        events.where(too_late).write.parquet(f"{self.too_late_path}/batch={batch_id}", mode="overwrite")
+        write_parquet(events.where(too_late), f"{self.too_late_path}/batch={batch_id}")
 
         days = self.ledger.append(events.where(~too_late).withColumn(ACTIVITY_DATE, F.col("event_at").cast("date")))
         self.counts.replace(self.ledger.read(days).distinct().groupBy(USER_ID, ACTIVITY_DATE).agg(*engagement_counts()))
@@ -55,30 +60,53 @@ class EngagementStream(MicroBatchJob):
 class CurrentProfileStream(MicroBatchJob):
     """The newest profile version of each user, with its campaign's source and group.
 
-    The table is split into ``buckets`` by user, and a batch rewrites the buckets that it touches.
-    The number of buckets must stay the same for the life of the table.
+    The stored table is split into ``buckets`` by user; keep their number for the life of the table.
+    Even a small batch touches every bucket, so batches wait beside the table until they add up to
+    ``merge_share`` of its rows and are then upserted together. The work thus follows the size of
+    the batches and not that of the table. ``result`` always includes the waiting batches.
     """
 
     source_schema = USER_PROFILES_SCHEMA
 
-    def __init__(self, spark: SparkSession, folder: str, campaigns: DataFrame, buckets: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, campaigns: DataFrame, buckets: int = 16, merge_share: float = 0.1
+    ) -> None:
         super().__init__(spark, folder)
         self.campaigns = campaigns
         self.buckets = buckets
-        schema = f"""
-            user_id bigint, updated_at timestamp_ntz, signup_date date, has_push_enabled int, country string,
-            device_type string, acquisition_source string, campaign_group string, city_tier string, {USER_BUCKET} int
-        """
-        self.profiles = PartitionedTable(spark, f"{folder}/profiles", schema, USER_BUCKET)
+        self.merge_share = merge_share
+        self.profiles = PartitionedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, USER_BUCKET)
+        self._received = Progress(spark, f"{folder}/received_through")
+        self._merged = Progress(spark, f"{folder}/merged_through")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, [USER_ID], ["updated_at"]).withColumns(
-            {
-                "has_push_enabled": F.col("has_push_enabled").cast("int"),
-                USER_BUCKET: F.pmod(F.xxhash64(USER_ID), F.lit(self.buckets)).cast("int"),
-            }
-        )
-        self.profiles.upsert(checkpoint(with_campaign(newest, self.campaigns)), [USER_ID], ["updated_at"])
+        if batch_id > self._received.latest(default=-1):
+            newest = _newest_versions(batch).withColumns(
+                {
+                    "has_push_enabled": F.col("has_push_enabled").cast("int"),
+                    USER_BUCKET: F.pmod(F.xxhash64(USER_ID), F.lit(self.buckets)).cast("int"),
+                }
+            )
+            write_parquet(with_campaign(newest, self.campaigns), self._batch_path(batch_id))
+            self._received.reach(batch_id)
+        waiting = self._waiting()
+        if waiting is not None and waiting.count() >= self.merge_share * self.profiles.read().count():
+            self.profiles.upsert(waiting, [USER_ID], ["updated_at"])
+            self._merged.reach(batch_id)
 
     def result(self) -> DataFrame:
-        return self.profiles.read().drop(USER_BUCKET)
+        stored, waiting = self.profiles.read(), self._waiting()
+        return (stored if waiting is None else _newest_versions(stored.unionByName(waiting))).drop(USER_BUCKET)
+
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self.folder}/batches/{batch_id}"
+
+    def _waiting(self) -> DataFrame | None:
+        batch_ids = range(self._merged.latest(default=-1) + 1, self._received.latest(default=-1) + 1)
+        if not batch_ids:
+            return None
+        return self.spark.read.schema(_PROFILE_SCHEMA).parquet(*map(self._batch_path, batch_ids))
+
+
+def _newest_versions(profiles: DataFrame) -> DataFrame:
+    return latest_per_key(profiles, [USER_ID], ["updated_at"])

@@ -21,8 +21,7 @@ from cohortscore.operators.cohorts import (
 )
 from cohortscore.schema import COHORT_DATE, COHORT_KEY, RECHARGES_SCHEMA, TARGET
 from cohortscore.sources.partitioned import PartitionedTable
-from cohortscore.sources.storage import list_names, write_text
-from cohortscore.streaming.base import MicroBatchJob
+from cohortscore.streaming.base import MicroBatchJob, Progress
 from cohortscore.streaming.ledger import Ledger
 
 _MEMBER_SCHEMA = "user_id bigint, cohort_recharge_date date"
@@ -74,6 +73,7 @@ class RepeatLabelStream(MicroBatchJob):
         label_schema = f"{_MEMBER_SCHEMA}, {TARGET} int, {NEXT_PAYMENT} date"
         self.ledger = Ledger(spark, f"{folder}/ledger", _MEMBER_SCHEMA, COHORT_DATE)
         self.labels = PartitionedTable(spark, f"{folder}/labels", label_schema, COHORT_DATE)
+        self._labelled = Progress(spark, f"{folder}/labelled_through")
 
     def start(self, landing: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         # Windows may have closed while the job was stopped, even if no file has landed since.
@@ -90,9 +90,8 @@ class RepeatLabelStream(MicroBatchJob):
         """Label the closed days among ``changed_days``, and the days that have closed since the last time."""
         observed_through = self.observed_through or date.today() - timedelta(days=1)
         last_closed = observed_through - timedelta(days=self.horizon)
-        marks = f"{self.folder}/labelled_through"
-        last_labelled = max(map(date.fromisoformat, list_names(self.spark, marks)), default=last_closed)
-        newly_closed = days_around([last_closed], before=(last_closed - last_labelled).days - 1)
+        days_behind = last_closed.toordinal() - self._labelled.latest(default=last_closed.toordinal())
+        newly_closed = {last_closed - timedelta(days=back) for back in range(days_behind)}
 
         days = {day for day in changed_days if day <= last_closed} | newly_closed
         if days:
@@ -100,4 +99,4 @@ class RepeatLabelStream(MicroBatchJob):
             repeats = pays_again_within(self.horizon)
             labels = members.withColumns({TARGET: flag(repeats), NEXT_PAYMENT: F.when(repeats, F.col(NEXT_PAYMENT))})
             self.labels.replace(labels.where(is_one_of_days(F.col(COHORT_DATE), days)))
-        write_text(self.spark, f"{marks}/{last_closed}")
+        self._labelled.reach(last_closed.toordinal())

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date
+from math import inf
 
 import pytest
 from pyspark.errors import PySparkException
@@ -33,7 +34,7 @@ def test_types_are_settled_after_missing_values_are_removed(spark, cohort_file):
         [
             (9007199254740993, day, None, 1.0, 1.0, ' x, "y" ', None),
             (2, day, 1.5, 0.0, 2.0, "inf", None),
-            (3, day, None, None, 3.0, "7", None),
+            (3, day, -inf, None, 3.0, "7", None),
         ],
     )
 
@@ -41,7 +42,7 @@ def test_types_are_settled_after_missing_values_are_removed(spark, cohort_file):
 def test_a_model_decides_how_its_features_are_read(spark, cohort_file):
     as_category = read_cohort(spark, cohort_file, FeatureSet({"tier": "categorical"}))
     assert [row.tier for row in as_category.collect()] == ["1", "02", "3"]
-    with pytest.raises(PySparkException, match="needs double values"):
+    with pytest.raises(PySparkException, match="CAST_INVALID_INPUT"):
         read_cohort(spark, cohort_file, FeatureSet({"a.b c": "numeric"})).collect()
 
 
@@ -66,6 +67,13 @@ def test_records_are_numbered_across_files_and_blocks(spark, tmp_path):
     assert_same_rows(read_numbered_csv(session, f"{tmp_path}/rows", "id long"), [(n, n) for n in range(1, 2001)])
 
 
+def test_only_an_earlier_output_is_ever_replaced(spark, cohort_file, tmp_path):
+    for path in (cohort_file, str(tmp_path)):
+        with pytest.raises(ValueError, match="will not replace"):
+            write_csv(spark.range(1), path)
+    assert (tmp_path / "cohort.csv").read_text() == COHORT
+
+
 def test_feature_kinds_follow_column_types():
     schema = T.StructType().add("user_id", "long").add("b", "boolean").add("d", "date").add("m", T.DecimalType(5, 2))
     assert FeatureSet.of(schema).kinds == {"b": "numeric", "d": "categorical", "m": "numeric"}

@@ -115,6 +115,22 @@ def test_the_example_settings_spell_out_the_defaults(spark):
     assert TrainingSettings.load(spark, str(folder / "settings.yaml")) == TrainingSettings(*paths)
 
 
+@pytest.mark.parametrize(
+    "wrong, complaint",
+    [
+        (("test_size", "test_share"), "unknown settings under model: test_share"),
+        ((", model_dir: models", ""), "lacks the paths: model_dir"),
+        (("[0.0, 0.5]", "[0.0, 0.4]"), "without gaps"),
+        (("format: csv", "format: xlsx"), "report format"),
+        (("export: 25", "export: 250"), "percentage"),
+    ],
+)
+def test_mistakes_in_the_settings_are_named(spark, tmp_path, wrong, complaint):
+    (tmp_path / "settings.yaml").write_text(SETTINGS.replace(*wrong))
+    with pytest.raises(ValueError, match=complaint):
+        TrainingSettings.load(spark, str(tmp_path / "settings.yaml"))
+
+
 def test_backfill_resumes_and_replaces_a_half_written_day(spark, awkward_dir, awkward_model_path, tmp_path):
     def run(output: str, **options) -> list[date]:
         source = table_path(awkward_dir, "predict_cohort")

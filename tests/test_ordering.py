@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortscore.functions.values import finite
 from cohortscore.operators.batches import in_arrival_order
 from cohortscore.operators.distributions import exact_medians, value_counts
-from cohortscore.operators.ordering import latest_per_key, with_rank, with_running_total
+from cohortscore.operators.ordering import latest_per_key, with_rank, with_running_totals
 from cohortscore.sources.tables import load_table, small_table
 from tests.comparison import assert_same_rows
 
@@ -55,7 +55,7 @@ def test_running_totals_continue_across_slices(spread_out):
         (group, value, weight, sum(weights[group, lower] for lower in range(value)), 400)
         for (group, value), weight in weights.items()
     ]
-    assert_same_rows(with_running_total(table, "w", "x", ["g"]), expected)
+    assert_same_rows(with_running_totals(table, ["w"], "x", ["g"]), expected)
 
 
 def test_medians_are_exact_for_every_group_size(spread_out):

@@ -26,7 +26,8 @@ def shuffles(rows) -> int:
 
 def test_a_cohort_day_is_filtered_in_the_scan(spark, data_dir):
     cohort = cohorts.select_cohort(spark, data_dir)
-    for condition in ("EqualTo(status,success)", "OrEqual(paid_at,2026-01-27", "LessThan(paid_at,2026-01-28"):
+    assert "EqualTo(status,success)" in details(cohort, "PushedFilters")
+    for condition in ("GreaterThanOrEqual(paid_at,2026-01-27", "LessThan(paid_at,2026-01-28"):
         assert condition in details(cohort, "PushedFilters")
     assert details(cohort, "ReadSchema") == "struct<user_id:bigint,paid_at:timestamp_ntz,status:string>"
 

@@ -78,6 +78,14 @@ def test_events_that_came_too_late_are_set_aside_once(spark, interrupted_and_res
     assert_matches_sql(too_late.drop("batch"), statement, awkward_dir)
 
 
+def test_small_profile_batches_wait_but_are_visible(spark, awkward_dir, tmp_path):
+    landing = land_in_halves(awkward_dir, "user_profiles", tmp_path / "landing")
+    job = CurrentProfileStream(spark, str(tmp_path), load_table(spark, awkward_dir, "campaigns"), merge_share=5)
+    job.start(landing, max_files=1).awaitTermination()
+    assert not job.result().exceptAll(job.profiles.read().drop("user_bucket")).isEmpty()
+    assert_matches_sql(job.result(), streams.STREAM_CURRENT_PROFILES_SQL, awkward_dir)
+
+
 def test_windows_close_without_new_payments(spark, awkward_dir, tmp_path):
     landing = land_in_halves(awkward_dir, "recharges", tmp_path / "landing")
     RepeatLabelStream(spark, str(tmp_path), date(2026, 2, 5)).catch_up(landing)
