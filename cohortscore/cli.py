@@ -15,6 +15,7 @@ from cohortscore.operators.cohorts import DEFAULT_HORIZON, HORIZONS
 from cohortscore.operators.splitting import DEFAULT_SEED
 from cohortscore.plans import from_logs, intake, publishing, scoring, training
 from cohortscore.plans.settings import DEFAULT_TOP_PERCENT
+from cohortscore.queries import catalog
 from cohortscore.schema import COHORT_DATE, USER_ID, ColumnRoles
 from cohortscore.session import build_session
 from cohortscore.sources.cohort_files import read_cohort, write_csv
@@ -86,6 +87,15 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     publishing.publish_report(spark, builders, options.output, options.format)
 
 
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made analysis of the standard tables, and show it or write it as Parquet."""
+    result = catalog()[options.name](spark, options.data)
+    if options.output:
+        write_parquet(result, options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _roles(options: Namespace) -> ColumnRoles:
     return ColumnRoles(options.id_column, options.date_column)
 
@@ -129,5 +139,12 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command(_report, "input", "output")
     report.add_argument("--model-name", default="stored")
-    report.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    report.add_argument("--format", choices=publishing.REPORT_WRITERS, default="parquet")
+
+    query = command(_query, "data")
+    query.add_argument("name", choices=catalog(), metavar="NAME")
+    query.add_argument("--output", metavar="PATH")
+    query.add_argument("--rows", type=int, default=50, help="how many rows to show without --output")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {analysis.__doc__}" for name, analysis in catalog().items())
     return parser

@@ -1,4 +1,4 @@
-"""Calendar-day tests on log timestamps."""
+"""Sets and ranges of calendar days, and tests for them that reach the Parquet scan."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 from itertools import groupby
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,11 @@ def is_one_of_days(day: Column, days: Iterable[date]) -> Column:
     return test
 
 
+def days_in(rows: DataFrame, day: str | Column) -> set[date]:
+    """The distinct days of a date column. The calendar bounds their number, however many rows there are."""
+    return {value for (value,) in rows.select(day).dropna().distinct().collect()}
+
+
 def monday_of(day: date) -> date:
     return day - timedelta(days=day.weekday())
 

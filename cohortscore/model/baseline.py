@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscore.functions.values import column
-from cohortscore.model.encoding import VECTOR, fill_numbers, learn_medians
+from cohortscore.model.encoding import VECTOR, fill_numbers
 from cohortscore.model.propensity import LABEL
+from cohortscore.operators.distributions import column_medians
 from cohortscore.operators.selection import labelled_rows
 from cohortscore.operators.splitting import CLASS_WEIGHT, balanced_weight, count_classes
 from cohortscore.schema import DEFAULT_ROLES, ColumnRoles
@@ -35,7 +36,7 @@ def odds_ratios(
     if len(class_sizes) < 2:
         return small_table(cohort.sparkSession, [], _SCHEMA)
 
-    filled = fill_numbers(rows, features, learn_medians(rows, features))
+    filled = fill_numbers(rows, features, column_medians(rows, features))
     moments = [
         F.when(F.min(value) < F.max(value), F.array(F.avg(value), F.stddev_samp(value)))
         for value in map(column, features)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscore.functions.values import category, column, constant_array, finite
-from cohortscore.operators.distributions import FEATURE, VALUE, exact_medians, modes, value_counts
+from cohortscore.operators.distributions import FEATURE, VALUE, column_medians, column_modes, value_counts
 from cohortscore.schema import FeatureSet, require_columns
 from cohortscore.session import run_together
 from cohortscore.sources.storage import checkpoint
@@ -49,7 +49,7 @@ class Encoding:
         medians, (fills, categories) = run_together(
             training.sparkSession,
             [
-                lambda: learn_medians(training, features.numeric),
+                lambda: column_medians(training, features.numeric),
                 lambda: _learn_modes_and_categories(training, features.categorical),
             ],
         )
@@ -101,16 +101,6 @@ def nominal(values: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
-def learn_medians(training: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """The exact median of each numeric feature that has a finite value."""
-    return _in_feature_order(exact_medians(value_counts(training, features, finite)), features)
-
-
-def learn_modes(training: DataFrame, features: Sequence[str]) -> dict[str, str]:
-    """The most frequent value of each categorical feature that has a value."""
-    return _in_feature_order(modes(value_counts(training, features, category)), features)
-
-
 def learn_slots(training: DataFrame, features: FeatureSet) -> list[Slot]:
     """The slots that ``Encoding.fit`` would give, without the cost of its medians."""
     observed, (_, categories) = run_together(
@@ -159,11 +149,6 @@ def _filled_category(name: str, mode: str) -> Column:
     return F.coalesce(category(name), F.lit(mode))
 
 
-def _in_feature_order(per_feature: DataFrame, features: Sequence[str]) -> dict:
-    learned = dict(per_feature.collect())
-    return {name: learned[name] for name in features if name in learned}
-
-
 def _learn_modes_and_categories(
     training: DataFrame, features: Sequence[str]
 ) -> tuple[dict[str, str], dict[str, list[str]]]:
@@ -171,7 +156,7 @@ def _learn_modes_and_categories(
     if counts.count() > MAX_CATEGORY_SLOTS:
         sizes = dict(counts.groupBy(FEATURE).count().collect())
         raise ValueError(f"too many categories to encode, leave out or coarsen the largest of {sizes}")
-    fills = _in_feature_order(modes(counts), features)
+    fills = column_modes(counts, features)
     categories: dict[str, list[str]] = {name: [] for name in fills}
     for name, value in sorted(counts.select(FEATURE, VALUE).collect()):
         categories[name].append(value)

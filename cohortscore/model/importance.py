@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import column, floor_div, or_zero
+from cohortscore.functions.values import column, constant_array, floor_div, or_zero
+from cohortscore.model.encoding import VECTOR
 from cohortscore.model.propensity import PropensityModel, classifier_path, load_encoding
 from cohortscore.operators.metrics import AUC, NEGATIVES, POSITIVES, roc_auc
 from cohortscore.operators.ordering import GROUP_SIZE, with_rank
@@ -13,6 +15,7 @@ from cohortscore.operators.reports import in_reading_order
 from cohortscore.operators.selection import labelled_rows
 from cohortscore.operators.splitting import DEFAULT_SEED
 from cohortscore.schema import DEFAULT_ROLES, ColumnRoles
+from cohortscore.sources.storage import checkpoint
 from cohortscore.sources.tables import small_table
 
 
@@ -43,16 +46,16 @@ def split_importance(spark: SparkSession, model_path: str) -> DataFrame:
     return in_reading_order(table, F.desc("importance"), F.col("feature"))
 
 
-def with_shuffled_copy(rows: DataFrame, columns: list[str], seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add a struct ``_donor`` with another row's ``columns``; every row is a donor exactly once.
+def with_shuffled_copy(rows: DataFrame, name: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``_donor``: another row's value of the column ``name``. Every row is a donor exactly once.
 
-    The rows are numbered in a seeded random order, and each takes from the row half a turn ahead.
+    The rows are numbered in a seeded random order, and each takes from the row half a turn away.
     """
     # The text keeps this order independent of a split that was drawn with the same seed.
     draw = F.xxhash64(F.lit(f"shuffle {seed}"), *map(column, rows.columns))
     numbered = with_rank(rows, [draw], "_seat")
     taker = F.pmod(F.col("_seat") - 1 + floor_div(F.col(GROUP_SIZE), 2), F.col(GROUP_SIZE)) + 1
-    donors = numbered.select(taker.alias("_seat"), F.struct(*map(column, columns)).alias("_donor"))
+    donors = numbered.select(taker.alias("_seat"), column(name).alias("_donor"))
     return numbered.join(donors.hint("shuffle_merge"), "_seat").drop("_seat", GROUP_SIZE)
 
 
@@ -66,14 +69,22 @@ def permutation_importance(
     """
     names = model.features.names
     unchanged = len(names)
-    variants = with_shuffled_copy(labelled_rows(held_out, roles), names, seed).withColumn(
+    encoded = model.encoding.transform(labelled_rows(held_out, roles)).select(
+        *map(column, [*roles.keys_in(held_out), roles.target]), vector_to_array(F.col(VECTOR)).alias("_own")
+    )
+    variants = with_shuffled_copy(checkpoint(encoded), "_own", seed).withColumn(
         "_variant", F.explode(F.sequence(F.lit(0), F.lit(unchanged)))
     )
-    swapped = [
-        F.when(F.col("_variant") == number, F.col("_donor")[name]).otherwise(column(name)).alias(name)
-        for number, name in enumerate(names)
-    ]
-    scored = model.score(variants.select("_variant", column(roles.target), *swapped), roles.score)
+
+    # A feature's slots are adjacent, so a variant takes one stretch of the vector from the donor.
+    sources = [slot.source_column for slot in model.encoding.slots]
+    starts = [sources.index(name) if name in sources else 0 for name in names]
+    start = constant_array([*starts, 0], "int")[F.col("_variant")]
+    width = constant_array([*map(sources.count, names), 0], "int")[F.col("_variant")]
+    mixed = F.concat(
+        F.slice("_own", 1, start), F.slice("_donor", start + 1, width), F.slice("_own", start + width + 1, len(sources))
+    )
+    scored = model.score_encoded(variants.withColumn(VECTOR, array_to_vector(mixed)), roles.score)
     results = {row["_variant"]: row for row in roc_auc(scored, ["_variant"], roles).collect()}
     if not results:
         raise ValueError("there are no held-out rows with a 0/1 target")

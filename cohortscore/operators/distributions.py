@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import column, constant_array, floor_div
+from cohortscore.functions.values import column, constant_array, finite, floor_div
 from cohortscore.operators.ordering import with_running_totals
 
 FEATURE, VALUE, ROW_COUNT = "feature", "value", "row_count"
@@ -15,31 +16,39 @@ FEATURE, VALUE, ROW_COUNT = "feature", "value", "row_count"
 # A quantile from Spark's sketch is off by at most one part in this many of the rows.
 SKETCH_ACCURACY = 4000
 
+# A sample of this size puts a median between these two of its quantiles all but surely.
+PILOT_ROWS = 50_000
+PILOT_QUANTILES = (0.485, 0.515)
 
-def unpivot_features(
-    rows: DataFrame, features: Sequence[str], read: Callable[[str], Column], keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row of ``keep``, ``feature`` and ``value`` per input row and feature.
+# Turns a column name into its value, and gives all the features one type.
+Reader = Callable[[str], Column]
 
-    ``read`` turns a column name into its value and gives all the features one type.
-    """
+
+def unpivot_features(rows: DataFrame, features: Sequence[str], read: Reader, keep: Sequence[str] = ()) -> DataFrame:
+    """One row of ``keep``, ``feature`` and ``value`` per input row and feature."""
+    return with_feature_names(numbered_features(rows, features, read, keep), features)
+
+
+def numbered_features(rows: DataFrame, features: Sequence[str], read: Reader, keep: Sequence[str] = ()) -> DataFrame:
+    """``unpivot_features`` with each feature's position instead of its name, which is cheaper to group by."""
     kept = [column(name) for name in keep]
     if not features:
         nothing = rows.limit(0).withColumn(VALUE, F.lit(None))
-        return nothing.select(*kept, F.lit("").alias(FEATURE), read(VALUE).alias(VALUE))
-    values = rows.select(*kept, F.posexplode(F.array(*map(read, features))).alias("_index", VALUE))
-    return values.select(*kept, constant_array(features)[F.col("_index")].alias(FEATURE), VALUE)
+        return nothing.select(*kept, F.lit(0).alias(FEATURE), read(VALUE).alias(VALUE))
+    return rows.select(*kept, F.posexplode(F.array(*map(read, features))).alias(FEATURE, VALUE))
 
 
-def value_counts(
-    rows: DataFrame, features: Sequence[str], read: Callable[[str], Column], by: Sequence[str] = ()
-) -> DataFrame:
+def with_feature_names(numbered: DataFrame, features: Sequence[str]) -> DataFrame:
+    return numbered.withColumn(FEATURE, F.get(constant_array(features), F.col(FEATURE)))
+
+
+def value_counts(rows: DataFrame, features: Sequence[str], read: Reader, by: Sequence[str] = ()) -> DataFrame:
     """How many rows of each group have each value of each feature, null included.
 
     Counting happens before the shuffle, so a dominant value costs one row per partition.
     """
-    values = unpivot_features(rows, features, read, by)
-    return values.groupBy(*by, FEATURE, VALUE).agg(F.count("*").alias(ROW_COUNT))
+    values = numbered_features(rows, features, read, by)
+    return with_feature_names(values.groupBy(*by, FEATURE, VALUE).agg(F.count("*").alias(ROW_COUNT)), features)
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
@@ -67,7 +76,39 @@ def exact_medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return middle.groupBy(*groups).agg((F.min(VALUE) / 2 + F.max(VALUE) / 2).alias("median"))
 
 
-def modes(counts: DataFrame) -> DataFrame:
-    """The most frequent non-null value of each feature, as ``mode``; ties go to the lowest value."""
-    preference = F.struct((-F.col(ROW_COUNT)).alias("rarity"), F.col(VALUE))
-    return counts.where(F.col(VALUE).isNotNull()).groupBy(FEATURE).agg(F.min_by(VALUE, preference).alias("mode"))
+def column_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """The exact median of each numeric feature that has a finite value.
+
+    In a large table, a pilot sample first brackets each median. Values outside the bracket are
+    counted merely as lower or higher, so few distinct values are left to shuffle. If a median
+    turns out to lie outside, that feature is counted again in full.
+    """
+    brackets = _median_brackets(rows, features)
+
+    def bracketed(name: str) -> Column:
+        if name not in brackets:
+            return finite(name)
+        value, (low, high) = finite(name), brackets[name]
+        return F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
+
+    medians = dict(exact_medians(value_counts(rows, features, bracketed)).collect())
+    missed = [name for name, median in medians.items() if not math.isfinite(median)]
+    if missed:
+        medians |= dict(exact_medians(value_counts(rows, missed, finite)).collect())
+    return {name: medians[name] for name in features if name in medians}
+
+
+def _median_brackets(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    size = rows.count() if features else 0
+    if size < 10 * PILOT_ROWS:
+        return {}
+    pilot = unpivot_features(for_sketching(rows.sample(PILOT_ROWS / size, seed=0)), features, finite)
+    bracket = F.percentile_approx(VALUE, PILOT_QUANTILES, SKETCH_ACCURACY)
+    return dict(pilot.where(F.col(VALUE).isNotNull()).groupBy(FEATURE).agg(bracket).collect())
+
+
+def column_modes(counts: DataFrame, features: Sequence[str]) -> dict[str, str]:
+    """The most frequent non-null value of each feature in ``value_counts``; ties go to the lowest value."""
+    commonest = F.min_by(VALUE, F.struct((-F.col(ROW_COUNT)).alias("rarity"), F.col(VALUE)))
+    modes = dict(counts.where(F.col(VALUE).isNotNull()).groupBy(FEATURE).agg(commonest).collect())
+    return {name: modes[name] for name in features if name in modes}

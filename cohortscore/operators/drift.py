@@ -6,14 +6,14 @@ compares the two sides' shares of those bins.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscore.functions.scores import DECILES
 from cohortscore.functions.values import category, column, finite, floor_div, or_zero
-from cohortscore.operators.distributions import FEATURE, VALUE, unpivot_features
+from cohortscore.operators.distributions import FEATURE, VALUE, Reader, numbered_features, with_feature_names
 from cohortscore.operators.ordering import with_running_totals
 from cohortscore.operators.selection import scored_rows
 from cohortscore.schema import DEFAULT_ROLES, ColumnRoles, FeatureSet
@@ -78,10 +78,10 @@ def feature_drift(baseline: DataFrame, recent: DataFrame, features: FeatureSet)
 
     side_sums = [F.sum("baseline").alias("baseline"), F.sum("recent").alias("recent")]
 
-    def counts(names: Sequence[str], read: Callable[[str], Column]) -> DataFrame:
-        old = unpivot_features(baseline, names, read).withColumns({"baseline": F.lit(1), "recent": F.lit(0)})
-        new = unpivot_features(recent, names, read).withColumns({"baseline": F.lit(0), "recent": F.lit(1)})
-        return old.unionByName(new).groupBy(FEATURE, VALUE).agg(*side_sums)
+    def counts(names: Sequence[str], read: Reader) -> DataFrame:
+        old = numbered_features(baseline, names, read).withColumns({"baseline": F.lit(1), "recent": F.lit(0)})
+        new = numbered_features(recent, names, read).withColumns({"baseline": F.lit(0), "recent": F.lit(1)})
+        return with_feature_names(old.unionByName(new).groupBy(FEATURE, VALUE).agg(*side_sums), names)
 
     numbers = counts(features.numeric, finite).withColumn("_missing", F.col(VALUE).isNull())
     number_bins = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortscore.functions.scores import DECISION_THRESHOLD, predicted_class
 from cohortscore.functions.values import ceil_div, column, finite, flag, or_zero, rate_or_zero
-from cohortscore.operators.distributions import FEATURE, VALUE, unpivot_features
+from cohortscore.operators.distributions import FEATURE, VALUE, numbered_features, with_feature_names
 from cohortscore.operators.ordering import GROUP_SIZE, SLICE, in_slices, slice_groups, with_running_totals
 from cohortscore.operators.ranking import rank_scores
 from cohortscore.operators.selection import evaluable_rows, labelled_rows
@@ -231,8 +231,8 @@ def feature_signal_ranking(cohort: DataFrame, features: Sequence[str], roles: Co
 
     It is the bar a model has to clear, and a value near 0 or 1 points to a leak of the outcome.
     """
-    values = unpivot_features(labelled_rows(cohort, roles), features, finite, [roles.target])
-    signals = roc_auc(values, [FEATURE], replace(roles, score=VALUE))
+    values = numbered_features(labelled_rows(cohort, roles), features, finite, [roles.target])
+    signals = with_feature_names(roc_auc(values, [FEATURE], replace(roles, score=VALUE)), features)
     every_feature = small_table(cohort.sparkSession, zip(features), f"{FEATURE} string")
     strongest_first = Window.orderBy(F.abs(F.col(AUC) - 0.5).desc_nulls_last(), FEATURE)
     return (

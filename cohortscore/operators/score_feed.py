@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscore.functions.days import days_in, is_one_of_days
 from cohortscore.functions.scores import audience_size, is_probability, predicted_class
 from cohortscore.functions.values import flag
 from cohortscore.operators.cohorts import DEFAULT_HORIZON, cohort_members, repeat_label, with_next_payment
@@ -38,7 +39,8 @@ def current_scores(feed: DataFrame) -> DataFrame:
 
 def with_current_scores(cohort: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per cohort row and model that scored it, with the model's name and current score."""
-    return join_lookup(cohort, current_scores(feed), COHORT_KEY)
+    relevant = feed.where(is_one_of_days(F.col(COHORT_DATE), days_in(cohort, COHORT_DATE)))
+    return join_lookup(cohort, current_scores(relevant), COHORT_KEY)
 
 
 def compare_models(scored: DataFrame, feed: DataFrame) -> DataFrame:

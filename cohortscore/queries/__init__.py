@@ -7,3 +7,21 @@ under ``spark.checkpoint.dir``.
 Where plain SQL can state a query's result, a ``*_SQL`` constant beside it does so in DuckDB's
 dialect, over views named after the tables. The tests hold each query to its statement.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+from pkgutil import iter_modules
+
+
+def catalog() -> dict[str, Callable]:
+    """Every ready-made query by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__) if found.name != "common"]
+    return {
+        name: query
+        for module in modules
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

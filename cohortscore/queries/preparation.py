@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortscore.functions.values import category
 from cohortscore.model import encoding
 from cohortscore.operators import profiles, selection, splitting
 from cohortscore.operators.cohorts import cohort_members
+from cohortscore.operators.distributions import column_medians, column_modes, value_counts
 from cohortscore.queries.common import (
     CATEGORIES,
     NUMBERS,
@@ -56,7 +58,7 @@ FROM train_cohort WHERE future_recharged IN (0, 1)
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction cohort's numbers, with the missing ones filled by exact training medians."""
     training, prediction, features = _cohorts(spark, data_dir)
-    medians = encoding.learn_medians(training, features.numeric)
+    medians = column_medians(training, features.numeric)
     return encoding.fill_numbers(prediction.select(*COHORT_KEY, *features.numeric), features.numeric, medians)
 
 
@@ -73,7 +75,7 @@ SELECT user_id, cohort_recharge_date, {", ".join(map(_filled_number_sql, NUMBERS
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction cohort's categories, with the missing ones filled by the commonest training values."""
     training, prediction, features = _cohorts(spark, data_dir)
-    modes = encoding.learn_modes(training, features.categorical)
+    modes = column_modes(value_counts(training, features.categorical, category), features.categorical)
     return encoding.fill_categories(prediction.select(*COHORT_KEY, *features.categorical), features.categorical, modes)
 
 

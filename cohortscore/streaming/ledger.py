@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscore.functions.days import is_one_of_days, monday_of
+from cohortscore.functions.days import days_in, is_one_of_days, monday_of
 from cohortscore.sources.partitioned import PartitionedTable
 
 _WEEK = "week"
@@ -29,7 +29,7 @@ class Ledger:
     def append(self, rows: DataFrame) -> set[date]:
         """Record ``rows`` and return their days."""
         self._table.append(rows.withColumn(_WEEK, F.trunc(self._day, "week")).sortWithinPartitions(_WEEK, self._day))
-        return {day for (day,) in rows.select(self._day).distinct().collect()}
+        return days_in(rows, self._day)
 
     def read(self, days: Collection[date]) -> DataFrame:
         weeks = self._table.read({monday_of(day) for day in days})

@@ -119,7 +119,7 @@ def test_split_counts_equal_the_printed_trees(spark, awkward_model, awkward_mode
 
 def test_shuffling_rearranges_the_values(spread_out):
     rows = spread_out.range(501).withColumn("x", F.when(F.col("id") > 50, F.col("id")))
-    shuffled = with_shuffled_copy(rows, ["x"]).select("id", "_donor.x")
+    shuffled = with_shuffled_copy(rows, "x").select("id", F.col("_donor").alias("x"))
     assert_same_rows(shuffled.select("x"), rows.select("x").collect())
     assert_same_rows(shuffled.select("id"), rows.select("id").collect())
     assert abs(shuffled.dropna().corr("id", "x")) < 0.2
@@ -134,6 +134,13 @@ def test_shuffling_an_unused_feature_costs_nothing(spark, awkward_model, awkward
     assert (table["auc_drop"].drop(list(used)) == 0).all() and table["auc_drop"].max() > 0
 
 
+def test_shuffling_the_only_informative_category_erases_the_signal(spark, tiny_trees):
+    rows = [(user, float(user % 7), "abc"[user % 3], "xy"[user % 2], int(user % 3 == 2)) for user in range(600)]
+    cohort = small_table(spark, rows, f"user_id long, noise double, signal string, other string, {TARGET} int")
+    table = permutation_importance(train_model(cohort, replace(tiny_trees, feature_fraction=1)), cohort).collect()
+    assert [row.shuffled_auc for row in table] == [1, pytest.approx(0.5, abs=0.08), 1]
+
+
 def test_contributions_are_the_shapley_values(spark, awkward_model, awkward_model_path, prediction):
     names, slots = awkward_model.features.names, awkward_model.encoding.slots
     nodes = {(node.tree, node.node): node for node in tree_nodes(spark, awkward_model_path).collect()}

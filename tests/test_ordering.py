@@ -4,13 +4,15 @@ import random
 import statistics
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortscore.functions.values import finite
+from cohortscore.operators import distributions
 from cohortscore.operators.batches import in_arrival_order
-from cohortscore.operators.distributions import exact_medians, value_counts
+from cohortscore.operators.distributions import column_medians, exact_medians, value_counts
 from cohortscore.operators.ordering import latest_per_key, with_rank, with_running_totals
 from cohortscore.sources.tables import load_table, small_table
 from tests.comparison import assert_same_rows
@@ -66,6 +68,16 @@ def test_medians_are_exact_for_every_group_size(spread_out):
     assert_same_rows(medians, [(size, "x", statistics.median(values)) for size, values in groups.items()])
 
 
+@pytest.mark.parametrize("quantiles", [(0.4, 0.6), (0.1, 0.2), (0.8, 0.9)], ids=["hit", "too low", "too high"])
+def test_medians_are_exact_whether_or_not_the_pilot_brackets_them(spread_out, monkeypatch, quantiles):
+    monkeypatch.setattr(distributions, "PILOT_ROWS", 500)
+    monkeypatch.setattr(distributions, "PILOT_QUANTILES", quantiles)
+    rows = spread_out.range(6000, numPartitions=3).selectExpr(
+        "id as even", "nullif(id, 0) as odd", "int(id >= 3000) as flag", "if(id = 7, 1.5D, null) as rare", "null as no"
+    )
+    assert column_medians(rows, rows.columns) == {"even": 2999.5, "odd": 3000, "flag": 0.5, "rare": 1.5}
+
+
 def test_latest_rows_are_picked_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).select(F.least("id", F.lit(1)).alias("key"), "id")
     latest = latest_per_key(rows, ["key"], ["id"])

@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from functools import partial
-from importlib import import_module
-from pkgutil import iter_modules
+from inspect import getmodule
 
 import pytest
 
-from cohortscore import queries
+from cohortscore.queries import catalog
 from tests.background import started
 from tests.comparison import assert_matches_sql
 
-_MODULES = [import_module(found.name) for found in iter_modules(queries.__path__, f"{queries.__name__}.")]
 STATED_QUERIES = {
-    name: (query, vars(module)[f"{name.upper()}_SQL"])
-    for module in _MODULES
-    for name, query in vars(module).items()
-    if callable(query) and f"{name.upper()}_SQL" in vars(module)
+    name: (query, statement)
+    for name, query in catalog().items()
+    if (statement := getattr(getmodule(query), f"{name.upper()}_SQL", None))
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
