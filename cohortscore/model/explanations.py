@@ -9,13 +9,13 @@ values form a small table, indexed by which of those features' tests the row pas
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscore.functions.values import column
@@ -29,6 +29,9 @@ from cohortscore.schema import DEFAULT_ROLES, ColumnRoles
 # training rows that took this branch.
 Step = tuple[int, float, float, float]
 
+# A leaf's table doubles with each level, and all the tables are broadcast. This allows 256 MB of them.
+MAX_TABLE_ENTRIES = 2**25
+
 
 def explain_scores(
     spark: SparkSession, model_path: str, cohort: DataFrame, roles: ColumnRoles = DEFAULT_ROLES
@@ -43,6 +46,8 @@ def explain_scores(
     if not isinstance(model.learner, BoostedTrees):
         raise ValueError(f"only boosted trees can be explained, not {model.learner.name}")
     leaves = list(model_leaves(spark, model_path, model))
+    if sum(len(path) * 2 ** len(path) for _, path in leaves) > MAX_TABLE_ENTRIES:
+        raise ValueError("the model has too many or too deep trees to be explained")
     base = sum(value * math.prod(share for *_, share in path) for value, path in leaves)
 
     names = model.features.names
@@ -54,7 +59,7 @@ def explain_scores(
     sliced = VectorSlicer(inputCol=VECTOR, outputCol="_used", indices=used_slots).transform(scored)
     parts = F.col("_parts")
 
-    def feature_of(part):
+    def feature_of(part: Column) -> Column:
         return F.element_at(F.lit(names), F.array_position(parts, part).cast("int"))
 
     return sliced.withColumn("_parts", contributions(vector_to_array(F.col("_used")))).select(
@@ -105,7 +110,7 @@ def shapley_table(value: float, shares: list[float]) -> np.ndarray:
 
 def _contribution_function(
     spark: SparkSession, leaves: list[tuple[float, list[Step]]], used_slots: list[int], owners: list[int], width: int
-):
+) -> Callable[[Column], Column]:
     """An Arrow function from a row's used slots to its contribution per raw feature."""
     place = {slot: number for number, slot in enumerate(used_slots)}
     lookups = []
@@ -115,7 +120,6 @@ def _contribution_function(
             shares = [math.prod(step[3] for step in path if owners[step[0]] == feature) for feature in features]
             tests = [(place[slot], low, high, features.index(owners[slot])) for slot, low, high, _ in path]
             lookups.append((features, tests, shapley_table(value, shares).T))
-    # Its size follows from the number and the depth of the trees, not from the data.
     shared = spark.sparkContext.broadcast(lookups)
 
     @F.arrow_udf("array<double>")

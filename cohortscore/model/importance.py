@@ -11,9 +11,9 @@ from cohortscore.model.encoding import VECTOR
 from cohortscore.model.propensity import PropensityModel, classifier_path, load_encoding
 from cohortscore.operators.metrics import AUC, NEGATIVES, POSITIVES, roc_auc
 from cohortscore.operators.ordering import GROUP_SIZE, with_rank
-from cohortscore.operators.reports import in_reading_order
 from cohortscore.operators.selection import labelled_rows
 from cohortscore.operators.splitting import DEFAULT_SEED
+from cohortscore.operators.summaries import in_reading_order
 from cohortscore.schema import DEFAULT_ROLES, ColumnRoles
 from cohortscore.sources.storage import checkpoint
 from cohortscore.sources.tables import small_table

@@ -19,7 +19,7 @@ from cohortscore.operators.selection import labelled_rows
 from cohortscore.operators.splitting import CLASS_WEIGHT, with_class_weights
 from cohortscore.schema import DEFAULT_ROLES, SCORE, ColumnRoles, FeatureSet
 from cohortscore.session import run_together
-from cohortscore.sources.storage import read_text, use_shared_checkpoints, write_text
+from cohortscore.sources.storage import checkpoint, read_text, write_text
 
 LABEL = "_label"
 
@@ -27,7 +27,7 @@ _MANIFEST, _CLASSIFIER = "model.json", "classifier"
 _MARGIN, _PROBABILITY, _CLASS = "_margin", "_probability", "_class"
 
 # Training makes hundreds of passes, so its tasks should be neither tiny nor too large to cache.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 1_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -92,15 +92,13 @@ def _encoding_of(manifest: dict) -> Encoding:
 
 
 class TrainingSet:
-    """Training rows, encoded once and cached for as long as models are being fitted on them.
+    """Training rows, encoded once and pinned, so that any number of models can be fitted on them.
 
-    Use it in a ``with`` block. Every column in ``targets`` must be 0 or 1 in every row.
+    Every column in ``targets`` must be 0 or 1 in every row.
     """
 
     def __init__(self, rows: DataFrame, features: FeatureSet, targets: Sequence[str]) -> None:
         spark = rows.sparkSession
-        # MLlib cuts the lineage of its iterations only if the context knows where to checkpoint.
-        use_shared_checkpoints(spark)
         self.size, self.encoding = run_together(spark, [rows.count, lambda: Encoding.fit(rows, features)])
         if self.size == 0:
             raise ValueError("there are no rows with a 0/1 target to train on")
@@ -112,14 +110,7 @@ class TrainingSet:
             math.ceil(self.size / _MAX_ROWS_PER_TASK),
         )
         spread = rows.select(*map(column, [*features.names, *targets])).repartition(tasks)
-        self._matrix = self.encoding.transform(spread).select(VECTOR, *map(column, targets))
-
-    def __enter__(self) -> TrainingSet:
-        self._matrix.persist()
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._matrix.unpersist()
+        self._matrix = checkpoint(self.encoding.transform(spread).select(VECTOR, *map(column, targets)))
 
     def fit(self, learner: Learner, target: str | None = None, balanced: bool = True) -> PropensityModel:
         """Fit one classifier.
@@ -150,5 +141,4 @@ def train_model(
 ) -> PropensityModel:
     """Learn fills, categories and a class-balanced classifier from the cohort's labelled rows."""
     features = features or FeatureSet.of(cohort.schema, roles)
-    with TrainingSet(labelled_rows(cohort, roles), features, [roles.target]) as training:
-        return training.fit(learner)
+    return TrainingSet(labelled_rows(cohort, roles), features, [roles.target]).fit(learner)

@@ -47,8 +47,8 @@ class Contest:
     @classmethod
     def run(cls, split: DataFrame, learners: Sequence[Learner], roles: ColumnRoles = DEFAULT_ROLES) -> Contest:
         features = FeatureSet.of(split.schema, roles, ignore=[DATASET])
-        with TrainingSet(in_dataset(split, TRAIN), features, [roles.target]) as training:
-            models = run_together(split.sparkSession, [partial(training.fit, learner) for learner in learners])
+        training = TrainingSet(in_dataset(split, TRAIN), features, [roles.target])
+        models = run_together(split.sparkSession, [partial(training.fit, learner) for learner in learners])
 
         held_out = training.encoding.transform(in_dataset(split, TEST))
         names = [f"_score_{number}" for number in range(len(models))]

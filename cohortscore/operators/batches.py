@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscore.operators.distributions import for_sketching
+
 DEFAULT_BATCHES = 3
 
 
 def in_arrival_order(log: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES) -> list[DataFrame]:
     """Consecutive spans of the ``arrival`` date or time, of about equal size. Every row is in exactly one."""
     moment = F.col(arrival)
-    quantiles = [number / batches for number in range(1, batches)]
-    if not quantiles:
-        return [log]
-    # The cuts travel as text, which no time zone can shift.
-    cuts = log.agg(F.percentile_approx(moment, quantiles).cast("array<string>")).first()[0] or []
-    ends = [F.lit(cut).cast(log.schema[arrival].dataType) for cut in cuts]
+    quantiles = [number / batches for number in range(1, batches + 1)]
+    # The ends travel as text, which no time zone can shift. A rough sketch will do.
+    ends = F.percentile_approx(moment, quantiles, 100).cast("array<string>")
     spans, rest = [], log
-    for end in ends:
+    for text in (for_sketching(log).agg(ends).first()[0] or [])[:-1]:
+        end = F.lit(text).cast(log.schema[arrival].dataType)
         spans.append(rest.where(moment <= end))
         rest = log.where((moment > end) | moment.isNull())
     return [*spans, rest]

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortscore.functions.days import dated_between
+from cohortscore.functions.frames import from_here, so_far
 from cohortscore.functions.values import flag, or_zero, rate_or_zero
+from cohortscore.operators.summaries import with_row_for_each
 from cohortscore.schema import COHORT_DATE, COHORT_KEY, USER_ID
-from cohortscore.sources.tables import small_table
 
 # The supported target windows, in days.
 HORIZONS = (7, 14, 30)
@@ -104,17 +105,16 @@ def repeat_time_curve(recharges: DataFrame, observed_through: date, days: int =
         .groupBy("days_after")
         .agg(F.count("*").alias("_leaving"), F.count_if(gap == F.col("days_after")).alias("repeaters"))
     )
-    every_day = small_table(recharges.sparkSession, zip(range(1, days + 1)), "days_after int")
     in_order = Window.orderBy("days_after")
-    at_risk = or_zero(F.sum("_leaving").over(in_order.rowsBetween(0, Window.unboundedFollowing)))
-    not_yet = F.product(1 - F.col("daily_rate")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    at_risk = or_zero(F.sum("_leaving").over(from_here(in_order)))
+    not_yet = F.product(1 - F.col("daily_rate")).over(so_far(in_order))
     return (
-        every_day.join(leaving, "days_after", "left")
+        with_row_for_each(leaving, "days_after", range(1, days + 1))
         .select("days_after", at_risk.alias("at_risk"), or_zero("repeaters").alias("repeaters"))
         .withColumn("daily_rate", rate_or_zero(F.col("repeaters"), F.col("at_risk")))
         .withColumn("cumulative_rate", 1 - not_yet)
     )
 
 
-def _by_user_and_day():
+def _by_user_and_day() -> WindowSpec:
     return Window.partitionBy(USER_ID).orderBy(COHORT_DATE)

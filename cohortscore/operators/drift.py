@@ -16,6 +16,7 @@ from cohortscore.functions.values import category, column, finite, floor_div, or
 from cohortscore.operators.distributions import FEATURE, VALUE, Reader, numbered_features, with_feature_names
 from cohortscore.operators.ordering import with_running_totals
 from cohortscore.operators.selection import scored_rows
+from cohortscore.operators.summaries import with_row_for_each_feature
 from cohortscore.schema import DEFAULT_ROLES, ColumnRoles, FeatureSet
 from cohortscore.sources.storage import checkpoint
 from cohortscore.sources.tables import small_table
@@ -72,9 +73,8 @@ def score_drift(
 def feature_drift(baseline: DataFrame, recent: DataFrame, features: FeatureSet) -> DataFrame:
     """The PSI of each feature. Every category is a bin, and so are a feature's missing values."""
     baseline_rows, recent_rows = baseline.count(), recent.count()
-    every_feature = small_table(baseline.sparkSession, features.kinds.items(), f"{FEATURE} string, feature_type string")
     if baseline_rows == 0 or recent_rows == 0:
-        return every_feature.withColumn("psi", F.lit(None).cast("double"))
+        return with_row_for_each_feature(small_table(baseline.sparkSession, [], "feature string, psi double"), features)
 
     side_sums = [F.sum("baseline").alias("baseline"), F.sum("recent").alias("recent")]
 
@@ -92,7 +92,7 @@ def feature_drift(baseline: DataFrame, recent: DataFrame, features: FeatureSet)
     )
     bins = number_bins.unionByName(counts(features.categorical, category).drop(VALUE))
     psi = F.sum(_psi_term(F.col("baseline") / baseline_rows, F.col("recent") / recent_rows))
-    return every_feature.join(bins.groupBy(FEATURE).agg(psi.alias("psi")), FEATURE, "left")
+    return with_row_for_each_feature(bins.groupBy(FEATURE).agg(psi.alias("psi")), features)
 
 
 def _decile_bin() -> Column:

@@ -12,14 +12,15 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscore.functions.frames import before, from_here, so_far, throughout
 from cohortscore.functions.scores import DECISION_THRESHOLD, predicted_class
 from cohortscore.functions.values import ceil_div, column, finite, flag, or_zero, rate_or_zero
 from cohortscore.operators.distributions import FEATURE, VALUE, numbered_features, with_feature_names
 from cohortscore.operators.ordering import GROUP_SIZE, SLICE, in_slices, slice_groups, with_running_totals
 from cohortscore.operators.ranking import rank_scores
 from cohortscore.operators.selection import evaluable_rows, labelled_rows
+from cohortscore.operators.summaries import with_row_for_each
 from cohortscore.schema import DEFAULT_ROLES, RANK, ColumnRoles
-from cohortscore.sources.tables import small_table
 
 POSITIVES, NEGATIVES, AUC = "positives", "negatives", "auc_roc"
 
@@ -101,24 +102,21 @@ def auc_with_totals(
     per_row = {POSITIVES: flag(target == 1), NEGATIVES: flag(target == 0), **totals}
     sums = [or_zero(F.sum(name)).alias(name) for name in per_row]
     positives, negatives = F.col(POSITIVES).cast("double"), F.col(NEGATIVES)
-
-    def negatives_so_far(group: Sequence[Column], order: str) -> Column:
-        so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(NEGATIVES).over(so_far)
+    beaten_in_slice = F.sum(NEGATIVES).over(so_far(Window.partitionBy(SLICE).orderBy("_score"))) - negatives / 2
+    in_lower_slices = or_zero(F.sum(NEGATIVES).over(before(Window.partitionBy(*map(column, by)).orderBy(SLICE))))
 
     scores = scored.groupBy(*map(column, by), F.when(target.isin(0, 1), column(roles.score)).alias("_score")).agg(
         *(F.sum(value).alias(name) for name, value in per_row.items())
     )
     slices = (
         in_slices(scores, "_score", by)
-        .withColumn("_won", positives * (negatives_so_far([F.col(SLICE)], "_score") - negatives / 2))
+        .withColumn("_won", positives * beaten_in_slice)
         .groupBy(SLICE)
         .agg(F.sum("_won").alias("_won"), *sums)
         .withColumns(dict(zip(by, slice_groups(by))))
     )
-    won_across = positives * (negatives_so_far([column(name) for name in by], SLICE) - negatives)
     groups = (
-        slices.withColumn("_won", F.col("_won") + won_across)
+        slices.withColumn("_won", F.col("_won") + positives * in_lower_slices)
         .groupBy(*map(column, by))
         .agg(F.sum("_won").alias("_won"), *sums)
     )
@@ -172,13 +170,12 @@ def threshold_sweep(scored: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> Da
         .groupBy(reached.alias("threshold_pct"))
         .agg(F.count_if(target == 1).alias(POSITIVES), F.count_if(target == 0).alias(NEGATIVES))
     )
-    steps = _steps(scored, "threshold_pct", -1, 100).join(counts, "threshold_pct", "left")
+    steps = with_row_for_each(counts, "threshold_pct", range(-1, 101))
 
     rising = Window.orderBy("threshold_pct")
-    below = rising.rowsBetween(Window.unboundedPreceding, -1)
-    at_or_above = rising.rowsBetween(0, Window.unboundedFollowing)
+    predicted_as = {0: before(rising), 1: from_here(rising)}
     cells = [
-        or_zero(F.sum(POSITIVES if actual else NEGATIVES).over(at_or_above if predicted else below)).alias(name)
+        or_zero(F.sum(POSITIVES if actual else NEGATIVES).over(predicted_as[predicted])).alias(name)
         for name, (predicted, actual) in CONFUSION_CELLS.items()
     ]
     rates = confusion_rates()
@@ -206,17 +203,14 @@ def lift_by_audience_size(scored: DataFrame, roles: ColumnRoles = DEFAULT_ROLES)
         F.sum(column(roles.target)).alias(POSITIVES),
     )
     growing = Window.orderBy("top_pct")
-    so_far = growing.rowsBetween(Window.unboundedPreceding, 0)
-    overall = growing.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    users, captured = F.sum("users").over(so_far), F.sum(POSITIVES).over(so_far)
-    all_users, all_positives = F.sum("users").over(overall), F.sum(POSITIVES).over(overall)
+    users, captured = (F.sum(name).over(so_far(growing)) for name in ("users", POSITIVES))
+    all_users, all_positives = (F.sum(name).over(throughout(growing)) for name in ("users", POSITIVES))
     return (
-        _steps(scored, "top_pct", 1, 100)
-        .join(added, "top_pct", "left")
+        with_row_for_each(added, "top_pct", range(1, 101))
         .select(
             "top_pct",
             users.alias("users"),
-            F.min("cutoff_score").over(so_far).alias("cutoff_score"),
+            F.min("cutoff_score").over(so_far(growing)).alias("cutoff_score"),
             captured.alias("future_rechargers"),
             (captured / users).alias("recharge_rate"),
             (captured / F.greatest(all_positives, F.lit(1))).alias("capture_rate"),
@@ -233,14 +227,9 @@ def feature_signal_ranking(cohort: DataFrame, features: Sequence[str], roles: Co
     """
     values = numbered_features(labelled_rows(cohort, roles), features, finite, [roles.target])
     signals = with_feature_names(roc_auc(values, [FEATURE], replace(roles, score=VALUE)), features)
-    every_feature = small_table(cohort.sparkSession, zip(features), f"{FEATURE} string")
     strongest_first = Window.orderBy(F.abs(F.col(AUC) - 0.5).desc_nulls_last(), FEATURE)
     return (
-        every_feature.join(signals, FEATURE, "left")
+        with_row_for_each(signals, FEATURE, features)
         .fillna(0, [POSITIVES, NEGATIVES])
         .withColumn("signal_rank", F.row_number().over(strongest_first))
     )
-
-
-def _steps(like: DataFrame, name: str, first: int, last: int) -> DataFrame:
-    return like.sparkSession.range(first, last + 1, numPartitions=1).select(F.col("id").cast("int").alias(name))

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import column
+from cohortscore.functions.frames import before, throughout
+from cohortscore.functions.values import column, or_zero
 from cohortscore.operators.joins import join_lookup
 from cohortscore.sources.storage import checkpoint
 
@@ -78,8 +79,8 @@ def with_running_totals(rows: DataFrame, weights: Sequence[str], order: str, by:
     """
     sliced = checkpoint(in_slices(rows, order, by))
     offsets = _with_offsets(sliced.groupBy(SLICE).agg(*(F.sum(name).alias(name) for name in weights)), weights, by)
-    so_far = Window.partitionBy(SLICE).orderBy(column(order)).rowsBetween(Window.unboundedPreceding, 0)
-    within_slice = {f"{name}_below": F.sum(name).over(so_far) - F.col(name) for name in weights}
+    lower_values = before(Window.partitionBy(SLICE).orderBy(column(order)))
+    within_slice = {f"{name}_below": or_zero(F.sum(name).over(lower_values)) for name in weights}
     within_group = {f"{name}_below": F.col(f"{name}_before") + F.col(f"{name}_below") for name in weights}
     running = sliced.withColumns(within_slice).join(offsets, SLICE).withColumns(within_group)
     return running.drop(SLICE, *(f"{name}_before" for name in weights))
@@ -103,8 +104,6 @@ def _slice_id(by: Sequence[str], slice_key: Column) -> Column:
 def _with_offsets(slices: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Replace each weight by its sum over the earlier slices, and over all slices, of the same group."""
     group = Window.partitionBy(*slice_groups(by)).orderBy(F.col(SLICE)["_order"])
-    so_far = group.rowsBetween(Window.unboundedPreceding, 0)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in weights}
-    totals = {f"{name}_total": F.sum(name).over(whole) for name in weights}
-    return slices.withColumns({**before, **totals}).drop(*weights)
+    earlier = {f"{name}_before": or_zero(F.sum(name).over(before(group))) for name in weights}
+    totals = {f"{name}_total": F.sum(name).over(throughout(group)) for name in weights}
+    return slices.withColumns(earlier | totals).drop(*weights)

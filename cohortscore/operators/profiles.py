@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortscore.functions.scores import DEFAULT_BANDS, ScoreBands
 from cohortscore.functions.values import OTHER, category_or_unknown, constant_array, finite, or_zero
 from cohortscore.operators.distributions import FEATURE, ROW_COUNT, VALUE, exact_medians, unpivot_features, value_counts
-from cohortscore.operators.reports import every_band, in_reading_order
+from cohortscore.operators.summaries import in_reading_order, with_row_for_each
 from cohortscore.schema import BUCKET, CATEGORICAL, DEFAULT_ROLES, NUMERIC, ColumnRoles, FeatureSet
 from cohortscore.sources.storage import checkpoint
 from cohortscore.sources.tables import small_table
@@ -51,7 +51,7 @@ def numeric_bucket_profile(
     means = F.map_from_arrays(constant_array(features), F.array(*(F.avg(finite(name)) for name in features)))
     per_band = scored.groupBy(bands.label(roles.score).alias(BUCKET)).agg(means.alias("_means"))
     return (
-        every_band(per_band, bands)
+        with_row_for_each(per_band, BUCKET, bands.labels)
         .withColumn(FEATURE, F.explode(constant_array(features)))
         .select(
             FEATURE,
@@ -126,8 +126,7 @@ def high_low_contrast(
     contrast = moments.join(medians, ["_side", FEATURE], "left").groupBy(FEATURE).agg(*side_by_side)
     deviation = F.sqrt((F.col("high_variance") + F.col("low_variance")) / 2)
     return (
-        small_table(scored.sparkSession, zip(features), f"{FEATURE} string")
-        .join(contrast, FEATURE, "left")
+        with_row_for_each(contrast, FEATURE, features)
         .fillna(0, ["high_count", "low_count"])
         .withColumn("standardized_gap", F.try_divide(F.col("high_mean") - F.col("low_mean"), deviation))
         .drop("high_variance", "low_variance")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cohortscore.functions.values import category, column, finite, is_binary, or_zero
 from cohortscore.operators.distributions import FEATURE, ROW_COUNT, VALUE, unpivot_features, value_counts
 from cohortscore.operators.joins import join_lookup
+from cohortscore.operators.summaries import with_row_for_each_feature
 from cohortscore.schema import DEFAULT_ROLES, ColumnRoles, FeatureSet
 from cohortscore.sources.storage import checkpoint
-from cohortscore.sources.tables import small_table
 
 REASON, COPIES = "reason", "copies"
 
@@ -88,8 +88,7 @@ def column_profile(cohort: DataFrame, features: FeatureSet) -> DataFrame:
             (F.sum(number * rows) / F.sum(F.when(number.isNotNull(), rows))).alias("mean_value"),
         )
     )
-    every_feature = small_table(cohort.sparkSession, features.kinds.items(), f"{FEATURE} string, feature_type string")
-    return every_feature.join(profile, FEATURE, "left").fillna(0, [ROW_COUNT, "missing_values", "distinct_values"])
+    return with_row_for_each_feature(profile, features).fillna(0, [ROW_COUNT, "missing_values", "distinct_values"])
 
 
 def unseen_categories(

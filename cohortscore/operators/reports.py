@@ -1,6 +1,6 @@
 """The summary tables of a scored cohort: model metrics, deciles and probability bands.
 
-The functions return unrounded figures; ``rounded`` is applied last, when a table is published.
+The functions return unrounded figures; ``summaries.rounded`` is applied last, when a table is published.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscore.functions.frames import so_far, throughout
 from cohortscore.functions.scores import DECISION_THRESHOLD, DEFAULT_BANDS, ScoreBands
-from cohortscore.functions.values import column, flag, or_zero, report_precision
+from cohortscore.functions.values import column, flag, or_zero
 from cohortscore.operators.metrics import (
     AUC,
     CONFUSION_CELLS,
@@ -22,17 +23,12 @@ from cohortscore.operators.metrics import (
 )
 from cohortscore.operators.ranking import rank_scores
 from cohortscore.operators.selection import labelled_rows, reportable_rows, scored_rows
+from cohortscore.operators.summaries import in_reading_order, with_row_for_each
 from cohortscore.schema import BUCKET, DATASET, DECILE, DEFAULT_ROLES, PREDICT, TEST, TRAIN, ColumnRoles
-from cohortscore.sources.tables import small_table
 
 USERS, REPEATERS, RECHARGE_RATE = "users", "future_rechargers", "recharge_rate"
 
 
-def rounded(table: DataFrame) -> DataFrame:
-    """The table with all its doubles at report precision."""
-    return table.withColumns({name: report_precision(name) for name, kind in table.dtypes if kind == "double"})
-
-
 def model_metrics(
     scored: DataFrame, model: str, threshold: float = DECISION_THRESHOLD, roles: ColumnRoles = DEFAULT_ROLES
 ) -> DataFrame:
@@ -62,10 +58,9 @@ def decile_distribution(scored: DataFrame, by: Sequence[str] = (), roles: Column
 def with_capture_rates(deciles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each decile's share of its group's repeaters, and the running sum from the best decile."""
     ten_rows = Window.partitionBy(*map(column, by)).orderBy(DECILE)
-    all_repeaters = F.sum(REPEATERS).over(ten_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    all_repeaters = F.sum(REPEATERS).over(throughout(ten_rows))
     captured = deciles.withColumn("capture_rate", F.col(REPEATERS) / F.greatest(all_repeaters, F.lit(1)))
-    so_far = ten_rows.rowsBetween(Window.unboundedPreceding, 0)
-    return captured.withColumn("cumulative_capture_rate", F.sum("capture_rate").over(so_far))
+    return captured.withColumn("cumulative_capture_rate", F.sum("capture_rate").over(so_far(ten_rows)))
 
 
 def percentile_distribution(scored: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:
@@ -92,19 +87,9 @@ def bucket_response(
     return _band_table(labelled_rows(scored, roles), bands, roles)
 
 
-def every_band(per_band: DataFrame, bands: ScoreBands) -> DataFrame:
-    """A table with at most one row per band, completed with nulls for the bands it lacks."""
-    return small_table(per_band.sparkSession, zip(bands.labels), f"{BUCKET} string").join(per_band, BUCKET, "left")
-
-
-def in_reading_order(summary: DataFrame, *order: Column) -> DataFrame:
-    """Sort a summary whose size does not depend on the data into one partition, and so one file."""
-    return summary.repartition(1).sortWithinPartitions(*order)
-
-
 def _band_table(scored: DataFrame, bands: ScoreBands, roles: ColumnRoles) -> DataFrame:
     banded = scored_rows(scored, roles).groupBy(bands.label(roles.score).alias(BUCKET))
-    table = every_band(banded.agg(*_score_summary(scored, roles)), bands)
+    table = with_row_for_each(banded.agg(*_score_summary(scored, roles)), BUCKET, bands.labels)
     counts = {name: or_zero(name) for name in (USERS, REPEATERS) if name in table.columns}
     return in_reading_order(_with_recharge_rate(table.withColumns(counts)), F.desc(BUCKET))
 

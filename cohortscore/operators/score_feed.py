@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscore.functions.days import days_in, is_one_of_days
+from cohortscore.functions.frames import so_far, throughout
 from cohortscore.functions.scores import audience_size, is_probability, predicted_class
 from cohortscore.functions.values import flag
 from cohortscore.operators.cohorts import DEFAULT_HORIZON, cohort_members, repeat_label, with_next_payment
@@ -25,7 +26,8 @@ SCORE_VERSION = ("scored_at", "score_id")
 
 def is_valid_delivery() -> Column:
     """True for a score within [0, 1]; false for any other, null and NaN included."""
-    return F.col(SCORE).isNotNull() & is_probability(SCORE)
+    # NaN is tested by name, because Parquet statistics ignore it and could skip the rows to be rejected.
+    return F.col(SCORE).isNotNull() & ~F.isnan(SCORE) & is_probability(SCORE)
 
 
 def current_deliveries(feed: DataFrame) -> DataFrame:
@@ -69,12 +71,11 @@ def realised_decile_gains(
         .agg(F.count("*").alias(USERS), F.sum(TARGET).alias(REPEATERS))
     )
     ten_rows = Window.partitionBy(MODEL_NAME).orderBy(DECILE)
-    so_far = F.sum(REPEATERS).over(ten_rows.rowsBetween(Window.unboundedPreceding, 0))
-    in_all = F.sum(REPEATERS).over(ten_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    caught, in_all = (F.sum(REPEATERS).over(frame(ten_rows)) for frame in (so_far, throughout))
     return deciles.withColumns(
         {
             RECHARGE_RATE: F.col(REPEATERS) / F.col(USERS),
-            "cumulative_capture_rate": so_far / F.greatest(in_all, F.lit(1)),
+            "cumulative_capture_rate": caught / F.greatest(in_all, F.lit(1)),
         }
     )
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscore.functions.frames import before
 from cohortscore.functions.scores import DECILES, share_of_percent
 from cohortscore.functions.values import column, constant_array, finite, or_zero
 from cohortscore.operators.cohorts import payments
@@ -85,8 +86,8 @@ def auc_bounds(scored: DataFrame, by: Sequence[str] = (), roles: ColumnRoles = D
     )
 
     # A group has at most 1,023 bins.
-    lower_bins = Window.partitionBy("_group").orderBy("_cuts_below", "_on_cut")
-    beaten = or_zero(F.sum(NEGATIVES).over(lower_bins.rowsBetween(Window.unboundedPreceding, -1)))
+    rising = Window.partitionBy("_group").orderBy("_cuts_below", "_on_cut")
+    beaten = or_zero(F.sum(NEGATIVES).over(before(rising)))
     positives = F.col(POSITIVES).cast("double")
     pairs = positives * F.col(NEGATIVES)
     groups = (

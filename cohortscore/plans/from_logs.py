@@ -96,9 +96,9 @@ def score_horizons(
     is_new = F.col(COHORT_DATE) > train_through + timedelta(days=max(horizons))
     cohorts = checkpoint(build_cohort(logs, targets=targets).where(is_known | is_new))
 
-    with TrainingSet(cohorts.where(is_known), STANDARD_FEATURES, list(targets)) as training:
-        fits = [partial(training.fit, learner, target, balanced=False) for target in targets]
-        models = run_together(cohorts.sparkSession, fits)
+    training = TrainingSet(cohorts.where(is_known), STANDARD_FEATURES, list(targets))
+    fits = [partial(training.fit, learner, target, balanced=False) for target in targets]
+    models = run_together(cohorts.sparkSession, fits)
 
     scored = training.encoding.transform(cohorts.where(is_new))
     for name, model in zip(names, models):

@@ -15,6 +15,7 @@ from cohortscore.operators.campaigns import WAVE, WAVE_PERCENTS, campaign_waves
 from cohortscore.operators.profiles import feature_bucket_report
 from cohortscore.operators.ranking import in_top_percent, rank_scores
 from cohortscore.operators.selection import in_dataset, scored_projection
+from cohortscore.operators.summaries import rounded
 from cohortscore.schema import DECILE, DEFAULT_ROLES, PREDICT, RANK, TEST, ColumnRoles, FeatureSet
 from cohortscore.session import run_together
 from cohortscore.sources.cohort_files import write_csv, write_csv_folders
@@ -99,7 +100,7 @@ def publish_report(spark: SparkSession, builders: TableBuilders, report_dir: str
     """Compute the tables side by side and write each, rounded, to its own folder, replacing the last report."""
 
     def publish(name: str, build: Callable[[], DataFrame]) -> None:
-        REPORT_WRITERS[file_format](reports.rounded(build()), f"{report_dir}/{name}")
+        REPORT_WRITERS[file_format](rounded(build()), f"{report_dir}/{name}")
 
     if IMPORTANCE_TABLE not in builders and exists(spark, f"{report_dir}/{IMPORTANCE_TABLE}"):
         # An earlier model's importances must not pass for part of this report.

@@ -9,9 +9,9 @@ from cohortscore.functions.values import column, is_binary
 from cohortscore.model.importance import split_importance
 from cohortscore.model.propensity import PropensityModel
 from cohortscore.model.validation import train_on_split
-from cohortscore.operators.reports import rounded
 from cohortscore.operators.selection import in_dataset, scored_projection
 from cohortscore.operators.splitting import count_classes, stratified_split
+from cohortscore.operators.summaries import rounded
 from cohortscore.plans.publishing import (
     IMPORTANCE_TABLE,
     METRICS_TABLE,

@@ -13,9 +13,9 @@ from cohortscore.model.baseline import odds_ratios
 from cohortscore.model.explanations import explain_scores
 from cohortscore.model.learners import PRODUCTION_TREES, QUICK_TREES, LogisticRegression, RandomForest
 from cohortscore.model.propensity import PropensityModel, train_model
-from cohortscore.operators.reports import rounded
 from cohortscore.operators.selection import in_dataset, scored_projection
 from cohortscore.operators.splitting import FOLD, stratified_split
+from cohortscore.operators.summaries import rounded
 from cohortscore.plans.from_logs import build_audience, score_horizons
 from cohortscore.plans.publishing import AUDIENCE_SCHEMA, DAY_FOLDER, top_export_name
 from cohortscore.plans.scoring import score_cohort, score_waiting_days

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscore.operators import metrics, profiles, reports
-from cohortscore.operators.reports import rounded
 from cohortscore.operators.selection import labelled_rows
+from cohortscore.operators.summaries import rounded
 from cohortscore.plans.publishing import publish_report, report_builders
 from cohortscore.queries.common import (
     BAND_OF_SCORE_SQL,

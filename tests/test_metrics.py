@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortscore.operators import metrics, reports
 from cohortscore.operators.profiles import feature_bucket_report
 from cohortscore.operators.selection import evaluable_rows
+from cohortscore.operators.summaries import rounded
 from cohortscore.queries import diagnostics
 from cohortscore.queries.common import stored_scores
 from cohortscore.schema import SCORE, TARGET, FeatureSet
@@ -27,12 +28,12 @@ def held_out(session, scores=SCORES, targets=TARGETS):
 
 
 def test_model_summary_of_ten_rows(spread_out):
-    summary = reports.rounded(reports.model_metrics(held_out(spread_out), "mine"))
+    summary = rounded(reports.model_metrics(held_out(spread_out), "mine"))
     assert_same_rows(summary, [("mine", 0, 10, 0, 0.78, 0.7, 0.6667, 0.8, 0.7273, 4, 2, 3, 1)])
 
 
 def test_gains_and_bands_of_ten_rows(spark):
-    gains = reports.rounded(reports.percentile_distribution(held_out(spark))).collect()
+    gains = rounded(reports.percentile_distribution(held_out(spark))).collect()
     assert [row.cumulative_capture_rate for row in gains] == [0.2, 0.4, 0.4, 0.6, 0.8, 0.8, 0.8, 1, 1, 1]
     bands = reports.bucket_response(held_out(spark)).collect()
     assert [(row.users, row.future_rechargers) for row in bands] == [(1, 1), (2, 1), (3, 2), (1, 0), (3, 1)]
@@ -47,7 +48,7 @@ def test_without_positives_the_rates_are_zero_and_the_auc_is_null(spark):
 
 
 def test_empty_bands_stay_and_halves_go_to_the_even_digit(spark):
-    bands = reports.rounded(reports.bucket_response(held_out(spark, [0.9] * 32, [1] + [0] * 31))).collect()
+    bands = rounded(reports.bucket_response(held_out(spark, [0.9] * 32, [1] + [0] * 31))).collect()
     assert tuple(bands[0]) == ("0.80-1.00", 32, 0.9, 0.9, 0.9, 1, 0.0312)
     assert [tuple(row)[1:] for row in bands[1:]] == [(0, None, None, None, 0, None)] * 4
 
