@@ -23,6 +23,11 @@ def column(name: str | Column) -> Column:
     return F.col(quoted(name)) if isinstance(name, str) else name
 
 
+def group_key(names: Iterable[str]) -> Column:
+    """Any number of grouping columns, even none, as one value. In a join it matches nulls with nulls."""
+    return F.struct(F.lit(True).alias("_any"), *(column(name).alias(name) for name in names))
+
+
 def constant_array(values: Iterable, element_type: str = "string") -> Column:
     """An array literal. Unlike ``lit``, it reaches the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

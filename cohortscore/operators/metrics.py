@@ -16,7 +16,14 @@ from cohortscore.functions.frames import before, from_here, so_far, throughout
 from cohortscore.functions.scores import DECISION_THRESHOLD, predicted_class
 from cohortscore.functions.values import ceil_div, column, finite, flag, or_zero, rate_or_zero
 from cohortscore.operators.distributions import FEATURE, VALUE, numbered_features, with_feature_names
-from cohortscore.operators.ordering import GROUP_SIZE, SLICE, in_slices, slice_groups, with_running_totals
+from cohortscore.operators.ordering import (
+    GROUP_SIZE,
+    SLICE,
+    in_slices,
+    slice_groups,
+    slices_of_group,
+    with_running_totals,
+)
 from cohortscore.operators.ranking import rank_scores
 from cohortscore.operators.selection import evaluable_rows, labelled_rows
 from cohortscore.operators.summaries import with_row_for_each
@@ -103,7 +110,7 @@ def auc_with_totals(
     sums = [or_zero(F.sum(name)).alias(name) for name in per_row]
     positives, negatives = F.col(POSITIVES).cast("double"), F.col(NEGATIVES)
     beaten_in_slice = F.sum(NEGATIVES).over(so_far(Window.partitionBy(SLICE).orderBy("_score"))) - negatives / 2
-    in_lower_slices = or_zero(F.sum(NEGATIVES).over(before(Window.partitionBy(*map(column, by)).orderBy(SLICE))))
+    in_lower_slices = or_zero(F.sum(NEGATIVES).over(before(slices_of_group())))
 
     scores = scored.groupBy(*map(column, by), F.when(target.isin(0, 1), column(roles.score)).alias("_score")).agg(
         *(F.sum(value).alias(name) for name, value in per_row.items())
@@ -113,11 +120,10 @@ def auc_with_totals(
         .withColumn("_won", positives * beaten_in_slice)
         .groupBy(SLICE)
         .agg(F.sum("_won").alias("_won"), *sums)
-        .withColumns(dict(zip(by, slice_groups(by))))
     )
     groups = (
         slices.withColumn("_won", F.col("_won") + positives * in_lower_slices)
-        .groupBy(*map(column, by))
+        .groupBy(*slice_groups(by))
         .agg(F.sum("_won").alias("_won"), *sums)
     )
     return groups.withColumn(AUC, F.try_divide("_won", positives * negatives)).drop("_won")

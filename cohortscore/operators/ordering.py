@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortscore.functions.frames import before, throughout
-from cohortscore.functions.values import column, or_zero
+from cohortscore.functions.values import column, group_key, or_zero
 from cohortscore.operators.joins import join_lookup
 from cohortscore.sources.storage import checkpoint
+from cohortscore.sources.tables import small_table
 
 GROUP_SIZE = "group_size"
 SLICE = "_slice"
@@ -42,20 +43,30 @@ def number_rows(rows: DataFrame, slice_key: Column, name: str, by: Sequence[str]
     """
     # Range bounds are sampled anew on each evaluation, so the layout is pinned before it is read twice.
     pinned = checkpoint(rows.withColumns({"_order": slice_key, "_place": F.monotonically_increasing_id()}))
+    extent = F.count("*").alias("_rows"), F.min("_place").alias("_first")
+    slices = pinned.groupBy(*map(column, by), "_order").agg(*extent)
+    numbered = _with_group_shifts(pinned, slices, by) if by else _with_shifts(pinned, slices)
+    return numbered.select(*map(column, rows.columns), (F.col("_place") + F.col("_shift")).alias(name), GROUP_SIZE)
+
+
+def _with_shifts(pinned: DataFrame, slices: DataFrame) -> DataFrame:
+    """Add what turns a row's place into its number. A single group has one slice per partition or file block."""
+    shifts, size = [], 0
+    for order, rows, first in sorted(slices.collect()):
+        shifts.append((order, size + 1 - first))
+        size += rows
+    columns = f"_order {slices.schema['_order'].dataType.simpleString()}, _shift bigint"
+    shifted = pinned.join(F.broadcast(small_table(pinned.sparkSession, shifts, columns)), "_order")
+    return shifted.withColumn(GROUP_SIZE, F.lit(size).cast("long"))
+
+
+def _with_group_shifts(pinned: DataFrame, slices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``_with_shifts`` for groups. Nothing bounds their number, so the slices stay on the cluster."""
     slice_id = _slice_id(by, F.col("_order")).alias(SLICE)
-    slices = (
-        pinned.groupBy(*map(column, by), "_order")
-        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-        .select(slice_id, "_rows", "_first")
-    )
-    placed, offsets = pinned.select("*", slice_id), _with_offsets(slices, ["_rows"], by)
-    # A single group has one offset per partition or file block, which is always small enough to broadcast.
-    numbered = join_lookup(placed, offsets, [SLICE]) if by else placed.join(F.broadcast(offsets), SLICE)
-    return numbered.select(
-        *map(column, rows.columns),
-        (F.col("_rows_before") + F.col("_place") - F.col("_first") + 1).alias(name),
-        F.col("_rows_total").alias(GROUP_SIZE),
+    shifts = _with_offsets(slices.select(slice_id, "_rows", "_first"), ["_rows"]).select(
+        SLICE, (F.col("_rows_before") + 1 - F.col("_first")).alias("_shift"), F.col("_rows_total").alias(GROUP_SIZE)
     )
+    return join_lookup(pinned.select("*", slice_id), shifts, [SLICE])
 
 
 def in_slices(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
@@ -67,9 +78,14 @@ def in_slices(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
     return ranged.withColumn(SLICE, _slice_id(by, F.spark_partition_id()))
 
 
+def slices_of_group() -> WindowSpec:
+    """For a table with one row per slice: a window over each group's slices, in order."""
+    return Window.partitionBy(f"{SLICE}.group").orderBy(f"{SLICE}.order")
+
+
 def slice_groups(by: Sequence[str]) -> list[Column]:
     """The grouping columns, read back out of ``_slice``."""
-    return [F.col(SLICE)[name] for name in by]
+    return [F.col(f"{SLICE}.group")[name].alias(name) for name in by]
 
 
 def with_running_totals(rows: DataFrame, weights: Sequence[str], order: str, by: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +94,7 @@ def with_running_totals(rows: DataFrame, weights: Sequence[str], order: str, by:
     These sum each of the ``weights`` over the group's lower values, and over the whole group.
     """
     sliced = checkpoint(in_slices(rows, order, by))
-    offsets = _with_offsets(sliced.groupBy(SLICE).agg(*(F.sum(name).alias(name) for name in weights)), weights, by)
+    offsets = _with_offsets(sliced.groupBy(SLICE).agg(*(F.sum(name).alias(name) for name in weights)), weights)
     lower_values = before(Window.partitionBy(SLICE).orderBy(column(order)))
     within_slice = {f"{name}_below": or_zero(F.sum(name).over(lower_values)) for name in weights}
     within_group = {f"{name}_below": F.col(f"{name}_before") + F.col(f"{name}_below") for name in weights}
@@ -97,13 +113,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
 
 def _slice_id(by: Sequence[str], slice_key: Column) -> Column:
-    """A struct, because struct equality lets groups with a null key find their offsets too."""
-    return F.struct(*(column(name).alias(name) for name in by), slice_key.alias("_order"))
+    return F.struct(group_key(by).alias("group"), slice_key.alias("order"))
 
 
-def _with_offsets(slices: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _with_offsets(slices: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Replace each weight by its sum over the earlier slices, and over all slices, of the same group."""
-    group = Window.partitionBy(*slice_groups(by)).orderBy(F.col(SLICE)["_order"])
+    group = slices_of_group()
     earlier = {f"{name}_before": or_zero(F.sum(name).over(before(group))) for name in weights}
     totals = {f"{name}_total": F.sum(name).over(throughout(group)) for name in weights}
     return slices.withColumns(earlier | totals).drop(*weights)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortscore.functions.frames import before
 from cohortscore.functions.scores import DECILES, share_of_percent
-from cohortscore.functions.values import column, constant_array, finite, or_zero
+from cohortscore.functions.values import column, constant_array, finite, group_key, or_zero
 from cohortscore.operators.cohorts import payments
 from cohortscore.operators.distributions import FEATURE, ROW_COUNT, SKETCH_ACCURACY, for_sketching
 from cohortscore.operators.joins import join_lookup
@@ -72,8 +72,7 @@ def auc_bounds(scored: DataFrame, by: Sequence[str] = (), roles: ColumnRoles = D
     count them as all lost and as all won.
     """
     score, target = column(roles.score), column(roles.target)
-    group = F.struct(F.lit(0).alias("_all"), *(column(name).alias(name) for name in by))
-    rows = evaluable_rows(scored, roles).select(group.alias("_group"), score, target)
+    rows = evaluable_rows(scored, roles).select(group_key(by).alias("_group"), score, target)
 
     last_cut = 2**_SEARCH_STEPS - 2
     quantiles = constant_array((step / last_cut for step in range(last_cut + 1)), "double")
