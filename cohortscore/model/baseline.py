@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ from cohortscore.schema import DEFAULT_ROLES, ColumnRoles
 from cohortscore.sources.tables import small_table
 
 _SCHEMA = "term string, odds_ratio double"
+_INPUTS = "_inputs"
 
 
 def odds_ratios(
@@ -48,13 +51,42 @@ def odds_ratios(
     if scales:
         standardised = [(column(name) - mean) / deviation for name, (mean, deviation) in scales.items()]
         examples = filled.select(
-            array_to_vector(F.array(*standardised)).alias(VECTOR),
-            column(roles.target).alias(LABEL),
-            balanced_weight(class_sizes, roles).alias(CLASS_WEIGHT),
+            F.array(*standardised).alias(_INPUTS),
+            column(roles.target).cast("double").alias(LABEL),
+            (balanced_weight(class_sizes, roles) / sum(class_sizes.values())).alias(CLASS_WEIGHT),
         )
-        # MLlib halves its penalty. The tolerance runs the fit to the limit of double precision.
-        estimator = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=1000)
-        model = estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol=CLASS_WEIGHT).fit(examples)
-        fitted = {**dict(zip(scales, model.coefficients)), "intercept": model.intercept}
+        fitted = dict(zip([*scales, "intercept"], _refined(_fit(examples, penalty), examples, penalty)))
     terms = [(term, math.exp(fitted.get(term, 0.0))) for term in (*features, "intercept")]
     return small_table(cohort.sparkSession, terms, _SCHEMA)
+
+
+def _fit(examples: DataFrame, penalty: float) -> np.ndarray:
+    """The coefficients, followed by the intercept. MLlib halves its penalty."""
+    estimator = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=1000)
+    estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol=CLASS_WEIGHT)
+    model = estimator.fit(examples.withColumn(VECTOR, array_to_vector(F.col(_INPUTS))))
+    return np.append(model.coefficients.toArray(), model.intercept)
+
+
+def _refined(terms: np.ndarray, examples: DataFrame, penalty: float) -> np.ndarray:
+    """Take one Newton step.
+
+    MLlib stops when the loss no longer falls, which leaves a coefficient right to about five
+    digits. This one further pass doubles that.
+    """
+
+    def derivatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A partition's share of the gradient, stacked on its share of the Hessian."""
+        total = np.zeros((1 + len(terms), len(terms)))
+        for batch in batches:
+            numbers = batch[_INPUTS].flatten().to_numpy().reshape(len(batch), len(terms) - 1)
+            inputs = np.column_stack([numbers, np.ones(len(batch))])
+            chances = (1 + np.tanh(inputs @ terms / 2)) / 2
+            factors = np.vstack([chances - batch[LABEL].to_numpy(), inputs.T * chances * (1 - chances)])
+            total += factors * batch[CLASS_WEIGHT].to_numpy() @ inputs
+        yield pa.record_batch({"cell": np.arange(total.size), "share": total.ravel()})
+
+    cells = examples.mapInArrow(derivatives, "cell long, share double").groupBy("cell").sum("share").collect()
+    sums = np.array([total for _, total in sorted(cells)]).reshape(-1, len(terms))
+    ridge = np.diag([2 * penalty] * (len(terms) - 1) + [0.0])
+    return terms - np.linalg.solve(sums[1:] + ridge, sums[0] + ridge @ terms)

@@ -1,35 +1,65 @@
-"""Turning class-weighted scores into the rates at which users really pay again."""
+"""Turning class-weighted scores into the rates at which users really pay again.
+
+The map is the closest function of the score that never falls, so it keeps the order of the
+users. Rows collapse to distinct scores first. MLlib's isotonic regression then pools each range of
+scores in its own task, and only the pooled runs are merged at the end.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscore.functions.frames import so_far
 from cohortscore.functions.values import column
 from cohortscore.operators.metrics import NEGATIVES, POSITIVES, classes_per_score
+from cohortscore.operators.ranking import rank_scores
 from cohortscore.operators.reports import REPEATERS, USERS
-from cohortscore.schema import DEFAULT_ROLES, ColumnRoles
+from cohortscore.operators.selection import scored_projection
+from cohortscore.schema import DECILE, DEFAULT_ROLES, ColumnRoles
 from cohortscore.sources.storage import checkpoint
 
 CALIBRATED_RATE = "calibrated_rate"
 
 
-def calibration_table(scored: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:
-    """For each distinct score, the closest rate that never falls as the score rises.
+def calibration_table(held_out: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:
+    """Each distinct held-out score with its users, its repeaters and its ``calibrated_rate``."""
+    outcomes = _outcomes_per_score(held_out, roles)
+    return _with_rate(outcomes, outcomes, roles)
+
 
-    Rows collapse to distinct scores first. MLlib's isotonic regression then pools each range of
-    scores in its own task, and only the pooled runs are merged at the end.
+def forecast_repeaters(held_out: DataFrame, cohort: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:
+    """How many users in each decile of each day of a scored cohort can be expected to pay again.
+
+    The rates are learned from ``held_out`` rows that the same model scored; without any they are null.
     """
-    scores = checkpoint(
-        classes_per_score(scored, roles).select(
-            column(roles.score), (F.col(POSITIVES) + F.col(NEGATIVES)).alias(USERS), F.col(POSITIVES).alias(REPEATERS)
+    day = column(roles.cohort_date)
+    ranked = rank_scores(scored_projection(cohort, roles), [roles.cohort_date], roles)
+    deciles = (
+        _with_rate(ranked, _outcomes_per_score(held_out, roles), roles)
+        .groupBy(day, DECILE)
+        .agg(
+            F.count("*").alias(USERS),
+            F.avg(CALIBRATED_RATE).alias("expected_rate"),
+            F.sum(CALIBRATED_RATE).alias("expected_rechargers"),
         )
     )
-    points = scores.withColumn("_rate", F.col(REPEATERS) / F.col(USERS))
-    if points.isEmpty():
-        return points.withColumnRenamed("_rate", CALIBRATED_RATE)
+    from_the_top = so_far(Window.partitionBy(day).orderBy(DECILE))
+    return deciles.withColumn("cumulative_expected_rechargers", F.sum("expected_rechargers").over(from_the_top))
+
+
+def _outcomes_per_score(held_out: DataFrame, roles: ColumnRoles) -> DataFrame:
+    users = (F.col(POSITIVES) + F.col(NEGATIVES)).alias(USERS)
+    scores = classes_per_score(held_out, roles)
+    return checkpoint(scores.select(column(roles.score), users, F.col(POSITIVES).alias(REPEATERS)))
+
+
+def _with_rate(rows: DataFrame, outcomes: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """Add the rate of each finite score: interpolated between the known scores, and level beyond them."""
+    if outcomes.isEmpty():
+        return rows.withColumn(CALIBRATED_RATE, F.lit(None).cast("double"))
     estimator = IsotonicRegression(
         featuresCol=roles.score, labelCol="_rate", weightCol=USERS, predictionCol=CALIBRATED_RATE
     )
-    return estimator.fit(points).transform(scores)
+    return estimator.fit(outcomes.withColumn("_rate", F.col(REPEATERS) / F.col(USERS))).transform(rows)

@@ -28,11 +28,17 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str, by: Sequence[
     Rows that tie on ``order`` get consecutive ranks. Without ``by``, the result also lies in rank
     order, within and across its partitions, so it can be written out without another sort.
     """
-    # The partition a row came from is the last sort key, so that a mass of ties is split as well.
-    keys = [*map(column, by), *order, F.col("_origin")]
+    return number_rows(sorted_evenly(rows, [*map(column, by), *order]), F.spark_partition_id(), name, by)
+
+
+def sorted_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort the rows within and across partitions, splitting even a mass of ties among the tasks.
+
+    The last sort key is the partition that a row came from, which stays the same if a task is run again.
+    """
+    keys = [*order, F.col("_origin")]
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    in_order = tagged.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_origin")
-    return number_rows(in_order, F.spark_partition_id(), name, by)
+    return tagged.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_origin")
 
 
 def number_rows(rows: DataFrame, slice_key: Column, name: str, by: Sequence[str] = ()) -> DataFrame:

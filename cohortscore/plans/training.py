@@ -92,6 +92,9 @@ def _read_inputs(spark: SparkSession, settings: TrainingSettings) -> tuple[DataF
 
     prediction = read_cohort(spark, settings.predict_file, features, roles)
     require_columns(prediction, [*roles.keys, *features.names], "the prediction cohort")
+    if is_csv(spark, settings.predict_file):
+        # A value that does not parse should stop the job now, and not after training.
+        prediction.write.format("noop").mode("append").save()
     return cohort, prediction
 
 

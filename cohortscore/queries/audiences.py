@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortscore.functions.scores import predicted_class
 from cohortscore.operators import campaigns, ranking, selection
+from cohortscore.operators.ordering import sorted_evenly
 from cohortscore.plans.publishing import AUDIENCE_SCHEMA, export_audiences, export_campaign_waves
 from cohortscore.plans.settings import DEFAULT_TOP_PERCENT
 from cohortscore.queries.common import (
@@ -39,7 +40,7 @@ SELECT user_id, cohort_recharge_date, propensity_score FROM scored_cohort WHERE
 def ranked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole scored prediction set, best first."""
     rows = selection.scored_rows(scored_projection(spark, data_dir))
-    return rows.orderBy(*ranking.best_first(rows))
+    return sorted_evenly(rows, ranking.best_first(rows))
 
 
 RANKED_SCORES_SQL = f"""

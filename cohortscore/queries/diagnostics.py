@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscore.model.calibration import calibration_table
+from cohortscore.model.calibration import calibration_table, forecast_repeaters
 from cohortscore.operators import drift, metrics, monitoring, profiles
 from cohortscore.operators.selection import in_dataset
 from cohortscore.queries.common import (
@@ -92,6 +92,12 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_table(stored_scores(spark, data_dir, TEST))
 
 
+def repeater_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeaters to expect in each decile of each prediction day, at the rates seen in the test set."""
+    scored = stored_scores(spark, data_dir)
+    return forecast_repeaters(in_dataset(scored, TEST), in_dataset(scored, PREDICT))
+
+
 def daily_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, broken scores, mean score against actual rate, Brier score and AUC of each dataset and day."""
     return monitoring.monitor_scores(stored_scores(spark, data_dir), [DATASET, COHORT_DATE])

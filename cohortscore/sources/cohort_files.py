@@ -78,8 +78,11 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: T.StructType | str
 
 
 def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    # Reading records that span lines takes one task per file, so it is done only if a quote stays open.
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    spans_lines = spark.read.text(path).where(quotes.bitwiseAND(1) == 1).count() > 0
     # Without enforceSchema, a part file with another header fails instead of being bound by position.
-    raw = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(path)
+    raw = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=spans_lines).csv(path)
     return raw.select(*(unless_missing(column(name)).alias(name) for name in raw.columns))
 
 

@@ -27,6 +27,19 @@ def best_single_feature_auc(rows: pd.DataFrame) -> float:
     return max(auc(rows, name) for name in STANDARD_FEATURES.numeric)
 
 
+def calibration(rows: pd.DataFrame) -> pd.DataFrame:
+    """Each distinct score's users, repeaters and isotonic rate, by the max-min formula."""
+    scores = rows.groupby(SCORE)[TARGET].agg(["size", "sum"])
+    users, repeaters = (np.concatenate([[0], scores[name].cumsum()]) for name in ("size", "sum"))
+
+    def rate(place: int) -> float:
+        """Over the runs of scores that contain this one: the best start, given the worst end."""
+        starts, ends = np.arange(place + 1)[:, None], np.arange(place + 1, len(users))
+        return ((repeaters[ends] - repeaters[starts]) / (users[ends] - users[starts])).min(axis=1).max()
+
+    return scores.assign(rate=[rate(place) for place in range(len(scores))])
+
+
 def deciles(size: int) -> list[int]:
     return [max(1, math.ceil(10 * index / max(size - 1, 1))) for index in range(size)]
 

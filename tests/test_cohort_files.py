@@ -51,6 +51,11 @@ def test_ids_and_dates_in_other_forms_pass_through_as_text(spark, tmp_path):
     assert_same_rows(read_cohort(spark, str(tmp_path)), [("u-1", "27/01/2026")])
 
 
+def test_a_quoted_value_may_span_lines(spark, tmp_path):
+    (tmp_path / "cohort.csv").write_text('user_id,note,amount\n1,"call\n2,back",5\n3,,6\n')
+    assert_same_rows(read_cohort(spark, str(tmp_path)), [(1, "call\n2,back", 5.0), (3, None, 6.0)])
+
+
 def test_parquet_folders_and_catalog_tables_are_recognised(spark, tmp_path):
     rows = spark.range(3).withColumn("part", F.lit(1))
     rows.write.partitionBy("part").parquet(f"{tmp_path}/cohort")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import NumberFormatException
 from pyspark.sql import functions as F
 
 from cohortscore import cli
@@ -96,6 +97,7 @@ def test_training_then_scoring_from_the_command_line(spark, project):
     "file, change, complaint",
     [
         ("predict.csv", lambda rows: rows.drop(columns=["tier", "paid on"]), "lacks the columns: paid on, tier"),
+        ("predict.csv", lambda rows: rows.assign(**{"amount.eur": "lots"}), "CAST_INVALID_INPUT"),
         ("train.csv", lambda rows: rows.drop(columns="again"), "lacks the columns: again"),
         ("train.csv", lambda rows: rows.head(51), "each class needs at least 2 rows"),
         ("train.csv", lambda rows: rows.assign(dataset="x"), "cannot be features: dataset"),
@@ -104,7 +106,7 @@ def test_training_then_scoring_from_the_command_line(spark, project):
 def test_bad_inputs_stop_training_before_anything_is_written(spark, project, file, change, complaint):
     change(pd.read_csv(project / file)).to_csv(project / file, index=False)
     before = files_below(project)
-    with pytest.raises(ValueError, match=complaint):
+    with pytest.raises((ValueError, NumberFormatException), match=complaint):
         train_and_report(spark, TrainingSettings.load(spark, str(project / "settings.yaml")))
     assert files_below(project) == before
 

@@ -3,19 +3,20 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from cohortscore.operators import metrics, reports
 from cohortscore.operators.profiles import feature_bucket_report
-from cohortscore.operators.selection import evaluable_rows
+from cohortscore.operators.selection import evaluable_rows, scored_rows
 from cohortscore.operators.summaries import rounded
 from cohortscore.queries import diagnostics
 from cohortscore.queries.common import stored_scores
-from cohortscore.schema import SCORE, TARGET, FeatureSet
+from cohortscore.schema import COHORT_DATE, SCORE, TARGET, FeatureSet
 from cohortscore.sources.tables import small_table
-from tests.brute_force import auc, pair_outcomes
+from tests.brute_force import auc, calibration, deciles, pair_outcomes
 from tests.comparison import assert_same_rows
 
 SCORES = [0.9, 0.8, 0.7, 0.6, 0.5, 0.5, 0.4, 0.2, 0.1, 0.0]
@@ -94,13 +95,17 @@ def test_small_classes_get_no_interval(spark, empty_dir):
 def test_calibration_equals_the_max_min_formula(spread_out, request, tables):
     folder = request.getfixturevalue(tables)
     rows = evaluable_rows(stored_scores(spread_out, folder, "test")).toPandas()
-    scores = rows.groupby(SCORE)[TARGET].agg(["size", "sum"])
-    users, repeaters = (np.concatenate([[0], scores[name].cumsum()]) for name in ("size", "sum"))
+    assert_same_rows(diagnostics.calibrate_scores(spread_out, folder), calibration(rows).itertuples())
 
-    def rate(place: int) -> float:
-        """Over the runs of scores that contain this one: the best start, given the worst end."""
-        starts, ends = np.arange(place + 1)[:, None], np.arange(place + 1, len(users))
-        return float(((repeaters[ends] - repeaters[starts]) / (users[ends] - users[starts])).min(axis=1).max())
 
-    expected = [(*row, rate(place)) for place, row in enumerate(scores.itertuples())]
-    assert_same_rows(diagnostics.calibrate_scores(spread_out, folder), expected)
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
+def test_forecast_adds_up_the_calibrated_rates(spread_out, request, tables):
+    folder = request.getfixturevalue(tables)
+    known = calibration(evaluable_rows(stored_scores(spread_out, folder, "test")).toPandas())
+    cohort = scored_rows(stored_scores(spread_out, folder, "predict")).toPandas()
+    expected = []
+    for day, scores in cohort.groupby(COHORT_DATE)[SCORE]:
+        rates = pd.Series(np.interp(sorted(scores, reverse=True), known.index, known["rate"]))
+        table = rates.groupby(np.array(deciles(len(rates)))).agg(["size", "mean", "sum"])
+        expected += [(day, *row) for row in table.assign(so_far=table["sum"].cumsum()).itertuples()]
+    assert_same_rows(diagnostics.repeater_forecast(spread_out, folder), expected)

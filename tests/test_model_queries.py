@@ -196,7 +196,7 @@ def test_logistic_baseline_reaches_the_minimum(spark, request, tables):
     folder = request.getfixturevalue(tables)
     ratios = np.exp(brute_force.logistic_coefficients(labelled_rows(folder))).tolist()
     terms = [*STANDARD_FEATURES.numeric, "intercept"]
-    assert_same_rows(models.logistic_baseline(spark, folder), zip(terms, ratios), 1e-7)
+    assert_same_rows(models.logistic_baseline(spark, folder), zip(terms, ratios), 1e-9)
 
 
 def test_logistic_baseline_needs_both_classes(spark, empty_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortscore.functions.scores import ScoreBands, audience_size, decile_of_rank
 from cohortscore.operators.ranking import rank_scores, top_percent, with_band_and_class
+from cohortscore.queries import audiences
 from cohortscore.sources.tables import small_table
 from tests.brute_force import deciles
 
@@ -52,6 +53,11 @@ def test_top_percent_is_exact_where_the_sketch_is_not(spread_out):
     assert tuple(top_percent(rows, 10).agg(F.count("*"), F.min("propensity_score")).first()) == (12_000, 108_000)
 
 
+def test_ranked_scores_come_best_first(spread_out, awkward_dir):
+    rows = audiences.ranked_scores(spread_out, awkward_dir).collect()
+    assert rows == sorted(rows, key=lambda row: (-row.propensity_score, row.user_id, row.cohort_recharge_date))
+
+
 def test_bands_are_closed_on_the_right(spark):
     expected = {
         0.0: ("0.00-0.20", 0),
