@@ -9,11 +9,14 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from cohortscore.functions.values import column
 from cohortscore.model.explanations import explain_scores
+from cohortscore.model.learners import PRODUCTION_TREES, QUICK_TREES
 from cohortscore.model.propensity import load_encoding
 from cohortscore.operators.cohorts import DEFAULT_HORIZON, HORIZONS
 from cohortscore.operators.splitting import DEFAULT_SEED
 from cohortscore.plans import from_logs, intake, publishing, scoring, training
+from cohortscore.plans.merges import CurrentScores, LabelStore
 from cohortscore.plans.settings import DEFAULT_TOP_PERCENT
 from cohortscore.queries import catalog
 from cohortscore.schema import COHORT_DATE, USER_ID, ColumnRoles
@@ -23,6 +26,21 @@ from cohortscore.sources.deliveries import read_delivery_lines
 from cohortscore.sources.sample import sample_cohort, with_sample_target
 from cohortscore.sources.storage import write_parquet
 from cohortscore.sources.tables import RawLogs
+from cohortscore.streaming.features import CurrentProfileStream, EngagementStream
+from cohortscore.streaming.payments import DailyCohortStream, RepeatLabelStream
+from cohortscore.streaming.scores import BucketVolumeStream, ScoringStream
+
+Job = Callable[[SparkSession, Namespace], None]
+
+SHOWN_ROWS = 50
+
+# The streaming jobs that need nothing but their folders.
+SIMPLE_STREAMS = {
+    "cohorts": DailyCohortStream,
+    "labels": RepeatLabelStream,
+    "engagement": EngagementStream,
+    "volumes": BucketVolumeStream,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -72,7 +90,8 @@ def _cohort(spark: SparkSession, options: Namespace) -> None:
 def _audience(spark: SparkSession, options: Namespace) -> None:
     """Train on one day of the raw logs, score a later day and export its audiences."""
     logs, days = RawLogs.load(spark, options.logs), (options.training_day, options.scoring_day)
-    paths = from_logs.build_audience(logs, *days, options.output, options.horizon, options.top_percent)
+    learner = QUICK_TREES if options.quick else PRODUCTION_TREES
+    paths = from_logs.build_audience(logs, *days, options.output, options.horizon, options.top_percent, learner)
     print(*paths.values(), sep="\n")
 
 
@@ -81,6 +100,48 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     intake.load_deliveries(read_delivery_lines(spark, options.input), options.output, options.quarantine)
 
 
+def _clean(spark: SparkSession, options: Namespace) -> None:
+    """Keep one sound row per user and day, quarantine the rest and show the violations per day."""
+    roles = _roles(options)
+    cohort = read_cohort(spark, options.input, roles=roles)
+    summary = intake.clean_cohort(cohort, options.output, options.quarantine, roles)
+    summary.orderBy(column(roles.cohort_date).desc()).show(SHOWN_ROWS)
+
+
+def _waves(spark: SparkSession, options: Namespace) -> None:
+    """Export each day of a scored cohort as a first and a second campaign wave."""
+    roles = _roles(options)
+    publishing.export_campaign_waves(read_cohort(spark, options.input, roles=roles), options.output, roles=roles)
+
+
+def _merge_scores(spark: SparkSession, options: Namespace) -> None:
+    """Merge a Parquet batch of score deliveries into the stored current scores."""
+    CurrentScores(spark, options.store).apply(spark.read.parquet(options.input), options.batch_name)
+
+
+def _refresh_labels(spark: SparkSession, options: Namespace) -> None:
+    """Merge a Parquet batch of payment attempts into the stored labels, and close finished windows."""
+    store = LabelStore(spark, options.store, options.horizon)
+    print(f"Changed {store.refresh(spark.read.parquet(options.input), options.observed_through).count()} labels")
+
+
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table current from a landing folder of Parquet files; resumes where it stopped."""
+
+    def needed(name: str) -> str:
+        if getattr(options, name) is None:
+            raise SystemExit(f"following {options.table} needs --{name}")
+        return getattr(options, name)
+
+    if options.table == "scores":
+        job = ScoringStream(spark, options.store, needed("model"))
+    elif options.table == "profiles":
+        job = CurrentProfileStream(spark, options.store, spark.read.parquet(needed("campaigns")))
+    else:
+        job = SIMPLE_STREAMS[options.table](spark, options.store)
+    job.start(options.landing, options.every, options.max_files).awaitTermination()
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Publish the analysis report of a table that is already scored."""
     builders = publishing.report_builders(read_cohort(spark, options.input), options.model_name)
@@ -104,11 +165,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortscore", description="Repeat-payment propensity scoring on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(job: Callable[[SparkSession, Namespace], None], *paths: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
+    def command(job: Job, *paths: str, renamable_keys: bool = False) -> argparse.ArgumentParser:
+        name = job.__name__.lstrip("_").replace("_", "-")
+        options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
-        for name in paths:
-            options.add_argument(f"--{name}", required=True, metavar="PATH")
+        for path in paths:
+            options.add_argument(f"--{path}", required=True, metavar="PATH")
+        if renamable_keys:
+            options.add_argument("--id-column", default=USER_ID)
+            options.add_argument("--date-column", default=COHORT_DATE)
         return options
 
     sample = command(_sample, "output")
@@ -117,13 +182,11 @@ def _parser() -> argparse.ArgumentParser:
     sample.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     command(_train, "config")
+    command(_score, "model", "input", "output", renamable_keys=True)
+    command(_explain, "model", "input", "output", renamable_keys=True)
 
-    for job in (_score, _backfill, _explain):
-        with_model = command(job, "model", "input", "output")
-        with_model.add_argument("--id-column", default=USER_ID)
-        with_model.add_argument("--date-column", default=COHORT_DATE)
-        if job is _backfill:
-            with_model.add_argument("--max-days", type=int, help="leave further days to a later run")
+    backfill = command(_backfill, "model", "input", "output", renamable_keys=True)
+    backfill.add_argument("--max-days", type=int, help="leave further days to a later run")
 
     cohort = command(_cohort, "logs", "output")
     cohort.add_argument("--day", type=date.fromisoformat, required=True)
@@ -134,8 +197,25 @@ def _parser() -> argparse.ArgumentParser:
     audience.add_argument("--scoring-day", type=date.fromisoformat, required=True)
     audience.add_argument("--horizon", type=int, choices=HORIZONS, default=DEFAULT_HORIZON)
     audience.add_argument("--top-percent", type=float, default=DEFAULT_TOP_PERCENT)
+    audience.add_argument("--quick", action="store_true", help="fit a small model instead of the production one")
 
     command(_load, "input", "output", "quarantine")
+    command(_clean, "input", "output", "quarantine", renamable_keys=True)
+    command(_waves, "input", "output", renamable_keys=True)
+
+    merge_scores = command(_merge_scores, "input", "store")
+    merge_scores.add_argument("--batch-name", required=True, help="the name of the batch's quarantine folder")
+
+    refresh_labels = command(_refresh_labels, "input", "store")
+    refresh_labels.add_argument("--observed-through", type=date.fromisoformat, required=True)
+    refresh_labels.add_argument("--horizon", type=int, choices=HORIZONS, default=DEFAULT_HORIZON)
+
+    follow = command(_follow, "landing", "store")
+    follow.add_argument("table", choices=[*SIMPLE_STREAMS, "profiles", "scores"])
+    follow.add_argument("--every", help='such as "1 hour"; without it the job catches up and stops')
+    follow.add_argument("--max-files", type=int, help="the most files to take into one batch")
+    follow.add_argument("--campaigns", metavar="PATH", help="the campaigns table, for profiles")
+    follow.add_argument("--model", metavar="PATH", help="the saved model, for scores")
 
     report = command(_report, "input", "output")
     report.add_argument("--model-name", default="stored")
@@ -144,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, "data")
     query.add_argument("name", choices=catalog(), metavar="NAME")
     query.add_argument("--output", metavar="PATH")
-    query.add_argument("--rows", type=int, default=50, help="how many rows to show without --output")
+    query.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows to show without --output")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {analysis.__doc__}" for name, analysis in catalog().items())
     return parser

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
@@ -16,14 +16,15 @@ from cohortscore.functions.values import column
 from cohortscore.model.encoding import VECTOR, Encoding, nominal
 from cohortscore.model.learners import LEARNERS, PRODUCTION_TREES, Learner
 from cohortscore.operators.selection import labelled_rows
-from cohortscore.operators.splitting import CLASS_WEIGHT, with_class_weights
+from cohortscore.operators.splitting import CLASS_WEIGHT, balanced_weight
 from cohortscore.schema import DEFAULT_ROLES, SCORE, ColumnRoles, FeatureSet
 from cohortscore.session import run_together
-from cohortscore.sources.storage import checkpoint, read_text, write_text
+from cohortscore.sources.storage import checkpoint, read_text, require_replaceable, write_text
 
 LABEL = "_label"
 
 _MANIFEST, _CLASSIFIER = "model.json", "classifier"
+_CLASSIFIER_PARTS = ("data", "metadata", "treesMetadata")
 _MARGIN, _PROBABILITY, _CLASS = "_margin", "_probability", "_class"
 
 # Training makes hundreds of passes, so its tasks should be neither tiny nor too large to cache.
@@ -52,6 +53,7 @@ class PropensityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model under ``path``, replacing an earlier one."""
+        require_replaceable(spark, classifier_path(path), _CLASSIFIER_PARTS)
         self.classifier.write().overwrite().save(classifier_path(path))
         manifest = {
             "classifier": self.classifier.uid,
@@ -99,12 +101,15 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, features: FeatureSet, targets: Sequence[str]) -> None:
         spark = rows.sparkSession
-        self.size, self.encoding = run_together(spark, [rows.count, lambda: Encoding.fit(rows, features)])
+        counts = rows.agg(F.count("*"), *(F.count_if(column(target) == 1) for target in targets))
+        (self.size, *positives), self.encoding = run_together(
+            spark, [counts.first, lambda: Encoding.fit(rows, features)]
+        )
         if self.size == 0:
             raise ValueError("there are no rows with a 0/1 target to train on")
         if not self.encoding.slots:
             raise ValueError("no feature has a value in the training rows")
-        self._default_target = targets[0]
+        self._positives = dict(zip(targets, positives))
         tasks = max(
             min(math.ceil(self.size / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
             math.ceil(self.size / _MAX_ROWS_PER_TASK),
@@ -113,24 +118,24 @@ class TrainingSet:
         self._matrix = checkpoint(self.encoding.transform(spread).select(VECTOR, *map(column, targets)))
 
     def fit(self, learner: Learner, target: str | None = None, balanced: bool = True) -> PropensityModel:
-        """Fit one classifier.
+        """Fit one classifier, for the first target unless another is named.
 
         With ``balanced`` both classes carry the same total weight. The scores then rank well
         however rare repeaters are, but they are not the rates at which users repeat.
         """
-        examples = as_examples(self._matrix, target or self._default_target, balanced)
+        target = target or next(iter(self._positives))
+        class_sizes = {0: self.size - self._positives[target], 1: self._positives[target]}
+        examples = as_examples(self._matrix, target, class_sizes if balanced else None)
         estimator = learner.estimator().setFeaturesCol(VECTOR).setLabelCol(LABEL).setWeightCol(CLASS_WEIGHT)
         estimator.setRawPredictionCol(_MARGIN).setProbabilityCol(_PROBABILITY).setPredictionCol(_CLASS)
         return PropensityModel(self.encoding, learner, estimator.fit(examples))
 
 
-def as_examples(encoded: DataFrame, target: str, balanced: bool = True) -> DataFrame:
-    """Encoded rows in the form that the classifiers read: vector, label and weight."""
+def as_examples(encoded: DataFrame, target: str, class_sizes: Mapping[int, int] | None) -> DataFrame:
+    """Encoded rows as the classifiers read them: vector, label, and a weight that evens out ``class_sizes``."""
     label = column(target).cast("double").alias(LABEL, metadata=nominal(2))
-    examples = encoded.select(VECTOR, label)
-    if balanced:
-        return with_class_weights(examples, ColumnRoles(target=LABEL))
-    return examples.withColumn(CLASS_WEIGHT, F.lit(1.0))
+    weight = F.lit(1.0) if class_sizes is None else balanced_weight(class_sizes, ColumnRoles(target=target))
+    return encoded.select(VECTOR, label, weight.alias(CLASS_WEIGHT))
 
 
 def train_model(

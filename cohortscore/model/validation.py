@@ -19,7 +19,7 @@ from cohortscore.operators.cohorts import DEFAULT_HORIZON
 from cohortscore.operators.metrics import AUC, roc_auc
 from cohortscore.operators.ranking import in_top_percent, rank_scores
 from cohortscore.operators.selection import in_dataset, labelled_rows
-from cohortscore.operators.splitting import DEFAULT_SEED, FOLD, with_user_folds
+from cohortscore.operators.splitting import DEFAULT_SEED, FOLD, count_classes, with_user_folds
 from cohortscore.schema import DATASET, DEFAULT_ROLES, TEST, TRAIN, ColumnRoles, FeatureSet
 from cohortscore.session import run_together
 from cohortscore.sources.storage import checkpoint
@@ -77,7 +77,8 @@ def boosting_curve(split: DataFrame, learner: BoostedTrees, roles: ColumnRoles =
     model = train_on_split(split, learner, roles)
 
     def losses(dataset: str) -> list[float]:
-        examples = as_examples(model.encoding.transform(in_dataset(split, dataset)), roles.target)
+        rows = in_dataset(split, dataset)
+        examples = as_examples(model.encoding.transform(rows), roles.target, count_classes(rows, roles))
         # MLlib reports the deviance, which is twice the logistic loss.
         return [deviance / 2 for deviance in model.classifier.evaluateEachIteration(examples)]
 

@@ -112,8 +112,8 @@ def count_classes(cohort: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> dict
 
 def balanced_weight(class_sizes: Mapping[int, int], roles: ColumnRoles = DEFAULT_ROLES) -> Column:
     """A row weight that gives each class the same total and keeps the sum at the row count."""
-    total = sum(class_sizes.values())
-    weights = {label: total / (len(class_sizes) * size) for label, size in class_sizes.items()}
+    present = {label: size for label, size in class_sizes.items() if size}
+    weights = {label: sum(present.values()) / (len(present) * size) for label, size in present.items()}
     return _by_class(weights, roles).cast("double")
 
 

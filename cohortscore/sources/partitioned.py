@@ -56,8 +56,8 @@ class PartitionedTable:
     def upsert(self, changes: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
         """Insert new keys and update existing ones. Applying the same changes again changes nothing.
 
-        The row with the greatest ``version`` wins, and the incoming one on a tie. ``changes`` is
-        read twice, so it should be cheap or pinned.
+        The row with the greatest ``version`` wins, and the incoming one on a tie. A key must always
+        fall in the same partition. ``changes`` is read twice, so it should be cheap or pinned.
 
         Swapping partitions is not atomic, and they hold the only copy of the older rows. So the
         merged partitions are staged and noted as pending first, and ``recover`` can finish the swap.

@@ -79,9 +79,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
+def require_replaceable(spark: SparkSession, path: str, own_prefixes: tuple[str, ...] = _OUTPUT_PREFIXES) -> None:
     """Refuse an output path that holds more than an earlier output, since overwriting would empty it."""
-    foreign = [name for name in list_names(spark, path) if not name.lstrip(".").startswith(_OUTPUT_PREFIXES)]
+    foreign = [name for name in list_names(spark, path) if not name.lstrip(".").startswith(own_prefixes)]
     if foreign:
         raise ValueError(f"will not replace {path}: it holds {foreign[0]!r}, which is not part of a Spark output")
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pandas as pd
 import pytest
 
 from cohortscore.cli import main
 from cohortscore.queries import catalog
-from cohortscore.schema import COHORT_SCHEMA
+from cohortscore.schema import COHORT_KEY, COHORT_SCHEMA
 from cohortscore.sources.tables import table_path
+from tests.comparison import read_parts
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,6 +43,37 @@ def test_report_of_a_scored_table(awkward_dir, tmp_path):
     assert pd.read_parquet(tmp_path / "Model_Metrics")["model"].tolist() == ["m"]
 
 
+def test_from_logs_to_campaign_waves(data_dir, tmp_path):
+    days = ["--training-day", "2026-01-27", "--scoring-day", "2026-02-15"]
+    main(["audience", "--logs", data_dir, *days, "--quick", "--output", str(tmp_path)])
+    main(["waves", "--input", f"{tmp_path}/all_predicted_users", "--output", f"{tmp_path}/waves"])
+    top, first_wave = (read_parts(tmp_path / name) for name in ("top_10pct_users", "waves/day=2026-02-15/wave=1"))
+    assert top["user_id"].tolist() == first_wave["user_id"].tolist()
+    assert (tmp_path / "propensity_model/model.json").exists()
+
+
+def test_commands_that_keep_tables(awkward_dir, tmp_path, capsys):
+    def table(name: str) -> list[str]:
+        return ["--input", table_path(awkward_dir, name)]
+
+    main(["clean", *table("predict_cohort"), "--output", f"{tmp_path}/clean", "--quarantine", f"{tmp_path}/bad"])
+    assert not pd.read_parquet(tmp_path / "clean").duplicated(list(COHORT_KEY)).any()
+    main(["merge-scores", *table("score_feed"), "--store", str(tmp_path), "--batch-name", "monday"])
+    assert pd.read_parquet(tmp_path / "scores")["propensity_score"].between(0, 1).all()
+    main(["refresh-labels", *table("recharges"), "--store", f"{tmp_path}/labels", "--observed-through", "2026-02-28"])
+    assert f"Changed {len(pd.read_parquet(tmp_path / 'labels'))} labels" in capsys.readouterr().out
+
+
+def test_following_a_landing_folder(awkward_dir, tmp_path):
+    (tmp_path / "landing").mkdir()
+    profiles = shutil.copy(table_path(awkward_dir, "user_profiles"), tmp_path / "landing")
+    follow = ["follow", "profiles", "--landing", f"{tmp_path}/landing", "--store", str(tmp_path)]
+    with pytest.raises(SystemExit, match="needs --campaigns"):
+        main(follow)
+    main([*follow, "--campaigns", table_path(awkward_dir, "campaigns")])
+    assert len(pd.read_parquet(tmp_path / "profiles")) == pd.read_parquet(profiles)["user_id"].nunique()
+
+
 def test_queries_are_listed_and_run(awkward_dir, capsys):
     main(["query", "bucket_summary", "--data", awkward_dir])
     assert "0.80-1.00" in capsys.readouterr().out

@@ -24,7 +24,7 @@ from cohortscore.schema import COHORT_DATE, COHORT_SCHEMA, SCORE, UNLABELLED_COH
 from cohortscore.sources.cohort_files import read_typed_csv
 from cohortscore.sources.tables import RawLogs, load_table, small_table, table_path
 from tests.brute_force import deciles
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, read_parts
 
 SETTINGS = """
 paths: {train_file: train.csv, predict_file: predict.csv, output_dir: out/new, model_dir: models}
@@ -39,11 +39,6 @@ report: {format: csv}
 """
 
 
-def read_parts(folder: Path) -> pd.DataFrame:
-    """The CSV parts below a folder, in name order."""
-    return pd.concat([pd.read_csv(part) for part in sorted(folder.rglob("part-*.csv"))], ignore_index=True)
-
-
 def files_below(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
