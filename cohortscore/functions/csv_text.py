@@ -21,7 +21,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-INTEGER = r"\A[+-]?[0-9]++(?:\.0++)?\z"
+INTEGER = r"\A[+-]?[0-9]++(?:\.0)?\z"
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -71,6 +71,6 @@ def castable_text(text: Column, data_type: T.DataType, strict: bool = True) -> C
     if isinstance(data_type, T.FractionalType):
         return number.otherwise(matching(DECIMAL, text))
     if isinstance(data_type, T.IntegralType):
-        plain = number.when(~text.contains("."), matching(INTEGER, text))
-        return plain.when(text.rlike(INTEGER), F.substring_index(text, ".", 1)).otherwise(None if strict else text)
+        digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+        return number.otherwise(matching(INTEGER, digits))
     raise ValueError(f"cohort files hold numbers, dates and text, not {data_type.simpleString()}")

@@ -67,6 +67,10 @@ def or_zero(value: str | Column) -> Column:
     return F.coalesce(column(value), F.lit(0))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def rate_or_zero(part: Column, whole: Column) -> Column:
     return or_zero(F.try_divide(part, whole))
 

@@ -15,9 +15,8 @@ from cohortscore.functions.frames import so_far
 from cohortscore.functions.values import column
 from cohortscore.operators.metrics import NEGATIVES, POSITIVES, classes_per_score
 from cohortscore.operators.ranking import rank_scores
-from cohortscore.operators.reports import REPEATERS, USERS
 from cohortscore.operators.selection import scored_projection
-from cohortscore.schema import DECILE, DEFAULT_ROLES, ColumnRoles
+from cohortscore.schema import DECILE, DEFAULT_ROLES, REPEATERS, USERS, ColumnRoles
 from cohortscore.sources.storage import checkpoint
 
 CALIBRATED_RATE = "calibrated_rate"

@@ -107,6 +107,8 @@ class TrainingSet:
         )
         if self.size == 0:
             raise ValueError("there are no rows with a 0/1 target to train on")
+        if self.size == 1:
+            raise ValueError("a single row is too little to train on")
         if not self.encoding.slots:
             raise ValueError("no feature has a value in the training rows")
         self._positives = dict(zip(targets, positives))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortscore.functions.values import column, constant_array, finite, floor_div
 from cohortscore.operators.ordering import with_running_totals
+from cohortscore.session import SMALL_TABLE_ROWS
 
 FEATURE, VALUE, ROW_COUNT = "feature", "value", "row_count"
 
@@ -47,7 +48,10 @@ def value_counts(rows: DataFrame, features: Sequence[str], read: Reader, by: Seq
 
     Counting happens before the shuffle, so a dominant value costs one row per partition.
     """
-    values = numbered_features(rows, features, read, by)
+    return _counted(numbered_features(rows, features, read, by), features, by)
+
+
+def _counted(values: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     return with_feature_names(values.groupBy(*by, FEATURE, VALUE).agg(F.count("*").alias(ROW_COUNT)), features)
 
 
@@ -83,28 +87,24 @@ def column_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float]
     counted merely as lower or higher, so few distinct values are left to shuffle. If a median
     turns out to lie outside, that feature is counted again in full.
     """
-    brackets = _median_brackets(rows, features)
-
-    def bracketed(name: str) -> Column:
-        if name not in brackets:
-            return finite(name)
-        value, (low, high) = finite(name), brackets[name]
-        return F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
-
-    medians = dict(exact_medians(value_counts(rows, features, bracketed)).collect())
+    values = numbered_features(rows, features, finite)
+    size = rows.count() if features else 0
+    if size > SMALL_TABLE_ROWS.of(rows.sparkSession):
+        values = _bracketed(values, rows.sample(min(1.0, PILOT_ROWS / size), seed=0), features)
+    medians = dict(exact_medians(_counted(values, features)).collect())
     missed = [name for name, median in medians.items() if not math.isfinite(median)]
     if missed:
         medians |= dict(exact_medians(value_counts(rows, missed, finite)).collect())
     return {name: medians[name] for name in features if name in medians}
 
 
-def _median_brackets(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
-    size = rows.count() if features else 0
-    if size < 10 * PILOT_ROWS:
-        return {}
-    pilot = unpivot_features(for_sketching(rows.sample(PILOT_ROWS / size, seed=0)), features, finite)
+def _bracketed(values: DataFrame, pilot: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The numbered values, with those well below or above the pilot's medians turned into infinities."""
     bracket = F.percentile_approx(VALUE, PILOT_QUANTILES, SKETCH_ACCURACY)
-    return dict(pilot.where(F.col(VALUE).isNotNull()).groupBy(FEATURE).agg(bracket).collect())
+    found = dict(numbered_features(for_sketching(pilot), features, finite).groupBy(FEATURE).agg(bracket).collect())
+    ends = constant_array(map(found.get, range(len(features))), "array<double>")[F.col(FEATURE)]
+    value = F.col(VALUE)
+    return values.withColumn(VALUE, F.when(value < ends[0], -math.inf).when(value > ends[1], math.inf).otherwise(value))
 
 
 def column_modes(counts: DataFrame, features: Sequence[str]) -> dict[str, str]:

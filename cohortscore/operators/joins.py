@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscore.functions.values import column
+from cohortscore.session import BROADCAST_BYTES
 from cohortscore.sources.storage import checkpoint
 
-BROADCAST_BYTES_SETTING = "spark.cohortscore.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
 _FIELD_BYTES = 16
 _SAMPLED_KEYS_PER_TASK = 1000
 
@@ -44,9 +42,8 @@ def prefiltered(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of ``rows`` is within ``spark.cohortscore.broadcastBytes``."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum(_value_bytes(column(field.name), field.dataType) for field in rows.schema)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def _value_bytes(value: Column, data_type: T.DataType) -> Column:

@@ -14,20 +14,13 @@ from pyspark.sql import functions as F
 
 from cohortscore.functions.frames import before, from_here, so_far, throughout
 from cohortscore.functions.scores import DECISION_THRESHOLD, predicted_class
-from cohortscore.functions.values import ceil_div, column, finite, flag, or_zero, rate_or_zero
+from cohortscore.functions.values import ceil_div, clamp, column, finite, flag, or_zero, rate_or_zero
 from cohortscore.operators.distributions import FEATURE, VALUE, numbered_features, with_feature_names
-from cohortscore.operators.ordering import (
-    GROUP_SIZE,
-    SLICE,
-    in_slices,
-    slice_groups,
-    slices_of_group,
-    with_running_totals,
-)
-from cohortscore.operators.ranking import rank_scores
+from cohortscore.operators.ordering import SLICE, in_slices, slice_groups, slices_of_group, with_running_totals
+from cohortscore.operators.rank_totals import totals_by_rank
 from cohortscore.operators.selection import evaluable_rows, labelled_rows
 from cohortscore.operators.summaries import with_row_for_each
-from cohortscore.schema import DEFAULT_ROLES, RANK, ColumnRoles
+from cohortscore.schema import DEFAULT_ROLES, RECHARGE_RATE, REPEATERS, USERS, ColumnRoles
 
 POSITIVES, NEGATIVES, AUC = "positives", "negatives", "auc_roc"
 
@@ -157,8 +150,8 @@ def auc_confidence_interval(scored: DataFrame, level: float = 0.95, roles: Colum
         POSITIVES,
         NEGATIVES,
         auc.alias(AUC),
-        F.when(enough, F.greatest(auc - margin, F.lit(0.0))).alias("ci_low"),
-        F.when(enough, F.least(auc + margin, F.lit(1.0))).alias("ci_high"),
+        F.when(enough, clamp(auc - margin, 0.0, 1.0)).alias("ci_low"),
+        F.when(enough, clamp(auc + margin, 0.0, 1.0)).alias("ci_high"),
     )
 
 
@@ -169,7 +162,7 @@ def threshold_sweep(scored: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> Da
     then run over those 102 counts.
     """
     score, target = column(roles.score), column(roles.target)
-    nearest = F.rint(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)) * 100).cast("int")
+    nearest = F.rint(clamp(score, 0.0, 1.0) * 100).cast("int")
     reached = F.when(score >= nearest / 100, nearest).otherwise(nearest - 1)
     counts = (
         evaluable_rows(scored, roles)
@@ -200,29 +193,26 @@ def lift_by_audience_size(scored: DataFrame, roles: ColumnRoles = DEFAULT_ROLES)
     Each row is counted once, under the smallest audience that holds it. The windows then run
     over those 100 counts.
     """
-    narrow = scored.select(*map(column, [*roles.keys_in(scored), roles.target, roles.score]))
-    ranked = rank_scores(labelled_rows(narrow, roles), roles=roles)
-    joins_at = F.when(F.col(RANK) == 1, 1).otherwise(ceil_div(F.col(RANK) * 100, F.col(GROUP_SIZE)))
-    added = ranked.groupBy(joins_at.cast("int").alias("top_pct")).agg(
-        F.count("*").alias("users"),
-        F.min(column(roles.score)).alias("cutoff_score"),
-        F.sum(column(roles.target)).alias(POSITIVES),
-    )
+
+    def smallest_audience(rank: Column, size: Column) -> Column:
+        return F.when(rank == 1, 1).otherwise(ceil_div(rank * 100, size)).cast("int")
+
+    added = totals_by_rank(labelled_rows(scored, roles), "top_pct", smallest_audience, roles=roles)
     growing = Window.orderBy("top_pct")
-    users, captured = (F.sum(name).over(so_far(growing)) for name in ("users", POSITIVES))
-    all_users, all_positives = (F.sum(name).over(throughout(growing)) for name in ("users", POSITIVES))
+    users, captured = (F.sum(name).over(so_far(growing)) for name in (USERS, REPEATERS))
+    all_users, all_positives = (F.sum(name).over(throughout(growing)) for name in (USERS, REPEATERS))
     return (
         with_row_for_each(added, "top_pct", range(1, 101))
         .select(
             "top_pct",
-            users.alias("users"),
-            F.min("cutoff_score").over(so_far(growing)).alias("cutoff_score"),
-            captured.alias("future_rechargers"),
-            (captured / users).alias("recharge_rate"),
+            users.alias(USERS),
+            F.min("min_score").over(so_far(growing)).alias("cutoff_score"),
+            captured.alias(REPEATERS),
+            (captured / users).alias(RECHARGE_RATE),
             (captured / F.greatest(all_positives, F.lit(1))).alias("capture_rate"),
             F.try_divide(captured / users, all_positives / all_users).alias("lift"),
         )
-        .where(F.col("users").isNotNull())
+        .where(F.col(USERS).isNotNull())
     )
 
 

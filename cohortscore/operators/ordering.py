@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortscore.functions.frames import before, throughout
-from cohortscore.functions.values import column, group_key, or_zero
+from cohortscore.functions.values import column, floor_div, group_key, or_zero
 from cohortscore.operators.joins import join_lookup
 from cohortscore.sources.storage import checkpoint
 from cohortscore.sources.tables import small_table
 
 GROUP_SIZE = "group_size"
 SLICE = "_slice"
+SLICE_ROWS = 2**17
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column], name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -78,10 +79,12 @@ def _with_group_shifts(pinned: DataFrame, slices: DataFrame, by: Sequence[str])
 def in_slices(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
     """Cut each group into consecutive ranges of ``order``, identified by a sortable ``_slice``.
 
-    Equal values share a slice, so aggregate to one row per group and value first.
+    There must be one row per group and value, so aggregate first.
     """
-    ranged = rows.repartitionByRange(*map(column, by), column(order))
-    return ranged.withColumn(SLICE, _slice_id(by, F.spark_partition_id()))
+    keys = [*map(column, by), column(order)]
+    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # A window deals the slices to its tasks by hash, which is even only if there are several per task.
+    return in_order.withColumn(SLICE, _slice_id(by, floor_div(F.monotonically_increasing_id(), SLICE_ROWS)))
 
 
 def slices_of_group() -> WindowSpec:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscore.functions.frames import so_far, throughout
-from cohortscore.functions.scores import DECISION_THRESHOLD, DEFAULT_BANDS, ScoreBands
+from cohortscore.functions.scores import DECISION_THRESHOLD, DEFAULT_BANDS, ScoreBands, decile_of_rank
 from cohortscore.functions.values import column, flag, or_zero
 from cohortscore.operators.metrics import (
     AUC,
@@ -21,12 +21,22 @@ from cohortscore.operators.metrics import (
     confusion_rates,
     named_for_threshold,
 )
-from cohortscore.operators.ranking import rank_scores
+from cohortscore.operators.rank_totals import totals_by_rank
 from cohortscore.operators.selection import labelled_rows, reportable_rows, scored_rows
 from cohortscore.operators.summaries import in_reading_order, with_row_for_each
-from cohortscore.schema import BUCKET, DATASET, DECILE, DEFAULT_ROLES, PREDICT, TEST, TRAIN, ColumnRoles
-
-USERS, REPEATERS, RECHARGE_RATE = "users", "future_rechargers", "recharge_rate"
+from cohortscore.schema import (
+    BUCKET,
+    DATASET,
+    DECILE,
+    DEFAULT_ROLES,
+    PREDICT,
+    RECHARGE_RATE,
+    REPEATERS,
+    TEST,
+    TRAIN,
+    USERS,
+    ColumnRoles,
+)
 
 
 def model_metrics(
@@ -49,10 +59,7 @@ def decile_distribution(scored: DataFrame, by: Sequence[str] = (), roles: Column
 
     If the table has a target column, the number and the rate of repeaters are added.
     """
-    needed = dict.fromkeys([*by, *roles.keys, roles.target, roles.score])
-    narrow = scored.select(*(column(name) for name in needed if name in scored.columns))
-    deciles = rank_scores(narrow, by, roles).groupBy(*map(column, by), DECILE).agg(*_score_summary(narrow, roles))
-    return _with_recharge_rate(deciles)
+    return _with_recharge_rate(totals_by_rank(scored, DECILE, decile_of_rank, by, roles))
 
 
 def with_capture_rates(deciles: DataFrame, by: Sequence[str] = ()) -> DataFrame:

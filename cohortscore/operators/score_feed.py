@@ -16,9 +16,19 @@ from cohortscore.operators.joins import join_lookup
 from cohortscore.operators.metrics import AUC, NEGATIVES, POSITIVES, auc_with_totals
 from cohortscore.operators.ordering import GROUP_SIZE, latest_per_key
 from cohortscore.operators.ranking import in_top_percent, rank_scores
-from cohortscore.operators.reports import RECHARGE_RATE, REPEATERS, USERS
 from cohortscore.operators.selection import evaluable_rows, labelled_rows
-from cohortscore.schema import COHORT_DATE, COHORT_KEY, DECILE, MODEL_NAME, SCORE, TARGET, USER_ID
+from cohortscore.schema import (
+    COHORT_DATE,
+    COHORT_KEY,
+    DECILE,
+    MODEL_NAME,
+    RECHARGE_RATE,
+    REPEATERS,
+    SCORE,
+    TARGET,
+    USER_ID,
+    USERS,
+)
 
 SCORE_KEY = (MODEL_NAME, *COHORT_KEY)
 SCORE_VERSION = ("scored_at", "score_id")

@@ -19,6 +19,10 @@ DECILE = "score_decile"
 BUCKET = "score_bucket"
 MODEL_NAME = "model_name"
 
+USERS = "users"
+REPEATERS = "future_rechargers"
+RECHARGE_RATE = "recharge_rate"
+
 DATASET = "dataset"
 TRAIN, TEST, PREDICT = "train", "test", "predict"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,8 +24,26 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-CONCURRENT_STEPS_SETTING = "spark.cohortscore.concurrentSteps"
-DEFAULT_CONCURRENT_STEPS = 6
+
+@dataclass(frozen=True)
+class Limit:
+    """A number that a session may override. It chooses between plans and never changes a result."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# The largest lookup that is broadcast.
+BROADCAST_BYTES = Limit("spark.cohortscore.broadcastBytes", 64 * 1024 * 1024)
+
+# Up to this size a table is simply shuffled, because the passes that would avoid it cost more.
+SMALL_TABLE_ROWS = Limit("spark.cohortscore.smallTableRows", 2_000_000)
+
+# How many independent actions of one job are submitted at a time.
+CONCURRENT_STEPS = Limit("spark.cohortscore.concurrentSteps", 6)
 
 
 def build_session(
@@ -37,6 +56,6 @@ def build_session(
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's idle executors serve the others."""
-    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_STEPS_SETTING, str(DEFAULT_CONCURRENT_STEPS)))) as pool:
+    with ThreadPoolExecutor(CONCURRENT_STEPS.of(spark)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -83,7 +83,9 @@ def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     spans_lines = spark.read.text(path).where(quotes.bitwiseAND(1) == 1).count() > 0
     # Without enforceSchema, a part file with another header fails instead of being bound by position.
     raw = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=spans_lines).csv(path)
-    return raw.select(*(unless_missing(column(name)).alias(name) for name in raw.columns))
+    # Cleaning all the fields as one array keeps the generated code small.
+    fields = raw.select(F.transform(F.array(*map(column, raw.columns)), lambda text: unless_missing(text)).alias("all"))
+    return fields.select(*(F.get("all", number).alias(name) for number, name in enumerate(raw.columns)))
 
 
 def _infer_types(text: DataFrame, names: Sequence[str], roles: ColumnRoles) -> dict[str, T.DataType]:

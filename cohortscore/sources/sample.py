@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import finite, flag, or_zero
+from cohortscore.functions.values import clamp, finite, flag, or_zero
 from cohortscore.schema import COHORT_DATE, COHORT_KEY, TARGET, UNLABELLED_COHORT_SCHEMA, USER_ID
 
 FIRST_USER_ID = 100_000
@@ -91,7 +91,7 @@ def with_sample_features(members: DataFrame, seed: int = 42) -> DataFrame:
     rating = RATING_MEAN + RATING_DEVIATION * _Draw(seed, "rating").normal()
     others = {
         "days_since_signup": F.floor(_Draw(seed, "tenure").uniform() * MAX_TENURE_DAYS),
-        "avg_consult_rating": F.bround(F.least(F.greatest(rating, F.lit(1.0)), F.lit(5.0)), 1),
+        "avg_consult_rating": F.bround(clamp(rating, 1.0, 5.0), 1),
     }
     rows = members.select(*COHORT_KEY).withColumns({**counts, **choices, **others}).withColumns(amounts)
     return rows.to(UNLABELLED_COHORT_SCHEMA)
@@ -131,7 +131,7 @@ class _Draw:
 
     def choice(self, shares: Mapping) -> Column:
         draw, upper_ends = self.uniform(), list(accumulate(shares.values()))[:-1]
-        return F.lit(list(shares))[F.size(F.filter(F.lit(upper_ends), lambda end: end < draw))]
+        return F.lit(list(shares))[sum(flag(draw > end) for end in upper_ends)]
 
     def poisson(self, mean: float) -> Column:
         reachable = range(math.ceil(mean + 8 * math.sqrt(mean)) + 1)

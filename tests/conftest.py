@@ -7,8 +7,7 @@ from pyspark.sql import SparkSession
 
 from cohortscore.model.learners import BoostedTrees
 from cohortscore.model.propensity import train_model
-from cohortscore.operators.joins import BROADCAST_BYTES_SETTING
-from cohortscore.session import build_session
+from cohortscore.session import BROADCAST_BYTES, SMALL_TABLE_ROWS, build_session
 from cohortscore.sources.tables import load_table
 from tests.awkward_tables import write_tables
 
@@ -28,7 +27,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def spread_out(spark) -> SparkSession:
-    """A session that treats small data as large: partitions are not merged and lookups are not broadcast.
+    """A session that treats small data as large: no merged partitions, no broadcasts and no shortcuts.
 
     Its time zone has a daylight-saving gap, which no result may notice.
     """
@@ -36,7 +35,8 @@ def spread_out(spark) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(BROADCAST_BYTES_SETTING, "-1")
+    session.conf.set(BROADCAST_BYTES.setting, "-1")
+    session.conf.set(SMALL_TABLE_ROWS.setting, "0")
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
     return session
 

@@ -3,7 +3,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cohortscore.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, join_lookup
+from cohortscore.operators.joins import fits_broadcast, join_lookup
+from cohortscore.session import BROADCAST_BYTES
 from tests.comparison import assert_same_rows
 
 
@@ -37,7 +38,7 @@ def test_a_small_lookup_leaves_the_rows_where_they_are(spark):
 
 def test_the_broadcast_limit_counts_bytes_and_not_rows(spark):
     session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES_SETTING, "5000")
+    session.conf.set(BROADCAST_BYTES.setting, "5000")
     long_text = F.repeat(F.lit("x"), 6000)
     assert fits_broadcast(session.range(100))
     assert fits_broadcast(session.range(0))

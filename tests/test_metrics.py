@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from cohortscore.operators import metrics, reports
+from cohortscore.operators import metrics, ordering, reports
 from cohortscore.operators.profiles import feature_bucket_report
 from cohortscore.operators.selection import evaluable_rows, scored_rows
 from cohortscore.operators.summaries import rounded
@@ -67,7 +67,9 @@ def test_an_empty_band_has_numeric_but_no_categorical_profile_rows(spark):
     ]
 
 
-def test_auc_equals_pair_counting_and_the_unbinned_evaluator(spread_out, awkward_dir):
+@pytest.mark.parametrize("slice_rows", [7, ordering.SLICE_ROWS])
+def test_auc_equals_pair_counting_and_the_unbinned_evaluator(spread_out, awkward_dir, monkeypatch, slice_rows):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", slice_rows)
     rows = evaluable_rows(stored_scores(spread_out, awkward_dir))
     exact = metrics.roc_auc(rows).first().auc_roc
     assert exact == pytest.approx(auc(rows.toPandas()), abs=1e-12)

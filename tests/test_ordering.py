@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortscore.functions.values import finite
-from cohortscore.operators import distributions
+from cohortscore.operators import distributions, ordering
 from cohortscore.operators.batches import in_arrival_order
 from cohortscore.operators.distributions import column_medians, exact_medians, value_counts
 from cohortscore.operators.ordering import latest_per_key, with_rank, with_running_totals
@@ -50,7 +50,9 @@ def test_a_mass_of_identical_rows_is_ranked_in_several_tasks(spread_out):
     assert sorted(row.rank for row in ranked.collect()) == list(range(1, 6001))
 
 
-def test_running_totals_continue_across_slices(spread_out):
+@pytest.mark.parametrize("slice_rows", [7, ordering.SLICE_ROWS])
+def test_running_totals_continue_across_slices(spread_out, monkeypatch, slice_rows):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", slice_rows)
     weights = {(group, value): (value * 7) % 5 for group in ("a", None) for value in range(200)}
     table = small_table(spread_out, [(*key, weight) for key, weight in weights.items()], "g string, x int, w long")
     expected = [

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortscore.functions.scores import ScoreBands, audience_size, decile_of_rank
+from cohortscore.operators.rank_totals import totals_by_rank
 from cohortscore.operators.ranking import rank_scores, top_percent, with_band_and_class
 from cohortscore.queries import audiences
 from cohortscore.sources.tables import small_table
 from tests.brute_force import deciles
+from tests.comparison import assert_same_rows
 
 
 def scored(session, scores):
@@ -53,6 +55,19 @@ def test_top_percent_is_exact_where_the_sketch_is_not(spread_out):
     assert tuple(top_percent(rows, 10).agg(F.count("*"), F.min("propensity_score")).first()) == (12_000, 108_000)
 
 
+@pytest.mark.parametrize("spread", [1.0, 0.01, 1e-9], ids=["spread out", "narrow", "within one step"])
+def test_decile_totals_equal_those_of_the_full_ranking(spread_out, spread):
+    rows = spread_out.range(20_003, numPartitions=4).select(
+        F.col("id").alias("user_id"),
+        F.when(F.col("id") > 5000, "a").alias("group"),
+        (0.3 + spread * F.pmod(F.xxhash64("id"), F.lit(3000)) / 3000).alias("propensity_score"),
+        (F.hash("id") > 0).cast("int").alias("future_recharged"),
+    )
+    totals = [F.count("*"), *(total("propensity_score") for total in (F.min, F.max, F.avg)), F.sum("future_recharged")]
+    expected = rank_scores(rows, ["group"]).groupBy("group", "score_decile").agg(*totals).collect()
+    assert_same_rows(totals_by_rank(rows, "score_decile", decile_of_rank, ["group"]), expected)
+
+
 def test_ranked_scores_come_best_first(spread_out, awkward_dir):
     rows = audiences.ranked_scores(spread_out, awkward_dir).collect()
     assert rows == sorted(rows, key=lambda row: (-row.propensity_score, row.user_id, row.cohort_recharge_date))
