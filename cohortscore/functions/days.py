@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, timedelta
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortscore.functions.values import column, quoted
+
 
 def dated_between(timestamp: str, first_day: date | None = None, last_day: date | None = None) -> Column:
     """Whether a zone-less timestamp falls on the given days, both included; either end may be open.
@@ -24,18 +25,14 @@ def dated_between(timestamp: str, first_day: date | None = None, last_day: date
     return test
 
 
-def is_one_of_days(day: Column, days: Iterable[date]) -> Column:
-    """Membership in a set of days, as one range test per run of consecutive days, which Parquet can use."""
-    test = F.lit(False)
-    for _, run in groupby(enumerate(sorted(days)), key=lambda entry: entry[1].toordinal() - entry[0]):
-        consecutive = [member for _, member in run]
-        test |= day.between(consecutive[0], consecutive[-1])
-    return test
+def is_one_of_days(name: str, days: Iterable[date]) -> Column:
+    listed = ", ".join(f"date '{day}'" for day in sorted(days))
+    return F.expr(f"{quoted(name)} in ({listed})" if listed else "false")
 
 
-def days_in(rows: DataFrame, day: str | Column) -> set[date]:
+def days_in(rows: DataFrame, name: str) -> set[date]:
     """The distinct days of a date column. The calendar bounds their number, however many rows there are."""
-    return {value for (value,) in rows.select(day).dropna().distinct().collect()}
+    return {value for (value,) in rows.select(column(name)).distinct().collect() if value is not None}
 
 
 def monday_of(day: date) -> date:

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import category, column, constant_array, finite
+from cohortscore.functions.values import category, column, constant_array, finite, or_zero
 from cohortscore.operators.distributions import FEATURE, VALUE, column_medians, column_modes, value_counts
 from cohortscore.schema import FeatureSet, require_columns
 from cohortscore.session import run_together
@@ -22,6 +22,7 @@ VECTOR = "_features"
 
 # The categories become part of the model. More than this means that an id or free text slipped in.
 MAX_CATEGORY_SLOTS = 100_000
+MAX_CATEGORY_BYTES = 64 * 1024 * 1024
 
 
 class Slot(NamedTuple):
@@ -153,7 +154,8 @@ def _learn_modes_and_categories(
     training: DataFrame, features: Sequence[str]
 ) -> tuple[dict[str, str], dict[str, list[str]]]:
     counts = checkpoint(value_counts(training, features, category).where(F.col(VALUE).isNotNull()))
-    if counts.count() > MAX_CATEGORY_SLOTS:
+    slots, text_bytes = counts.agg(F.count("*"), or_zero(F.sum(F.octet_length(VALUE)))).first()
+    if slots > MAX_CATEGORY_SLOTS or text_bytes > MAX_CATEGORY_BYTES:
         sizes = dict(counts.groupBy(FEATURE).count().collect())
         raise ValueError(f"too many categories to encode, leave out or coarsen the largest of {sizes}")
     fills = column_modes(counts, features)

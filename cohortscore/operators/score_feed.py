@@ -51,7 +51,7 @@ def current_scores(feed: DataFrame) -> DataFrame:
 
 def with_current_scores(cohort: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per cohort row and model that scored it, with the model's name and current score."""
-    relevant = feed.where(is_one_of_days(F.col(COHORT_DATE), days_in(cohort, COHORT_DATE)))
+    relevant = feed.where(is_one_of_days(COHORT_DATE, days_in(cohort, COHORT_DATE)))
     return join_lookup(cohort, current_scores(relevant), COHORT_KEY)
 
 

@@ -88,7 +88,7 @@ class LabelStore:
         changes = checkpoint(
             with_next_payment(known.join(arrivals, list(COHORT_KEY), "full"))
             .select(*COHORT_KEY, PREVIOUS_LABEL, label.alias(TARGET), change.alias(CHANGE_TYPE))
-            .where(is_one_of_days(F.col(COHORT_DATE), days) & F.col(CHANGE_TYPE).isNotNull())
+            .where(is_one_of_days(COHORT_DATE, days) & F.col(CHANGE_TYPE).isNotNull())
         )
         self.table.upsert(changes, COHORT_KEY)
         return changes

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscore.functions.days import days_in, is_one_of_days, monday_of
+from cohortscore.session import run_together
 from cohortscore.sources.partitioned import PartitionedTable
 
 _WEEK = "week"
@@ -28,9 +29,10 @@ class Ledger:
 
     def append(self, rows: DataFrame) -> set[date]:
         """Record ``rows`` and return their days."""
-        self._table.append(rows.withColumn(_WEEK, F.trunc(self._day, "week")).sortWithinPartitions(_WEEK, self._day))
-        return days_in(rows, self._day)
+        filed = rows.withColumn(_WEEK, F.trunc(self._day, "week")).sortWithinPartitions(_WEEK, self._day)
+        steps = [lambda: days_in(rows, self._day), lambda: self._table.append(filed)]
+        return run_together(self._table.spark, steps)[0]
 
     def read(self, days: Collection[date]) -> DataFrame:
         weeks = self._table.read({monday_of(day) for day in days})
-        return weeks.where(is_one_of_days(F.col(self._day), days)).drop(_WEEK)
+        return weeks.where(is_one_of_days(self._day, days)).drop(_WEEK)

@@ -98,5 +98,5 @@ class RepeatLabelStream(MicroBatchJob):
             members = with_next_payment(self.ledger.read(days_around(days, after=self.horizon)).distinct())
             repeats = pays_again_within(self.horizon)
             labels = members.withColumns({TARGET: flag(repeats), NEXT_PAYMENT: F.when(repeats, F.col(NEXT_PAYMENT))})
-            self.labels.replace(labels.where(is_one_of_days(F.col(COHORT_DATE), days)))
+            self.labels.replace(labels.where(is_one_of_days(COHORT_DATE, days)))
         self._labelled.reach(last_closed.toordinal())

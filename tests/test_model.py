@@ -51,13 +51,20 @@ def test_encoding_fills_drops_and_ignores_unseen_values(spark):
     assert vectors == [[7, 0, 1, 0], [2.5, 1, 0, 0], [2.5, 0, 0, 0]]
 
 
-def test_an_id_like_category_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORY_SLOTS", 5)
+@pytest.mark.parametrize("limit", ["MAX_CATEGORY_SLOTS", "MAX_CATEGORY_BYTES"])
+def test_an_id_like_category_is_refused_rather_than_cut(spark, monkeypatch, limit):
+    monkeypatch.setattr(encoding, limit, 5)
     rows = spark.range(6).select(F.col("id").cast("string").alias("order_code"))
     with pytest.raises(ValueError, match="order_code"):
         Encoding.fit(rows, FeatureSet.of(rows.schema))
 
 
+def test_thousands_of_categories_each_get_their_slot(spark):
+    rows = spark.range(3000).withColumn("code", F.format_string("%04d", "id"))
+    encoded = Encoding.fit(rows, FeatureSet({"code": "categorical"})).transform(rows)
+    assert_same_rows(encoding.nonzero_slots(encoded, ["id"]), [(number, number, 1.0) for number in range(3000)])
+
+
 def test_scores_are_probabilities_that_depend_on_the_features_alone(awkward_model, prediction):
     scores = scores_of(awkward_model, prediction)
     assert len(scores) == prediction.count() and all(0 <= score <= 1 for score in scores) and len(set(scores)) > 1

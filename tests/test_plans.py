@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
 
+from cohortscore.functions.days import days_in, is_one_of_days
 from cohortscore.operators.log_features import build_day_cohort
 from cohortscore.queries import audiences, cohorts, preparation, reports
 from cohortscore.queries.common import TRAINING_DAY
+from cohortscore.schema import COHORT_DATE
 from cohortscore.sources.tables import RawLogs, load_table
 
 
@@ -40,6 +43,14 @@ def test_one_cohort_day_reads_one_week_of_events_and_no_free_text(spark, data_di
     assert not re.search("detail|review", details(cohort, "ReadSchema"))
 
 
+def test_any_set_of_days_is_filtered_in_the_scan(spark, data_dir):
+    days = {TRAINING_DAY - timedelta(days=2 * number) for number in range(3000)}
+    feed = load_table(spark, data_dir, "score_feed")
+    chosen = feed.where(is_one_of_days(COHORT_DATE, days))
+    assert f"In({COHORT_DATE}" in details(chosen, "PushedFilters")
+    assert days_in(chosen, COHORT_DATE) == days & days_in(feed, COHORT_DATE)
+
+
 def test_the_model_summary_is_one_scan_of_three_columns(spark, data_dir):
     summary = reports.model_metrics(spark, data_dir)
     assert details(summary, "ReadSchema") == "struct<future_recharged:int,dataset:string,propensity_score:double>"
