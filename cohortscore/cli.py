@@ -14,8 +14,8 @@ from cohortscore.model.explanations import explain_scores
 from cohortscore.model.learners import PRODUCTION_TREES, QUICK_TREES
 from cohortscore.model.propensity import load_encoding
 from cohortscore.operators.cohorts import DEFAULT_HORIZON, HORIZONS
-from cohortscore.operators.splitting import DEFAULT_SEED
-from cohortscore.plans import from_logs, intake, publishing, scoring, training
+from cohortscore.operators.splitting import DEFAULT_SEED, stratified_split
+from cohortscore.plans import from_logs, intake, publishing, scoring, training, tuning
 from cohortscore.plans.merges import CurrentScores, LabelStore
 from cohortscore.plans.settings import DEFAULT_TOP_PERCENT
 from cohortscore.queries import catalog
@@ -24,7 +24,7 @@ from cohortscore.session import build_session
 from cohortscore.sources.cohort_files import read_cohort, write_csv
 from cohortscore.sources.deliveries import read_delivery_lines
 from cohortscore.sources.sample import sample_cohort, with_sample_target
-from cohortscore.sources.storage import write_parquet
+from cohortscore.sources.storage import checkpoint, write_parquet
 from cohortscore.sources.tables import RawLogs
 from cohortscore.streaming.features import CurrentProfileStream, EngagementStream
 from cohortscore.streaming.payments import DailyCohortStream, RepeatLabelStream
@@ -60,6 +60,11 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     training.run_training(spark, options.config).show(vertical=True)
 
 
+def _tune(spark: SparkSession, options: Namespace) -> None:
+    """Search tree depth and learning rate on a training cohort, and save the best model."""
+    tuning.tune_trees(stratified_split(checkpoint(read_cohort(spark, options.input))), options.model).show()
+
+
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Score a cohort with a saved model and write it best first."""
     scoring.score_cohort(spark, options.model, options.input, options.output, _roles(options))
@@ -182,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     sample.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     command(_train, "config")
+    command(_tune, "input", "model")
     command(_score, "model", "input", "output", renamable_keys=True)
     command(_explain, "model", "input", "output", renamable_keys=True)
 

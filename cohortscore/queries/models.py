@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-from dataclasses import replace
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,15 +19,13 @@ from cohortscore.plans.publishing import AUDIENCE_SCHEMA, DAY_FOLDER, top_export
 from cohortscore.plans.scoring import score_cohort, score_waiting_days
 from cohortscore.plans.settings import DEFAULT_TOP_PERCENT
 from cohortscore.plans.training import run_training
+from cohortscore.plans.tuning import compare_learners, tune_trees
 from cohortscore.queries.common import SCORING_DAY, TRAINING_DAY, save_quick_model
 from cohortscore.schema import COHORT_KEY, DATASET, SCORE, TARGET, TEST, FeatureSet
 from cohortscore.sources.cohort_files import read_written_csv
 from cohortscore.sources.storage import absolute, new_work_folder, write_text
 from cohortscore.sources.tables import RawLogs, load_table, small_table, table_path
 
-TUNED_DEPTHS = (3, 5, 7)
-TUNED_RATE_PERCENTS = (5, 10)
-
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split(load_table(spark, data_dir, "train_cohort"))
@@ -143,29 +139,11 @@ def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("week_start", "train_rows", *COHORT_KEY, TARGET, SCORE)
 
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out AUC of each tree depth and learning rate. The best model is saved with its settings."""
-    grid = list(product(TUNED_DEPTHS, TUNED_RATE_PERCENTS))
-    learners = [replace(QUICK_TREES, max_depth=depth, learning_rate=percent / 100) for depth, percent in grid]
-    contest = validation.Contest.run(_split(spark, data_dir), learners)
-    contest.winner.save(spark, model_path or new_work_folder(spark, "tuned-model"))
-    rows = [
-        (*setting, model.learner.trees, contest.train_rows, contest.test_rows, auc, model is contest.winner)
-        for setting, model, auc in zip(grid, contest.models, contest.aucs)
-    ]
-    schema = """
-        max_depth int, learning_rate_pct int, trees int, train_rows bigint, test_rows bigint,
-        auc_roc double, is_best boolean
-    """
-    return small_table(spark, rows, schema)
+    return tune_trees(_split(spark, data_dir), new_work_folder(spark, "tuned-model"))
 
 
 def learner_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees against a random forest and a logistic regression, on one split and one encoding."""
-    contest = validation.Contest.run(_split(spark, data_dir), [QUICK_TREES, RandomForest(), LogisticRegression()])
-    rows = [
-        (model.learner.name, contest.train_rows, contest.test_rows, auc, top_rate)
-        for model, auc, top_rate in zip(contest.models, contest.aucs, contest.top_rates(DEFAULT_TOP_PERCENT))
-    ]
-    schema = "learner string, train_rows bigint, test_rows bigint, auc_roc double, top_10pct_rate double"
-    return small_table(spark, rows, schema)
+    return compare_learners(_split(spark, data_dir), [QUICK_TREES, RandomForest(), LogisticRegression()])

@@ -11,8 +11,11 @@ import pandas as pd
 import pytest
 
 from cohortscore.model.propensity import PropensityModel
+from cohortscore.operators.splitting import stratified_split
+from cohortscore.plans.tuning import tune_trees
 from cohortscore.queries import cohorts, models
 from cohortscore.schema import COHORT_DATE, COHORT_KEY, SCORE, STANDARD_FEATURES, TARGET, USER_ID
+from cohortscore.sources.tables import load_table
 from tests import brute_force
 from tests.background import started
 from tests.brute_force import assert_deciles_follow_scores, auc, best_single_feature_auc, rank_correlation
@@ -25,6 +28,7 @@ SLOWEST_FIRST = (
     models.train_gbt,
     models.feature_importance,
     models.boosting_curve,
+    models.tune_hyperparameters,
     models.cross_validate_model,
     models.learner_benchmark,
     models.out_of_time_backtest,
@@ -182,8 +186,9 @@ def test_longer_horizons_score_higher(spark, result, data_dir):
     assert all(rank_correlation(both[name], both["lifetime_recharge_count_before_day"]) > 0 for name in names)
 
 
-def test_tuning_saves_the_best_setting(spark, data_dir, bar, tmp_path):
-    table = models.tune_hyperparameters(spark, data_dir, str(tmp_path)).toPandas()
+def test_tuning_saves_the_best_setting(spark, data_dir, bar, tmp_path, result):
+    table = tune_trees(stratified_split(load_table(spark, data_dir, "train_cohort")), str(tmp_path)).toPandas()
+    pd.testing.assert_frame_equal(table, result(models.tune_hyperparameters))
     (best,) = table[table["is_best"]].itertuples()
     assert len(table) == 6 and best.Index == table["auc_roc"].idxmax() and best.auc_roc > bar
     saved = PropensityModel.load(spark, str(tmp_path)).learner
