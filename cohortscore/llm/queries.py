@@ -12,9 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscore.llm.decontamination import find_contamination
+from cohortscore.llm.jaccard import near_duplicate_groups
 from cohortscore.llm.language import fit_language_model, identify_languages
 from cohortscore.llm.licenses import NAMING_PHRASES, scan_licenses
+from cohortscore.llm.neighbours import nearest_neighbours
 from cohortscore.llm.packing import pack_documents
+from cohortscore.llm.partenum import Similarity
+from cohortscore.llm.pii import find_pii, fit_pii_model
+from cohortscore.llm.quality import fit_quality_model, score_quality
+from cohortscore.llm.repeats import remove_repeats
 from cohortscore.llm.token_counts import UnigramVocabulary, count_tokens
 from cohortscore.llm.tokenizing import ID_TYPE, TokenizerSpec
 from cohortscore.sources.tables import load_table
@@ -39,15 +45,47 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good prose, learned from heuristics alone, and whether to keep it."""
+    docs = load_table(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality_model(docs))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces in its best unigram segmentation over a 32,000-piece vocabulary."""
     vocabulary = UnigramVocabulary.from_sentencepiece(_tokenizer_file("piece_bpe_32k.model"))
     return count_tokens(load_table(spark, data_dir, "documents"), vocabulary)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, by Euclidean distance, of each one whose id is a multiple of 100."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    found = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+    return found.withColumnRenamed("distance", "score").orderBy("query_id", "rank")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
-    return piece_manifest(pack_documents(load_table(spark, data_dir, "documents"), word_tokenizer()))
+    return piece_manifest(pack_documents(load_table(spark, data_dir, "documents"), word_tokenizer())).drop("ids")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that strict rules find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = load_table(spark, data_dir, "documents")
+    certain = F.filter("spans", lambda span: span["certain"])
+    return find_pii(docs, fit_pii_model(docs)).select(
+        "doc_id",
+        *map(number_of, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +93,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.9 on three-word shingles."""
+    return near_duplicate_groups(load_table(spark, data_dir, "documents"), Similarity(width=3, percent=90))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings of earlier ones, and a digest of what is left."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. The fifth of the ids that is ``held_out`` is not learned from."""
     docs = load_table(spark, data_dir, "documents")
@@ -69,11 +124,11 @@ def word_tokenizer() -> TokenizerSpec:
 
 
 def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with a checksum of the ids that the sequence holds for it."""
+    """One row per piece of packed sequences, with the ``ids`` that the sequence holds for it and their checksum."""
     ids = F.col("ids").substr(F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
     return pieces.select(
-        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", ids.alias("ids")
     )
 
 
