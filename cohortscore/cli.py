@@ -14,16 +14,15 @@ from cohortscore.model.explanations import explain_scores
 from cohortscore.model.learners import PRODUCTION_TREES, QUICK_TREES
 from cohortscore.model.propensity import load_encoding
 from cohortscore.operators.cohorts import DEFAULT_HORIZON, HORIZONS
-from cohortscore.operators.splitting import DEFAULT_SEED, stratified_split
+from cohortscore.operators.splitting import stratified_split
 from cohortscore.plans import from_logs, intake, publishing, scoring, training, tuning
 from cohortscore.plans.merges import CurrentScores, LabelStore
 from cohortscore.plans.settings import DEFAULT_TOP_PERCENT
 from cohortscore.queries import catalog
 from cohortscore.schema import COHORT_DATE, USER_ID, ColumnRoles
 from cohortscore.session import build_session
-from cohortscore.sources.cohort_files import read_cohort, write_csv
+from cohortscore.sources.cohort_files import read_cohort
 from cohortscore.sources.deliveries import read_delivery_lines
-from cohortscore.sources.sample import sample_cohort, with_sample_target
 from cohortscore.sources.storage import checkpoint, write_parquet
 from cohortscore.sources.tables import RawLogs
 from cohortscore.streaming.features import CurrentProfileStream, EngagementStream
@@ -48,13 +47,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.job(build_session(), options)
 
 
-def _sample(spark: SparkSession, options: Namespace) -> None:
-    """Write a made-up training cohort and prediction cohort as CSV."""
-    labelled = with_sample_target(sample_cohort(spark, options.train_rows, options.seed), options.seed)
-    write_csv(labelled, f"{options.output}/train")
-    write_csv(sample_cohort(spark, options.predict_rows, options.seed + 1), f"{options.output}/predict")
-
-
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train a model, export the audiences and publish the report, as a settings file says."""
     training.run_training(spark, options.config).show(vertical=True)
@@ -181,11 +173,6 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--date-column", default=COHORT_DATE)
         return options
 
-    sample = command(_sample, "output")
-    sample.add_argument("--train-rows", type=int, default=5000)
-    sample.add_argument("--predict-rows", type=int, default=1500)
-    sample.add_argument("--seed", type=int, default=DEFAULT_SEED)
-
     command(_train, "config")
     command(_tune, "input", "model")
     command(_score, "model", "input", "output", renamable_keys=True)

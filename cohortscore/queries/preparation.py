@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortscore.functions.values import category
 from cohortscore.model import encoding
 from cohortscore.operators import profiles, selection, splitting
-from cohortscore.operators.cohorts import cohort_members
 from cohortscore.operators.distributions import column_medians, column_modes, value_counts
 from cohortscore.queries.common import (
     CATEGORIES,
@@ -19,7 +18,6 @@ from cohortscore.queries.common import (
     numbers_long_sql,
 )
 from cohortscore.schema import COHORT_KEY, DATASET, STANDARD_FEATURES, TARGET, FeatureSet
-from cohortscore.sources.sample import with_sample_features, with_sample_target
 from cohortscore.sources.tables import load_table, small_table
 
 
@@ -152,13 +150,3 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_CATEGORIES_SQL = f"""
 SELECT feature, value, count(*) AS row_count FROM {common_categories_sql("train_cohort")} GROUP BY ALL
 """
-
-
-def synth_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in cohort for rehearsing the jobs: the payment log's real members, with made-up features."""
-    return with_sample_features(cohort_members(load_table(spark, data_dir, "recharges")))
-
-
-def synth_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction cohort's real features with a target of known odds, to test that training finds them."""
-    return with_sample_target(select_features(spark, data_dir))

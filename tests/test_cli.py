@@ -9,20 +9,21 @@ import pytest
 
 from cohortscore.cli import main
 from cohortscore.queries import catalog
-from cohortscore.schema import COHORT_KEY, COHORT_SCHEMA
-from cohortscore.sources.tables import table_path
+from cohortscore.schema import COHORT_KEY
+from cohortscore.sources.cohort_files import write_csv
+from cohortscore.sources.tables import load_table, table_path
 from tests.comparison import read_parts
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_sample_files_load_without_a_reject(tmp_path):
-    main(["sample", "--output", str(tmp_path), "--train-rows", "50", "--predict-rows", "20"])
-    outputs = ["--output", f"{tmp_path}/all", "--quarantine", f"{tmp_path}/bad"]
-    for name in ("train", "predict"):
+def test_written_files_load_without_a_reject(spark, awkward_dir, tmp_path):
+    outputs, rows = ["--output", f"{tmp_path}/all", "--quarantine", f"{tmp_path}/bad"], 0
+    for name in ("train_cohort", "predict_cohort"):
+        write_csv(cohort := load_table(spark, awkward_dir, name), f"{tmp_path}/{name}")
         main(["load", "--input", f"{tmp_path}/{name}", *outputs])
-    loaded = pd.read_parquet(tmp_path / "all")
-    assert loaded[COHORT_SCHEMA.names].count().tolist() == [70] * 23 + [50]
+        rows += cohort.count()
+    assert len(pd.read_parquet(tmp_path / "all")) == rows
     assert pd.read_parquet(tmp_path / "bad").empty
 
 
