@@ -66,21 +66,22 @@ def token_counter(vocabulary: UnigramVocabulary) -> Callable[[bytes], int]:
     """A function from UTF-8 text to its token count."""
     best_count = _viterbi(vocabulary)
     remembered = lru_cache(_CACHED_WORDS)(best_count)
-    # If no piece reaches from a word into the next space, every path breaks there and words count on their own.
-    crosses_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in vocabulary.scores)
-    units = re.compile(r"(?s).+" if crosses_words else r" ++[^ ]*+")
+    # If no token can reach from a word into the next space, every path breaks there and words count on their own.
+    pieces = vocabulary.scores
+    crosses_words = SPACE_MARK not in pieces or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
+    units = re.compile(r"(?s).+" if crosses_words else f"{SPACE_MARK}++[^{SPACE_MARK}]*+")
 
     def count(data: bytes) -> int:
         if not data:
             return 0
-        words = units.findall(" " + data.decode(errors="replace").replace(SPACE_MARK, " "))
+        words = units.findall(f" {data.decode(errors='replace')}".replace(" ", SPACE_MARK))
         return sum(remembered(word) if len(word) <= _LONGEST_CACHED_WORD else best_count(word) for word in words)
 
     return count
 
 
 def _viterbi(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
-    scores = {piece.replace(SPACE_MARK, " "): score for piece, score in vocabulary.scores.items()}
+    scores = vocabulary.scores
     unknown_score, byte_fallback = min(scores.values()) - _UNKNOWN_PENALTY, vocabulary.byte_fallback
     automaton = ahocorasick.Automaton()
     for piece, score in scores.items():
