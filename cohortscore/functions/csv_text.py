@@ -1,4 +1,4 @@
-"""Strict readings of comma-separated text.
+"""Exact readings of comma-separated text.
 
 Spark's own casts are forgiving: they trim blanks, take ``1d`` for a double and ``2025-1`` for a
 date. A delivered cohort should fail visibly instead, so each value is matched before it is cast.
@@ -6,19 +6,22 @@ date. A delivered cohort should fail visibly instead, so each value is matched b
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The spellings of a missing value in cohort files.
+# The spellings of a missing value in cohort files, and those that spreadsheets and data-frame libraries add.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
+EXPORTED_MISSING_TOKENS = (*MISSING_TOKENS, "#N/A", "#NA", "<NA>", "n/a", "nan", "None")
 
 # How common tools write numbers that are not finite.
-NON_FINITE_TOKENS = ("nan", "inf", "-inf", "Inf", "-Inf", "Infinity", "-Infinity")
+NON_FINITE_TOKENS = ("inf", "-inf", "Inf", "-Inf", "Infinity", "-Infinity")
 
 # Possessive quantifiers keep matching linear and free of recursion on very long lines.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 INTEGER = r"\A[+-]?[0-9]++(?:\.0)?\z"
@@ -33,13 +36,7 @@ def without_carriage_returns(line: Column) -> Column:
     return F.rtrim(line, F.lit("\r"))
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of one record, or null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(fields, _unquote))
-
-
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
@@ -49,28 +46,67 @@ def unless_missing(text: Column, spellings: tuple[str, ...] = MISSING_TOKENS) ->
     return F.when(~F.array_contains(F.expr(f"array{spellings}"), text), text)
 
 
-def reads_as_numeric(text: Column) -> Column:
-    """An aggregate: are the non-null values all decimal numbers, or all True or False?"""
-    return F.coalesce(F.every(text.rlike(DECIMAL)) | F.every(text.isin("True", "False")), F.lit(True))
-
-
-def castable_text(text: Column, data_type: T.DataType, strict: bool = True) -> Column:
-    """The text in the form that Spark casts to ``data_type``; if ``strict``, null where it is ill-formed.
+@dataclass(frozen=True)
+class Dialect:
+    """How a file spells its values.
 
-    True and False are the numbers 1 and 0, an integer may end in ``.0`` and dates are yyyy-MM-dd.
+    A ``lenient`` one takes true and false in any letter case, ignores spaces around numbers, and
+    reads a quote inside an unquoted field as text.
     """
 
-    def matching(pattern: str, value: Column) -> Column:
-        return F.when(text.rlike(pattern), value) if strict else value
-
-    if isinstance(data_type, T.StringType):
-        return text
-    if isinstance(data_type, T.DateType):
-        return matching(ISO_DATE, text)
-    number = F.when(text == "True", "1").when(text == "False", "0")
-    if isinstance(data_type, T.FractionalType):
-        return number.otherwise(matching(DECIMAL, text))
-    if isinstance(data_type, T.IntegralType):
-        digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-        return number.otherwise(matching(INTEGER, digits))
-    raise ValueError(f"cohort files hold numbers, dates and text, not {data_type.simpleString()}")
+    missing: tuple[str, ...]
+    lenient: bool
+
+    def raw_fields(self, line: Column) -> Column:
+        """The fields of one record with their quotes still on, or null if its quoting is broken."""
+        field = rf'(?:{_QUOTED}|(?!")[^,]*+)' if self.lenient else rf'(?:{_QUOTED}|[^",]*+)'
+        fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1)
+        return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{field}(?:,{field})*+\z"), fields)
+
+    def fields(self, line: Column) -> Column:
+        """The unquoted fields of one record, or null if its quoting is broken."""
+        return F.when(line.contains('"'), F.transform(self.raw_fields(line), unquote)).otherwise(F.split(line, ","))
+
+    def reads_as_numeric(self, text: Column) -> Column:
+        """An aggregate: are the non-null values all decimal numbers, or all true or false?"""
+        text = self._bare(text)
+        is_truth_value = F.when(text.isNotNull(), self._truth_digit(text).isNotNull())
+        return F.coalesce(F.every(text.rlike(DECIMAL)) | F.every(is_truth_value), F.lit(True))
+
+    def value(self, text: Column, data_type: T.DataType) -> Column:
+        """The text as ``data_type``, or null where it is ill-formed or too large."""
+        value = self.castable(text, data_type).try_cast(data_type)
+        return F.when(F.abs(value) < math.inf, value) if isinstance(data_type, T.FractionalType) else value
+
+    def castable(self, text: Column, data_type: T.DataType, checked: bool = True) -> Column:
+        """The text in the form that Spark casts to ``data_type``; if ``checked``, null where it is ill-formed.
+
+        True and False are the numbers 1 and 0, an integer may end in ``.0`` and dates are yyyy-MM-dd.
+        """
+
+        def matching(pattern: str, value: Column) -> Column:
+            return F.when(text.rlike(pattern), value) if checked else value
+
+        if isinstance(data_type, (T.StringType, T.BooleanType)):
+            return text
+        if isinstance(data_type, T.DateType):
+            return matching(ISO_DATE, text)
+        text = self._bare(text)
+        if isinstance(data_type, T.FractionalType):
+            return self._truth_digit(text).otherwise(matching(DECIMAL, text))
+        if isinstance(data_type, T.IntegralType):
+            digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+            return self._truth_digit(text).otherwise(matching(INTEGER, digits))
+        raise ValueError(f"cohort files hold numbers, booleans, dates and text, not {data_type.simpleString()}")
+
+    def _bare(self, text: Column) -> Column:
+        return F.trim(text) if self.lenient else text
+
+    def _truth_digit(self, text: Column) -> Column:
+        if self.lenient:
+            return F.when(F.lower(text) == "true", "1").when(F.lower(text) == "false", "0")
+        return F.when(text == "True", "1").when(text == "False", "0")
+
+
+STRICT = Dialect(MISSING_TOKENS, lenient=False)
+EXPORTED = Dialect(EXPORTED_MISSING_TOKENS, lenient=True)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import category, column, finite, is_binary, or_zero
+from cohortscore.functions.values import category, column, finite, group_key, is_binary
 from cohortscore.operators.distributions import FEATURE, ROW_COUNT, VALUE, unpivot_features, value_counts
 from cohortscore.operators.joins import join_lookup
 from cohortscore.operators.summaries import with_row_for_each_feature
@@ -35,36 +35,43 @@ def validate_rows(cohort: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> RowV
     """Enforce one row per user and day and, if the cohort has a target, that it is 0 or 1.
 
     Of identical rows one is kept. If a user's rows of a day differ, none is, as there is no
-    telling which is right.
+    telling which is right. Only keys and targets are shuffled to find the suspect keys, and only
+    the rows of those are ever compared in full.
     """
-    columns, keys = [column(name) for name in cohort.columns], [column(name) for name in roles.keys]
-    distinct = checkpoint(cohort.groupBy(*columns).agg(F.count("*").alias(COPIES)))
+    columns, day = [column(name) for name in cohort.columns], F.col("_key")[roles.cohort_date].alias(roles.cohort_date)
     has_target = roles.target in cohort.columns
     bad_target = ~F.coalesce(is_binary(roles.target), F.lit(False)) if has_target else F.lit(False)
+    keyed = cohort.withColumn("_key", group_key(roles.keys))
+    counts = F.count("*").alias("_rows"), F.count_if(bad_target).alias("_bad_rows")
+    per_key = checkpoint(keyed.groupBy("_key").agg(*counts))
+    marked = join_lookup(keyed, per_key.where("_rows > 1 or _bad_rows > 0").drop("_bad_rows"), ["_key"], "left")
+    suspects = checkpoint(marked.where(F.isnotnull("_rows")).groupBy("_key", *columns).agg(F.count("*").alias(COPIES)))
+    variants = suspects.groupBy("_key").agg(F.count("*").alias("_variants"))
 
-    per_key = distinct.groupBy(*keys).agg(
-        F.count("*").alias("_variants"),
-        F.sum(COPIES).alias("_rows"),
-        or_zero(F.sum(F.when(bad_target, F.col(COPIES)))).alias("_bad_rows"),
-    )
     conflicting = F.col("_variants") > 1
-    summary = per_key.groupBy(column(roles.cohort_date)).agg(
-        F.sum("_rows").alias(ROW_COUNT),
-        F.count("*").alias("users"),
-        F.sum(F.col("_rows") - F.col("_variants")).alias("repeated_rows"),
-        F.count_if(conflicting).alias("conflicting_users"),
-        F.sum("_bad_rows").alias("bad_target_rows"),
-        F.count_if(~conflicting & (F.col("_bad_rows") == 0)).alias("clean_rows"),
+    summary = (
+        per_key.join(variants, "_key", "left")
+        .fillna(1, "_variants")
+        .groupBy(day)
+        .agg(
+            F.sum("_rows").alias(ROW_COUNT),
+            F.count("*").alias("users"),
+            F.sum(F.col("_rows") - F.col("_variants")).alias("repeated_rows"),
+            F.count_if(conflicting).alias("conflicting_users"),
+            F.sum("_bad_rows").alias("bad_target_rows"),
+            F.count_if(~conflicting & (F.col("_bad_rows") == 0)).alias("clean_rows"),
+        )
     )
 
-    marked = join_lookup(distinct, per_key.where(conflicting).select(*keys, "_variants"), roles.keys, "left")
+    judged = join_lookup(suspects, variants.where(conflicting), ["_key"], "left")
     fault = F.when(conflicting, "conflicting_rows").when(bad_target, "bad_target")
-    quarantined = marked.select(
+    quarantined = judged.select(
         *columns,
         F.coalesce(fault, F.lit("repeated_row")).alias(REASON),
         F.when(fault.isNull(), F.col(COPIES) - 1).otherwise(F.col(COPIES)).alias(COPIES),
     )
-    return RowValidation(marked.where(fault.isNull()).select(*columns), quarantined.where(F.col(COPIES) > 0), summary)
+    clean = marked.where(F.isnull("_rows")).select(*columns).union(judged.where(fault.isNull()).select(*columns))
+    return RowValidation(clean, quarantined.where(F.col(COPIES) > 0), summary)
 
 
 def column_profile(cohort: DataFrame, features: FeatureSet) -> DataFrame:

@@ -10,7 +10,7 @@ from cohortscore.operators.quality import validate_rows
 from cohortscore.schema import COHORT_SCHEMA, DEFAULT_ROLES, ColumnRoles
 from cohortscore.session import run_together
 from cohortscore.sources.deliveries import FILE_NAME, LINE_NO, LINE_TEXT, REJECT_REASON, parse_deliveries
-from cohortscore.sources.storage import checkpoint, exists, write_parquet
+from cohortscore.sources.storage import exists, write_parquet
 
 
 def load_deliveries(
@@ -28,9 +28,9 @@ def load_deliveries(
     """
     rejected = F.col(REJECT_REASON).isNotNull()
     parsed = parse_deliveries(lines, schema, roles)
-    pinned = checkpoint(parsed.withColumn(LINE_TEXT, F.when(rejected, F.col(LINE_TEXT))))
-    accepted = pinned.where(~rejected).drop(LINE_TEXT, REJECT_REASON)
-    quarantined = pinned.where(rejected).select(FILE_NAME, LINE_NO, LINE_TEXT, REJECT_REASON)
+    # Parsing the lines once for each output costs less than storing all of them in between.
+    accepted = parsed.where(~rejected).drop(LINE_TEXT, REJECT_REASON)
+    quarantined = parsed.where(rejected).select(FILE_NAME, LINE_NO, LINE_TEXT, REJECT_REASON)
     run_together(
         lines.sparkSession,
         [lambda: _append_new_lines(accepted, table_path), lambda: _append_new_lines(quarantined, quarantine_path)],

@@ -20,7 +20,12 @@ DONE_MARKER = "_SUCCESS"
 
 
 def score_cohort(
-    spark: SparkSession, model_path: str, input_path: str, output_path: str, roles: ColumnRoles = DEFAULT_ROLES
+    spark: SparkSession,
+    model_path: str,
+    input_path: str,
+    output_path: str,
+    roles: ColumnRoles = DEFAULT_ROLES,
+    multiline: bool = False,
 ) -> None:
     """Score a cohort, add deciles and write it as CSV, best first, replacing earlier output.
 
@@ -29,7 +34,7 @@ def score_cohort(
     if absolute(spark, output_path) == absolute(spark, input_path.removeprefix(CATALOG_PREFIX)):
         raise ValueError(f"will not replace the cohort at {input_path} by its own scores")
     model = PropensityModel.load(spark, model_path)
-    cohort = read_cohort(spark, input_path, model.features, roles)
+    cohort = read_cohort(spark, input_path, model.features, roles, multiline)
     # A sort reads its input twice; pinning the narrow result keeps the model from running twice.
     scored = checkpoint(scored_projection(model.score(cohort, roles.score), roles))
     write_csv(audience_columns(rank_scores(scored, roles=roles), roles), output_path)
@@ -42,6 +47,7 @@ def score_waiting_days(
     output_dir: str,
     max_days: int | None = None,
     roles: ColumnRoles = DEFAULT_ROLES,
+    multiline: bool = False,
 ) -> list[date]:
     """Score and rank each cohort day that has no finished ``day=<date>`` folder; return those days.
 
@@ -50,7 +56,7 @@ def score_waiting_days(
     run that was cut short is simply started again.
     """
     model = PropensityModel.load(spark, model_path)
-    cohort = read_cohort(spark, input_path, model.features, roles)
+    cohort = read_cohort(spark, input_path, model.features, roles, multiline)
     require_columns(cohort, [roles.cohort_date], "a cohort that is scored by day")
     day = column(roles.cohort_date).cast("date")
 

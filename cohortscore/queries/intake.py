@@ -8,7 +8,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscore.functions.csv_text import MISSING_TOKENS
 from cohortscore.operators import quality
 from cohortscore.plans.intake import clean_cohort, load_deliveries
 from cohortscore.queries.common import (
@@ -54,16 +53,15 @@ def infer_feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_cohort_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the training cohort as headed CSV and read it back. Anything missing returns as null."""
+    """Write the training cohort as headed CSV and read it back. A number that is not finite returns as null."""
     cohort, path = load_table(spark, data_dir, "train_cohort"), new_work_folder(spark, "cohort-csv")
     write_csv(cohort, path)
-    return read_typed_csv(spark, path, cohort.schema)
+    return read_typed_csv(spark, path, cohort.schema, multiline=True)
 
 
 WRITE_COHORT_CSV_SQL = f"""
 SELECT * REPLACE (
-    {", ".join(f"{finite_sql(name)}::{COHORT_SCHEMA[name].dataType.simpleString()} AS {name}" for name in NUMBERS)},
-    {", ".join(f"CASE WHEN {name} NOT IN {MISSING_TOKENS} THEN {name} END AS {name}" for name in CATEGORIES)})
+    {", ".join(f"{finite_sql(name)}::{COHORT_SCHEMA[name].dataType.simpleString()} AS {name}" for name in NUMBERS)})
 FROM train_cohort
 """
 

@@ -2,46 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortscore.functions.csv_text import NON_FINITE_TOKENS, castable_text, reads_as_numeric, unless_missing
+from cohortscore.functions.csv_text import EXPORTED, NON_FINITE_TOKENS, unless_missing, unquote
 from cohortscore.functions.values import column, finite
 from cohortscore.operators.ordering import GROUP_SIZE, number_rows
 from cohortscore.schema import DEFAULT_ROLES, NUMERIC, ColumnRoles, FeatureSet
-from cohortscore.sources.storage import require_replaceable
+from cohortscore.sources.storage import OUTPUT_PREFIXES, require_replaceable
 
 CATALOG_PREFIX = "table:"
 
 # Standard CSV: inner quotes are doubled, and blanks around a value belong to it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Stands where Spark wants a separator or a null marker that never occurs.
+_NEVER = "\x1f\x1e\x1d"
+
 
 def read_cohort(
-    spark: SparkSession, source: str, features: FeatureSet | None = None, roles: ColumnRoles = DEFAULT_ROLES
+    spark: SparkSession,
+    source: str,
+    features: FeatureSet | None = None,
+    roles: ColumnRoles = DEFAULT_ROLES,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a cohort from ``table:<name>``, from Parquet, or from CSV files that share one header.
 
     CSV columns get their types from their values. Pass a model's ``features`` to read those as
     the model knows them instead, so that a category that looks like a number stays text.
+
+    Each line is a record, and one that is malformed fails the job with its file and text. With
+    ``multiline`` a quoted value may hold line breaks, at the price of one task per file.
     """
     if source.startswith(CATALOG_PREFIX):
         return spark.table(source.removeprefix(CATALOG_PREFIX))
     if not is_csv(spark, source):
         return spark.read.parquet(source)
-    text = _read_csv_text(spark, source)
+    text = _read_csv_text(spark, source, multiline, lambda value: unless_missing(value, EXPORTED.missing))
     kinds = {} if features is None else features.kinds
     types = {name: T.DoubleType() if kind == NUMERIC else T.StringType() for name, kind in kinds.items()}
     undecided = text.columns if features is None else roles.keys_in(text)
     return _typed(text, {**_infer_types(text, undecided, roles), **types})
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV whose columns have the types that ``schema`` gives their names."""
-    return _typed(_read_csv_text(spark, path), {field.name: field.dataType for field in schema})
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+    """Read headed CSV whose columns have the types that ``schema`` gives their names.
+
+    Only an empty, unquoted field is null, so text comes back exactly as ``write_csv`` was given it.
+    """
+    text = _read_csv_text(spark, path, multiline, lambda value: value)
+    return _typed(text, {field.name: field.dataType for field in schema})
 
 
 def is_csv(spark: SparkSession, source: str) -> bool:
@@ -50,14 +64,15 @@ def is_csv(spark: SparkSession, source: str) -> bool:
     return not any(name.endswith(".parquet") for name in spark.read.text(source).inputFiles())
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write a folder of headed CSV parts, replacing an earlier one. Non-finite numbers are left empty.
 
     The parts follow the partitions, so sorted rows stay sorted across the files in name order.
+    Each value of ``by`` gets a subfolder.
     """
-    require_replaceable(rows.sparkSession, path)
+    require_replaceable(rows.sparkSession, path, (*OUTPUT_PREFIXES, *(f"{name}=" for name in by)))
     cleaned = rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
-    cleaned.write.options(**_DIALECT).csv(path, mode="overwrite")
+    cleaned.write.options(**_DIALECT, partitionOverwriteMode="static").partitionBy(*by).csv(path, mode="overwrite")
 
 
 def write_csv_folders(rows: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -77,15 +92,43 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: T.StructType | str
     return number_rows(rows, F.col("_block"), "record_no").drop("_block", GROUP_SIZE)
 
 
-def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    # Reading records that span lines takes one task per file, so it is done only if a quote stays open.
+def _read_csv_text(spark: SparkSession, path: str, multiline: bool, clean: Callable[[Column], Column]) -> DataFrame:
+    names, records = _multiline_records(spark, path) if multiline else _line_records(spark, path)
+    # Cleaning all the fields as one array keeps the generated code small, and exploding it keeps
+    # Spark from copying the whole parser into every filter on a field.
+    fields = records.select(F.explode(F.array(F.transform("fields", clean))).alias("fields"))
+    return fields.select(*(F.get("fields", number).alias(name) for number, name in enumerate(names)))
+
+
+def _line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header's names and each line's ``fields``.
+
+    Spark's reader would accept an unclosed quote, so it only supplies the lines. Without
+    ``enforceSchema`` it also fails on a part file with another header.
+    """
+    lines = spark.read.options(**_DIALECT, sep=_NEVER, quote="", mode="FAILFAST", enforceSchema=False).csv(path)
+    header = "".join(lines.columns)
+    names = spark.sql("select 1").select(EXPORTED.fields(F.lit(header))).first()[0]
+    if not header or names is None:
+        raise ValueError(f"{path} has no readable header: {header}")
+    lines, line = lines.toDF("line"), F.col("line")
+    split = lines.select(line, F.col("_metadata.file_path").alias("file"), EXPORTED.raw_fields(line).alias("raw"))
+    fault = F.when(F.isnull("raw"), "broken quoting").otherwise("wrong number of fields")
+    values = F.transform("raw", lambda field: F.when(field != "", unquote(field)))
+    failure = F.raise_error(F.format_string("%s in %s: %s", fault, "file", line))
+    fields = F.when(F.array_size("raw") == len(names), values).otherwise(failure)
+    return [name or f"_c{number}" for number, name in enumerate(names)], split.select(fields.alias("fields"))
+
+
+def _multiline_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """``_line_records`` where quoted values may span lines. An unclosed quote would swallow rows, so it fails."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    spans_lines = spark.read.text(path).where(quotes.bitwiseAND(1) == 1).count() > 0
-    # Without enforceSchema, a part file with another header fails instead of being bound by position.
-    raw = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=spans_lines).csv(path)
-    # Cleaning all the fields as one array keeps the generated code small.
-    fields = raw.select(F.transform(F.array(*map(column, raw.columns)), lambda text: unless_missing(text)).alias("all"))
-    return fields.select(*(F.get("all", number).alias(name) for number, name in enumerate(raw.columns)))
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
+    if unclosed := files.where(F.col("quotes") % 2 == 1).first():
+        raise ValueError(f"broken quoting in {unclosed.file_path}: a quote is never closed")
+    options = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR", "nullValue": _NEVER}
+    raw = spark.read.options(**_DIALECT, **options, multiLine=True).csv(path)
+    return raw.columns, raw.select(F.array(*map(column, raw.columns)).alias("fields"))
 
 
 def _infer_types(text: DataFrame, names: Sequence[str], roles: ColumnRoles) -> dict[str, T.DataType]:
@@ -95,16 +138,21 @@ def _infer_types(text: DataFrame, names: Sequence[str], roles: ColumnRoles) -> d
     def all_fit(name: str) -> Column:
         value = column(name)
         if name in key_types:
-            return F.count(castable_text(value, key_types[name]).try_cast(key_types[name])) == F.count(value)
-        return reads_as_numeric(unless_missing(value, NON_FINITE_TOKENS))
+            return F.count(EXPORTED.value(value, key_types[name])) == F.count(value)
+        return EXPORTED.reads_as_numeric(unless_missing(value, NON_FINITE_TOKENS))
 
     verdicts = text.agg(*map(all_fit, names)).first() if names else []
     return {name: key_types.get(name, T.DoubleType()) for name, fits in zip(names, verdicts) if fits}
 
 
 def _typed(text: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
-    """Convert the text columns. In ANSI mode, a value that does not fit fails the job."""
-    present = {name: data_type for name, data_type in types.items() if name in text.columns}
-    return text.withColumns(
-        {name: castable_text(column(name), kind, strict=False).cast(kind) for name, kind in present.items()}
-    )
+    """Convert the text columns. A value that does not fit fails the job, whatever the session's ANSI setting."""
+
+    def converted(name: str) -> Column:
+        given, data_type = column(name), types[name]
+        complaint = F.concat(F.lit(f"not a valid {data_type.simpleString()} in the column {name}: "), given)
+        value = EXPORTED.castable(given, data_type, checked=False).try_cast(data_type)
+        return F.when(given.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
+
+    changing = [name for name in text.columns if types.get(name, T.StringType()) != T.StringType()]
+    return text.withColumns({name: converted(name) for name in changing})

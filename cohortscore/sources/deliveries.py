@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscore.functions.csv_text import (
-    castable_text,
-    reads_as_numeric,
-    split_fields,
+    STRICT,
+    Dialect,
     unless_missing,
     without_byte_order_mark,
     without_carriage_returns,
@@ -48,7 +47,10 @@ def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_deliveries(
-    lines: DataFrame, schema: T.StructType = COHORT_SCHEMA, roles: ColumnRoles = DEFAULT_ROLES
+    lines: DataFrame,
+    schema: T.StructType = COHORT_SCHEMA,
+    roles: ColumnRoles = DEFAULT_ROLES,
+    dialect: Dialect = STRICT,
 ) -> DataFrame:
     """Every non-empty data line with its typed columns, and a ``reason`` if it must be rejected.
 
@@ -61,15 +63,12 @@ def parse_deliveries(
         .when(F.col("_fields").isNull(), "broken_quoting")
         .when(F.size("_fields") != F.col("_width"), "wrong_field_count")
     )
-    texts = F.transform("_places", lambda place: unless_missing(F.get("_fields", place)))
-    records = join_lookup(_records(lines), layouts, [FILE_NAME], "left").select(
+    texts = F.transform("_places", lambda place: unless_missing(F.get("_fields", place), dialect.missing))
+    records = join_lookup(_records(lines, dialect), layouts, [FILE_NAME], "left").select(
         FILE_NAME, LINE_NO, LINE_TEXT, structure_fault.alias("_fault"), texts.alias("_texts")
     )
 
-    values = {
-        field.name: castable_text(F.get("_texts", number), field.dataType).try_cast(field.dataType)
-        for number, field in enumerate(schema)
-    }
+    values = {field.name: dialect.value(F.get("_texts", number), field.dataType) for number, field in enumerate(schema)}
     # With a lambda in this step Spark compiles it column by column, and not as one method too large for the JIT.
     typed = records.withColumns({**values, "_given": F.transform("_texts", lambda text: text.isNotNull())})
     absent = F.array(*(F.isnull(column(name)) for name in schema.names))
@@ -79,7 +78,9 @@ def parse_deliveries(
         F.get(constant_array(f"bad_value:{name}" for name in schema.names), (unfit - 1).cast("int")),
         *(F.when(F.isnull(column(name)), f"missing:{name}") for name in roles.keys),
     )
-    return typed.select(FILE_NAME, LINE_NO, LINE_TEXT, *map(column, schema.names), reason.alias(REJECT_REASON))
+    # Exploding the reason keeps Spark from copying the whole parser into a filter on it.
+    verdict = F.explode(F.array(reason)).alias(REJECT_REASON)
+    return typed.select(FILE_NAME, LINE_NO, LINE_TEXT, *map(column, schema.names), verdict)
 
 
 def check_headers(
@@ -115,7 +116,9 @@ def infer_feature_types(lines: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) ->
         .select(FILE_NAME, F.posexplode(whole_record).alias("_index", "_text"))
         .withColumn("_text", unless_missing(F.col("_text")))
         .groupBy(FILE_NAME, "_index")
-        .agg(reads_as_numeric(F.col("_text")).alias("_numeric"), F.count_if(F.isnull("_text")).alias("_missing"))
+        .agg(
+            STRICT.reads_as_numeric(F.col("_text")).alias("_numeric"), F.count_if(F.isnull("_text")).alias("_missing")
+        )
     )
     features = headers.select(FILE_NAME, F.posexplode("_names").alias("_index", "feature")).where(
         ~F.col("feature").isin(*roles.keys, roles.target)
@@ -132,11 +135,15 @@ def infer_feature_types(lines: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) ->
 def _headers(lines: DataFrame) -> DataFrame:
     """The column ``_names`` of each file that has a readable header."""
     text = without_carriage_returns(without_byte_order_mark(F.col(LINE_TEXT)))
-    headers = lines.where((F.col(LINE_NO) == 1) & (text != "")).select(FILE_NAME, split_fields(text).alias("_names"))
+    headers = lines.where((F.col(LINE_NO) == 1) & (text != "")).select(FILE_NAME, STRICT.fields(text).alias("_names"))
     return headers.where(F.col("_names").isNotNull())
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The non-empty data lines with their ``_fields``, which are null where the quoting is broken."""
-    text = without_carriage_returns(F.col(LINE_TEXT))
-    return lines.where((F.col(LINE_NO) > 1) & (text != "")).withColumn("_fields", split_fields(text))
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither a header nor empty."""
+    return lines.where((F.col(LINE_NO) > 1) & (without_carriage_returns(F.col(LINE_TEXT)) != ""))
+
+
+def _records(lines: DataFrame, dialect: Dialect = STRICT) -> DataFrame:
+    """The data lines with their ``_fields``, which are null where the quoting is broken."""
+    return data_lines(lines).withColumn("_fields", dialect.fields(without_carriage_returns(F.col(LINE_TEXT))))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # How the names begin that a finished or an interrupted write leaves in its folder.
-_OUTPUT_PREFIXES = ("part-", "_", "spark-staging-")
+OUTPUT_PREFIXES = ("part-", "_", "spark-staging-")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,7 +80,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
-def require_replaceable(spark: SparkSession, path: str, own_prefixes: tuple[str, ...] = _OUTPUT_PREFIXES) -> None:
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    files, location = _locate(spark, folder)
+    return [entry.getLen() for entry in files.listStatus(location)]
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+
+
+def require_replaceable(spark: SparkSession, path: str, own_prefixes: tuple[str, ...] = OUTPUT_PREFIXES) -> None:
     """Refuse an output path that holds more than an earlier output, since overwriting would empty it."""
     foreign = [name for name in list_names(spark, path) if not name.lstrip(".").startswith(own_prefixes)]
     if foreign:
@@ -112,6 +123,20 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+@dataclass(frozen=True)
+class Progress:
+    """How far a job has got. Each number is the name of an empty file, so a stop cannot leave half of one."""
+
+    spark: SparkSession
+    folder: str
+
+    def latest(self, default: int) -> int:
+        return max((int(name) for name in list_names(self.spark, self.folder) if name.isdigit()), default=default)
+
+    def reach(self, number: int) -> None:
+        write_text(self.spark, f"{self.folder}/{number}")
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a uniquely named folder, and remove it again if the block succeeds.

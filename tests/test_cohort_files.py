@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscore.schema import FeatureSet
-from cohortscore.sources.cohort_files import read_cohort, read_numbered_csv, write_csv
+from cohortscore.sources.cohort_files import read_cohort, read_numbered_csv, read_typed_csv, write_csv
+from cohortscore.sources.tables import small_table
 from tests.comparison import assert_same_rows
 
 # Made up for the test.
@@ -42,7 +43,7 @@ def test_types_are_settled_after_missing_values_are_removed(spark, cohort_file):
 def test_a_model_decides_how_its_features_are_read(spark, cohort_file):
     as_category = read_cohort(spark, cohort_file, FeatureSet({"tier": "categorical"}))
     assert [row.tier for row in as_category.collect()] == ["1", "02", "3"]
-    with pytest.raises(PySparkException, match="CAST_INVALID_INPUT"):
+    with pytest.raises(PySparkException, match="not a valid double in the column a.b c"):
         read_cohort(spark, cohort_file, FeatureSet({"a.b c": "numeric"})).collect()
 
 
@@ -51,9 +52,62 @@ def test_ids_and_dates_in_other_forms_pass_through_as_text(spark, tmp_path):
     assert_same_rows(read_cohort(spark, str(tmp_path)), [("u-1", "27/01/2026")])
 
 
-def test_a_quoted_value_may_span_lines(spark, tmp_path):
+def test_a_quoted_value_may_span_lines_on_request(spark, tmp_path):
     (tmp_path / "cohort.csv").write_text('user_id,note,amount\n1,"call\n2,back",5\n3,,6\n')
-    assert_same_rows(read_cohort(spark, str(tmp_path)), [(1, "call\n2,back", 5.0), (3, None, 6.0)])
+    assert_same_rows(read_cohort(spark, str(tmp_path), multiline=True), [(1, "call\n2,back", 5.0), (3, None, 6.0)])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("line", ['"2,b,y', '2,"b,y', '2,b,"y'])
+def test_an_unclosed_quote_fails_with_the_file_name(spark, tmp_path, line, multiline):
+    (tmp_path / "cohort.csv").write_text(f"user_id,tier,note\n1,a,x\n{line}\n3,c,z\n")
+    with pytest.raises(
+        (PySparkException, ValueError), match=f"broken quoting in .*cohort.csv: {'' if multiline else line}"
+    ):
+        read_cohort(spark, str(tmp_path), multiline=multiline)
+
+
+def test_a_stray_quote_is_text_and_leaves_the_file_splittable(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "900")
+    (tmp_path / "cohort.csv").write_text('\ufeff"user_id",device\r\n' + '7,5" phone\r\n' * 301)
+    cohort = read_cohort(session, str(tmp_path))
+    assert_same_rows(cohort.select("user_id", "device"), [(7, '5" phone')] * 301)
+    assert cohort.select(F.spark_partition_id()).distinct().count() > 3
+
+
+@pytest.mark.parametrize("other, complaint", [("b,a\n1,2\n", "CSV header"), ("a,b\n1,2,3\n", "wrong number of fields")])
+def test_parts_that_do_not_fit_the_header_fail(spark, tmp_path, other, complaint):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text(other)
+    with pytest.raises(Exception, match=complaint):
+        read_cohort(spark, str(tmp_path))
+
+
+def test_spreadsheet_spellings_leave_a_column_numeric(spark, tmp_path):
+    (tmp_path / "cohort.csv").write_text("amount,flag\n#N/A,TRUE\n 1.5,false\nNone,<NA>\n")
+    assert_same_rows(read_cohort(spark, str(tmp_path)), [(None, 1.0), (1.5, 0.0), (None, None)])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_written_booleans_are_numbers_and_bad_values_fail(spark, tmp_path, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    write_csv(small_table(session, [(True, "x"), (False, "y")], "flag boolean, word string"), str(tmp_path))
+    for features in (None, FeatureSet({"flag": "numeric"})):
+        assert_same_rows(read_cohort(session, str(tmp_path), features), [(1.0, "x"), (0.0, "y")])
+    with pytest.raises(PySparkException, match="not a valid double"):
+        read_cohort(session, str(tmp_path), FeatureSet({"word": "numeric"})).collect()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_text_survives_the_round_trip(spark, tmp_path, multiline):
+    texts = ["", None, "NA", "null", " ", '"', 'a,"b"\\', *["two\nlines"] * multiline]
+    rows = small_table(
+        spark, [(text, n, n > 2, text) for n, text in enumerate(texts)], "a string, n int, b boolean, z string"
+    )
+    write_csv(rows, str(tmp_path))
+    assert_same_rows(read_typed_csv(spark, str(tmp_path), rows.schema, multiline), rows.collect())
 
 
 def test_parquet_folders_and_catalog_tables_are_recognised(spark, tmp_path):
