@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from zlib import crc32
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import category, column, constant_array, finite, or_zero
+from cohortscore.functions.values import category, column, constant_array, or_zero
 from cohortscore.operators.distributions import FEATURE, VALUE, column_medians, column_modes, value_counts
 from cohortscore.schema import FeatureSet, require_columns
-from cohortscore.session import run_together
+from cohortscore.session import Limit, run_together
 from cohortscore.sources.storage import checkpoint
 
 VECTOR = "_features"
 
-# The categories become part of the model. More than this means that an id or free text slipped in.
-MAX_CATEGORY_SLOTS = 100_000
-MAX_CATEGORY_BYTES = 64 * 1024 * 1024
+# The categories become part of the model. More than this usually means that an id or free text slipped in.
+MAX_CATEGORIES = Limit("spark.cohortscore.maxCategories", 100_000)
+MAX_CATEGORY_BYTES = Limit("spark.cohortscore.maxCategoryBytes", 64 * 1024 * 1024)
 
 
 class Slot(NamedTuple):
@@ -46,11 +47,12 @@ class Encoding:
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, training: DataFrame, features: FeatureSet) -> Encoding:
+    def fit(cls, training: DataFrame, features: FeatureSet, size: int | None = None) -> Encoding:
+        """Learn from all rows of ``training``, whose number is ``size`` if the caller knows it."""
         medians, (fills, categories) = run_together(
             training.sparkSession,
             [
-                lambda: column_medians(training, features.numeric),
+                lambda: column_medians(training, features.numeric, size),
                 lambda: _learn_modes_and_categories(training, features.categorical),
             ],
         )
@@ -58,21 +60,22 @@ class Encoding:
 
     @property
     def slots(self) -> list[Slot]:
-        return _slots(self.medians, self.categories)
+        indicators = [Slot(f"{name}_{value}", name) for name, values in self.categories.items() for value in values]
+        return [Slot(name, name) for name in self.medians] + indicators
 
     def category_index(self, name: str) -> Column:
-        """The place of a row's filled value among the categories; one past the last for an unseen value."""
-        known = self.categories[name]
-        place = F.array_position(constant_array(known), _filled_category(name, self.modes[name]))
-        return F.pmod(place - 1, F.lit(len(known) + 1)).cast("int")
-
-    def indicator_digits(self, name: str) -> Column:
-        """A categorical feature's indicators spelled out, one digit per category."""
-        width = len(self.categories.get(name, ()))
-        if width == 0:
-            return F.lit("")
-        # An unseen value's 1 falls beyond the width and is cut off.
-        return F.rpad(F.concat(F.repeat(F.lit("0"), self.category_index(name)), F.lit("1")), width, "0")
+        """The place of a row's filled value among the categories; one past the last for an unseen value.
+
+        The categories form a constant hash table, so the time per row does not grow with their number.
+        """
+        known, value = self.categories[name], _filled_category(name, self.modes[name])
+        buckets: list[list[int]] = [[] for _ in known]
+        for place, text in enumerate(known):
+            buckets[crc32(text.encode()) % len(known)].append(place)
+        texts = constant_array(([known[place] for place in places] for places in buckets), "array<string>")
+        answers = constant_array(([len(known), *places] for places in buckets), "array<int>")
+        bucket = F.crc32(value) % len(known)
+        return answers[bucket][F.array_position(texts[bucket], value)]
 
     def transform(self, cohort: DataFrame) -> DataFrame:
         """Add the input vector as ``_features``. Features are bound by name; works on streams too."""
@@ -102,18 +105,6 @@ def nominal(values: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
-def learn_slots(training: DataFrame, features: FeatureSet) -> list[Slot]:
-    """The slots that ``Encoding.fit`` would give, without the cost of its medians."""
-    observed, (_, categories) = run_together(
-        training.sparkSession,
-        [
-            lambda: training.agg(F.array(*(F.count(finite(name)) for name in features.numeric))).first()[0],
-            lambda: _learn_modes_and_categories(training, features.categorical),
-        ],
-    )
-    return _slots([name for name, count in zip(features.numeric, observed) if count], categories)
-
-
 def fill_numbers(cohort: DataFrame, features: Sequence[str], medians: Mapping[str, float]) -> DataFrame:
     """The features as doubles, with null, NaN and infinities filled; all null if there is no median."""
     dropped = dict.fromkeys(features, F.lit(None).cast("double"))
@@ -127,21 +118,6 @@ def fill_categories(cohort: DataFrame, features: Sequence[str], fills: Mapping[s
     return cohort.withColumns(dropped | {name: _filled_category(name, mode) for name, mode in fills.items()})
 
 
-def nonzero_slots(encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The input matrix in long form: ``keep``, ``slot`` and ``slot_value`` for every entry that is not 0."""
-    vector, kept = F.unwrap_udt(VECTOR), [column(name) for name in keep]
-    entries = F.posexplode(vector["values"]).alias("_n", "slot_value")
-    stored = encoded.select(*kept, vector["indices"].alias("_slots"), entries)
-    # A dense vector stores no indices.
-    slot = F.coalesce(F.get("_slots", F.col("_n")), F.col("_n"))
-    return stored.where(F.col("slot_value") != 0).select(*kept, slot.alias("slot"), "slot_value")
-
-
-def _slots(numbers: Iterable[str], categories: Mapping[str, list[str]]) -> list[Slot]:
-    indicators = [Slot(f"{name}_{value}", name) for name, values in categories.items() for value in values]
-    return [Slot(name, name) for name in numbers] + indicators
-
-
 def _filled_number(value: Column, median: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value).otherwise(median)
 
@@ -155,9 +131,10 @@ def _learn_modes_and_categories(
 ) -> tuple[dict[str, str], dict[str, list[str]]]:
     counts = checkpoint(value_counts(training, features, category).where(F.col(VALUE).isNotNull()))
     slots, text_bytes = counts.agg(F.count("*"), or_zero(F.sum(F.octet_length(VALUE)))).first()
-    if slots > MAX_CATEGORY_SLOTS or text_bytes > MAX_CATEGORY_BYTES:
+    if slots > MAX_CATEGORIES.of(training.sparkSession) or text_bytes > MAX_CATEGORY_BYTES.of(training.sparkSession):
         sizes = dict(counts.groupBy(FEATURE).count().collect())
-        raise ValueError(f"too many categories to encode, leave out or coarsen the largest of {sizes}")
+        settings = f"{MAX_CATEGORIES.setting} and {MAX_CATEGORY_BYTES.setting}"
+        raise ValueError(f"too many categories for a model: coarsen the largest of {sizes}, or raise {settings}")
     fills = column_modes(counts, features)
     categories: dict[str, list[str]] = {name: [] for name in fills}
     for name, value in sorted(counts.select(FEATURE, VALUE).collect()):

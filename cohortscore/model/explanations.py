@@ -3,7 +3,8 @@
 The values are those of path-dependent Tree SHAP (Lundberg et al., 2020), with the indicators of
 a categorical feature acting as one player. They are worked out leaf by leaf. Whether a row
 reaches a leaf depends only on the few features tested on the way to it, so a leaf's Shapley
-values form a small table, indexed by which of those features' tests the row passes.
+values form a small table, indexed by which of those features' tests the row passes. A task makes
+one table at a time, never with more entries than its batch has rows, so a model of any size fits.
 """
 
 from __future__ import annotations
@@ -29,9 +30,6 @@ from cohortscore.schema import DEFAULT_ROLES, ColumnRoles
 # training rows that took this branch.
 Step = tuple[int, float, float, float]
 
-# A leaf's table doubles with each level, and all the tables are broadcast. This allows 256 MB of them.
-MAX_TABLE_ENTRIES = 2**25
-
 
 def explain_scores(
     spark: SparkSession, model_path: str, cohort: DataFrame, roles: ColumnRoles = DEFAULT_ROLES
@@ -46,8 +44,6 @@ def explain_scores(
     if not isinstance(model.learner, BoostedTrees):
         raise ValueError(f"only boosted trees can be explained, not {model.learner.name}")
     leaves = list(model_leaves(spark, model_path, model))
-    if sum(len(path) * 2 ** len(path) for _, path in leaves) > MAX_TABLE_ENTRIES:
-        raise ValueError("the model has too many or too deep trees to be explained")
     base = sum(value * math.prod(share for *_, share in path) for value, path in leaves)
 
     names = model.features.names
@@ -93,21 +89,6 @@ def model_leaves(spark: SparkSession, model_path: str, model: PropensityModel) -
             yield 2 * weight * prediction, path
 
 
-def shapley_table(value: float, shares: list[float]) -> np.ndarray:
-    """One leaf's Shapley values: a column per feature, and a row per bit pattern of passed features.
-
-    Knowing a feature replaces its share of the training rows by 1 or 0. The average of that change
-    over all orders of the features is an integral of a polynomial, which Gauss-Legendre
-    quadrature gives exactly.
-    """
-    count = len(shares)
-    change = (np.arange(2**count)[:, None] >> np.arange(count) & 1) - np.array(shares)
-    points, weights = np.polynomial.legendre.leggauss(count)
-    blend = np.array(shares) + (points[:, None, None] + 1) / 2 * change
-    others = blend.prod(axis=2, keepdims=True) / blend
-    return value * change * np.tensordot(weights / 2, others, axes=1)
-
-
 def _contribution_function(
     spark: SparkSession, leaves: list[tuple[float, list[Step]]], used_slots: list[int], owners: list[int], width: int
 ) -> Callable[[Column], Column]:
@@ -119,18 +100,36 @@ def _contribution_function(
         if features:
             shares = [math.prod(step[3] for step in path if owners[step[0]] == feature) for feature in features]
             tests = [(place[slot], low, high, features.index(owners[slot])) for slot, low, high, _ in path]
-            lookups.append((features, tests, shapley_table(value, shares).T))
+            lookups.append((features, tests, value, np.array(shares)))
     shared = spark.sparkContext.broadcast(lookups)
+    quadratures = {count: np.polynomial.legendre.leggauss(count) for count in {len(leaf[0]) for leaf in lookups}}
+
+    def shapley_table(value: float, shares: np.ndarray, failures: np.ndarray) -> np.ndarray:
+        """One leaf's Shapley values: a row per feature, and a column per bit pattern of failed features.
+
+        Knowing a feature replaces its share of the training rows by 1 or 0. The average of that change
+        over all orders of the features is an integral of a polynomial, which Gauss-Legendre
+        quadrature gives exactly.
+        """
+        change = (~failures[:, None] >> np.arange(len(shares)) & 1) - shares
+        points, weights = quadratures[len(shares)]
+        blend = shares + (points[:, None, None] + 1) / 2 * change
+        others = blend.prod(axis=2, keepdims=True) / blend
+        return (value * change * np.tensordot(weights / 2, others, axes=1)).T
 
     @F.arrow_udf("array<double>")
     def contributions(rows: pa.Array) -> pa.Array:
         slots = np.ascontiguousarray(rows.flatten().to_numpy().reshape(len(rows), len(place)).T)
         parts = np.zeros((width, len(rows)))
-        for features, tests, table in shared.value:
+        for features, tests, value, shares in shared.value:
             failed = np.zeros(len(rows), dtype=np.int64)
             for slot, low, high, bit in tests:
                 failed |= ((slots[slot] <= low) | (slots[slot] > high)) << bit
-            parts[features] += table[:, 2 ** len(features) - 1 - failed]
+            if 2 ** len(features) <= len(rows):
+                patterns = np.arange(2 ** len(features))
+            else:
+                patterns, failed = np.unique(failed, return_inverse=True)
+            parts[features] += shapley_table(value, shares, patterns)[:, failed]
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * width, parts.T.ravel())
 
     return contributions

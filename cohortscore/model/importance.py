@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import column, constant_array, floor_div, or_zero
-from cohortscore.model.encoding import VECTOR
+from cohortscore.functions.values import column, floor_div, or_zero
 from cohortscore.model.propensity import PropensityModel, classifier_path, load_encoding
 from cohortscore.operators.metrics import AUC, NEGATIVES, POSITIVES, roc_auc
 from cohortscore.operators.ordering import GROUP_SIZE, with_rank
@@ -15,7 +13,6 @@ from cohortscore.operators.selection import labelled_rows
 from cohortscore.operators.splitting import DEFAULT_SEED
 from cohortscore.operators.summaries import in_reading_order
 from cohortscore.schema import DEFAULT_ROLES, ColumnRoles
-from cohortscore.sources.storage import checkpoint
 from cohortscore.sources.tables import small_table
 
 
@@ -65,26 +62,22 @@ def permutation_importance(
     """The AUC that is lost when each raw feature in turn is shuffled among the held-out rows.
 
     Every row is expanded into one variant per feature, plus itself unchanged, so a single
-    scoring pass and a single grouped AUC serve all the features.
+    scoring pass and a single grouped AUC serve all the features. Only raw values are shuffled,
+    and they are encoded afterwards.
     """
     names = model.features.names
     unchanged = len(names)
-    encoded = model.encoding.transform(labelled_rows(held_out, roles)).select(
-        *map(column, [*roles.keys_in(held_out), roles.target]), vector_to_array(F.col(VECTOR)).alias("_own")
+    rows = labelled_rows(held_out, roles).select(
+        *map(column, [*roles.keys_in(held_out), roles.target]), F.struct(*map(column, names)).alias("_own")
     )
-    variants = with_shuffled_copy(checkpoint(encoded), "_own", seed).withColumn(
+    variants = with_shuffled_copy(rows, "_own", seed).withColumn(
         "_variant", F.explode(F.sequence(F.lit(0), F.lit(unchanged)))
     )
-
-    # A feature's slots are adjacent, so a variant takes one stretch of the vector from the donor.
-    sources = [slot.source_column for slot in model.encoding.slots]
-    starts = [sources.index(name) if name in sources else 0 for name in names]
-    start = constant_array([*starts, 0], "int")[F.col("_variant")]
-    width = constant_array([*map(sources.count, names), 0], "int")[F.col("_variant")]
-    mixed = F.concat(
-        F.slice("_own", 1, start), F.slice("_donor", start + 1, width), F.slice("_own", start + width + 1, len(sources))
-    )
-    scored = model.score_encoded(variants.withColumn(VECTOR, array_to_vector(mixed)), roles.score)
+    mixed = {
+        name: F.when(F.col("_variant") == number, F.col("_donor")[name]).otherwise(F.col("_own")[name])
+        for number, name in enumerate(names)
+    }
+    scored = model.score(variants.withColumns(mixed), roles.score)
     results = {row["_variant"]: row for row in roc_auc(scored, ["_variant"], roles).collect()}
     if not results:
         raise ValueError("there are no held-out rows with a 0/1 target")

@@ -12,13 +12,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import column
+from cohortscore.functions.values import column, floor_div
 from cohortscore.model.encoding import VECTOR, Encoding, nominal
 from cohortscore.model.learners import LEARNERS, PRODUCTION_TREES, Learner
 from cohortscore.operators.selection import labelled_rows
 from cohortscore.operators.splitting import CLASS_WEIGHT, balanced_weight
 from cohortscore.schema import DEFAULT_ROLES, SCORE, ColumnRoles, FeatureSet
-from cohortscore.session import run_together
 from cohortscore.sources.storage import checkpoint, read_text, require_replaceable, write_text
 
 LABEL = "_label"
@@ -28,7 +27,8 @@ _CLASSIFIER_PARTS = ("data", "metadata", "treesMetadata")
 _MARGIN, _PROBABILITY, _CLASS = "_margin", "_probability", "_class"
 
 # Training makes hundreds of passes, so its tasks should be neither tiny nor too large to cache.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 1_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 250_000
+_TASKS_OF_A_SMALL_TABLE = 8
 
 
 @dataclass(frozen=True)
@@ -96,27 +96,29 @@ def _encoding_of(manifest: dict) -> Encoding:
 class TrainingSet:
     """Training rows, encoded once and pinned, so that any number of models can be fitted on them.
 
-    Every column in ``targets`` must be 0 or 1 in every row.
+    Every column in ``targets`` must be 0 or 1 in every row. ``counts`` are the number of rows and
+    then of positives per target, for a caller that knows them. The rows are laid out by their
+    content alone, so a model does not depend on how they were stored or on the size of the cluster.
     """
 
-    def __init__(self, rows: DataFrame, features: FeatureSet, targets: Sequence[str]) -> None:
-        spark = rows.sparkSession
-        counts = rows.agg(F.count("*"), *(F.count_if(column(target) == 1) for target in targets))
-        (self.size, *positives), self.encoding = run_together(
-            spark, [counts.first, lambda: Encoding.fit(rows, features)]
-        )
+    def __init__(
+        self, rows: DataFrame, features: FeatureSet, targets: Sequence[str], counts: Sequence[int] | None = None
+    ) -> None:
+        counted = rows.agg(F.count("*"), *(F.count_if(column(target) == 1) for target in targets))
+        self.size, *positives = counts or counted.first()
         if self.size == 0:
             raise ValueError("there are no rows with a 0/1 target to train on")
         if self.size == 1:
             raise ValueError("a single row is too little to train on")
+        self.encoding = Encoding.fit(rows, features, self.size)
         if not self.encoding.slots:
             raise ValueError("no feature has a value in the training rows")
         self._positives = dict(zip(targets, positives))
         tasks = max(
-            min(math.ceil(self.size / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
+            min(math.ceil(self.size / _MIN_ROWS_PER_TASK), _TASKS_OF_A_SMALL_TABLE),
             math.ceil(self.size / _MAX_ROWS_PER_TASK),
         )
-        spread = rows.select(*map(column, [*features.names, *targets])).repartition(tasks)
+        spread = _dealt_by_content(rows.select(*map(column, [*features.names, *targets])), tasks)
         self._matrix = checkpoint(self.encoding.transform(spread).select(VECTOR, *map(column, targets)))
 
     def fit(self, learner: Learner, target: str | None = None, balanced: bool = True) -> PropensityModel:
@@ -133,6 +135,17 @@ class TrainingSet:
         return PropensityModel(self.encoding, learner, estimator.fit(examples))
 
 
+def _dealt_by_content(rows: DataFrame, tasks: int) -> DataFrame:
+    """The rows in ``tasks`` partitions, placed and ordered by their hash. Copies of a row go round the tasks."""
+    values, copies, turn = [column(name) for name in rows.columns], F.col("_copies"), F.col("_turn")
+    distinct = rows.groupBy(*values).agg(F.count("*").alias("_copies")).withColumn("_hash", F.xxhash64(*values))
+    shares = distinct.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(tasks)))))
+    task = (F.pmod("_hash", F.lit(tasks)) + turn) % tasks
+    dealt = shares.repartitionById(tasks, task.cast("int")).sortWithinPartitions("_hash", *values)
+    own_copies = F.sequence(F.lit(0), floor_div(copies - turn, tasks))
+    return dealt.select(*values, F.explode(own_copies).alias("_copy")).drop("_copy")
+
+
 def as_examples(encoded: DataFrame, target: str, class_sizes: Mapping[int, int] | None) -> DataFrame:
     """Encoded rows as the classifiers read them: vector, label, and a weight that evens out ``class_sizes``."""
     label = column(target).cast("double").alias(LABEL, metadata=nominal(2))

@@ -107,6 +107,35 @@ def out_of_fold_scores(
     return reduce(DataFrame.unionByName, scored)
 
 
+@dataclass(frozen=True)
+class Week:
+    """A week's labelled rows, and those whose outcome was known on its Monday, each with their class sizes."""
+
+    monday: date
+    known_before: date
+    training: DataFrame
+    training_classes: Counter[int]
+    test: DataFrame
+    test_classes: Counter[int]
+
+
+def trainable_weeks(cohort: DataFrame, horizon: int, roles: ColumnRoles) -> Iterator[Week]:
+    """In date order, the weeks on whose Monday the rows with a closed target window held both classes."""
+    rows, day = labelled_rows(cohort, roles), column(roles.cohort_date)
+    # At most two counts per calendar day.
+    daily_classes = rows.groupBy(day, column(roles.target)).count().collect()
+
+    def classes_before(end: date) -> Counter[int]:
+        return sum((Counter({label: size}) for cohort_day, label, size in daily_classes if cohort_day < end), Counter())
+
+    for monday in sorted({monday_of(cohort_day) for cohort_day, _, _ in daily_classes}):
+        known_before, next_monday = monday - timedelta(days=horizon), monday + timedelta(days=7)
+        if len(known := classes_before(known_before)) == 2:
+            test = rows.where((day >= monday) & (day < next_monday))
+            test_classes = classes_before(next_monday) - classes_before(monday)
+            yield Week(monday, known_before, rows.where(day < known_before), known, test, test_classes)
+
+
 def weekly_backtest(
     cohort: DataFrame, learner: Learner, horizon: int = DEFAULT_HORIZON, roles: ColumnRoles = DEFAULT_ROLES
 ) -> DataFrame:
@@ -115,28 +144,15 @@ def weekly_backtest(
     The model sees only rows whose target window had closed by then, and a week is skipped until
     those hold both classes. Adds ``week_start``, ``train_rows`` and the score.
     """
-    rows, day = labelled_rows(cohort, roles), column(roles.cohort_date)
-    # At most two counts per calendar day.
-    daily_classes = rows.groupBy(day, column(roles.target)).count().collect()
 
     def tagged(scored: DataFrame, monday: date | None, train_rows: int) -> DataFrame:
         tags = {"week_start": F.lit(monday).cast("date"), "train_rows": F.lit(train_rows).cast("long")}
         return scored.withColumns(tags)
 
-    def score_week(monday: date, known_before: date, train_rows: int) -> DataFrame:
-        model = train_model(rows.where(day < known_before), learner, roles=roles)
-        week = rows.where(day.between(monday, monday + timedelta(days=6)))
-        return tagged(model.score(week, roles.score), monday, train_rows)
+    def score_week(week: Week) -> DataFrame:
+        model = train_model(week.training, learner, roles=roles)
+        return tagged(model.score(week.test, roles.score), week.monday, week.training_classes.total())
 
-    weeks = []
-    for monday in sorted({monday_of(cohort_day) for cohort_day, _, _ in daily_classes}):
-        known_before = monday - timedelta(days=horizon)
-        known: Counter[int] = Counter()
-        for cohort_day, label, size in daily_classes:
-            if cohort_day < known_before:
-                known[label] += size
-        if len(known) == 2:
-            weeks.append(partial(score_week, monday, known_before, known.total()))
-
-    no_weeks = tagged(rows.limit(0).withColumn(roles.score, F.lit(None).cast("double")), None, 0)
+    weeks = [partial(score_week, week) for week in trainable_weeks(cohort, horizon, roles)]
+    no_weeks = tagged(cohort.limit(0).withColumn(roles.score, F.lit(None).cast("double")), None, 0)
     return reduce(DataFrame.unionByName, run_together(cohort.sparkSession, weeks), no_weeks)

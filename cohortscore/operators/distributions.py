@@ -80,16 +80,15 @@ def exact_medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return middle.groupBy(*groups).agg((F.min(VALUE) / 2 + F.max(VALUE) / 2).alias("median"))
 
 
-def column_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
+def column_medians(rows: DataFrame, features: Sequence[str], size: int | None = None) -> dict[str, float]:
     """The exact median of each numeric feature that has a finite value.
 
     In a large table, a pilot sample first brackets each median. Values outside the bracket are
     counted merely as lower or higher, so few distinct values are left to shuffle. If a median
-    turns out to lie outside, that feature is counted again in full.
+    turns out to lie outside, that feature is counted again in full. ``size`` is the number of rows, if known.
     """
     values = numbered_features(rows, features, finite)
-    size = rows.count() if features else 0
-    if size > SMALL_TABLE_ROWS.of(rows.sparkSession):
+    if features and (rows.count() if size is None else size) > SMALL_TABLE_ROWS.of(rows.sparkSession):
         values = _bracketed(values, rows.sample(min(1.0, PILOT_ROWS / size), seed=0), features)
     medians = dict(exact_medians(_counted(values, features)).collect())
     missed = [name for name, median in medians.items() if not math.isfinite(median)]

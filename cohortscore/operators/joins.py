@@ -16,17 +16,19 @@ _FIELD_BYTES = 16
 _SAMPLED_KEYS_PER_TASK = 1000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
     The lookup is measured first. A small one is broadcast, so that ``rows`` never move; beyond
     the limit both sides are shuffled with the hot keys salted. ``how`` is inner, left, left_semi
-    or left_anti.
+    or left_anti. Passing the ``size`` of ``rows`` saves counting them.
     """
     lookup = checkpoint(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    return salted_join(rows, lookup, on, how, size)
 
 
 def prefiltered(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
@@ -61,14 +63,16 @@ def _value_bytes(value: Column, data_type: T.DataType) -> Column:
     return size
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over several tasks.
 
     A row's salt comes from the partition it starts in, which also separates exact copies and is
     the same when a lost task is run again. Only the lookup rows of hot keys are repeated.
     """
     key_hash = F.xxhash64(*map(column, on))
-    hot_keys = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key_hash"))))
+    hot_keys = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key_hash")), size))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -80,14 +84,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
+def _hot_keys(keys: DataFrame, size: int | None = None) -> DataFrame:
     """The keys above a quarter of one task's fair share, and the number of pieces each needs.
 
     There are at most four such keys per shuffle partition, which bounds the result. They are
     spotted in a sample; it decides only where rows are joined, never which.
     """
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = max(keys.count(), 1)
+    total = max(keys.count() if size is None else size, 1)
     fraction = min(1.0, _SAMPLED_KEYS_PER_TASK * tasks / total)
     piece_rows = max(1.0, total * fraction / (4 * tasks))
     counts = keys.sample(fraction, seed=0).groupBy("_key_hash").count().where(F.col("count") > piece_rows)

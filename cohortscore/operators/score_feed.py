@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscore.functions.days import days_in, is_one_of_days
+from cohortscore.functions.days import is_one_of_days
 from cohortscore.functions.frames import so_far, throughout
 from cohortscore.functions.scores import audience_size, is_probability, predicted_class
 from cohortscore.functions.values import flag
@@ -51,8 +51,9 @@ def current_scores(feed: DataFrame) -> DataFrame:
 
 def with_current_scores(cohort: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per cohort row and model that scored it, with the model's name and current score."""
-    relevant = feed.where(is_one_of_days(COHORT_DATE, days_in(cohort, COHORT_DATE)))
-    return join_lookup(cohort, current_scores(relevant), COHORT_KEY)
+    rows_per_day = dict(cohort.groupBy(COHORT_DATE).count().collect())
+    relevant = feed.where(is_one_of_days(COHORT_DATE, rows_per_day.keys() - {None}))
+    return join_lookup(cohort, current_scores(relevant), COHORT_KEY, size=sum(rows_per_day.values()))
 
 
 def compare_models(scored: DataFrame, feed: DataFrame) -> DataFrame:

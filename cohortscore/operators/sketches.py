@@ -14,10 +14,19 @@ from cohortscore.functions.frames import before
 from cohortscore.functions.scores import DECILES, share_of_percent
 from cohortscore.functions.values import column, constant_array, finite, group_key, or_zero
 from cohortscore.operators.cohorts import payments
-from cohortscore.operators.distributions import FEATURE, ROW_COUNT, SKETCH_ACCURACY, for_sketching
+from cohortscore.operators.distributions import (
+    FEATURE,
+    ROW_COUNT,
+    SKETCH_ACCURACY,
+    VALUE,
+    for_sketching,
+    numbered_features,
+    with_feature_names,
+)
 from cohortscore.operators.joins import join_lookup
 from cohortscore.operators.metrics import NEGATIVES, POSITIVES
 from cohortscore.operators.selection import evaluable_rows, scored_rows
+from cohortscore.operators.summaries import with_row_for_each
 from cohortscore.schema import COHORT_DATE, DECILE, DEFAULT_ROLES, USER_ID, ColumnRoles
 from cohortscore.sources.storage import checkpoint
 
@@ -51,17 +60,14 @@ def about_top_percent(scored: DataFrame, percent: float, roles: ColumnRoles = DE
 
 def approximate_medians(cohort: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each numeric feature's observed and missing counts, and a near-median ``fill_value``."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias(FEATURE),
-            F.count(column(name)).alias("observed_values"),
-            (F.count("*") - F.count(column(name))).alias("missing_values"),
-            F.percentile_approx(column(name), 0.5, SKETCH_ACCURACY).alias("fill_value"),
-        )
-        for name in features
-    ]
-    numbers = for_sketching(cohort).select(*(finite(name).alias(name) for name in features))
-    return numbers.agg(F.array(*summaries).alias("_features")).select(F.inline("_features"))
+    sketched = numbered_features(for_sketching(cohort), features, finite).groupBy(FEATURE)
+    summary = sketched.agg(
+        F.count(VALUE).alias("observed_values"),
+        F.count_if(F.isnull(VALUE)).alias("missing_values"),
+        F.percentile_approx(VALUE, 0.5, SKETCH_ACCURACY).alias("fill_value"),
+    )
+    named = with_row_for_each(with_feature_names(summary, features), FEATURE, features)
+    return named.fillna(0, ["observed_values", "missing_values"])
 
 
 def auc_bounds(scored: DataFrame, by: Sequence[str] = (), roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:

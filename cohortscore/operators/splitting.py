@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +28,26 @@ _LOTS = 1024
 _CHANCE_ROWS = 20
 
 
+class Split(NamedTuple):
+    """The tagged rows of a split, and the rows per class in all and on its training side."""
+
+    rows: DataFrame
+    class_sizes: Counter[int]
+    train_sizes: Counter[int]
+
+
 def stratified_split(
     cohort: DataFrame,
     test_size: float = DEFAULT_TEST_SIZE,
     seed: int = DEFAULT_SEED,
     roles: ColumnRoles = DEFAULT_ROLES,
 ) -> DataFrame:
-    """The labelled rows, tagged in ``dataset`` as train or test, with exact sizes per class.
+    """The labelled rows, tagged in ``dataset`` as train or test, with exact sizes per class."""
+    return counted_split(cohort, test_size, seed, roles).rows
+
+
+def counted_split(cohort: DataFrame, test_size: float | Fraction, seed: int, roles: ColumnRoles) -> Split:
+    """``stratified_split`` with the counts that it took, so that later steps need not take them again.
 
     A seeded hash of the key deals each class's rows into 1,024 lots, so the split does not depend
     on row order or partitioning. Whole lots go to one side without any shuffle. Only the lots that
@@ -52,13 +66,21 @@ def stratified_split(
         return part.select(*columns, F.when(is_test, TEST).otherwise(TRAIN).alias(DATASET))
 
     whole_lots = tagged(rows.where(~_lot_in(shared)), held_out)
+    counts = _per_class(sizes), _per_class(sizes) - _per_class(quotas)
     if not shared:
-        return whole_lots
+        return Split(whole_lots, *counts)
     values = [column(name) for name in sorted(cohort.columns)]
     undecided = checkpoint(rows.where(_lot_in(shared)))
     shuffled = with_rank(undecided, [F.xxhash64(F.lit(seed), *values), *values], "_turn", ["_lot"])
     quota = F.map_from_arrays(constant_array(shared, "int"), constant_array(shared.values(), "long"))[F.col("_lot")]
-    return whole_lots.unionByName(tagged(shuffled, F.col("_turn") <= quota))
+    return Split(whole_lots.unionByName(tagged(shuffled, F.col("_turn") <= quota)), *counts)
+
+
+def _per_class(per_lot: Mapping[int, int]) -> Counter[int]:
+    totals: Counter[int] = Counter()
+    for lot, rows in per_lot.items():
+        totals[lot // _LOTS] += rows
+    return totals
 
 
 def _lot_in(lots: Iterable[int]) -> Column:
@@ -68,10 +90,7 @@ def _lot_in(lots: Iterable[int]) -> Column:
 
 def _lot_quotas(sizes: Mapping[int, int], test_size: float) -> dict[int, int]:
     """How many rows of each lot to hold out: a swollen lot's fair share, then whole lots in order."""
-    class_sizes: Counter[int] = Counter()
-    for lot, size in sizes.items():
-        class_sizes[lot // _LOTS] += size
-    quotas = {}
+    class_sizes, quotas = _per_class(sizes), {}
     for label, places in holdout_quotas(class_sizes, test_size).items():
         lots = sorted(lot for lot in sizes if lot // _LOTS == label)
         swollen = {lot for lot in lots if sizes[lot] > _CHANCE_ROWS + 4 * class_sizes[label] / _LOTS}
@@ -89,7 +108,8 @@ def holdout_quotas(class_sizes: Mapping[int, int], test_size: float) -> dict[int
     if not 0 < test_size < 1:
         raise ValueError(f"the test size must lie between 0 and 1, not {test_size}")
     total = sum(class_sizes.values())
-    places = math.ceil(Fraction(test_size).limit_denominator(1_000_000) * total)
+    share = test_size if isinstance(test_size, Fraction) else Fraction(test_size).limit_denominator(1_000_000)
+    places = math.ceil(share * total)
     quotas = {label: places * size // total for label, size in class_sizes.items()}
     by_claim = sorted(class_sizes, key=lambda label: (-(places * class_sizes[label] % total), label))
     for label in by_claim[: places - sum(quotas.values())]:

@@ -23,9 +23,10 @@ DEFAULT_TOP_PERCENT = 10
 _KEYS = {
     "paths": ["train_file", "predict_file", "output_dir", "model_dir"],
     "columns": [field.name for field in fields(ColumnRoles)],
-    "model": ["test_size", "random_state", "top_percent_export", "score_buckets"],
+    "model": ["test_size", "random_state", "top_percent_export", "score_buckets", "max_training_rows"],
     "learner": [field.name for field in fields(BoostedTrees)],
     "report": ["format"],
+    "csv": ["multiline"],
 }
 
 
@@ -42,6 +43,8 @@ class TrainingSettings:
     bands: ScoreBands = DEFAULT_BANDS
     learner: BoostedTrees = PRODUCTION_TREES
     report_format: str = "parquet"
+    max_training_rows: int | None = None
+    multiline: bool = False
 
     def __post_init__(self) -> None:
         # These are used only after training, which is too late to learn of a typo.
@@ -57,7 +60,7 @@ class TrainingSettings:
     def load(cls, spark: SparkSession, path: str) -> TrainingSettings:
         """Read a YAML or JSON settings file. Relative paths in it start at the file's own folder."""
         document = _parse(read_text(spark, path), path)
-        paths, columns, model, learner, report = (_section(document, name) for name in _KEYS)
+        paths, columns, model, learner, report, csv = (_section(document, name) for name in _KEYS)
         missing = [key for key in _KEYS["paths"] if key not in paths]
         if missing:
             raise ValueError(f"{path} lacks the paths: {', '.join(missing)}")
@@ -71,6 +74,8 @@ class TrainingSettings:
             bands=_bands(model["score_buckets"]) if "score_buckets" in model else DEFAULT_BANDS,
             learner=replace(PRODUCTION_TREES, **{"seed": seed, **learner}),
             report_format=report.get("format", "parquet"),
+            max_training_rows=model.get("max_training_rows"),
+            multiline=csv.get("multiline", False),
         )
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscore.functions.values import column, is_binary
 from cohortscore.model.importance import split_importance
-from cohortscore.model.propensity import PropensityModel
-from cohortscore.model.validation import train_on_split
+from cohortscore.model.propensity import PropensityModel, TrainingSet
 from cohortscore.operators.selection import in_dataset, scored_projection
-from cohortscore.operators.splitting import count_classes, stratified_split
+from cohortscore.operators.splitting import Split, counted_split
 from cohortscore.operators.summaries import rounded
 from cohortscore.plans.publishing import (
     IMPORTANCE_TABLE,
@@ -20,7 +22,7 @@ from cohortscore.plans.publishing import (
     report_builders,
 )
 from cohortscore.plans.settings import TrainingSettings
-from cohortscore.schema import DATASET, PREDICT, TEST, ColumnRoles, FeatureSet, require_columns
+from cohortscore.schema import DATASET, PREDICT, TEST, TRAIN, ColumnRoles, FeatureSet, require_columns
 from cohortscore.session import run_together
 from cohortscore.sources.cohort_files import is_csv, read_cohort
 from cohortscore.sources.storage import checkpoint, shared_folder, spool, staging_folder, write_parquet
@@ -50,20 +52,36 @@ def train_and_report(spark: SparkSession, settings: TrainingSettings) -> DataFra
             # The training rows are scanned several times, and their text should be parsed only once.
             cohort = spool(cohort, f"{scratch}/cohort")
         labelled, set_aside = _separate_labelled(cohort, roles)
+        split = counted_split(labelled, settings.test_size, settings.seed, roles)
+        require_both_classes(split.class_sizes)
         write_parquet(set_aside, f"{settings.output_dir}/{SET_ASIDE_FOLDER}")
 
-        split = stratified_split(labelled, settings.test_size, settings.seed, roles)
-        model = train_on_split(split, settings.learner, roles)
+        model = _fit(split, settings)
         scored, _ = run_together(
             spark,
             [
-                lambda: spool(_score_everything(model, split, prediction, roles), f"{scratch}/scored"),
+                lambda: spool(_score_everything(model, split.rows, prediction, roles), f"{scratch}/scored"),
                 lambda: model.save(spark, settings.model_path),
             ],
         )
         return _publish(spark, scored, settings)
 
 
+def require_both_classes(class_sizes: Mapping[int, int]) -> None:
+    if any(class_sizes.get(label, 0) < MIN_CLASS_ROWS for label in (0, 1)):
+        raise ValueError(f"each class needs at least {MIN_CLASS_ROWS} rows; the rows per class are {dict(class_sizes)}")
+
+
+def _fit(split: Split, settings: TrainingSettings) -> PropensityModel:
+    """Learn from the training side, or from a seeded sample of ``max_training_rows`` that keeps its class shares."""
+    roles, size = settings.roles, split.train_sizes.total()
+    if settings.max_training_rows is not None and settings.max_training_rows < size:
+        left_out = 1 - Fraction(settings.max_training_rows, size)
+        split = counted_split(in_dataset(split.rows, TRAIN).drop(DATASET), left_out, settings.seed + 1, roles)
+    rows, counts = in_dataset(split.rows, TRAIN).drop(DATASET), (split.train_sizes.total(), split.train_sizes[1])
+    return TrainingSet(rows, FeatureSet.of(rows.schema, roles), [roles.target], counts).fit(settings.learner)
+
+
 def _publish(spark: SparkSession, scored: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Write the audiences and the report, and return the model summary."""
     builders = report_builders(scored, settings.learner.name, settings.bands, settings.roles)
@@ -83,14 +101,14 @@ def _publish(spark: SparkSession, scored: DataFrame, settings: TrainingSettings)
 
 def _read_inputs(spark: SparkSession, settings: TrainingSettings) -> tuple[DataFrame, DataFrame]:
     roles = settings.roles
-    cohort = read_cohort(spark, settings.train_file, roles=roles)
+    cohort = read_cohort(spark, settings.train_file, roles=roles, multiline=settings.multiline)
     require_columns(cohort, [*roles.keys, roles.target], "the training cohort")
     features = FeatureSet.of(cohort.schema, roles)
     reserved = sorted({DATASET, roles.score} & set(features.names))
     if reserved:
         raise ValueError(f"the job adds these columns itself, so they cannot be features: {', '.join(reserved)}")
 
-    prediction = read_cohort(spark, settings.predict_file, features, roles)
+    prediction = read_cohort(spark, settings.predict_file, features, roles, settings.multiline)
     require_columns(prediction, [*roles.keys, *features.names], "the prediction cohort")
     if is_csv(spark, settings.predict_file):
         # A value that does not parse should stop the job now, and not after training.
@@ -101,14 +119,11 @@ def _read_inputs(spark: SparkSession, settings: TrainingSettings) -> tuple[DataF
 def _separate_labelled(cohort: DataFrame, roles: ColumnRoles) -> tuple[DataFrame, DataFrame]:
     """The rows with a 0/1 target, which becomes an integer, and all the others unchanged."""
     target = column(roles.target)
-    spelled_out = F.when(target.cast("string") == "True", 1.0).when(target.cast("string") == "False", 0.0)
+    word = F.lower(target.cast("string"))
+    spelled_out = F.when(word == "true", 1.0).when(word == "false", 0.0)
     marked = cohort.withColumn("_target", F.coalesce(spelled_out, target.try_cast("double")))
     usable = F.coalesce(is_binary("_target"), F.lit(False))
     labelled = marked.where(usable).withColumn(roles.target, F.col("_target").cast("int")).drop("_target")
-
-    class_sizes = count_classes(labelled, roles)
-    if any(class_sizes.get(label, 0) < MIN_CLASS_ROWS for label in (0, 1)):
-        raise ValueError(f"each class needs at least {MIN_CLASS_ROWS} rows; the rows per class are {class_sizes}")
     return labelled, marked.where(~usable).drop("_target")
 
 

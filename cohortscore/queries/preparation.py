@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortscore.functions.values import category
 from cohortscore.model import encoding
+from cohortscore.model.vocabulary import Vocabulary, nonzero_slots, slot_names
 from cohortscore.operators import profiles, selection, splitting
 from cohortscore.operators.distributions import column_medians, column_modes, value_counts
 from cohortscore.queries.common import (
@@ -18,7 +19,7 @@ from cohortscore.queries.common import (
     numbers_long_sql,
 )
 from cohortscore.schema import COHORT_KEY, DATASET, STANDARD_FEATURES, TARGET, FeatureSet
-from cohortscore.sources.tables import load_table, small_table
+from cohortscore.sources.tables import load_table
 
 
 def _cohorts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, FeatureSet]:
@@ -90,9 +91,7 @@ SELECT user_id, cohort_recharge_date, {", ".join(map(_filled_category_sql, CATEG
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction cohort's categories as one digit per training category; unseen values are all zeros."""
     training, prediction, features = _cohorts(spark, data_dir)
-    fitted = encoding.Encoding.fit(training, FeatureSet.of(training.schema, ignore=features.numeric))
-    digits = [fitted.indicator_digits(name).alias(f"{name}_bits") for name in features.categorical]
-    return prediction.select(*COHORT_KEY, *digits)
+    return Vocabulary.learn(training, features.categorical).indicator_digits(prediction, COHORT_KEY)
 
 
 def _digits_sql(name: str) -> str:
@@ -109,9 +108,7 @@ SELECT user_id, cohort_recharge_date, {", ".join(map(_digits_sql, CATEGORIES))}
 def encoded_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and the source column of each slot of the model's input."""
     training = load_table(spark, data_dir, "train_cohort")
-    slots = encoding.learn_slots(training, FeatureSet.of(training.schema))
-    rows = [(number, *slot) for number, slot in enumerate(slots)]
-    return small_table(spark, rows, "slot int, feature string, source_column string")
+    return slot_names(training, FeatureSet.of(training.schema))
 
 
 _SLOTS_SQL = f"""(
@@ -128,7 +125,7 @@ SELECT slot, concat_ws('_', s.feature, value) AS feature, s.feature AS source_co
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero entries of the vectors that a model gets for the prediction cohort."""
     training, prediction, features = _cohorts(spark, data_dir)
-    return encoding.nonzero_slots(encoding.Encoding.fit(training, features).transform(prediction), COHORT_KEY)
+    return nonzero_slots(training, prediction, features, COHORT_KEY)
 
 
 ASSEMBLE_FEATURES_SQL = f"""

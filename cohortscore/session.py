@@ -27,7 +27,7 @@ SESSION_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Limit:
-    """A number that a session may override. It chooses between plans and never changes a result."""
+    """A number that a session may override. It picks a plan or guards memory, and never changes a result."""
 
     setting: str
     default: int

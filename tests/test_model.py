@@ -17,6 +17,7 @@ from cohortscore.model.explanations import explain_scores
 from cohortscore.model.importance import permutation_importance, split_importance, tree_nodes, with_shuffled_copy
 from cohortscore.model.learners import LogisticRegression, RandomForest
 from cohortscore.model.propensity import PropensityModel, classifier_path, train_model
+from cohortscore.model.vocabulary import nonzero_slots
 from cohortscore.operators.splitting import stratified_split
 from cohortscore.schema import SCORE, TARGET, FeatureSet
 from cohortscore.sources.storage import checkpoint
@@ -51,18 +52,39 @@ def test_encoding_fills_drops_and_ignores_unseen_values(spark):
     assert vectors == [[7, 0, 1, 0], [2.5, 1, 0, 0], [2.5, 0, 0, 0]]
 
 
-@pytest.mark.parametrize("limit", ["MAX_CATEGORY_SLOTS", "MAX_CATEGORY_BYTES"])
-def test_an_id_like_category_is_refused_rather_than_cut(spark, monkeypatch, limit):
-    monkeypatch.setattr(encoding, limit, 5)
-    rows = spark.range(6).select(F.col("id").cast("string").alias("order_code"))
+@pytest.mark.parametrize("limit", [encoding.MAX_CATEGORIES, encoding.MAX_CATEGORY_BYTES])
+def test_an_id_like_category_is_refused_for_a_model_but_encoded_as_a_table(spark, limit):
+    session = spark.newSession()
+    session.conf.set(limit.setting, "5")
+    rows = session.range(6).withColumn("order_code", F.expr("string(id)"))
+    features = FeatureSet({"order_code": "categorical"})
     with pytest.raises(ValueError, match="order_code"):
-        Encoding.fit(rows, FeatureSet.of(rows.schema))
+        Encoding.fit(rows, features)
+    assert_same_rows(nonzero_slots(rows, rows, features, ["id"]), [(number, number, 1.0) for number in range(6)])
 
 
 def test_thousands_of_categories_each_get_their_slot(spark):
     rows = spark.range(3000).withColumn("code", F.format_string("%04d", "id"))
     encoded = Encoding.fit(rows, FeatureSet({"code": "categorical"})).transform(rows)
-    assert_same_rows(encoding.nonzero_slots(encoded, ["id"]), [(number, number, 1.0) for number in range(3000)])
+    assert [row[VECTOR].indices.tolist() for row in encoded.collect()] == [[number] for number in range(3000)]
+
+
+def test_a_model_gets_the_matrix_that_the_tables_show(training, prediction):
+    features = FeatureSet.of(training.schema)
+    vectors = Encoding.fit(training, features).transform(prediction).collect()
+    entries = [
+        (row.user_id, *entry) for row in vectors for entry in enumerate(row[VECTOR].toArray().tolist()) if entry[1]
+    ]
+    assert_same_rows(nonzero_slots(training, prediction, features, ["user_id"]), entries)
+
+
+def test_a_model_does_not_depend_on_the_layout_of_its_rows(spark, tiny_trees):
+    seed = F.least("id", F.lit(15_000))
+    noise = [(F.xxhash64(seed, F.lit(number)) / 2.0**63).alias(name) for number, name in enumerate("abc")]
+    cohort = spark.range(21_000).select(*noise).withColumn(TARGET, F.expr("int(a * b + c > 0)")).drop("c")
+    layouts = cohort.coalesce(1), cohort.repartitionByRange(3, "b")
+    first, second = (scores_of(train_model(rows, tiny_trees), cohort) for rows in layouts)
+    assert first == pytest.approx(second, abs=1e-9) and len(set(first)) > 5
 
 
 def test_scores_are_probabilities_that_depend_on_the_features_alone(awkward_model, prediction):
@@ -184,6 +206,13 @@ def test_contributions_are_the_shapley_values(spark, awkward_model, awkward_mode
         np.testing.assert_allclose(found, shapley_values(row[VECTOR].toArray()), atol=1e-10)
 
 
+def test_very_deep_trees_can_be_explained(spark, training, prediction, tiny_trees, tmp_path):
+    train_model(training, replace(tiny_trees, trees=1, max_depth=30, min_leaf_rows=1)).save(spark, str(tmp_path))
+    explained = explain_scores(spark, str(tmp_path), prediction).toPandas()
+    log_odds = explained["base_log_odds"] + explained.filter(like="_contribution").sum(axis=1)
+    np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), explained[SCORE])
+
+
 def test_boosting_curve_ends_at_the_balanced_loss_of_the_whole_model(training, tiny_trees):
     split = checkpoint(stratified_split(training))
     curve = validation.boosting_curve(split, tiny_trees).collect()
