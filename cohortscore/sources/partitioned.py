@@ -5,37 +5,42 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscore.operators.ordering import latest_per_key
-from cohortscore.sources.storage import exists, list_names, read_text, staging_folder, write_text
+from cohortscore.sources.storage import exists, file_sizes, list_names, read_text, staging_folder, write_text
 from cohortscore.sources.tables import small_table
 
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
+_SMALL_FILES_TO_MERGE = 4
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table partitioned by a date or a small integer. It allows one writer at a time.
 
-    A change reads and rewrites only the partitions that it touches.
+    A change reads and rewrites only the partitions that it touches. Files are sorted by ``order``.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_column: str
+    order: Sequence[str] = ()
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The given partitions, or all of them. A table that was never written is empty."""
-        prefix = f"{self.partition_column}="
-        folders = {name for name in list_names(self.spark, self.path) if name.startswith(prefix)}
-        if partitions is not None:
-            folders &= {f"{prefix}{value}" for value in partitions}
+        folders = self._folders(partitions)
         if not folders:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return self._conform(reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders))))
+        return self._conform(reader.parquet(*folders.values()))
+
+    def partitions(self, among: Collection | None = None) -> list[str]:
+        """The values, as text, of the partitions that have been written."""
+        return list(self._folders(among))
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that ``rows`` belong to."""
@@ -45,12 +50,12 @@ class PartitionedTable:
         return values
 
     def append(self, rows: DataFrame) -> None:
-        self._conform(rows).write.partitionBy(self.partition_column).parquet(self.path, mode="append")
+        self._writer(self._conform(rows)).parquet(self.path, mode="append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their partitions, and leave the other partitions alone."""
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        writer = self._conform(rows).hint("rebalance", self.partition_column).write.partitionBy(self.partition_column)
+        writer = self._writer(self._conform(rows).hint("rebalance", self.partition_column))
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def upsert(self, changes: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
@@ -58,9 +63,6 @@ class PartitionedTable:
 
         The row with the greatest ``version`` wins, and the incoming one on a tie. A key must always
         fall in the same partition. ``changes`` is read twice, so it should be cheap or pinned.
-
-        Swapping partitions is not atomic, and they hold the only copy of the older rows. So the
-        merged partitions are staged and noted as pending first, and ``recover`` can finish the swap.
         """
         self.recover()
         touched = self.partitions_of(changes)
@@ -68,13 +70,32 @@ class PartitionedTable:
             return
         stored = self.read(touched).withColumn("_incoming", F.lit(False))
         candidates = stored.unionByName(self._conform(changes).withColumn("_incoming", F.lit(True)))
+        self.rewrite(latest_per_key(candidates, key, [*version, "_incoming"]))
+
+    def compact(self) -> None:
+        """Rewrite, without exact copies, the partitions that consist mostly of small files."""
+        self.recover()
+        fragmented = []
+        for value, folder in self._folders().items():
+            is_small = [size < _SMALL_FILE_BYTES for size in file_sizes(self.spark, folder)]
+            if sum(is_small) >= max(_SMALL_FILES_TO_MERGE, len(is_small) / 2):
+                fragmented.append(value)
+        if fragmented:
+            self.rewrite(self.read(fragmented).distinct())
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """``replace`` for rows that are computed from the table itself.
+
+        Swapping partitions is not atomic, and they hold the only copy of the older rows. So the
+        new partitions are staged and noted as pending first, and ``recover`` can finish the swap.
+        """
         with staging_folder(self.spark, f"{self.path}/_staging") as staged:
-            self._conform(latest_per_key(candidates, key, [*version, "_incoming"])).write.parquet(staged, mode="append")
+            self._conform(rows).write.parquet(staged, mode="append")
             write_text(self.spark, self._pending_note, staged)
             self.recover()
 
     def recover(self) -> None:
-        """Publish the staged partitions of an unfinished ``upsert``, if there is one."""
+        """Publish the staged partitions of an unfinished ``rewrite``, if there is one."""
         staged = read_text(self.spark, self._pending_note) if exists(self.spark, self._pending_note) else ""
         if staged:
             self.replace(self.spark.read.schema(self.schema).parquet(staged))
@@ -84,5 +105,15 @@ class PartitionedTable:
     def _pending_note(self) -> str:
         return f"{self.path}/_pending"
 
+    def _folders(self, partitions: Collection | None = None) -> dict[str, str]:
+        """The folders of the given partitions that exist, or of all, by the text of their value."""
+        prefix = f"{self.partition_column}="
+        values = {name.removeprefix(prefix) for name in list_names(self.spark, self.path) if name.startswith(prefix)}
+        wanted = values if partitions is None else values & set(map(str, partitions))
+        return {value: f"{self.path}/{prefix}{value}" for value in sorted(wanted)}
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(self.partition_column, *self.order).write.partitionBy(self.partition_column)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(T.StructType.fromDDL(self.schema))

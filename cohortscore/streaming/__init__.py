@@ -2,6 +2,6 @@
 
 A payment or a revised score counts however late it arrives, so no watermark could ever expire
 state. The jobs therefore keep no state on the executors. What they must remember lies in stored
-tables, and a micro-batch reads and rewrites only the partitions that it touches. Every step can be
+tables, and a micro-batch adds only its own new rows to the partitions that it touches. Every step can be
 repeated without harm, so results do not depend on arrival order, batching or restarts.
 """

@@ -3,28 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortscore.operators.batches import in_arrival_order
-from cohortscore.sources.storage import list_names, write_text
 
 
-@dataclass(frozen=True)
-class Progress:
-    """How far a job has got. Each number is the name of an empty file, so a stop cannot leave half of one."""
-
-    spark: SparkSession
-    folder: str
-
-    def latest(self, default: int) -> int:
-        return max((int(name) for name in list_names(self.spark, self.folder) if name.isdigit()), default=default)
-
-    def reach(self, number: int) -> None:
-        write_text(self.spark, f"{self.folder}/{number}")
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType | str, max_files: int | None) -> DataFrame:
+    """The Parquet files that land in a folder, at most ``max_files`` to a batch."""
+    reader = spark.readStream.schema(schema)
+    return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(folder)
 
 
 class StreamJob(ABC):
@@ -39,6 +29,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def source(self, landing: str, max_files: int | None) -> DataFrame:
+        return file_stream(self.spark, landing, self.source_schema, max_files)
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Where the stream's rows go."""
@@ -49,10 +42,7 @@ class StreamJob(ABC):
 
     def start(self, landing: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as "10 minutes", or else work off what is there and stop."""
-        reader = self.spark.readStream.schema(self.source_schema)
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = self.writer(reader.parquet(landing)).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.writer(self.source(landing, max_files)).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, landing: str) -> None:

@@ -11,9 +11,9 @@ from cohortscore.operators.log_features import ENGAGEMENT_EVENTS, engagement_cou
 from cohortscore.operators.ordering import latest_per_key
 from cohortscore.schema import APP_EVENTS_SCHEMA, USER_ID, USER_PROFILES_SCHEMA
 from cohortscore.sources.partitioned import PartitionedTable
-from cohortscore.sources.storage import write_parquet
-from cohortscore.streaming.base import MicroBatchJob, Progress
-from cohortscore.streaming.ledger import Ledger
+from cohortscore.sources.storage import Progress, checkpoint, write_parquet
+from cohortscore.streaming.base import MicroBatchJob
+from cohortscore.streaming.ledger import Ledger, Totals
 
 ACTIVITY_DATE = "activity_date"
 MAX_EVENT_DELAY = timedelta(hours=72)
@@ -41,17 +41,18 @@ class EngagementStream(MicroBatchJob):
         self.too_late_path = f"{folder}/too_late"
         user_day = f"{USER_ID} bigint, {ACTIVITY_DATE} date"
         ledger_schema = f"{user_day}, event_id bigint, event_type string"
-        count_schema = ", ".join([user_day, *(f"{name} bigint" for name in ENGAGEMENT_EVENTS)])
-        self.ledger = Ledger(spark, f"{folder}/ledger", ledger_schema, ACTIVITY_DATE)
-        self.counts = PartitionedTable(spark, f"{folder}/counts", count_schema, ACTIVITY_DATE)
+        sums = ", ".join(f"{name} bigint" for name in ENGAGEMENT_EVENTS)
+        self.ledger = Ledger(spark, f"{folder}/ledger", ledger_schema, ACTIVITY_DATE, ["event_id"])
+        self.counts = Totals(spark, f"{folder}/counts", user_day, sums, ACTIVITY_DATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.where(is_engagement())
         too_late = F.coalesce(F.col("received_at") > F.col("event_at") + F.lit(self.max_delay), F.lit(False))
         write_parquet(events.where(too_late), f"{self.too_late_path}/batch={batch_id}")
 
-        days = self.ledger.append(events.where(~too_late).withColumn(ACTIVITY_DATE, F.col("event_at").cast("date")))
-        self.counts.replace(self.ledger.read(days).distinct().groupBy(USER_ID, ACTIVITY_DATE).agg(*engagement_counts()))
+        timely = events.where(~too_late).withColumn(ACTIVITY_DATE, F.col("event_at").cast("date"))
+        new, days = self.ledger.admit(timely, batch_id)
+        self.counts.add(new.groupBy(USER_ID, ACTIVITY_DATE).agg(*engagement_counts()), days, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -60,53 +61,40 @@ class EngagementStream(MicroBatchJob):
 class CurrentProfileStream(MicroBatchJob):
     """The newest profile version of each user, with its campaign's source and group.
 
-    The stored table is split into ``buckets`` by user; keep their number for the life of the table.
-    Even a small batch touches every bucket, so batches wait beside the table until they add up to
-    ``merge_share`` of its rows and are then upserted together. The work thus follows the size of
-    the batches and not that of the table. ``result`` always includes the waiting batches.
+    Every batch is upserted, which rewrites the buckets that hold its users. The number of buckets
+    doubles as the table grows, so that each holds at most about ``bucket_rows`` users.
     """
 
     source_schema = USER_PROFILES_SCHEMA
 
-    def __init__(
-        self, spark: SparkSession, folder: str, campaigns: DataFrame, buckets: int = 16, merge_share: float = 0.1
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, campaigns: DataFrame, bucket_rows: int = 250_000) -> None:
         super().__init__(spark, folder)
         self.campaigns = campaigns
-        self.buckets = buckets
-        self.merge_share = merge_share
+        self.bucket_rows = bucket_rows
         self.profiles = PartitionedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, USER_BUCKET)
-        self._received = Progress(spark, f"{folder}/received_through")
-        self._merged = Progress(spark, f"{folder}/merged_through")
+        self._buckets = Progress(spark, f"{folder}/buckets")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self._received.latest(default=-1):
-            newest = _newest_versions(batch).withColumns(
-                {
-                    "has_push_enabled": F.col("has_push_enabled").cast("int"),
-                    USER_BUCKET: F.pmod(F.xxhash64(USER_ID), F.lit(self.buckets)).cast("int"),
-                }
-            )
-            write_parquet(with_campaign(newest, self.campaigns), self._batch_path(batch_id))
-            self._received.reach(batch_id)
-        waiting = self._waiting()
-        if waiting is not None and waiting.count() >= self.merge_share * self.profiles.read().count():
-            self.profiles.upsert(waiting, [USER_ID], ["updated_at"])
-            self._merged.reach(batch_id)
+        newest = with_campaign(latest_per_key(batch, [USER_ID], ["updated_at"]), self.campaigns)
+        versions = checkpoint(newest.withColumn("has_push_enabled", F.col("has_push_enabled").cast("int")))
+        self.profiles.upsert(_in_buckets(versions, self._make_room(versions.count())), [USER_ID], ["updated_at"])
 
     def result(self) -> DataFrame:
-        stored, waiting = self.profiles.read(), self._waiting()
-        return (stored if waiting is None else _newest_versions(stored.unionByName(waiting))).drop(USER_BUCKET)
-
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.folder}/batches/{batch_id}"
-
-    def _waiting(self) -> DataFrame | None:
-        batch_ids = range(self._merged.latest(default=-1) + 1, self._received.latest(default=-1) + 1)
-        if not batch_ids:
-            return None
-        return self.spark.read.schema(_PROFILE_SCHEMA).parquet(*map(self._batch_path, batch_ids))
-
-
-def _newest_versions(profiles: DataFrame) -> DataFrame:
-    return latest_per_key(profiles, [USER_ID], ["updated_at"])
+        return self.profiles.read().drop(USER_BUCKET)
+
+    def _make_room(self, arriving: int) -> int:
+        """Split the buckets if they would overflow, and return their number. The first stands for all in size."""
+        self.profiles.recover()
+        noted = self._buckets.latest(default=1)
+        # A split that was cut short has written more buckets than are noted.
+        buckets = max([noted, *(1 << int(number).bit_length() for number in self.profiles.partitions())])
+        users = self.profiles.read([0]).count() * buckets + arriving
+        needed = max(buckets, 1 << (users // self.bucket_rows).bit_length())
+        if needed > buckets:
+            self.profiles.rewrite(_in_buckets(self.profiles.read(), needed))
+        self._buckets.reach(needed)
+        return needed
+
+
+def _in_buckets(profiles: DataFrame, buckets: int) -> DataFrame:
+    return profiles.withColumn(USER_BUCKET, F.pmod(F.xxhash64(USER_ID), F.lit(buckets)).cast("int"))

@@ -1,38 +1,87 @@
-"""A streaming job's memory of what has arrived."""
+"""A streaming job's memory: which rows have arrived, and what they add up to."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortscore.functions.days import days_in, is_one_of_days, monday_of
-from cohortscore.session import run_together
+from cohortscore.operators.joins import prefiltered
 from cohortscore.sources.partitioned import PartitionedTable
+from cohortscore.sources.storage import checkpoint
+
+BATCH = "batch_id"
+COMPACT_EVERY = 16
 
 _WEEK = "week"
 
 
 class Ledger:
-    """An append-only table of dated rows, from which any day can be worked out again.
+    """An append-only table of distinct dated rows, each with the batch that brought it.
 
-    A repeated batch is appended twice, so readers must ignore copies. Copies share their day, so
-    they always meet. Rows are filed by week, which keeps the files few without a shuffle, and are
-    sorted by day inside a file, so that a reader skips the days it does not need.
+    Rows that agree on ``key`` are copies. Rows are filed by week and sorted by day inside a file, so
+    that a reader skips the days it does not need. Now and then a week's small files are merged;
+    nothing ever expires. A repeated batch is appended twice, so readers must ignore copies.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str) -> None:
-        self._table = PartitionedTable(spark, path, f"{schema}, {_WEEK} date", _WEEK)
+    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str, key: Sequence[str]) -> None:
+        self._table = PartitionedTable(spark, path, f"{schema}, {BATCH} bigint, {_WEEK} date", _WEEK, [day_column])
+        self._columns = T.StructType.fromDDL(schema).names
         self._day = day_column
+        self._key = list(key)
+
+    def admit(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, set[date]]:
+        """Record and return the rows that no earlier batch brought, and the days of the batch."""
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            self._table.compact()
+        days, new = days_in(rows, self._day), rows.select(*self._columns).distinct()
+        if self._table.partitions(among={monday_of(day) for day in days}):
+            earlier = self.read(days, new.select(*self._key)).where(F.col(BATCH) < batch_id)
+            new = new.join(earlier, self._key, "left_anti")
+        new = checkpoint(new.withColumn(BATCH, F.lit(batch_id).cast("long")))
+        self._table.append(new.withColumn(_WEEK, F.trunc(self._day, "week")))
+        return new, days
+
+    def read(self, days: Collection[date], matching: DataFrame | None = None) -> DataFrame:
+        """The rows of ``days``. If ``matching`` is small, the scan drops those that agree with none of it."""
+        rows = self._table.read({monday_of(day) for day in days}).where(is_one_of_days(self._day, days)).drop(_WEEK)
+        return rows if matching is None else prefiltered([rows], matching)[0]
+
+
+class Totals:
+    """A stored table of sums per key, partitioned by day, to which each batch adds its own sums once.
+
+    A day remembers the last batch that changed it, which makes a repeated batch harmless. A key
+    whose sums all return to zero loses its row. ``derived`` columns are recomputed from the sums.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: str,
+        sums: str,
+        day_column: str,
+        derived: Mapping[str, Column] | None = None,
+    ) -> None:
+        self._derived = dict(derived or {})
+        schema = ", ".join([keys, sums, *(f"{name} double" for name in self._derived), f"{BATCH} bigint"])
+        self._table = PartitionedTable(spark, path, schema, day_column)
+        self._keys, self._sums = T.StructType.fromDDL(keys).names, T.StructType.fromDDL(sums).names
 
-    def append(self, rows: DataFrame) -> set[date]:
-        """Record ``rows`` and return their days."""
-        filed = rows.withColumn(_WEEK, F.trunc(self._day, "week")).sortWithinPartitions(_WEEK, self._day)
-        steps = [lambda: days_in(rows, self._day), lambda: self._table.append(filed)]
-        return run_together(self._table.spark, steps)[0]
+    def add(self, changes: DataFrame, days: Collection[date], batch_id: int) -> None:
+        """Add ``changes``, which has the key and sum columns and lies within ``days``."""
+        self._table.recover()
+        stored = self._table.read(days)
+        if not days or not stored.where(F.col(BATCH) >= batch_id).isEmpty():
+            return
+        both = stored.drop(BATCH, *self._derived).unionByName(changes)
+        totals = both.groupBy(*self._keys).agg(*(F.sum(n).alias(n) for n in self._sums), F.lit(batch_id).alias(BATCH))
+        self._table.rewrite(totals.where(" or ".join(f"{name} != 0" for name in self._sums)).withColumns(self._derived))
 
-    def read(self, days: Collection[date]) -> DataFrame:
-        weeks = self._table.read({monday_of(day) for day in days})
-        return weeks.where(is_one_of_days(self._day, days)).drop(_WEEK)
+    def read(self) -> DataFrame:
+        return self._table.read().drop(BATCH)

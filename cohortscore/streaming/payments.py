@@ -14,15 +14,15 @@ from cohortscore.functions.values import flag, or_zero
 from cohortscore.operators.cohorts import (
     DEFAULT_HORIZON,
     NEXT_PAYMENT,
-    cohort_members,
     payments,
     pays_again_within,
     with_next_payment,
 )
-from cohortscore.schema import COHORT_DATE, COHORT_KEY, RECHARGES_SCHEMA, TARGET
+from cohortscore.schema import COHORT_DATE, COHORT_KEY, RECHARGES_SCHEMA, TARGET, USER_ID
 from cohortscore.sources.partitioned import PartitionedTable
-from cohortscore.streaming.base import MicroBatchJob, Progress
-from cohortscore.streaming.ledger import Ledger
+from cohortscore.sources.storage import Progress, checkpoint
+from cohortscore.streaming.base import MicroBatchJob
+from cohortscore.streaming.ledger import Ledger, Totals
 
 _MEMBER_SCHEMA = "user_id bigint, cohort_recharge_date date"
 
@@ -30,8 +30,7 @@ _MEMBER_SCHEMA = "user_id bigint, cohort_recharge_date date"
 class DailyCohortStream(MicroBatchJob):
     """Every day's cohort, with each member's number and sum of payments on that day.
 
-    Payments are appended to a ledger, and the touched days are summed up from it again. Copies of
-    a payment share its day, so they meet there whichever batch they came in.
+    A ledger of payment ids weeds out copies, and only a batch's new payments are added to the totals.
     """
 
     source_schema = RECHARGES_SCHEMA
@@ -39,26 +38,24 @@ class DailyCohortStream(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         ledger_schema = f"{_MEMBER_SCHEMA}, recharge_id bigint, amount decimal(12,2)"
-        cohort_schema = f"{_MEMBER_SCHEMA}, recharge_count_on_day bigint, recharge_amount_on_day double"
-        self.ledger = Ledger(spark, f"{folder}/ledger", ledger_schema, COHORT_DATE)
-        self.cohorts = PartitionedTable(spark, f"{folder}/cohorts", cohort_schema, COHORT_DATE)
+        sums = "recharge_count_on_day bigint, exact_amount decimal(28,2)"
+        amount = {"recharge_amount_on_day": F.col("exact_amount").cast("double")}
+        self.ledger = Ledger(spark, f"{folder}/ledger", ledger_schema, COHORT_DATE, ["recharge_id"])
+        self.cohorts = Totals(spark, f"{folder}/cohorts", _MEMBER_SCHEMA, sums, COHORT_DATE, amount)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.ledger.append(payments(batch))
-        totals = [
-            F.count("*").alias("recharge_count_on_day"),
-            or_zero(F.sum("amount")).cast("double").alias("recharge_amount_on_day"),
-        ]
-        self.cohorts.replace(self.ledger.read(days).distinct().groupBy(*COHORT_KEY).agg(*totals))
+        new, days = self.ledger.admit(payments(batch), batch_id)
+        sums = F.count("*").alias("recharge_count_on_day"), or_zero(F.sum("amount")).alias("exact_amount")
+        self.cohorts.add(new.groupBy(*COHORT_KEY).agg(*sums), days, batch_id)
 
     def result(self) -> DataFrame:
-        return self.cohorts.read()
+        return self.cohorts.read().drop("exact_amount")
 
 
 class RepeatLabelStream(MicroBatchJob):
     """The label and the next payment day of every cohort row whose target window has closed.
 
-    A payment can change its own day and the ``horizon`` days before, so those are relabelled.
+    A user's first payment of a day changes that user's labels from ``horizon`` days before, and no others.
     Windows close as of ``observed_through``; without it, as of yesterday at the time of each batch.
     """
 
@@ -71,32 +68,37 @@ class RepeatLabelStream(MicroBatchJob):
         self.observed_through = observed_through
         self.horizon = horizon
         label_schema = f"{_MEMBER_SCHEMA}, {TARGET} int, {NEXT_PAYMENT} date"
-        self.ledger = Ledger(spark, f"{folder}/ledger", _MEMBER_SCHEMA, COHORT_DATE)
+        self.ledger = Ledger(spark, f"{folder}/ledger", _MEMBER_SCHEMA, COHORT_DATE, COHORT_KEY)
         self.labels = PartitionedTable(spark, f"{folder}/labels", label_schema, COHORT_DATE)
         self._labelled = Progress(spark, f"{folder}/labelled_through")
 
     def start(self, landing: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         # Windows may have closed while the job was stopped, even if no file has landed since.
-        self._relabel(())
+        self._close_windows()
         return super().start(landing, every, max_files)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._relabel(days_around(self.ledger.append(cohort_members(batch)), before=self.horizon))
+        new, days = self.ledger.admit(payments(batch), batch_id)
+        last_closed = self._close_windows()
+        if changed := {day for day in days_around(days, before=self.horizon) if day <= last_closed}:
+            self.labels.upsert(checkpoint(self._labels(changed, new.select(USER_ID))), COHORT_KEY)
 
     def result(self) -> DataFrame:
         return self.labels.read()
 
-    def _relabel(self, changed_days: Collection[date]) -> None:
-        """Label the closed days among ``changed_days``, and the days that have closed since the last time."""
+    def _close_windows(self) -> date:
+        """Label the days that have closed since the last time, and return the last closed day."""
         observed_through = self.observed_through or date.today() - timedelta(days=1)
         last_closed = observed_through - timedelta(days=self.horizon)
         days_behind = last_closed.toordinal() - self._labelled.latest(default=last_closed.toordinal())
-        newly_closed = {last_closed - timedelta(days=back) for back in range(days_behind)}
-
-        days = {day for day in changed_days if day <= last_closed} | newly_closed
-        if days:
-            members = with_next_payment(self.ledger.read(days_around(days, after=self.horizon)).distinct())
-            repeats = pays_again_within(self.horizon)
-            labels = members.withColumns({TARGET: flag(repeats), NEXT_PAYMENT: F.when(repeats, F.col(NEXT_PAYMENT))})
-            self.labels.replace(labels.where(is_one_of_days(COHORT_DATE, days)))
+        if days_behind > 0:
+            self.labels.recover()
+            self.labels.replace(self._labels(days_around([last_closed], before=days_behind - 1)))
         self._labelled.reach(last_closed.toordinal())
+        return last_closed
+
+    def _labels(self, days: Collection[date], users: DataFrame | None = None) -> DataFrame:
+        paid = self.ledger.read(days_around(days, after=self.horizon), users)
+        members, repeats = with_next_payment(paid.select(*COHORT_KEY).distinct()), pays_again_within(self.horizon)
+        labels = members.withColumns({TARGET: flag(repeats), NEXT_PAYMENT: F.when(repeats, F.col(NEXT_PAYMENT))})
+        return labels.where(is_one_of_days(COHORT_DATE, days))

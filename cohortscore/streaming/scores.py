@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortscore.functions.scores import DEFAULT_BANDS, ScoreBands
 from cohortscore.model.propensity import PropensityModel
-from cohortscore.operators.score_feed import current_scores, is_valid_delivery
+from cohortscore.operators.score_feed import SCORE_KEY, SCORE_VERSION, is_valid_delivery
 from cohortscore.operators.selection import scored_projection
 from cohortscore.schema import (
     BUCKET,
@@ -21,16 +21,18 @@ from cohortscore.schema import (
     UNLABELLED_COHORT_SCHEMA,
     ColumnRoles,
 )
-from cohortscore.sources.partitioned import PartitionedTable
 from cohortscore.streaming.base import MicroBatchJob, StreamJob
-from cohortscore.streaming.ledger import Ledger
+from cohortscore.streaming.ledger import BATCH, Ledger, Totals
+
+_EXACT = "decimal(38,24)"
 
 
 class BucketVolumeStream(MicroBatchJob):
     """How many users each model currently has in each score band of each cohort day.
 
-    A touched day is counted again from its deliveries, so a user who is scored anew leaves the
-    old band, and a band that is emptied loses its row.
+    Only the users that a batch scores are looked at. Each leaves the band of their previous score
+    and enters that of their current one, and a band that is emptied loses its row. Scores are summed
+    as decimals, so that taking one out again leaves no rounding error behind.
     """
 
     source_schema = SCORE_FEED_SCHEMA
@@ -38,19 +40,24 @@ class BucketVolumeStream(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, bands: ScoreBands = DEFAULT_BANDS) -> None:
         super().__init__(spark, folder)
         self.bands = bands
-        schema = f"{MODEL_NAME} string, {COHORT_DATE} date, {BUCKET} string, users bigint, avg_score double"
-        self.ledger = Ledger(spark, f"{folder}/ledger", SCORE_FEED_SCHEMA, COHORT_DATE)
-        self.volumes = PartitionedTable(spark, f"{folder}/volumes", schema, COHORT_DATE)
+        keys, sums = f"{MODEL_NAME} string, {COHORT_DATE} date, {BUCKET} string", f"users bigint, score_sum {_EXACT}"
+        mean = {"avg_score": F.try_divide(F.col("score_sum").cast("double"), "users")}
+        self.ledger = Ledger(spark, f"{folder}/ledger", SCORE_FEED_SCHEMA, COHORT_DATE, ["score_id"])
+        self.volumes = Totals(spark, f"{folder}/volumes", keys, sums, COHORT_DATE, mean)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.ledger.append(batch.where(is_valid_delivery()))
-        banded = current_scores(self.ledger.read(days)).groupBy(
-            MODEL_NAME, COHORT_DATE, self.bands.label(SCORE).alias(BUCKET)
-        )
-        self.volumes.replace(banded.agg(F.count("*").alias("users"), F.avg(SCORE).alias("avg_score")))
+        new, days = self.ledger.admit(batch.where(is_valid_delivery()), batch_id)
+        version = F.struct(*SCORE_VERSION, SCORE)
+        previous, current = F.max(F.when(F.col(BATCH) < batch_id, version))[SCORE], F.max(version)[SCORE]
+        deliveries = self.ledger.read(days, new.select(*SCORE_KEY)).groupBy(*SCORE_KEY)
+        moves = deliveries.agg(F.create_map(F.lit(-1), previous, F.lit(1), current).alias("moves"))
+        signed = moves.select(MODEL_NAME, COHORT_DATE, F.explode("moves").alias("sign", SCORE)).dropna(subset=SCORE)
+        sums = F.sum("sign").alias("users"), F.sum((F.col("sign") * F.col(SCORE)).cast(_EXACT)).alias("score_sum")
+        changes = signed.groupBy(MODEL_NAME, COHORT_DATE, self.bands.label(SCORE).alias(BUCKET)).agg(*sums)
+        self.volumes.add(changes, days, batch_id)
 
     def result(self) -> DataFrame:
-        return self.volumes.read()
+        return self.volumes.read().drop("score_sum")
 
 
 class ScoringStream(StreamJob):
