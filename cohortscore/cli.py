@@ -5,26 +5,31 @@ from __future__ import annotations
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from inspect import signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortscore.functions.values import column
 from cohortscore.model.explanations import explain_scores
-from cohortscore.model.learners import PRODUCTION_TREES, QUICK_TREES
+from cohortscore.model.learners import PRODUCTION_TREES, QUICK_TREES, BoostedTrees
 from cohortscore.model.propensity import load_encoding
 from cohortscore.operators.cohorts import DEFAULT_HORIZON, HORIZONS
-from cohortscore.operators.splitting import stratified_split
-from cohortscore.plans import from_logs, intake, publishing, scoring, training, tuning
+from cohortscore.operators.splitting import DEFAULT_SEED, stratified_split
+from cohortscore.plans import from_deliveries, from_logs, intake, offers, publishing, scoring, training, tuning
+from cohortscore.plans.experiments import Experiment
 from cohortscore.plans.merges import CurrentScores, LabelStore
+from cohortscore.plans.promotion import ModelStore
 from cohortscore.plans.settings import DEFAULT_TOP_PERCENT
 from cohortscore.queries import catalog
-from cohortscore.schema import COHORT_DATE, USER_ID, ColumnRoles
+from cohortscore.schema import COHORT_DATE, TARGET, USER_ID, ColumnRoles, FeatureSet
 from cohortscore.session import build_session
 from cohortscore.sources.cohort_files import read_cohort
 from cohortscore.sources.deliveries import read_delivery_lines
 from cohortscore.sources.storage import checkpoint, write_parquet
-from cohortscore.sources.tables import RawLogs
+from cohortscore.sources.tables import RawLogs, load_table
+from cohortscore.streaming.attribution import ContactAttributionStream
 from cohortscore.streaming.features import CurrentProfileStream, EngagementStream
 from cohortscore.streaming.payments import DailyCohortStream, RepeatLabelStream
 from cohortscore.streaming.scores import BucketVolumeStream, ScoringStream
@@ -39,8 +44,12 @@ SIMPLE_STREAMS = {
     "labels": RepeatLabelStream,
     "engagement": EngagementStream,
     "volumes": BucketVolumeStream,
+    "credits": ContactAttributionStream,
 }
 
+# The days that some of the ready-made analyses take.
+QUERY_DAYS = ("training_day", "scoring_day", "observed_through")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -54,25 +63,33 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
 def _tune(spark: SparkSession, options: Namespace) -> None:
     """Search tree depth and learning rate on a training cohort, and save the best model."""
-    tuning.tune_trees(stratified_split(checkpoint(read_cohort(spark, options.input))), options.model).show()
+    split = stratified_split(checkpoint(_input(spark, options)), roles=_roles(options))
+    tuning.tune_trees(split, options.model, base=_trees(options), roles=_roles(options)).show()
+
+
+def _retrain(spark: SparkSession, options: Namespace) -> None:
+    """Fit a model for each new week, log the run, and promote the model if it beats the serving one."""
+    store = ModelStore(spark, options.store)
+    store.retrain(_input(spark, options), _trees(options), options.horizon, _roles(options))
+    print(store.serving_path())
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Score a cohort with a saved model and write it best first."""
-    scoring.score_cohort(spark, options.model, options.input, options.output, _roles(options))
+    scoring.score_cohort(spark, options.model, options.input, options.output, _roles(options), options.multiline)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Score every cohort day that has no finished output folder yet."""
     paths = options.model, options.input, options.output
-    print(f"Scored {len(scoring.score_waiting_days(spark, *paths, options.max_days, _roles(options)))} days")
+    days = scoring.score_waiting_days(spark, *paths, options.max_days, _roles(options), options.multiline)
+    print(f"Scored {len(days)} days")
 
 
 def _explain(spark: SparkSession, options: Namespace) -> None:
     """Write each row's score with the contribution of every feature, as Parquet."""
-    roles = _roles(options)
-    cohort = read_cohort(spark, options.input, load_encoding(spark, options.model).features, roles)
-    write_parquet(explain_scores(spark, options.model, cohort, roles), options.output)
+    cohort = _input(spark, options, load_encoding(spark, options.model).features)
+    write_parquet(explain_scores(spark, options.model, cohort, _roles(options)), options.output)
 
 
 def _cohort(spark: SparkSession, options: Namespace) -> None:
@@ -80,16 +97,42 @@ def _cohort(spark: SparkSession, options: Namespace) -> None:
     logs = RawLogs.load(spark, options.logs)
     if options.horizon is None:
         from_logs.write_prediction_file(logs, options.day, options.output)
+    elif options.observed_through is None:
+        raise SystemExit("a cohort with a target needs --observed-through, the last complete day of the logs")
     else:
-        from_logs.write_training_file(logs, options.day, options.output, options.horizon)
+        from_logs.write_training_file(logs, options.day, options.observed_through, options.output, options.horizon)
 
 
 def _audience(spark: SparkSession, options: Namespace) -> None:
     """Train on one day of the raw logs, score a later day and export its audiences."""
     logs, days = RawLogs.load(spark, options.logs), (options.training_day, options.scoring_day)
     learner = QUICK_TREES if options.quick else PRODUCTION_TREES
-    paths = from_logs.build_audience(logs, *days, options.output, options.horizon, options.top_percent, learner)
-    print(*paths.values(), sep="\n")
+    settings = options.horizon, options.top_percent, learner, options.observed_through
+    print(*from_logs.build_audience(logs, *days, options.output, *settings).values(), sep="\n")
+
+
+def _deliveries(spark: SparkSession, options: Namespace) -> None:
+    """From a folder of delivered CSV files to one ranked audience per prediction file."""
+    settings = options.top_percent, _trees(options), _roles(options)
+    from_deliveries.audiences_from_deliveries(read_delivery_lines(spark, options.input), options.output, *settings)
+
+
+def _experiment(spark: SparkSession, options: Namespace) -> None:
+    """Choose each new day's audience and control group from a Parquet feed of scores."""
+    settings = options.model_name, options.top_percent, options.horizon, options.control_share, options.seed
+    Experiment(spark, options.store, *settings).plan(spark.read.parquet(options.input))
+
+
+def _uplift(spark: SparkSession, options: Namespace) -> None:
+    """Report what past campaigns added, measured against their control groups."""
+    logs = (load_table(spark, options.logs, name) for name in ("campaign_contacts", "recharges"))
+    offers.report_uplift(*logs, options.output, options.observed_through, options.horizon).show(SHOWN_ROWS)
+
+
+def _offers(spark: SparkSession, options: Namespace) -> None:
+    """Learn each offer's effect from past campaigns, and list the users of one day that it is best for."""
+    logs, contacts = RawLogs.load(spark, options.logs), load_table(spark, options.logs, "campaign_contacts")
+    offers.choose_offers(logs, contacts, options.day, options.output, options.horizon)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -99,16 +142,16 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _clean(spark: SparkSession, options: Namespace) -> None:
     """Keep one sound row per user and day, quarantine the rest and show the violations per day."""
-    roles = _roles(options)
-    cohort = read_cohort(spark, options.input, roles=roles)
+    roles, cohort = _roles(options), _input(spark, options)
+    if roles.target not in cohort.columns:
+        print(f"There is no column {roles.target}, so no target is checked")
     summary = intake.clean_cohort(cohort, options.output, options.quarantine, roles)
     summary.orderBy(column(roles.cohort_date).desc()).show(SHOWN_ROWS)
 
 
 def _waves(spark: SparkSession, options: Namespace) -> None:
     """Export each day of a scored cohort as a first and a second campaign wave."""
-    roles = _roles(options)
-    publishing.export_campaign_waves(read_cohort(spark, options.input, roles=roles), options.output, roles=roles)
+    publishing.export_campaign_waves(_input(spark, options), options.output, roles=_roles(options))
 
 
 def _merge_scores(spark: SparkSession, options: Namespace) -> None:
@@ -141,13 +184,17 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Publish the analysis report of a table that is already scored."""
-    builders = publishing.report_builders(read_cohort(spark, options.input), options.model_name)
+    builders = publishing.report_builders(_input(spark, options), options.model_name, roles=_roles(options))
     publishing.publish_report(spark, builders, options.output, options.format)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made analysis of the standard tables, and show it or write it as Parquet."""
-    result = catalog()[options.name](spark, options.data)
+    analysis = catalog()[options.name]
+    days = {name: day for name in QUERY_DAYS if (day := getattr(options, name))}
+    if unused := days.keys() - signature(analysis).parameters:
+        raise SystemExit(f"{options.name} takes no {_flag(min(unused))}")
+    result = analysis(spark, options.data, **days)
     if options.output:
         write_parquet(result, options.output)
     else:
@@ -155,53 +202,86 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _roles(options: Namespace) -> ColumnRoles:
-    return ColumnRoles(options.id_column, options.date_column)
+    return ColumnRoles(options.id_column, options.date_column, options.target_column)
+
+
+def _input(spark: SparkSession, options: Namespace, features: FeatureSet | None = None) -> DataFrame:
+    return read_cohort(spark, options.input, features, _roles(options), options.multiline)
+
+
+def _trees(options: Namespace) -> BoostedTrees:
+    return replace(PRODUCTION_TREES, trees=options.trees)
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortscore", description="Repeat-payment propensity scoring on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(job: Job, *paths: str, renamable_keys: bool = False) -> argparse.ArgumentParser:
+    # The options that several jobs share.
+    shared = {
+        "id_column": {"default": USER_ID},
+        "date_column": {"default": COHORT_DATE},
+        "target_column": {"default": TARGET},
+        "multiline": {"action": "store_true", "help": "allow line breaks inside quoted CSV values"},
+        "trees": {"type": int, "default": PRODUCTION_TREES.trees},
+        "horizon": {"type": int, "choices": HORIZONS, "default": DEFAULT_HORIZON},
+        "top_percent": {"type": float, "default": DEFAULT_TOP_PERCENT},
+        "observed_through": {"type": date.fromisoformat, "help": "the last complete day of the logs"},
+    }
+    roles = "id_column", "date_column", "target_column"
+    cohort_file = *roles, "multiline"
+
+    def command(job: Job, *paths: str, takes: Sequence[str] = (), days: Sequence[str] = ()) -> argparse.ArgumentParser:
         name = job.__name__.lstrip("_").replace("_", "-")
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
         for path in paths:
-            options.add_argument(f"--{path}", required=True, metavar="PATH")
-        if renamable_keys:
-            options.add_argument("--id-column", default=USER_ID)
-            options.add_argument("--date-column", default=COHORT_DATE)
+            options.add_argument(_flag(path), required=True, metavar="PATH")
+        for day in days:
+            options.add_argument(_flag(day), required=True, type=date.fromisoformat)
+        for option in takes:
+            options.add_argument(_flag(option), **shared[option])
         return options
 
     command(_train, "config")
-    command(_tune, "input", "model")
-    command(_score, "model", "input", "output", renamable_keys=True)
-    command(_explain, "model", "input", "output", renamable_keys=True)
+    command(_tune, "input", "model", takes=[*cohort_file, "trees"])
+    command(_retrain, "input", "store", takes=[*cohort_file, "trees", "horizon"])
+    command(_score, "model", "input", "output", takes=cohort_file)
+    command(_explain, "model", "input", "output", takes=cohort_file)
 
-    backfill = command(_backfill, "model", "input", "output", renamable_keys=True)
+    backfill = command(_backfill, "model", "input", "output", takes=cohort_file)
     backfill.add_argument("--max-days", type=int, help="leave further days to a later run")
 
-    cohort = command(_cohort, "logs", "output")
-    cohort.add_argument("--day", type=date.fromisoformat, required=True)
+    cohort = command(_cohort, "logs", "output", takes=["observed_through"], days=["day"])
     cohort.add_argument("--horizon", type=int, choices=HORIZONS)
 
-    audience = command(_audience, "logs", "output")
-    audience.add_argument("--training-day", type=date.fromisoformat, required=True)
-    audience.add_argument("--scoring-day", type=date.fromisoformat, required=True)
-    audience.add_argument("--horizon", type=int, choices=HORIZONS, default=DEFAULT_HORIZON)
-    audience.add_argument("--top-percent", type=float, default=DEFAULT_TOP_PERCENT)
+    both_days = "training_day", "scoring_day"
+    audience = command(
+        _audience, "logs", "output", takes=["horizon", "top_percent", "observed_through"], days=both_days
+    )
     audience.add_argument("--quick", action="store_true", help="fit a small model instead of the production one")
 
     command(_load, "input", "output", "quarantine")
-    command(_clean, "input", "output", "quarantine", renamable_keys=True)
-    command(_waves, "input", "output", renamable_keys=True)
+    command(_deliveries, "input", "output", takes=[*roles, "top_percent", "trees"])
+    command(_clean, "input", "output", "quarantine", takes=cohort_file)
+    command(_waves, "input", "output", takes=cohort_file)
+
+    experiment = command(_experiment, "input", "store", takes=["top_percent", "horizon"])
+    experiment.add_argument("--model-name", required=True)
+    experiment.add_argument("--control-share", type=float, default=Experiment.control_share)
+    experiment.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+    command(_uplift, "logs", "output", takes=["horizon"], days=["observed_through"])
+    command(_offers, "logs", "output", takes=["horizon"], days=["day"])
 
     merge_scores = command(_merge_scores, "input", "store")
     merge_scores.add_argument("--batch-name", required=True, help="the name of the batch's quarantine folder")
 
-    refresh_labels = command(_refresh_labels, "input", "store")
-    refresh_labels.add_argument("--observed-through", type=date.fromisoformat, required=True)
-    refresh_labels.add_argument("--horizon", type=int, choices=HORIZONS, default=DEFAULT_HORIZON)
+    command(_refresh_labels, "input", "store", takes=["horizon"], days=["observed_through"])
 
     follow = command(_follow, "landing", "store")
     follow.add_argument("table", choices=[*SIMPLE_STREAMS, "profiles", "scores"])
@@ -210,7 +290,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--campaigns", metavar="PATH", help="the campaigns table, for profiles")
     follow.add_argument("--model", metavar="PATH", help="the saved model, for scores")
 
-    report = command(_report, "input", "output")
+    report = command(_report, "input", "output", takes=cohort_file)
     report.add_argument("--model-name", default="stored")
     report.add_argument("--format", choices=publishing.REPORT_WRITERS, default="parquet")
 
@@ -218,6 +298,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalog(), metavar="NAME")
     query.add_argument("--output", metavar="PATH")
     query.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows to show without --output")
+    for day in QUERY_DAYS:
+        query.add_argument(_flag(day), type=date.fromisoformat, help="for the analyses that depend on this day")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {analysis.__doc__}" for name, analysis in catalog().items())
     return parser

@@ -7,7 +7,7 @@ busiest account brings at most one row per calendar day into a task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,9 +41,21 @@ def select_cohort(recharges: DataFrame, day: date) -> DataFrame:
     return cohort_members(recharges, day, day)
 
 
-def logs_reach(recharges: DataFrame, day: date) -> bool:
-    """Whether the payment log goes on at least until ``day``."""
-    return not recharges.where(dated_between("paid_at", first_day=day)).isEmpty()
+def require_horizon(horizon: int) -> None:
+    if horizon not in HORIZONS:
+        raise ValueError(f"the horizon must be one of {HORIZONS} days, not {horizon}")
+
+
+def require_closed_window(recharges: DataFrame, day: date, horizon: int, observed_through: date) -> None:
+    """Refuse a target window that ends after ``observed_through``, the last complete day of the log.
+
+    As a guard against a log that was cut short, it must also show a payment between the end of the
+    window and that day, or on that day if the window ends with it.
+    """
+    window_end = day + timedelta(days=horizon)
+    proof_from = min(window_end + timedelta(days=1), observed_through)
+    if window_end > observed_through or payments(recharges, proof_from, observed_through).isEmpty():
+        raise ValueError(f"the target window of {day} runs to {window_end}, past the end of the payment log")
 
 
 def with_next_payment(members: DataFrame) -> DataFrame:

@@ -83,6 +83,11 @@ def engagement_features(recharges: DataFrame, app_events: DataFrame, days: Cohor
     return _cohort_rows([_membership_group(recharges, days), _engagement_group(app_events, days)], days)
 
 
+def activity_features(recharges: DataFrame, app_events: DataFrame, days: CohortDays = ALL_DAYS) -> DataFrame:
+    """``recharge_features`` and ``engagement_features`` together."""
+    return _cohort_rows([_payment_group(recharges, days), _engagement_group(app_events, days)], days)
+
+
 def consultation_features(recharges: DataFrame, consultations: DataFrame, days: CohortDays = ALL_DAYS) -> DataFrame:
     """Recent calls and paid minutes, mean rating so far and the free-call flag of each cohort row."""
     return _cohort_rows([_membership_group(recharges, days), _consultation_group(consultations, days)], days)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortscore.model.learners import PRODUCTION_TREES, Learner
 from cohortscore.model.propensity import TrainingSet, train_model
-from cohortscore.operators.cohorts import DEFAULT_HORIZON, HORIZONS, label_name, logs_reach
+from cohortscore.operators.cohorts import DEFAULT_HORIZON, HORIZONS, label_name, require_closed_window, require_horizon
 from cohortscore.operators.log_features import build_cohort, build_day_cohort
 from cohortscore.operators.selection import scored_projection
 from cohortscore.plans.publishing import export_audiences
@@ -23,19 +23,18 @@ from cohortscore.sources.storage import checkpoint
 from cohortscore.sources.tables import RawLogs
 
 
-def training_cohort(logs: RawLogs, day: date, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """One day's labelled cohort. Refuses a target window that the payment log does not cover."""
-    if horizon not in HORIZONS:
-        raise ValueError(f"the horizon must be one of {HORIZONS} days, not {horizon}")
-    window_end = day + timedelta(days=horizon)
-    if not logs_reach(logs.recharges, window_end):
-        raise ValueError(f"the target window of {day} runs to {window_end}, past the end of the payment log")
+def training_cohort(logs: RawLogs, day: date, observed_through: date, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """One day's labelled cohort. Refuses a target window that ends after the last complete day of the logs."""
+    require_horizon(horizon)
+    require_closed_window(logs.recharges, day, horizon, observed_through)
     return build_day_cohort(logs, day, horizon)
 
 
-def write_training_file(logs: RawLogs, day: date, path: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+def write_training_file(
+    logs: RawLogs, day: date, observed_through: date, path: str, horizon: int = DEFAULT_HORIZON
+) -> DataFrame:
     """Write one day's labelled cohort as CSV, replacing earlier output, and return its rows."""
-    return _write_cohort(training_cohort(logs, day, horizon), path)
+    return _write_cohort(training_cohort(logs, day, observed_through, horizon), path)
 
 
 def write_prediction_file(logs: RawLogs, day: date, path: str) -> DataFrame:
@@ -57,15 +56,17 @@ def build_audience(
     horizon: int = DEFAULT_HORIZON,
     top_percent: float = DEFAULT_TOP_PERCENT,
     learner: Learner = PRODUCTION_TREES,
+    observed_through: date | None = None,
 ) -> dict[str, str]:
     """Train on one day's cohort, rank a later day's and export it; return the exports' paths by name.
 
-    The model is saved under ``output_dir`` too. Nothing dated after the scoring day is used.
+    The model is saved under ``output_dir`` too. Nothing dated after the scoring day is used. The
+    logs are taken to be complete through that day, unless ``observed_through`` names an earlier one.
     """
     spark = logs.recharges.sparkSession
     if training_day + timedelta(days=horizon) > scoring_day:
         raise ValueError(f"the {horizon}-day outcomes of {training_day} are not yet known on {scoring_day}")
-    labelled = training_cohort(logs, training_day, horizon)
+    labelled = training_cohort(logs, training_day, min(observed_through or scoring_day, scoring_day), horizon)
     model, cohort = run_together(
         spark,
         [lambda: train_model(checkpoint(labelled), learner), lambda: checkpoint(build_day_cohort(logs, scoring_day))],

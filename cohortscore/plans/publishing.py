@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,13 @@ from cohortscore.operators.summaries import rounded
 from cohortscore.schema import DECILE, DEFAULT_ROLES, PREDICT, RANK, TEST, ColumnRoles, FeatureSet
 from cohortscore.session import run_together
 from cohortscore.sources.cohort_files import write_csv, write_csv_folders
-from cohortscore.sources.storage import exists, list_names, write_parquet
+from cohortscore.sources.storage import exists, list_names, read_text, write_parquet, write_text
 from cohortscore.sources.tables import small_table
 
 FULL_EXPORT = "all_predicted_users"
 METRICS_TABLE, IMPORTANCE_TABLE = "Model_Metrics", "Feature_Importance"
 DAY_FOLDER = "day"
+_LIST_RECORD = "_lists"
 
 AUDIENCE_SCHEMA = "user_id bigint, cohort_recharge_date date, propensity_score double, score_decile int"
 
@@ -51,10 +52,25 @@ def export_audiences(
     """
     ranked = rank_scores(scored_projection(scored, roles), roles=roles)
     exports = {FULL_EXPORT: ranked, top_export_name(top_percent): ranked.where(in_top_percent(top_percent))}
-    paths = {name: f"{output_dir}/{name}" for name in exports}
-    writes = [partial(write_csv, audience_columns(rows, roles), paths[name]) for name, rows in exports.items()]
-    run_together(scored.sparkSession, writes)
-    return paths
+    lists = {name: audience_columns(rows, roles) for name, rows in exports.items()}
+    return publish_lists(lists, output_dir, like=lists[FULL_EXPORT])
+
+
+def publish_lists(
+    lists: Mapping[str, DataFrame], output_dir: str, like: DataFrame, by: Sequence[str] = ()
+) -> dict[str, str]:
+    """Write named contact lists as CSV, in place of those of the last run; return their paths by name.
+
+    The folder records which lists were written. One that this run does not write again is left with
+    the columns of ``like`` and no rows, so that nobody is contacted on an old model's word.
+    """
+    spark, record = like.sparkSession, f"{output_dir}/{_LIST_RECORD}"
+    earlier = read_text(spark, record).splitlines() if exists(spark, record) else []
+    written = {name: like.limit(0) for name in earlier if name in list_names(spark, output_dir)} | dict(lists)
+    write_text(spark, record, "\n".join(written))
+    run_together(spark, [partial(write_csv, rows, f"{output_dir}/{name}", by) for name, rows in written.items()])
+    write_text(spark, record, "\n".join(lists))
+    return {name: f"{output_dir}/{name}" for name in lists}
 
 
 def export_campaign_waves(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortscore.functions.days import dated_between
 from cohortscore.operators import cohorts, log_features
+from cohortscore.operators.serving_skew import serving_skew
 from cohortscore.plans.from_logs import write_prediction_file, write_training_file
 from cohortscore.plans.merges import LabelStore
 from cohortscore.queries.common import (
@@ -27,17 +28,17 @@ from cohortscore.sources.tables import RawLogs, load_table
 FIRST_REFRESH_DAY = date(2026, 1, 31)
 
 
-def select_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_cohort(spark: SparkSession, data_dir: str, training_day: date = TRAINING_DAY) -> DataFrame:
     """The users who paid on the training day."""
-    return cohorts.select_cohort(load_table(spark, data_dir, "recharges"), TRAINING_DAY)
+    return cohorts.select_cohort(load_table(spark, data_dir, "recharges"), training_day)
 
 
 SELECT_COHORT_SQL = f"SELECT * FROM {MEMBERS_SQL} WHERE cohort_recharge_date = DATE '{TRAINING_DAY}'"
 
 
-def label_future_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_future_event(spark: SparkSession, data_dir: str, observed_through: date = OBSERVED_THROUGH) -> DataFrame:
     """Whether each cohort row's user paid again within 7, 14 and 30 days; null for an open window."""
-    return cohorts.label_cohorts(load_table(spark, data_dir, "recharges"), OBSERVED_THROUGH)
+    return cohorts.label_cohorts(load_table(spark, data_dir, "recharges"), observed_through)
 
 
 LABEL_FUTURE_EVENT_SQL = f"""
@@ -49,9 +50,9 @@ FROM {MEMBERS_SQL} m
 """
 
 
-def repeat_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_rate_by_day(spark: SparkSession, data_dir: str, observed_through: date = OBSERVED_THROUGH) -> DataFrame:
     """Each day's cohort size and repeat rates, for first-time and returning payers."""
-    return cohorts.repeat_rate_by_day(load_table(spark, data_dir, "recharges"), OBSERVED_THROUGH)
+    return cohorts.repeat_rate_by_day(load_table(spark, data_dir, "recharges"), observed_through)
 
 
 REPEAT_RATE_BY_DAY_SQL = f"""
@@ -63,9 +64,9 @@ GROUP BY ALL
 """
 
 
-def repeat_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_time_curve(spark: SparkSession, data_dir: str, observed_through: date = OBSERVED_THROUGH) -> DataFrame:
     """The share of cohort members who have paid again after each of 30 days, to choose a target window."""
-    return cohorts.repeat_time_curve(load_table(spark, data_dir, "recharges"), OBSERVED_THROUGH)
+    return cohorts.repeat_time_curve(load_table(spark, data_dir, "recharges"), observed_through)
 
 
 REPEAT_TIME_CURVE_SQL = f"""
@@ -171,14 +172,20 @@ JOIN ({PROFILE_FEATURES_ASOF_SQL}) USING (user_id, cohort_recharge_date)
 """
 
 
-def build_training_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_training_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    training_day: date = TRAINING_DAY,
+    scoring_day: date = SCORING_DAY,
+    observed_through: date = OBSERVED_THROUGH,
+) -> DataFrame:
     """Write the training day's and the scoring day's cohort files; return the training file's rows."""
     logs, folder = RawLogs.load(spark, data_dir), new_work_folder(spark, "cohort-files")
     training, _ = run_together(
         spark,
         [
-            lambda: write_training_file(logs, TRAINING_DAY, f"{folder}/train"),
-            lambda: write_prediction_file(logs, SCORING_DAY, f"{folder}/predict"),
+            lambda: write_training_file(logs, training_day, observed_through, f"{folder}/train"),
+            lambda: write_prediction_file(logs, scoring_day, f"{folder}/predict"),
         ],
     )
     return training
@@ -190,13 +197,13 @@ FROM ({COHORT_FEATURES_SQL}) m WHERE cohort_recharge_date = DATE '{TRAINING_DAY}
 """
 
 
-def label_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_refresh_merge(spark: SparkSession, data_dir: str, observed_through: date = OBSERVED_THROUGH) -> DataFrame:
     """Store the labels known at the end of January, merge the later payments, and show what changed."""
     recharges = load_table(spark, data_dir, "recharges")
     received_early = dated_between("received_at", last_day=FIRST_REFRESH_DAY)
     store = LabelStore(spark, new_work_folder(spark, "labels"))
     store.refresh(recharges.where(received_early), FIRST_REFRESH_DAY)
-    return store.audit(store.refresh(recharges.where(~received_early), OBSERVED_THROUGH))
+    return store.audit(store.refresh(recharges.where(~received_early), observed_through))
 
 
 LABEL_REFRESH_MERGE_SQL = f"""
@@ -213,3 +220,29 @@ SELECT user_id, cohort_recharge_date, previous_label, recharged_7d AS future_rec
             ELSE 'unchanged' END AS change_type
 FROM ({LABEL_FUTURE_EVENT_SQL}) LEFT JOIN first_run USING (user_id, cohort_recharge_date)
 """
+
+
+def serving_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late log rows cost each night's scoring: the members missed, and the features that later changed."""
+    return serving_skew(*(load_table(spark, data_dir, name) for name in ("recharges", "app_events")))
+
+
+def _activity_sql(known: str) -> str:
+    """Each cohort row's payment and engagement features in long form, from the log rows that are ``known``."""
+    paid = RECHARGE_FEATURES_SQL.replace("ON p.user_id = m.user_id", f"ON p.user_id = m.user_id AND {known}")
+    engaged = ENGAGEMENT_FEATURES_SQL.replace("ON e.user_id = m.user_id", f"ON e.user_id = m.user_id AND {known}")
+    return f"""(
+        FROM (FROM ({paid}) JOIN ({engaged}) USING (user_id, cohort_recharge_date) WHERE recharge_count_on_day > 0)
+        UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (user_id, cohort_recharge_date)))))"""
+
+
+SERVING_SKEW_AUDIT_SQL = f"""
+SELECT cohort_recharge_date, feature, count(served.user_id) AS served_users,
+       count(*) - count(served.user_id) AS missed_users,
+       count(served.user_id) FILTER (served.value IS DISTINCT FROM final.value) AS changed_users,
+       avg(abs(served.value::DECIMAL(30, 2) - final.value::DECIMAL(30, 2))) AS mean_abs_gap
+FROM {_activity_sql("true")} final
+LEFT JOIN {_activity_sql("received_at < m.cohort_recharge_date + INTERVAL 26 HOURS")} served
+    USING (user_id, cohort_recharge_date, feature)
+GROUP BY ALL
+"""

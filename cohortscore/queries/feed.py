@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscore.operators import score_feed
@@ -72,10 +74,10 @@ GROUP BY ALL
 """
 
 
-def realised_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def realised_decile_gains(spark: SparkSession, data_dir: str, observed_through: date = OBSERVED_THROUGH) -> DataFrame:
     """The repeat payments that each model's daily deciles really captured."""
     feed, recharges = (load_table(spark, data_dir, name) for name in ("score_feed", "recharges"))
-    return score_feed.realised_decile_gains(feed, recharges, OBSERVED_THROUGH)
+    return score_feed.realised_decile_gains(feed, recharges, observed_through)
 
 
 REALISED_DECILE_GAINS_SQL = f"""
@@ -114,10 +116,10 @@ GROUP BY cohort_recharge_date, model_a, model_b, common_users, audience_size
 """
 
 
-def retention_nudge_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_nudge_list(spark: SparkSession, data_dir: str, observed_through: date = OBSERVED_THROUGH) -> DataFrame:
     """Likely repeaters who have not paid again after three days, to be nudged on the fourth."""
     feed, recharges, events = (load_table(spark, data_dir, name) for name in ("score_feed", "recharges", "app_events"))
-    return retention_nudges(feed, recharges, events, NUDGE_MODEL, OBSERVED_THROUGH)
+    return retention_nudges(feed, recharges, events, NUDGE_MODEL, observed_through)
 
 
 RETENTION_NUDGE_LIST_SQL = f"""

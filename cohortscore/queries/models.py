@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,9 @@ from cohortscore.model.propensity import PropensityModel, train_model
 from cohortscore.operators.selection import in_dataset, scored_projection
 from cohortscore.operators.splitting import FOLD, stratified_split
 from cohortscore.operators.summaries import rounded
+from cohortscore.plans import from_deliveries
 from cohortscore.plans.from_logs import build_audience, score_horizons
+from cohortscore.plans.promotion import ModelStore
 from cohortscore.plans.publishing import AUDIENCE_SCHEMA, DAY_FOLDER, top_export_name
 from cohortscore.plans.scoring import score_cohort, score_waiting_days
 from cohortscore.plans.settings import DEFAULT_TOP_PERCENT
@@ -109,16 +112,31 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.permutation_importance(validation.train_on_split(split, QUICK_TREES), in_dataset(split, TEST))
 
 
-def audience_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_from_logs(
+    spark: SparkSession, data_dir: str, training_day: date = TRAINING_DAY, scoring_day: date = SCORING_DAY
+) -> DataFrame:
     """From the raw logs to the top tenth of the scoring day's cohort, as read back from its export."""
     logs, folder = RawLogs.load(spark, data_dir), new_work_folder(spark, "audience")
-    paths = build_audience(logs, TRAINING_DAY, SCORING_DAY, folder, learner=QUICK_TREES)
+    paths = build_audience(logs, training_day, scoring_day, folder, learner=QUICK_TREES)
     return read_written_csv(spark, paths[top_export_name(DEFAULT_TOP_PERCENT)], AUDIENCE_SCHEMA)
 
 
-def multi_horizon_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def audiences_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the delivered training files, and rank the accepted lines of each delivered prediction file."""
+    lines, folder = load_table(spark, data_dir, "cohort_csv_lines"), new_work_folder(spark, "delivered-audiences")
+    return from_deliveries.audiences_from_deliveries(lines, folder, learner=QUICK_TREES)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of weekly retraining runs, in which a new model serves only if it beats the serving one."""
+    store = ModelStore(spark, new_work_folder(spark, "model-store"))
+    store.retrain(load_table(spark, data_dir, "train_cohort"), QUICK_TREES)
+    return store.history()
+
+
+def multi_horizon_propensity(spark: SparkSession, data_dir: str, training_day: date = TRAINING_DAY) -> DataFrame:
     """The newest cohorts' chances of a repeat within 7, 14 and 30 days, learned from the raw logs."""
-    return score_horizons(RawLogs.load(spark, data_dir), TRAINING_DAY, learner=QUICK_TREES)
+    return score_horizons(RawLogs.load(spark, data_dir), training_day, learner=QUICK_TREES)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

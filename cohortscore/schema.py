@@ -77,6 +77,10 @@ USER_PROFILES_SCHEMA = """
 CAMPAIGNS_SCHEMA = """
     campaign_id bigint, campaign_name string, acquisition_source string, campaign_group string
 """
+CAMPAIGN_CONTACTS_SCHEMA = """
+    contact_id bigint, user_id bigint, cohort_recharge_date date, score_decile int, contacted_at timestamp_ntz,
+    channel string, offer string, is_control boolean, received_at timestamp_ntz
+"""
 SCORE_FEED_SCHEMA = """
     score_id bigint, user_id bigint, cohort_recharge_date date, model_name string,
     propensity_score double, scored_at timestamp_ntz

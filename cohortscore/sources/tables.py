@@ -19,6 +19,7 @@ LOG_SCHEMAS = {
     "consultations": schema.CONSULTATIONS_SCHEMA,
     "user_profiles": schema.USER_PROFILES_SCHEMA,
     "campaigns": schema.CAMPAIGNS_SCHEMA,
+    "campaign_contacts": schema.CAMPAIGN_CONTACTS_SCHEMA,
     "score_feed": schema.SCORE_FEED_SCHEMA,
 }
 

@@ -32,8 +32,10 @@ _TYPES = {
     **dict.fromkeys(["recharge_id", "event_id", "consultation_id", "score_id", "campaign_id"], pa.int64()),
     **dict.fromkeys(["paid_at", "received_at", "event_at", "started_at", "updated_at", "scored_at"], _MOMENT),
     **dict.fromkeys(["amount", "wallet_balance_after"], _MONEY),
-    **dict.fromkeys(["is_promo", "is_free"], pa.bool_()),
-    **dict.fromkeys(["duration_seconds", "rating"], pa.int32()),
+    **dict.fromkeys(["is_promo", "is_free", "is_control"], pa.bool_()),
+    **dict.fromkeys(["duration_seconds", "rating", "score_decile"], pa.int32()),
+    "contact_id": pa.int64(),
+    "contacted_at": _MOMENT,
     "signup_date": pa.date32(),
     "propensity_score": pa.float64(),
 }
@@ -144,6 +146,20 @@ class _RowMaker(random.Random):
             "campaign_id": self.choice([None, -1, 0, 0, 1, 2, 3]),
         }
 
+    def campaign_contacts(self, number: int) -> dict:
+        contacted_at = self.moment()
+        return {
+            "contact_id": number,
+            "user_id": self.user(),
+            "cohort_recharge_date": self.day(),
+            "score_decile": self.choice([None, 1, 2, 10]),
+            "contacted_at": contacted_at,
+            "channel": self.choice([None, "push", "Push", "unknown", "all"]),
+            "offer": self.choice([None, "", "coupon", "50% off/now"]),
+            "is_control": self.choice([None, False, False, True]),
+            "received_at": contacted_at + timedelta(days=self.choice([0, 0, 1, 12])),
+        }
+
     def campaigns(self, number: int) -> dict:
         return {
             "campaign_id": number,
@@ -163,6 +179,7 @@ TABLES = (
     "consultations",
     "user_profiles",
     "campaigns",
+    "campaign_contacts",
 )
 
 

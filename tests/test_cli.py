@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 
 from cohortscore.cli import main
 from cohortscore.queries import catalog
-from cohortscore.schema import COHORT_KEY
+from cohortscore.schema import COHORT_KEY, TARGET
 from cohortscore.sources.cohort_files import write_csv
 from cohortscore.sources.tables import load_table, table_path
 from tests.comparison import read_parts
@@ -38,10 +39,34 @@ def test_commands_that_apply_a_model(awkward_dir, awkward_model_path, tmp_path,
         main(["score", *inputs, "--output", cohort])
 
 
-def test_report_of_a_scored_table(awkward_dir, tmp_path):
-    scored = table_path(awkward_dir, "scored_cohort")
-    main(["report", "--input", scored, "--output", str(tmp_path), "--model-name", "m"])
+def test_commands_take_a_renamed_target(spark, awkward_dir, tmp_path):
+    for name in ("scored_cohort", "train_cohort"):
+        load_table(spark, awkward_dir, name).withColumnRenamed(TARGET, "again").write.parquet(f"{tmp_path}/{name}")
+    scored, labelled = (
+        ["--input", f"{tmp_path}/{name}_cohort", "--target-column", "again"] for name in ("scored", "train")
+    )
+    main(["report", *scored, "--output", str(tmp_path), "--model-name", "m"])
     assert pd.read_parquet(tmp_path / "Model_Metrics")["model"].tolist() == ["m"]
+    main(["clean", *labelled, "--output", f"{tmp_path}/clean", "--quarantine", f"{tmp_path}/bad"])
+    assert set(pd.read_parquet(tmp_path / "clean")["again"]) == {0, 1}
+    main(["tune", *labelled, "--model", f"{tmp_path}/model", "--trees", "1"])
+    assert json.loads((tmp_path / "model/model.json").read_text())["settings"]["trees"] == 1
+
+
+def test_an_analysis_takes_the_days_that_it_depends_on(awkward_dir, tmp_path):
+    query = ["query", "select_cohort", "--data", awkward_dir, "--output", str(tmp_path)]
+    main([*query, "--training-day", "2026-02-21"])
+    assert set(pd.read_parquet(tmp_path)["cohort_recharge_date"].astype(str)) == {"2026-02-21"}
+    with pytest.raises(SystemExit, match="takes no --scoring-day"):
+        main([*query, "--scoring-day", "2026-02-21"])
+    with pytest.raises(SystemExit, match="needs --observed-through"):
+        main(["cohort", "--logs", awkward_dir, "--day", "2026-01-27", "--horizon", "7", "--output", str(tmp_path)])
+
+
+def test_uplift_over_another_horizon(awkward_dir, tmp_path):
+    window = ["--observed-through", "2026-01-30", "--horizon", "30"]
+    main(["uplift", "--logs", awkward_dir, *window, "--output", str(tmp_path)])
+    assert pd.read_parquet(tmp_path).iloc[:, :4].values.tolist() == [["all", "all", 0, 0]]
 
 
 def test_from_logs_to_campaign_waves(data_dir, tmp_path):

@@ -8,18 +8,19 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.errors import NumberFormatException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortscore import cli
+from cohortscore.model.importance import tree_nodes
 from cohortscore.operators.log_features import build_cohort, build_day_cohort
 from cohortscore.plans import from_logs, publishing
 from cohortscore.plans.intake import clean_cohort
-from cohortscore.plans.scoring import score_waiting_days
+from cohortscore.plans.scoring import score_cohort, score_waiting_days
 from cohortscore.plans.settings import TrainingSettings
 from cohortscore.plans.training import train_and_report
 from cohortscore.queries import reports
-from cohortscore.queries.common import SCORING_DAY, TRAINING_DAY, stored_scores
+from cohortscore.queries.common import OBSERVED_THROUGH, SCORING_DAY, TRAINING_DAY, stored_scores
 from cohortscore.schema import COHORT_DATE, COHORT_SCHEMA, SCORE, UNLABELLED_COHORT_SCHEMA
 from cohortscore.sources.cohort_files import read_typed_csv
 from cohortscore.sources.tables import RawLogs, load_table, small_table, table_path
@@ -92,7 +93,7 @@ def test_training_then_scoring_from_the_command_line(spark, project):
     "file, change, complaint",
     [
         ("predict.csv", lambda rows: rows.drop(columns=["tier", "paid on"]), "lacks the columns: paid on, tier"),
-        ("predict.csv", lambda rows: rows.assign(**{"amount.eur": "lots"}), "CAST_INVALID_INPUT"),
+        ("predict.csv", lambda rows: rows.assign(**{"amount.eur": "lots"}), "not a valid double"),
         ("train.csv", lambda rows: rows.drop(columns="again"), "lacks the columns: again"),
         ("train.csv", lambda rows: rows.head(51), "each class needs at least 2 rows"),
         ("train.csv", lambda rows: rows.assign(dataset="x"), "cannot be features: dataset"),
@@ -101,11 +102,38 @@ def test_training_then_scoring_from_the_command_line(spark, project):
 def test_bad_inputs_stop_training_before_anything_is_written(spark, project, file, change, complaint):
     change(pd.read_csv(project / file)).to_csv(project / file, index=False)
     before = files_below(project)
-    with pytest.raises((ValueError, NumberFormatException), match=complaint):
+    with pytest.raises((ValueError, PySparkException), match=complaint):
         train_and_report(spark, TrainingSettings.load(spark, str(project / "settings.yaml")))
     assert files_below(project) == before
 
 
+def test_an_unclosed_quote_stops_both_jobs_before_they_write(spark, project, awkward_model_path):
+    cohort = project / "predict.csv"
+    cohort.write_text(cohort.read_text().replace(",u10\n", ',"u10\n'))
+    (project / "standard.csv").write_text(f'{",".join(UNLABELLED_COHORT_SCHEMA.names)}\n{"," * 22}"open\n')
+    before = files_below(project)
+    with pytest.raises(PySparkException, match="broken quoting"):
+        cli.main(["train", "--config", str(project / "settings.yaml")])
+    with pytest.raises(PySparkException, match="broken quoting"):
+        score_cohort(spark, awkward_model_path, f"{project}/standard.csv", f"{project}/scored")
+    assert files_below(project) == before
+
+
+def test_a_bound_on_training_rows_leaves_the_reports_whole(spark, project):
+    (project / "settings.yaml").write_text(SETTINGS.replace("model:\n", "model:\n  max_training_rows: 25\n"))
+    settings = TrainingSettings.load(spark, str(project / "settings.yaml"))
+    assert train_and_report(spark, settings).first()[1:4] == (60, 20, 62)
+    assert {root.training_rows for root in tree_nodes(spark, settings.model_path).where("node = 0").collect()} == {25}
+
+
+def test_another_percentage_leaves_one_top_audience(spark, tmp_path):
+    scored = small_table(spark, [(user, user / 100) for user in range(20)], f"user_id long, {SCORE} double")
+    for percent in (10, 20):
+        publishing.export_audiences(scored, str(tmp_path), percent)
+    sizes = {export.name: len(read_parts(export)) for export in tmp_path.glob("top_*")}
+    assert sizes == {"top_10pct_users": 0, "top_20pct_users": 4}
+
+
 def test_the_example_settings_spell_out_the_defaults(spark):
     folder = Path(__file__).parents[1] / "examples"
     paths = (f"{folder}/{name}" for name in ("data/train", "data/predict", "outputs", "models"))
@@ -198,10 +226,11 @@ def test_cohort_files_have_the_standard_columns(spark, awkward_dir, tmp_path):
     cli.main(["cohort", "--logs", awkward_dir, "--day", str(SCORING_DAY), "--output", f"{tmp_path}/predict"])
     assert list(read_parts(tmp_path / "predict")) == UNLABELLED_COHORT_SCHEMA.names
 
-    built = from_logs.write_training_file(RawLogs.load(spark, awkward_dir), TRAINING_DAY, f"{tmp_path}/train", 14)
+    logs = RawLogs.load(spark, awkward_dir)
+    built = from_logs.write_training_file(logs, TRAINING_DAY, OBSERVED_THROUGH, f"{tmp_path}/train", 14)
     read_back = read_typed_csv(spark, f"{tmp_path}/train", COHORT_SCHEMA)
     assert read_back.columns == COHORT_SCHEMA.names
-    assert_same_rows(read_back, built.replace("", None).collect())
+    assert_same_rows(read_back, built.collect())
 
 
 def test_one_day_has_the_features_it_would_have_had_on_that_day(spark, awkward_dir):
@@ -220,8 +249,16 @@ def test_one_day_has_the_features_it_would_have_had_on_that_day(spark, awkward_d
 def test_unknowable_targets_are_refused(spark, data_dir, tmp_path):
     logs = RawLogs.load(spark, data_dir)
     with pytest.raises(ValueError, match="past the end of the payment log"):
-        from_logs.training_cohort(logs, SCORING_DAY, 14)
+        from_logs.training_cohort(logs, SCORING_DAY, OBSERVED_THROUGH, 14)
     with pytest.raises(ValueError, match="horizon must be one of"):
-        from_logs.training_cohort(logs, TRAINING_DAY, 10)
+        from_logs.training_cohort(logs, TRAINING_DAY, OBSERVED_THROUGH, 10)
     with pytest.raises(ValueError, match="not yet known"):
         from_logs.build_audience(logs, TRAINING_DAY, SCORING_DAY, str(tmp_path), horizon=30)
+
+
+@pytest.mark.parametrize("observed_through", [date(2026, 2, 2), OBSERVED_THROUGH])
+@pytest.mark.parametrize("kept", ["paid_at < '2026-02-03 02:00'", "paid_at < '2026-01-29' or status = 'failed'"])
+def test_a_log_that_was_cut_short_is_refused(spark, data_dir, kept, observed_through):
+    logs = RawLogs.load(spark, data_dir)
+    with pytest.raises(ValueError, match="past the end of the payment log"):
+        from_logs.training_cohort(replace(logs, recharges=logs.recharges.where(kept)), TRAINING_DAY, observed_through)

@@ -6,17 +6,22 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cohortscore.functions.scores import DEFAULT_BANDS
 from cohortscore.queries import streams
+from cohortscore.queries.campaigns import STREAM_CONTACT_ATTRIBUTION_SQL
 from cohortscore.queries.common import OBSERVED_THROUGH
 from cohortscore.queries.models import score_propensity
 from cohortscore.schema import COHORT_KEY, SCORE
 from cohortscore.sources.tables import load_table, table_path
+from cohortscore.streaming.attribution import ContactAttributionStream
 from cohortscore.streaming.features import CurrentProfileStream, EngagementStream
+from cohortscore.streaming.ledger import Totals
 from cohortscore.streaming.payments import DailyCohortStream, RepeatLabelStream
 from cohortscore.streaming.scores import BucketVolumeStream, ScoringStream
 from tests.background import started
@@ -34,7 +39,7 @@ JOBS = {
 def land_in_halves(tables: str, name: str, folder: Path) -> str:
     """The table's shuffled rows as two files, so that copies and versions straddle the batches."""
     rows = pq.read_table(table_path(tables, name))
-    folder.mkdir()
+    folder.mkdir(exist_ok=True)
     pq.write_table(rows.slice(0, len(rows) // 2), folder / "first.parquet")
     pq.write_table(rows.slice(len(rows) // 2), folder / "second.parquet")
     return str(folder)
@@ -78,13 +83,60 @@ def test_events_that_came_too_late_are_set_aside_once(spark, interrupted_and_res
     assert_matches_sql(too_late.drop("batch"), statement, awkward_dir)
 
 
-def test_small_profile_batches_wait_but_are_visible(spark, awkward_dir, tmp_path):
+def test_the_stored_profiles_are_current_after_a_one_row_batch(spark, awkward_dir, tmp_path):
     landing = land_in_halves(awkward_dir, "user_profiles", tmp_path / "landing")
-    job = CurrentProfileStream(spark, str(tmp_path), load_table(spark, awkward_dir, "campaigns"), merge_share=5)
+    job = CurrentProfileStream(spark, str(tmp_path), load_table(spark, awkward_dir, "campaigns"), bucket_rows=40)
     job.start(landing, max_files=1).awaitTermination()
-    assert not job.result().exceptAll(job.profiles.read().drop("user_bucket")).isEmpty()
     assert_matches_sql(job.result(), streams.STREAM_CURRENT_PROFILES_SQL, awkward_dir)
 
+    version = load_table(spark, awkward_dir, "user_profiles").where("user_id = 1").limit(1)
+    moved = version.withColumns({"updated_at": F.expr("timestamp_ntz '2030-01-01'"), "country": F.lit("moved")})
+    moved.write.parquet(landing, mode="append")
+    job.catch_up(landing)
+    stored = pd.read_parquet(tmp_path / "profiles").set_index("user_id", verify_integrity=True)
+    assert stored.loc[1, "country"] == "moved" and stored["user_bucket"].nunique() == 4
+
+
+def test_twenty_batches_aggregate_each_payment_once_and_compact_the_ledger(spark, awkward_dir, tmp_path, monkeypatch):
+    added, add = [], Totals.add
+
+    def counting_add(totals, changes, days, batch_id):
+        if totals is job.cohorts:
+            added.append(changes.agg(F.sum("recharge_count_on_day")).first()[0] or 0)
+        add(totals, changes, days, batch_id)
+
+    job, landing = DailyCohortStream(spark, str(tmp_path)), tmp_path / "recharges.parquet"
+    monkeypatch.setattr(Totals, "add", counting_add)
+    rows = load_table(spark, awkward_dir, "recharges").where("weekofyear(paid_at) = 5").toArrow()
+    landing.mkdir()
+    for number in range(20):
+        pq.write_table(rows[number::20], landing / f"{number}.parquet")
+        if number in (9, 19):
+            job.start(str(landing), max_files=1).awaitTermination()
+
+    assert_matches_sql(job.result(), streams.STREAM_DAILY_COHORT_SQL, str(tmp_path))
+    assert len(added) == 20 and sum(added) == job.result().agg(F.sum("recharge_count_on_day")).first()[0]
+    assert len(pd.read_parquet(tmp_path / "ledger")) == sum(added)
+    assert len(list(tmp_path.glob("ledger/week=*/*.parquet"))) <= 5
+
+
+def test_late_messages_take_over_credits_despite_a_repeated_batch(spark, awkward_dir, tmp_path):
+    class DiesBeforeCommitting(ContactAttributionStream):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            raise InterruptedError("stopped for the test")
+
+    job = ContactAttributionStream(spark, f"{tmp_path}/store")
+    land_in_halves(awkward_dir, "recharges", tmp_path / "recharges")
+    job.catch_up(str(tmp_path))
+    assert pd.read_parquet(tmp_path / "store/credits")["contact_id"].isna().all()
+
+    land_in_halves(awkward_dir, "campaign_contacts", tmp_path / "campaign_contacts")
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        DiesBeforeCommitting(spark, job.folder).start(str(tmp_path), max_files=1).awaitTermination()
+    job.catch_up(str(tmp_path))
+    assert_matches_sql(job.result(), STREAM_CONTACT_ATTRIBUTION_SQL, awkward_dir)
+
 
 def test_windows_close_without_new_payments(spark, awkward_dir, tmp_path):
     landing = land_in_halves(awkward_dir, "recharges", tmp_path / "landing")
