@@ -10,6 +10,7 @@ Fitting is one scan, which stores only span descriptions. Applying the model is
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,13 +53,12 @@ class PiiModel:
         return sorted(found.items(), key=lambda item: (kinds.index(item[0].kind), item[0]))
 
     def mask(self, text: str) -> str:
-        """The text with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans become one mark."""
-        parts, done = [], 0
-        for span, _ in sorted(self.spans(text), key=lambda item: item[0].start):
-            if span.start >= done:
-                parts += text[done : span.start], f"[{span.kind.upper()}]"
-            done = max(done, span.end)
-        return "".join(parts) + text[done:]
+        """The text with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans become one mark.
+
+        Masking one number can uncover another that ran into it, so the strict rules are applied once more.
+        """
+        masked = _replaced(text, [span for span, _ in self.spans(text)])
+        return text if masked == text else _replaced(masked, certain_spans(masked))
 
 
 def fit_pii_model(docs: DataFrame, spans_per_pattern: int = 200, text_col: str = "text") -> PiiModel:
@@ -70,7 +70,9 @@ def fit_pii_model(docs: DataFrame, spans_per_pattern: int = 200, text_col: str =
         text = data.decode(errors="replace")
         return sorted({(span.kind, *describe(text, span)) for span in {*certain_spans(text), *proposed_spans(text)}})
 
-    described = per_text(text_of(text_col), lambda: descriptions, "array<struct<kind: string, votes: string, text: string>>")
+    described = per_text(
+        text_of(text_col), lambda: descriptions, "array<struct<kind: string, votes: string, text: string>>"
+    )
     spans = stored(docs.select(F.inline(described)), "pii-spans")
     labels = LabelModel.fit(dict(spans.groupBy("votes").count().collect()), len(LABELLERS))
     strata = spans.select(F.struct("kind", "votes").alias("label"), "text")
@@ -103,6 +105,15 @@ def mask_pii(docs: DataFrame, model: PiiModel, text_col: str = "text") -> DataFr
     return docs.withColumn(text_col, F.when(column(text_col).isNotNull(), masked))
 
 
+def _replaced(text: str, spans: Iterable[Span]) -> str:
+    parts, done = [], 0
+    for span in sorted(spans, key=lambda span: span.start):
+        if span.start >= done:
+            parts += text[done : span.start], f"[{span.kind.upper()}]"
+        done = max(done, span.end)
+    return "".join(parts) + text[done:]
+
+
 def _hashed(features: str) -> Features:
     names = features.split(" ")
     slots = hash_each([name.encode() for name in names]) % _SLOTS
