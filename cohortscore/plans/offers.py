@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscore.functions.frames import throughout
-from cohortscore.functions.values import constant_array
-from cohortscore.model.learners import BoostedTrees, Learner
+from cohortscore.functions.values import constant_array, flag
+from cohortscore.model.learners import Learner, LogisticRegression
 from cohortscore.model.propensity import PropensityModel, TrainingSet
 from cohortscore.operators.cohorts import DEFAULT_HORIZON
 from cohortscore.operators.log_features import CohortDays, build_cohort
@@ -20,12 +20,17 @@ from cohortscore.schema import CATEGORICAL, COHORT_DATE, COHORT_KEY, STANDARD_FE
 from cohortscore.sources.storage import checkpoint, write_parquet
 from cohortscore.sources.tables import RawLogs, small_table
 
-OFFER_TREES = BoostedTrees(trees=30, learning_rate=0.2, max_depth=3, min_leaf_rows=50)
+# An offer's effect is small beside that of a user's history. Trees shrink it away, and a linear model does not.
+OFFER_LEARNER = LogisticRegression(l2_penalty=0.002)
 
 # Every user is scored once per offer, and every offer gets a list.
 MAX_OFFERS = 1000
 
-_FEATURES = FeatureSet({**STANDARD_FEATURES.kinds, "treatment": CATEGORICAL, "treatment_of_payer": CATEGORICAL})
+# An offer may act differently on users for whom one of these is zero.
+EFFECT_MODIFIERS = ("lifetime_recharge_count_before_day", "has_used_coupon_on_day", "has_push_enabled")
+
+_CROSSES = {f"{role}_by_{name}": (role, name) for role in ("assigned", "sent") for name in EFFECT_MODIFIERS}
+_FEATURES = FeatureSet(STANDARD_FEATURES.kinds | dict.fromkeys(_CROSSES, CATEGORICAL))
 _CHOICES = """
     user_id bigint, cohort_recharge_date date, offer string, baseline_score double, offer_score double,
     uplift double, is_best boolean
@@ -47,7 +52,7 @@ def choose_offers(
     day: date,
     output_dir: str,
     horizon: int = DEFAULT_HORIZON,
-    learner: Learner = OFFER_TREES,
+    learner: Learner = OFFER_LEARNER,
     max_offers: int = MAX_OFFERS,
 ) -> DataFrame:
     """Estimate each offer's effect on each user who paid on ``day``, and list the users that it is best for.
@@ -67,7 +72,7 @@ def choose_offers(
 
     choices = small_table(spark, [], _CHOICES)
     if offers:
-        examples = _with_treatment(members, F.when(~F.col(IS_CONTROL), F.col(OFFER)))
+        examples = offer_features(members, assigned=F.col(OFFER), sent=F.when(~F.col(IS_CONTROL), F.col(OFFER)))
         model = TrainingSet(examples, _FEATURES, [TARGET]).fit(learner, balanced=False)
         model.save(spark, f"{output_dir}/offer_model")
         choices = checkpoint(_compare_offers(model, cohorts.where(F.col(COHORT_DATE) == day), offers))
@@ -77,16 +82,21 @@ def choose_offers(
     return choices
 
 
-def _with_treatment(rows: DataFrame, offer: Column) -> DataFrame:
-    """Add the treatment, alone and crossed with being a first-time payer, on which offers act differently."""
-    treatment = F.coalesce(F.concat(F.lit("offer "), offer), F.lit("none"))
-    payer = F.when(F.col("lifetime_recharge_count_before_day") == 0, "first").otherwise("returning")
-    return rows.withColumns({"treatment": treatment, "treatment_of_payer": F.concat_ws(" ", payer, treatment)})
+def offer_features(cohort: DataFrame, assigned: Column, sent: Column) -> DataFrame:
+    """What the offer model reads: numbers on a log scale, and the two offers, or null for none, by each modifier.
+
+    Offers are not assigned at random, only held back at random. Knowing the assigned one keeps who
+    was picked for an offer apart from what sending it did.
+    """
+    offers = {"assigned": assigned, "sent": sent}
+    crossed = {cross: F.concat_ws(":", flag(F.col(name) > 0), offers[role]) for cross, (role, name) in _CROSSES.items()}
+    scaled = {name: F.signum(name) * F.log1p(F.abs(name)) for name in STANDARD_FEATURES.numeric}
+    return cohort.withColumns(crossed | scaled)
 
 
 def _compare_offers(model: PropensityModel, cohort: DataFrame, offers: list[str]) -> DataFrame:
     variants = cohort.withColumn(OFFER, F.explode(constant_array([None, *offers])))
-    scored = model.score(_with_treatment(variants, F.col(OFFER)), "offer_score")
+    scored = model.score(offer_features(variants, assigned=F.lit(None), sent=F.col(OFFER)), "offer_score")
     # No contact sorts first among equal scores, so an offer wins only if it adds something.
     best_first = Window.partitionBy(USER_ID).orderBy(F.desc("offer_score"), F.asc_nulls_first(OFFER))
     baseline = F.max(F.when(F.isnull(OFFER), F.col("offer_score"))).over(throughout(best_first))
