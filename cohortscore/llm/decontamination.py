@@ -111,7 +111,9 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> tuple[D
 
     texts = suspects.select("text_key", "text").distinct()
     held = texts.select("text_key", F.explode(F.array_distinct(rule.shingles(F.col("text")))).alias("hash"))
-    wanted = candidates.join(items, "item").select(*candidates.columns, "item_id", "size", F.explode("hashes").alias("hash"))
+    wanted = candidates.join(items, "item").select(
+        *candidates.columns, "item_id", "size", F.explode("hashes").alias("hash")
+    )
     found = wanted.join(held, ["text_key", "hash"], "left_semi")
     counted = found.groupBy("text_key", "item", "item_id", "size").agg(F.count("*").alias("shared"))
     contained = counted.where(F.col("size") - F.col("shared") <= rule.may_lose(F.col("size")))

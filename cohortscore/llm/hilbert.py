@@ -46,7 +46,9 @@ class Curves:
         centre, axes = sample.mean(axis=0), min(axes, sample.shape[1])
         directions = np.linalg.qr(random.standard_normal((count, sample.shape[1], axes))).Q
         spread = ((sample - centre) @ directions).std(axis=1, keepdims=True)
-        return cls(centre, directions / np.where(spread > 0, spread, 1), random.uniform(0, _SHIFT_ROOM, (count, 1, axes)))
+        return cls(
+            centre, directions / np.where(spread > 0, spread, 1), random.uniform(0, _SHIFT_ROOM, (count, 1, axes))
+        )
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """One row of keys per curve."""

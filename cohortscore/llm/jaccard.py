@@ -27,7 +27,7 @@ from cohortscore.llm.components import connected_components
 from cohortscore.llm.corpus import stored, text_of
 from cohortscore.llm.partenum import Similarity, signatures
 from cohortscore.llm.shared_keys import Entries, shared_keys
-from cohortscore.llm.tasks import Batches, each_value, map_groups, per_text, run_heads
+from cohortscore.llm.tasks import Batches, each_value, has_twin, map_groups, per_text, run_heads
 from cohortscore.operators.joins import join_lookup
 
 BLOCK_SHINGLES = 2**18
@@ -63,7 +63,9 @@ def drop_near_duplicates(
     Of rows that share an id, the one with the first text in byte order stays. Rows with a null id all stay.
     """
     groups = near_duplicate_groups(docs, similarity, id_col=id_col, text_col=text_col)
-    verdicts = groups.groupBy("doc_id").agg(F.bool_or(F.col("component_id") < F.col("doc_id")).alias("goes"), F.count("*").alias("rows"))
+    verdicts = groups.groupBy("doc_id").agg(
+        F.bool_or(F.col("component_id") < F.col("doc_id")).alias("goes"), F.count("*").alias("rows")
+    )
     exceptions = verdicts.where(F.col("goes") | (F.col("rows") > 1)).select("doc_id", "goes")
     keyed = docs.select(F.struct("*").alias("row"), column(id_col).cast("long").alias("doc_id"))
     judged = join_lookup(keyed, exceptions, ["doc_id"], "left")
@@ -79,20 +81,25 @@ def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         parts = sum(signing.parts for signing in signings)
         return len(shingles), xxh3_128_digest(shingles), parts, [signing.must_share for signing in signings]
 
-    described = per_text(F.col("text"), lambda: describe, "n_shingles bigint, digest binary, parts bigint, must_share array<bigint>")
+    described = per_text(
+        F.col("text"), lambda: describe, "n_shingles bigint, digest binary, parts bigint, must_share array<bigint>"
+    )
     return texts.select("doc_id", described.alias("set")).select("doc_id", "set.*")
 
 
 def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     sets = sets.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     copies, redundant = _equal_sets(sets)
-    members = stored(_bucket_members(join_lookup(texts, redundant, ["doc_id"], "left_anti"), sets, similarity), "buckets")
+    originals = join_lookup(texts, redundant, ["doc_id"], "left_anti")
+    members = stored(_bucket_members(originals, sets, similarity), "buckets")
     suspects = join_lookup(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
     verify = partial(_verify, stored(suspects.distinct(), "near-duplicate-suspects"), similarity)
 
     blocks = _in_blocks(members, block_shingles)
     present = blocks.groupBy("bucket", "block").count()
-    hubs = present.groupBy("bucket").agg(F.min("block").alias("hub"), F.count("*").alias("blocks"), F.sum("count").alias("members"))
+    hubs = present.groupBy("bucket").agg(
+        F.min("block").alias("hub"), F.count("*").alias("blocks"), F.sum("count").alias("members")
+    )
     hubs = stored(hubs.where("members > 1"), "bucket-hubs")
     components = connected_components(copies.union(verify(blocks, _meetings_with_hub(present, hubs))))
 
@@ -126,17 +133,20 @@ def _bucket_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -
 
     shared = shared_keys(texts, sign, expected=3 * (sets.agg(F.sum("parts")).first()[0] or 0))
     bucket = F.xxhash64(F.count("*"), F.min("doc_id"), F.bit_xor(F.xxhash64("doc_id"))).alias("bucket")
-    buckets = stored(shared.groupBy("key").agg(bucket, F.count("*").alias("holders"), F.min("doc_id").alias("leader")), "signatures")
+    buckets = stored(
+        shared.groupBy("key").agg(bucket, F.count("*").alias("holders"), F.min("doc_id").alias("leader")), "signatures"
+    )
     held = shared.join(buckets, "key").groupBy("doc_id", "tag", "bucket", "holders", "leader").count()
 
     sides = sets.select("doc_id", "n_shingles", F.posexplode("must_share").alias("tag", "must_share"))
-    needs = sides.groupBy("doc_id", "tag").agg(F.min("must_share").alias("must_share"), F.max("n_shingles").alias("n_shingles"))
+    needs = sides.groupBy("doc_id", "tag").agg(
+        F.min("must_share").alias("must_share"), F.max("n_shingles").alias("n_shingles")
+    )
     fullest_first = Window.partitionBy("doc_id", "tag").orderBy(F.desc("holders"), "bucket")
     counted = held.join(needs, ["doc_id", "tag"]).withColumn("so_far", F.sum("count").over(fullest_first))
     own = Window.partitionBy("doc_id")
-    return counted.where("so_far >= must_share").select(
-        "bucket", "doc_id", F.max("n_shingles").over(own).alias("n_shingles"), F.min("leader").over(own).alias("home")
-    ).distinct()
+    size, home = F.max("n_shingles").over(own).alias("n_shingles"), F.min("leader").over(own).alias("home")
+    return counted.where("so_far >= must_share").select("bucket", "doc_id", size, home).distinct()
 
 
 def _weight(block_shingles: int) -> Column:
@@ -160,9 +170,13 @@ def _meetings_with_hub(present: DataFrame, hubs: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame | None:
     """The members of buckets that span several groups, in blocks that keep a large group to itself."""
-    grouped = members.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    grouped = members.join(components, "doc_id", "left").withColumn(
+        "component_id", F.coalesce("component_id", "doc_id")
+    )
     spans = grouped.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("is_mixed"))
-    mixed = stored(join_lookup(grouped, spans.where("is_mixed").select("bucket"), ["bucket"], "left_semi"), "mixed-buckets")
+    mixed = stored(
+        join_lookup(grouped, spans.where("is_mixed").select("bucket"), ["bucket"], "left_semi"), "mixed-buckets"
+    )
     if mixed.isEmpty():
         return None
     groups = mixed.select("component_id", "doc_id", "n_shingles").distinct().groupBy("component_id")
@@ -185,7 +199,13 @@ def _verify(texts: DataFrame, similarity: Similarity, blocks: DataFrame, meeting
     """Links that span the similar documents of each tile."""
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
     seats = blocks.join(meetings, ["bucket", "block"]).select("doc_id", tile).distinct()
-    return map_groups(seats.join(texts, "doc_id"), ["tile"], partial(_span_tile, similarity), "doc_id bigint, first bigint", ["doc_id"])
+    return map_groups(
+        seats.join(texts, "doc_id"),
+        ["tile"],
+        partial(_span_tile, similarity),
+        "doc_id bigint, first bigint",
+        ["doc_id"],
+    )
 
 
 def _span_tile(similarity: Similarity, key: tuple, batches: Batches) -> Batches:
@@ -205,7 +225,7 @@ def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
     heads = run_heads(shingles[order])
-    repeated = ~(heads & np.append(heads[1:], True))
+    repeated = has_twin(heads)
     holder = np.repeat(np.arange(len(sets)), [len(own) for own in sets])[order[repeated]]
     number = np.cumsum(heads[repeated]) - 1
     common, total = np.zeros((len(sets), len(sets)), np.int64), np.count_nonzero(heads & repeated)

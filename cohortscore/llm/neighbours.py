@@ -70,17 +70,23 @@ def nearest_neighbours(
         found = _search_windows(ranked, size, dimensions, k + 1, radius, search.page_rows)
 
     nearest = _nearest_first(found.select("query", F.explode("ids").alias("vec_id"), "distance"), "vec_id", k + 1)
-    askers = asking.join(points.where("asked"), "vector").select(F.col("id").alias("query_id"), F.col("point").alias("query"))
+    askers = asking.join(points.where("asked"), "vector").select(
+        F.col("id").alias("query_id"), F.col("point").alias("query")
+    )
     lists = nearest.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("distance", "vec_id"))).alias("nearest"))
     others = F.filter("nearest", lambda row: (row["distance"] > 0) | (row["vec_id"] != F.col("query_id")))
     answers = askers.join(stored(lists, "neighbours"), "query").select("query_id", F.posexplode(F.slice(others, 1, k)))
     return answers.select(
-        "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.distance", F.lit(radius).cast("long").alias("window_radius")
+        "query_id", (
+            F.col("pos") + 1
+        ).alias("rank"), "col.vec_id", "col.distance", F.lit(radius).cast("long").alias("window_radius")
     )
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    typed = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).cast("array<double>").alias("vector"))
+    typed = rows.select(
+        column(id_col).cast("long").alias("id"), column(vector_col).cast("array<double>").alias("vector")
+    )
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     return typed.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)).distinct()
 
@@ -107,7 +113,9 @@ def _ranked(points: DataFrame, size: int, dimensions: int, search: CurveSearch)
     def curve_keys(vectors: pa.Array) -> pa.Array:
         return pa.array(list(curves.keys(_matrix(vectors, dimensions)).T), pa.list_(pa.int64()))
 
-    keyed = points.select("point", F.xxhash64("vector").alias("tie"), F.posexplode(curve_keys("vector")).alias("curve", "key"))
+    keyed = points.select(
+        "point", F.xxhash64("vector").alias("tie"), F.posexplode(curve_keys("vector")).alias("curve", "key")
+    )
     in_order = with_rank(keyed, [F.col("curve"), F.col("key"), F.col("tie")], "place")
     ranks = F.transform(F.sort_array(F.collect_list("place")), lambda place: (place - 1) % size)
     return stored(points.join(in_order.groupBy("point").agg(ranks.alias("ranks")), "point"), "ranked-vectors")
@@ -131,11 +139,15 @@ def _calibrated_radius(ranked: DataFrame, dimensions: int, wanted: int, search:
     return int(np.quantile(gaps, search.recall, method="higher")) if gaps else 0
 
 
-def _search_windows(ranked: DataFrame, size: int, dimensions: int, wanted: int, radius: int, page_rows: int) -> DataFrame:
+def _search_windows(
+    ranked: DataFrame, size: int, dimensions: int, wanted: int, radius: int, page_rows: int
+) -> DataFrame:
     placed = ranked.select("point", "ids", "vector", "asked", F.posexplode("ranks").alias("curve", "rank"))
     first, last = F.greatest(F.col("rank") - radius, F.lit(0)), F.least(F.col("rank") + radius, F.lit(size - 1))
     visited = F.explode(F.sequence(floor_div(first, page_rows), floor_div(last, page_rows)))
-    residents = placed.where(F.size("ids") > 0).withColumns({"page": floor_div(F.col("rank"), page_rows), "asked": F.lit(False)})
+    residents = placed.where(F.size("ids") > 0).withColumns(
+        {"page": floor_div(F.col("rank"), page_rows), "asked": F.lit(False)}
+    )
     visitors = placed.where("asked").withColumn("page", visited)
     search_page = partial(_search_page, dimensions, wanted, radius)
     return map_groups(residents.unionByName(visitors), ["curve", "page"], search_page, _FOUND, order=["asked"])
@@ -171,7 +183,9 @@ class _Page:
                 allowed = np.abs(some["rank"].to_numpy()[:, None] - self.points["rank"].to_numpy()) <= radius
             query, point = self._shortlist(asked, allowed, min(wanted, len(self.points)))
             shortlists = np.split(point, np.searchsorted(query, np.arange(1, len(some))))
-            distance = np.concatenate([np.linalg.norm(self.vectors[own] - row, axis=1) for row, own in zip(asked, shortlists)])
+            distance = np.concatenate(
+                [np.linalg.norm(self.vectors[own] - row, axis=1) for row, own in zip(asked, shortlists)]
+            )
             order = np.lexsort((self.first_ids[point], distance, query))
             best = order[np.arange(len(query)) - head_of_run(run_heads(query)) < wanted]
             winners = self.points.select(["point", "ids"]).take(point[best])
@@ -188,7 +202,8 @@ class _Page:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    is_given = np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]
+    matrix[is_given] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 

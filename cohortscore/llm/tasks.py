@@ -71,6 +71,11 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def has_twin(heads: np.ndarray) -> np.ndarray:
+    """Whether each row's run has more rows than this one."""
+    return ~(heads & np.append(heads[1:], True))
+
+
 def head_of_run(heads: np.ndarray) -> np.ndarray:
     """For each row, the index at which its run begins."""
     return np.maximum.accumulate(np.where(heads, np.arange(len(heads)), 0))

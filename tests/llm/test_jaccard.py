@@ -34,7 +34,9 @@ def rows() -> list[tuple]:
 def outcomes(spark, spread_out, rows):
     steps = {
         "whole blocks": lambda: near_duplicate_groups(documents(spark, rows), Similarity(3, 90)),
-        "tiny blocks": lambda: near_duplicate_groups(documents(spread_out, rows), Similarity(3, 90), block_shingles=400),
+        "tiny blocks": lambda: near_duplicate_groups(
+            documents(spread_out, rows), Similarity(3, 90), block_shingles=400
+        ),
         "dropped": lambda: drop_near_duplicates(documents(spark, rows)),
         "empty": lambda: near_duplicate_groups(documents(spark, [])),
     }

@@ -25,8 +25,11 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
 def test_narrow_windows_reach_the_recall_on_queries_outside_the_calibration(spark):
     random = np.random.default_rng(4)
     centres = random.standard_normal((60, 24))
-    vectors = dict(enumerate((centres[random.integers(60, size=3000)] + 0.3 * random.standard_normal((3000, 24))).tolist()))
-    table, search = documents(spark, vectors.items(), COLUMNS), CurveSearch(curves=8, calibration_queries=40, page_rows=100)
+    vectors = dict(
+        enumerate((centres[random.integers(60, size=3000)] + 0.3 * random.standard_normal((3000, 24))).tolist())
+    )
+    table = documents(spark, vectors.items(), COLUMNS)
+    search = CurveSearch(curves=8, calibration_queries=40, page_rows=100)
     found = nearest_neighbours(table, table.where("vec_id < 400"), search=search).collect()
 
     truth = nearest(vectors, range(400), 10)
@@ -44,7 +47,9 @@ def test_ties_copies_and_unusable_vectors(spark):
     table = documents(spark, copies + unusable + others, COLUMNS)
     found = nearest_neighbours(table, table.where("vec_id <= 7 or vec_id in (11, 400)"), k=2).drop("window_radius")
     expected = {7: ([8, 9], 1.0), 11: ([10, 12], 0.0), 400: ([10, 11], 0.0)}
-    assert bag(found) == bag((query, n + 1, ids[n], distance) for query, (ids, distance) in expected.items() for n in (0, 1))
+    assert bag(found) == bag(
+        (query, n + 1, ids[n], distance) for query, (ids, distance) in expected.items() for n in (0, 1)
+    )
 
 
 @pytest.mark.parametrize("vectors, expected", [([], []), ([(1, [3.0])], [(0, 1, 1, 2.0)])])

@@ -14,7 +14,7 @@ from cohortscore.llm.queries import personal_data
 from tests.llm.brute_force import strict_pii
 from tests.llm.corpora import Prose, bag, documents, with_odd_rows
 
-SCRAPS = ["a", "@", ".", "-", " ", "+", "(", ")", "1", "00", "255", "256", "1.2.", "4111 1111 ", "1111 1111", "b.co", "é"]
+SCRAPS = [*"a@.- +()1é", "00", "255", "256", "1.2.", "4111 1111 ", "1111 1111", "b.co"]
 
 
 @pytest.fixture(scope="module")

@@ -38,7 +38,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
 
     texts = {doc_id: text.replace("kato@example.org", "[EMAIL]") for doc_id, text, *_ in rows if doc_id in expected}
     kept = docs.collect()
-    assert len(kept) == len(texts) and all((row.text, row.n_chars) == (texts[row.doc_id], len(row.text)) for row in kept)
+    assert len(kept) == len(texts)
+    assert all((row.text, row.n_chars) == (texts[row.doc_id], len(row.text)) for row in kept)
 
     tokenizer, packed = Tokenizer.from_str(word_tokenizer().definition), {doc_id: [] for doc_id in texts}
     for piece in corpus_pipeline.STAGES[-1][1](spark, docs, folder).orderBy("start").collect():

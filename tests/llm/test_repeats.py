@@ -58,7 +58,9 @@ def test_matching_statistics_are_the_longest_matches_within_a_section(indexed, q
         own = [other for place, other in indexed if place == section]
         return sum(any(text[:n] in other for other in own) for n in range(1, len(text) + 1))
 
-    assert found.tolist() == [longest(section, text[at : at + cap]) for section, text in queries for at in range(len(text))]
+    assert found.tolist() == [
+        longest(section, text[at : at + cap]) for section, text in queries for at in range(len(text))
+    ]
 
 
 def test_copies_add_almost_nothing_to_the_index():

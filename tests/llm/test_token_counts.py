@@ -25,7 +25,9 @@ def library_counter(vocabulary: UnigramVocabulary):
 
 @settings(max_examples=300, deadline=None)
 @given(
-    st.dictionaries(st.text(f"ab{SPACE_MARK}", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1),
+    st.dictionaries(
+        st.text(f"ab{SPACE_MARK}", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1
+    ),
     st.booleans(),
     st.text("aab é\n", max_size=25),
 )
@@ -47,5 +49,7 @@ def test_a_table_is_counted_row_by_row(spark):
     texts = [prose.sentences(5, language) for language in ("north", "south", "east")]
     rows = with_odd_rows([*texts, prose.words(30_000), "ab" * 20_000, "  two  spaces  "])
     expected = library_counter(vocabulary)
-    assert bag(count_tokens(documents(spark, rows), vocabulary)) == bag((doc_id, expected(text)) for doc_id, text in rows)
+    assert bag(count_tokens(documents(spark, rows), vocabulary)) == bag(
+        (doc_id, expected(text)) for doc_id, text in rows
+    )
     assert count_tokens(documents(spark, []), vocabulary).collect() == []
