@@ -7,9 +7,10 @@ indexes in such a way that equal windows always meet in the same one:
    other document has are unique, and most of a corpus ends here.
 2. The other windows join the *family* of the first document that has their anchor. Neighbouring
    windows mostly agree on it, so they travel as long passages, and a family is highly repetitive.
-3. Within a family, documents play a tournament in order of id. In each round the earlier half of a
-   bracket is indexed and the later half streamed against it. A window that matches is marked and
-   drops out, since an earlier copy stands for it.
+3. The first document's passages are indexed and all others streamed against them. A window that
+   matches is marked and drops out, since an earlier copy stands for it. For the few that later
+   documents share only among themselves, a tournament follows: in each of its rounds the earlier
+   half of a bracket is indexed and the later half streamed.
 4. A family that is too large for a task is split by document, each part with a copy of the first
    one. The windows that survive in the parts start again at step 1, with whole windows as anchors.
 
@@ -31,7 +32,7 @@ from cohortscore.functions.values import column
 from cohortscore.llm.corpus import stored, text_of
 from cohortscore.llm.run_length_index import SECTION_END, SEPARATOR, RunLengthIndex, eight_byte_words
 from cohortscore.llm.shared_keys import Entries, shared_keys, with_first_holder
-from cohortscore.llm.tasks import Batches, each_value, head_of_run, map_groups, ranges, run_heads, scramble
+from cohortscore.llm.tasks import Batches, each_value, has_twin, head_of_run, map_groups, ranges, run_heads, scramble
 from cohortscore.operators.joins import join_lookup
 
 INDEX_BYTES = 2**21
@@ -59,7 +60,9 @@ def remove_repeats(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     text = text_of(text_col).cast("binary")
-    rows = docs.select(column(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    rows = docs.select(
+        column(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text")
+    )
 
     texts, matches = rows.where(F.isnotnull("doc_id")), []
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -121,14 +124,20 @@ def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _string_hashes(data: np.ndarray, length: int, seed: int) -> np.ndarray:
+    """A hash of the ``length`` bytes at each position."""
+    words, hashes = eight_byte_words(data), np.full(len(data) - length + 1, seed, np.uint64)
+    for offset in (*range(0, length - 8, 8), length - 8):
+        hashes = scramble(hashes ^ words[offset : offset + len(hashes)])
+    return hashes
+
+
 def _anchors(min_bytes: int, anchor_bytes: int, seed: int, batch: pa.RecordBatch) -> Iterator[Entries]:
     """One entry for each run of windows with the same anchor."""
     (data, origins), ids = _joined(batch["text"]), batch["doc_id"].to_numpy()
     for first in range(0, len(data) - min_bytes + 1, _HASHED_BYTES_PER_STEP):
         chunk = data[first : first + _HASHED_BYTES_PER_STEP + min_bytes - 1]
-        words, hashes = eight_byte_words(chunk), np.full(len(chunk) - anchor_bytes + 1, seed, np.uint64)
-        for offset in (*range(0, anchor_bytes - 8, 8), anchor_bytes - 8):
-            hashes = scramble(hashes ^ words[offset : offset + len(hashes)])
+        hashes = _string_hashes(chunk, anchor_bytes, seed)
         anchor, is_whole = _sliding(np.minimum, hashes, min_bytes - anchor_bytes + 1), _whole_windows(chunk, min_bytes)
         heads = np.flatnonzero(run_heads(anchor, is_whole))
         heads, lengths = heads[is_whole[heads]], np.diff(heads, append=len(anchor))[is_whole[heads]]
@@ -178,7 +187,9 @@ def _play_families(passages: DataFrame, min_bytes: int, index_bytes: int, seed:
     shards = 1 + (passages.agg(F.sum(F.length("text"))).first()[0] or 0) // index_bytes
     by_size = F.ceil(F.sum(F.length("text")) / index_bytes)
     by_documents = F.floor(F.count_distinct("doc_id") / _FEWEST_DOCUMENTS_PER_PART)
-    families = passages.groupBy("family").agg(F.least(by_size, by_documents).alias("parts"), F.min("doc_id").alias("founder"))
+    families = passages.groupBy("family").agg(
+        F.least(by_size, by_documents).alias("parts"), F.min("doc_id").alias("founder")
+    )
     part = F.when(F.col("doc_id") == F.col("founder"), F.sequence(F.lit(1).cast("long"), "parts")).otherwise(
         F.array(F.coalesce(1 + F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("parts")), F.lit(0)))
     )
@@ -189,7 +200,9 @@ def _play_families(passages: DataFrame, min_bytes: int, index_bytes: int, seed:
 
 def _play_shard(min_bytes: int, key: tuple, batches: Batches) -> Batches:
     shard = pa.Table.from_batches(list(batches))
-    family, part, ids, versions, starts = (shard[name].to_numpy() for name in ("family", "part", "doc_id", "version", "start"))
+    family, part, ids, versions, starts = (
+        shard[name].to_numpy() for name in ("family", "part", "doc_id", "version", "start")
+    )
     data, origins = _joined(shard["text"])
     documents = np.cumsum(run_heads(family, part, ids))
     founders = head_of_run(run_heads(family, part))
@@ -205,28 +218,51 @@ def _play_shard(min_bytes: int, key: tuple, batches: Batches) -> Batches:
             begins, ends, row = begins[undecided], ends[undecided], row[undecided]
         texts = [data[begin : end + min_bytes - 1].tobytes() if survives else None for begin, end in zip(begins, ends)]
         run = (starts[row] + begins - origins[row]) << _RUN_SHIFT | ends - begins
-        yield pa.record_batch({"doc_id": ids[row], "version": versions[row], "run": run, "survivor": pa.array(texts, pa.binary())})
+        yield pa.record_batch(
+            {"doc_id": ids[row], "version": versions[row], "run": run, "survivor": pa.array(texts, pa.binary())}
+        )
 
 
 def _tournament(
     data: np.ndarray, origins: np.ndarray, alive: np.ndarray, family: np.ndarray, seeding: np.ndarray, min_bytes: int
 ) -> np.ndarray:
     """Clear each window in ``alive`` that a passage of the same ``family`` with a lower ``seeding`` also has."""
-    for level in range(int(seeding.max()).bit_length()):
-        begins, ends = _true_runs(alive)
+
+    def play(brackets: np.ndarray, is_later: np.ndarray, playing: np.ndarray) -> None:
+        begins, ends = _true_runs(playing)
         row = np.searchsorted(origins, begins, "right") - 1
-        bracket = np.cumsum(run_heads(family[row], seeding[row] >> level + 1)) - 1
-        is_later = (seeding[row] >> level & 1).astype(bool)
-        is_contested = ((np.bincount(bracket, is_later) > 0) & (np.bincount(bracket, ~is_later) > 0))[bracket]
-        earlier, later = is_contested & ~is_later, is_contested & is_later
+        bracket, later = np.cumsum(run_heads(family[row], brackets[row])) - 1, is_later[row]
+        is_contested = ((np.bincount(bracket, later) > 0) & (np.bincount(bracket, ~later) > 0))[bracket]
+        earlier, later = is_contested & ~later, is_contested & later
         if earlier.any():
             index = RunLengthIndex(data, begins[earlier], ends[earlier] + min_bytes - 1, bracket[earlier])
             lanes = _lanes(begins[later], ends[later], bracket[later], min_bytes)
             for positions, matched in index.matching_statistics(data, *lanes, cap=min_bytes):
                 alive[positions[matched == min_bytes]] = False
+
+    play(family, seeding > 0, alive)
+    contenders = _recurring(data, alive, min_bytes)
+    for level in range(int(seeding.max()).bit_length()):
+        play(seeding >> level + 1, (seeding >> level & 1).astype(bool), contenders & alive)
     return alive
 
 
+def _recurring(data: np.ndarray, windows: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Those of ``windows`` whose hash another of them has. The rest would go through every round in vain."""
+    recurs, positions, step = np.zeros_like(windows), np.flatnonzero(windows), _HASHED_BYTES_PER_STEP
+    if len(positions):
+        hashes = np.concatenate(
+            [
+                _string_hashes(data[first : first + step + min_bytes - 1], min_bytes, 0)[windows[first : first + step]]
+                for first in range(0, len(windows), step)
+            ]
+        )
+        order = np.argsort(hashes)
+        heads = run_heads(hashes[order])
+        recurs[positions[order[has_twin(heads)]]] = True
+    return recurs
+
+
 def _lanes(begins: np.ndarray, ends: np.ndarray, sections: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
     """Cut runs of windows into short overlapping strings, because the longest sets the number of steps."""
     most = 4 * min_bytes

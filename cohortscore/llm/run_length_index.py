@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from cohortscore.llm.tasks import ranges, run_heads
+from cohortscore.llm.tasks import has_twin, ranges, run_heads
 
 # Neither byte occurs in UTF-8.
 SEPARATOR = 0xFF
@@ -62,7 +62,7 @@ class RunLengthIndex:
     def matching_statistics(
         self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray, sections: np.ndarray, cap: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of the queries ``data[begin:end]``, each with the longest match, up to ``cap``, that starts there."""
+        """Positions in the queries ``data[begin:end]``, each with the longest match from there, up to ``cap``."""
         order = np.argsort(begins - ends, kind="stable")
         cursor, base = ends[order], sections[order] * 256
         unfinished = np.cumsum(np.bincount(ends - begins)[::-1])[::-1][1:]
@@ -78,12 +78,12 @@ class RunLengthIndex:
             above, so_far = run[lost], matched[lost]
             up_limit = np.where(self.keys[above] >= lowest_key[lost], so_far, -1)
             down_limit = np.where(self.keys[above + 1] <= lowest_key[lost] + self.no_row, so_far, -1)
-            up = self._agreement(position[lost], self.last_samples[above], up_limit)
-            down = self._agreement(position[lost], self.first_samples[above + 1], down_limit)
+            here, up_sample, down_sample = position[lost], self.last_samples[above], self.first_samples[above + 1]
+            up, down = self._agreement(here, up_sample, up_limit), self._agreement(here, down_sample, down_limit)
             goes_down = down > up
             run[lost] = above + goes_down
             offset[lost] = np.where(goes_down, 0, self.lengths[above] - 1)
-            position[lost] = np.where(goes_down, self.first_samples[above + 1], self.last_samples[above])
+            position[lost] = np.where(goes_down, down_sample, up_sample)
             matched = matched + 1
             matched[lost] = np.maximum(up, down) + 1
 
@@ -111,7 +111,7 @@ def _suffix_array(text: np.ndarray, section: np.ndarray) -> np.ndarray:
         suffixes[rows] = placed = suffixes[rows][order]
         heads = run_heads(keys[order])
         rank[placed] = np.maximum.accumulate(np.where(heads, rows, 0))
-        tied = ~(heads & np.append(heads[1:], True))
+        tied = has_twin(heads)
         rows, placed = rows[tied], placed[tied]
         keys = rank[placed] * size + rank[placed + depth]
         depth *= 2
