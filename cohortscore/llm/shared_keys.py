@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscore.llm.corpus import stored
-from cohortscore.llm.tasks import Batches, head_of_run, map_groups, run_heads
+from cohortscore.llm.tasks import Batches, has_twin, head_of_run, map_groups, run_heads
 from cohortscore.operators.joins import join_lookup
 
 # Unsigned 64-bit hashes, the ids of the documents that hold them, and a number that the caller attaches to each.
@@ -45,7 +45,8 @@ def shared_keys(rows: DataFrame, entries_of: Callable[[pa.RecordBatch], Iterable
         for entries in _buffered(chain.from_iterable(map(entries_of, batches))):
             yield _blocks(entries, shards, bypass=-1 - TaskContext.get().partitionId())
 
-    blocks = rows.mapInArrow(pack, "shard bigint, block binary")
+    # Which holders bypass a shard depends on row order, and a task that is run again must choose the same ones.
+    blocks = rows.sortWithinPartitions(*rows.columns).mapInArrow(pack, "shard bigint, block binary")
     return stored(map_groups(blocks, ["shard"], _shared_in_shard, _COLUMNS), "shared-keys")
 
 
@@ -115,7 +116,7 @@ def _shared_in_shard(key: tuple, batches: Batches) -> Batches:
     table = np.concatenate(list(tables), axis=1)
     order = np.argsort(table[0])
     heads = run_heads(table[0][order])
-    repeated = table[:, order[~(heads & np.append(heads[1:], True))]]
+    repeated = table[:, order[has_twin(heads)]]
     keys, ids, tags = repeated[:, np.lexsort(repeated[::-1])]
     heads = run_heads(keys)
     first = head_of_run(heads)
@@ -123,4 +124,6 @@ def _shared_in_shard(key: tuple, batches: Batches) -> Batches:
     is_crowded = holders >= _HOLDERS_PER_BUFFER
     kept = np.flatnonzero(is_crowded | (ids[first + holders - 1] != ids[first]))
     kept = kept[np.argsort(ids[kept])]
-    yield pa.record_batch([values[kept] for values in (keys, ids, tags, ids[first], tags[first], heads & is_crowded)], names)
+    yield pa.record_batch(
+        [values[kept] for values in (keys, ids, tags, ids[first], tags[first], heads & is_crowded)], names
+    )
