@@ -79,12 +79,14 @@ def pack_documents(
         )
         return _pack(documents, packing, TaskContext.get().partitionId(), is_last=False)
 
-    texts = docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).cast("binary").alias("text"))
+    texts = docs.select(column(id_col).cast("long").alias("doc_id"), F.make_valid_utf8(text_of(text_col)).alias("text"))
     levels = [_numbered(texts.mapInArrow(pack_partition, _WINDOW_COLUMNS), 0)]
     while (last_origin := levels[-1].where("is_open").agg(F.max("origin")).first()[0]) is not None:
         leftovers = levels[-1].where("is_open").withColumn("origin", F.floor(F.col("origin") / packing.merge_fan_in))
         merge = partial(_merge_leftovers, packing, last_origin < packing.merge_fan_in)
-        levels.append(_numbered(map_groups(leftovers, ["origin"], merge, _WINDOW_COLUMNS, ["sequence_id"]), len(levels)))
+        levels.append(
+            _numbered(map_groups(leftovers, ["origin"], merge, _WINDOW_COLUMNS, ["sequence_id"]), len(levels))
+        )
     return reduce(DataFrame.union, levels).where(~F.col("is_open")).select("sequence_id", "ids", "pieces")
 
 

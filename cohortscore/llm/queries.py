@@ -73,7 +73,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those that strict rules find."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     def number_of(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -120,16 +122,15 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_tokenizer() -> TokenizerSpec:
     """The lower-case word-level BPE that the training sequences use, with id 1 between documents."""
-    return TokenizerSpec.from_file(_tokenizer_file("word_bpe_49k.json"), end_id=1, drops_whitespace=True)
+    return TokenizerSpec.from_file(_tokenizer_file("word_bpe_49k.json"), end_id=1, word_level=True)
 
 
 def piece_manifest(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with the ``ids`` that the sequence holds for it and their checksum."""
     ids = F.col("ids").substr(F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", ids.alias("ids")
-    )
+    checksum = F.crc32(ids).alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", ids.alias("ids"))
 
 
 def _tokenizer_file(name: str) -> str:

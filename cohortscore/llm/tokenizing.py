@@ -2,83 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import batched, chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from cohortscore.llm.tasks import each_value
+
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 96 * 2**20
-_ENTRY_OVERHEAD_BYTES = 130
-_TEXTS_PER_STEP = 64
-_WORDS_PER_CALL = 4096
+_LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
+_TEXTS_PER_STEP = 256
+_WORDS_PER_STEP = 2**14
 
 
 @dataclass(frozen=True)
 class TokenizerSpec:
     """A tokenizer's definition, which travels with the tasks, and the id that ends each document.
 
-    Set ``drops_whitespace`` if no token depends on white space or reaches across it. Each distinct
-    word is then encoded once per task, which is several times faster.
+    Set ``word_level`` if the tokenizer lower-cases, drops white space and parts letters from the
+    punctuation after them. Each distinct word of a batch is then encoded once, which is much faster.
     """
 
     definition: str
     end_id: int
-    drops_whitespace: bool = False
+    word_level: bool = False
 
     @classmethod
-    def from_file(cls, path: str, end_id: int, drops_whitespace: bool = False) -> TokenizerSpec:
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, drops_whitespace)
+    def from_file(cls, path: str, end_id: int, word_level: bool = False) -> TokenizerSpec:
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, word_level)
 
     def encoder(self) -> Callable[[pa.Array], Iterator[bytes]]:
-        """A function from UTF-8 texts to the ids of each, ``end_id`` included."""
+        """A function from a batch of texts to the ids of each, ``end_id`` included."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         ending = np.array([self.end_id], ID_TYPE).tobytes()
-
-        def encode_whole(texts: list[bytes]) -> list[bytes]:
-            decoded = [text.decode(errors="replace") for text in texts]
-            encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-        encode_step = _WordCache(tokenizer).encode if self.drops_whitespace else encode_whole
-
-        def encode(texts: pa.Array) -> Iterator[bytes]:
-            for begin in range(0, len(texts), _TEXTS_PER_STEP):
-                for ids in encode_step(texts.slice(begin, _TEXTS_PER_STEP).to_pylist()):
-                    yield ids + ending
-
-        return encode
-
-
-class _WordCache:
-    """The ids of the words seen so far. It starts afresh when it outgrows its memory."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.ids: dict[bytes, bytes] = {}
-        self.size = 0
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if self.size > _CACHE_BYTES:
-            self.ids, self.size = {}, 0
-        split = [text.split() for text in texts]
-        unseen = list(set().union(*split).difference(self.ids))
-        for begin in range(0, len(unseen), _WORDS_PER_CALL):
-            self._learn(unseen[begin : begin + _WORDS_PER_CALL])
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self.ids.update(zip(words, (ids[begin:end] for begin, end in pairwise(bounds.tolist()))))
-        self.size += len(ids) + sum(map(len, words)) + _ENTRY_OVERHEAD_BYTES * len(words)
+        encode = _encode_by_word if self.word_level else _encode_whole
+        return lambda texts: (ids + ending for some in encode(tokenizer, texts) for ids in some.to_pylist())
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
+    for some in batched(each_value(texts), _TEXTS_PER_STEP):
+        yield _as_bytes([encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)])
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
+    split = pc.ascii_split_whitespace(texts)
+    bounds, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+    tails = pc.utf8_ltrim(words.dictionary, _LATIN_LETTERS)
+    is_plain = pc.equal(pc.ascii_ltrim(tails, punctuation), "")
+    stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words.dictionary, punctuation)), "")
+    word_ids = pc.binary_join_element_wise(
+        _once_each(stems, partial(_encode_stems, tokenizer)),
+        _once_each(pc.if_else(is_plain, tails, words.dictionary), partial(_encode_whole, tokenizer)),
+        b"",
+    )
+    for first in range(0, len(texts), _TEXTS_PER_STEP):
+        own = bounds[first : first + _TEXTS_PER_STEP + 1]
+        yield pc.binary_join(
+            pa.ListArray.from_arrays(own - own[0], word_ids.take(words.indices[own[0] : own[-1]])), b""
+        )
+
+
+def _encode_stems(tokenizer: Tokenizer, stems: pa.Array) -> Iterator[pa.Array]:
+    """Runs of Latin letters go straight to the model, spelled as the tokenizer's earlier steps would spell them."""
+    normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    table = {ord(letter): split(normalise(letter))[0][0] for letter in _LATIN_LETTERS}
+    tokenize = tokenizer.model.tokenize
+    for first in range(0, len(stems), _WORDS_PER_STEP):
+        spelled = "\n".join(stems.slice(first, _WORDS_PER_STEP).to_numpy(zero_copy_only=False)).translate(table)
+        yield _as_bytes([[token.id for token in tokenize(stem)] for stem in spelled.split("\n")])
+
+
+def _once_each(values: pa.Array, encode: Callable[[pa.Array], Iterable[pa.Array]]) -> pa.Array:
+    distinct = values.dictionary_encode()
+    return pa.concat_arrays(list(encode(distinct.dictionary))).take(distinct.indices)
+
+
+def _as_bytes(id_lists: list[list[int]]) -> pa.Array:
+    bounds = np.cumsum([0, *map(len, id_lists)], dtype=np.int32) * ID_TYPE.itemsize
+    ids = np.fromiter(chain.from_iterable(id_lists), ID_TYPE)
+    return pa.Array.from_buffers(pa.binary(), len(id_lists), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
