@@ -48,7 +48,7 @@ class Packing:
     length: int = 2048
     open_windows: int = 64
     max_padding: int = 8
-    merge_fan_in: int = 128
+    merge_fan_in: int = 8
 
     def __post_init__(self) -> None:
         if self.length < 1 or self.open_windows < 1 or self.max_padding < 0 or self.merge_fan_in < 2:
