@@ -88,7 +88,8 @@ def column_medians(rows: DataFrame, features: Sequence[str], size: int | None =
     turns out to lie outside, that feature is counted again in full. ``size`` is the number of rows, if known.
     """
     values = numbered_features(rows, features, finite)
-    if features and (rows.count() if size is None else size) > SMALL_TABLE_ROWS.of(rows.sparkSession):
+    size = (size or rows.count()) if features else 0
+    if size > SMALL_TABLE_ROWS.of(rows.sparkSession):
         values = _bracketed(values, rows.sample(min(1.0, PILOT_ROWS / size), seed=0), features)
     medians = dict(exact_medians(_counted(values, features)).collect())
     missed = [name for name, median in medians.items() if not math.isfinite(median)]
