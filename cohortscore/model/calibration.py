@@ -1,12 +1,17 @@
 """Turning class-weighted scores into the rates at which users really pay again.
 
 The map is the closest function of the score that never falls, so it keeps the order of the
-users. Rows collapse to distinct scores first. MLlib's isotonic regression then pools each range of
-scores in its own task, and only the pooled runs are merged at the end.
+users. Rows collapse to distinct scores first. MLlib's isotonic regression finishes in one process,
+so what it gets is counted: while there is too much, tasks pool ever wider ranges of scores into
+runs of one rate. Neighbours whose rates do not rise share a rate in the answer, so that changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +22,16 @@ from cohortscore.operators.metrics import NEGATIVES, POSITIVES, classes_per_scor
 from cohortscore.operators.ranking import rank_scores
 from cohortscore.operators.selection import scored_projection
 from cohortscore.schema import DECILE, DEFAULT_ROLES, REPEATERS, USERS, ColumnRoles
+from cohortscore.session import Limit
 from cohortscore.sources.storage import checkpoint
 
 CALIBRATED_RATE = "calibrated_rate"
 
+# The most runs of scores that one process is given to finish the fit.
+MAX_CALIBRATION_RUNS = Limit("spark.cohortscore.maxCalibrationRuns", 500_000)
+
+_POOLING_FAN_IN = 16
+
 
 def calibration_table(held_out: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:
     """Each distinct held-out score with its users, its repeaters and its ``calibrated_rate``."""
@@ -58,7 +69,37 @@ def _with_rate(rows: DataFrame, outcomes: DataFrame, roles: ColumnRoles) -> Data
     """Add the rate of each finite score: interpolated between the known scores, and level beyond them."""
     if outcomes.isEmpty():
         return rows.withColumn(CALIBRATED_RATE, F.lit(None).cast("double"))
+    ends = _pooled_runs(outcomes, roles).select(
+        F.explode(F.array("lowest", "highest")).alias(roles.score),
+        (F.col(REPEATERS) / F.col(USERS)).alias("_rate"),
+        USERS,
+    )
     estimator = IsotonicRegression(
         featuresCol=roles.score, labelCol="_rate", weightCol=USERS, predictionCol=CALIBRATED_RATE
     )
-    return estimator.fit(outcomes.withColumn("_rate", F.col(REPEATERS) / F.col(USERS))).transform(rows)
+    return estimator.fit(ends).transform(rows)
+
+
+def _pooled_runs(outcomes: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """At most ``MAX_CALIBRATION_RUNS`` runs, from a ``lowest`` to a ``highest`` score, with users and repeaters."""
+    spark, score = outcomes.sparkSession, column(roles.score)
+    runs = outcomes.select(score.alias("lowest"), score.alias("highest"), USERS, REPEATERS)
+    limit, ranges = MAX_CALIBRATION_RUNS.of(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    while (size := runs.count()) > limit:
+        if not ranges:
+            raise ValueError(f"the calibration has {size} distinct rates; raise {MAX_CALIBRATION_RUNS.setting}")
+        in_order = runs.repartitionByRange(ranges, "lowest").sortWithinPartitions("lowest")
+        runs = checkpoint(in_order.mapInPandas(_pool_range, runs.schema))
+        ranges = -(-ranges // _POOLING_FAN_IN) if ranges > 1 else 0
+    return runs
+
+
+def _pool_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Merge neighbouring runs, which come in order of score, until their rates rise strictly."""
+    runs = None
+    for batch in batches:
+        runs = pd.concat([runs, batch])
+        while not (rises := np.diff(runs[REPEATERS] / runs[USERS], prepend=-1) > 0).all():
+            runs = runs.groupby(rises.cumsum()).agg({"lowest": "min", "highest": "max", USERS: "sum", REPEATERS: "sum"})
+    if runs is not None:
+        yield runs

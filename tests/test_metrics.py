@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from cohortscore.model.calibration import MAX_CALIBRATION_RUNS
 from cohortscore.operators import metrics, ordering, reports
 from cohortscore.operators.profiles import feature_bucket_report
 from cohortscore.operators.selection import evaluable_rows, scored_rows
@@ -100,6 +101,19 @@ def test_calibration_equals_the_max_min_formula(spread_out, request, tables):
     assert_same_rows(diagnostics.calibrate_scores(spread_out, folder), calibration(rows).itertuples())
 
 
+def test_pooling_down_to_the_distinct_rates_changes_no_calibration(spark, data_dir):
+    session = spark.newSession()
+    expected = calibration(evaluable_rows(stored_scores(session, data_dir, "test")).toPandas())
+    rates = expected["rate"].round(12).nunique()
+    session.conf.set(MAX_CALIBRATION_RUNS.setting, rates)
+    assert rates < len(expected)
+    assert_same_rows(diagnostics.calibrate_scores(session, data_dir), expected.itertuples())
+
+    session.conf.set(MAX_CALIBRATION_RUNS.setting, rates - 1)
+    with pytest.raises(ValueError, match=MAX_CALIBRATION_RUNS.setting):
+        diagnostics.calibrate_scores(session, data_dir)
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
 def test_forecast_adds_up_the_calibrated_rates(spread_out, request, tables):
     folder = request.getfixturevalue(tables)
