@@ -17,16 +17,23 @@ _SAMPLED_KEYS_PER_TASK = 1000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
+    superset: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
-    The lookup is measured first. A small one is broadcast, so that ``rows`` never move; beyond
-    the limit both sides are shuffled with the hot keys salted. ``how`` is inner, left, left_semi
-    or left_anti. Passing the ``size`` of ``rows`` saves counting them.
+    The lookup is pinned and measured first. A small one is broadcast, so that ``rows`` never move;
+    beyond the limit both sides are shuffled with the hot keys salted. ``how`` is inner, left, left_semi
+    or left_anti. Passing the ``size`` of ``rows`` saves counting them. A ``superset`` of the lookup's
+    rows that is cheap to scan is measured in its place, which saves pinning it.
     """
-    lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
+    if superset is None:
+        superset = lookup = checkpoint(lookup)
+    if fits_broadcast(superset):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how, size)
 

@@ -53,7 +53,9 @@ def with_current_scores(cohort: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per cohort row and model that scored it, with the model's name and current score."""
     rows_per_day = dict(cohort.groupBy(COHORT_DATE).count().collect())
     relevant = feed.where(is_one_of_days(COHORT_DATE, rows_per_day.keys() - {None}))
-    return join_lookup(cohort, current_scores(relevant), COHORT_KEY, size=sum(rows_per_day.values()))
+    delivered = relevant.where(is_valid_delivery()).select(*SCORE_KEY, SCORE)
+    scores, size = current_scores(relevant), sum(rows_per_day.values())
+    return join_lookup(cohort, scores, COHORT_KEY, size=size, superset=delivered)
 
 
 def compare_models(scored: DataFrame, feed: DataFrame) -> DataFrame:

@@ -36,6 +36,18 @@ def test_a_small_lookup_leaves_the_rows_where_they_are(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("limit, is_salted", [(10**6, False), (10**5, True)])
+def test_a_superset_is_measured_in_place_of_the_lookup(spark, limit, is_salted):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.setting, limit)
+    rows, superset = skewed_sides(session)
+    lookup = superset.where("found < 100")
+    joined = join_lookup(rows, lookup, ["key"], superset=superset)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Range (0, 6000" in plan and ("_salt" in plan) == is_salted
+    assert_same_rows(joined, rows.join(lookup, "key").collect())
+
+
 def test_the_broadcast_limit_counts_bytes_and_not_rows(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES.setting, "5000")
