@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reported as groups of near duplicates.
+"""An exact Jaccard self-join on word shingles, reported as groups of near duplicates or as counts of links.
 
 1. Documents with equal shingle sets are linked at once, and only the first of them goes on.
 2. PartEnum signatures sort the rest into buckets. A similar pair shares a known number of
@@ -8,7 +8,8 @@
 4. At first each block meets just the first block of a bucket, which settles a tight group of any
    size in linear work. Then, wherever a bucket still spans several groups, its other blocks meet too.
 
-No pair list is ever made. Shingles are compared by 64-bit hashes.
+Counting links has no such shortcut: all blocks of a bucket meet, and a tile returns one count per
+document. No pair list is ever made. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from cohortscore.functions.values import column
+from cohortscore.functions.values import column, or_zero
 from cohortscore.llm.components import connected_components
 from cohortscore.llm.corpus import stored, text_of
 from cohortscore.llm.partenum import Similarity, signatures
@@ -48,8 +49,8 @@ def near_duplicate_groups(
     the links of all their texts. A row with a null id takes no part and has a null component.
     ``block_shingles`` bounds a task's memory and changes no result.
     """
-    texts = docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).cast("binary").alias("text"))
-    sets = stored(_describe_sets(texts, similarity), "shingle-sets")
+    texts = _texts(docs, id_col, text_col)
+    sets = stored(_describe_sets(texts, similarity).drop("text"), "shingle-sets")
     components = _components(texts.where(F.isnotnull("doc_id")), sets, similarity, block_shingles)
     labelled = sets.select("doc_id", "n_shingles").join(components, "doc_id", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -74,6 +75,33 @@ def drop_near_duplicates(
     return judged.where(F.isnull("goes")).select("row.*").union(repeated.select("row.*"))
 
 
+def count_links(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """For each row: ``doc_id`` and ``n_links``, the exact number of other rows that it is similar to.
+
+    Every row counts for itself, whether its id is null or repeated. A null, empty or blank text has
+    no links. Equal sets are compared once, but different ones that are all alike take work that grows
+    with their square, spread over tiles. Use ``near_duplicate_groups`` where the groups are enough.
+    """
+    rows = stored(_describe_sets(_texts(docs, id_col, text_col), similarity), "described-texts")
+    equal = rows.where("n_shingles > 0").groupBy("digest", "n_shingles", "parts", "must_share")
+    sets = equal.agg(F.min("text").alias("text"), F.count("*").alias("copies"))
+    sets = stored(sets.withColumn("doc_id", F.monotonically_increasing_id()), "distinct-sets")
+    counted = sets.join(_partners(sets, similarity, block_shingles), "doc_id", "left")
+    links = counted.select("digest", (F.col("copies") - 1 + or_zero(F.col("partners"))).alias("n_links"))
+    linked = join_lookup(rows.select("doc_id", "digest"), links, ["digest"], "left")
+    return linked.select("doc_id", or_zero(F.col("n_links")).alias("n_links"))
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).cast("binary").alias("text"))
+
+
 def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def describe(data: bytes) -> tuple:
         shingles = similarity.shingles(data)
@@ -84,7 +112,7 @@ def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     described = per_text(
         F.col("text"), lambda: describe, "n_shingles bigint, digest binary, parts bigint, must_share array<bigint>"
     )
-    return texts.select("doc_id", described.alias("set")).select("doc_id", "set.*")
+    return texts.withColumn("set", described).select("doc_id", "text", "set.*")
 
 
 def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
@@ -208,13 +236,37 @@ def _verify(texts: DataFrame, similarity: Similarity, blocks: DataFrame, meeting
     )
 
 
-def _span_tile(similarity: Similarity, key: tuple, batches: Batches) -> Batches:
-    tile = pa.Table.from_batches(list(batches))
-    sets = [similarity.shingles(data) for data in each_value(tile["text"])]
+def _partners(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """For distinct sets, the copies of all other similar ones as ``partners``. A set that has none may be absent."""
+    members = stored(_bucket_members(sets.select("doc_id", "text"), sets, similarity), "buckets")
+    blocks = _in_blocks(members, block_shingles)
+    others = blocks.select("bucket", F.col("block").alias("other")).distinct()
+    tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    seats = join_lookup(blocks, others, ["bucket"]).select("doc_id", "block", *tile).distinct()
+    seated = seats.join(sets.select("doc_id", "text", "copies"), "doc_id")
+    counts = map_groups(seated, ["low", "high"], partial(_count_in_tile, similarity), "doc_id bigint, partners bigint")
+    return counts.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
+
+
+def _count_in_tile(similarity: Similarity, key: tuple, batches: Batches) -> Batches:
+    """A set lies in one block, so a pair counts once if a tile of two blocks counts only across them."""
+    tile, (low, high) = pa.Table.from_batches(list(batches)), key
+    side = np.arange(len(tile)) if low == high else tile["block"].to_numpy()
+    linked = _similar(similarity, tile["text"]) & (side[:, None] != side)
+    yield pa.record_batch({"doc_id": tile["doc_id"].to_numpy(), "partners": linked @ tile["copies"].to_numpy()})
+
+
+def _similar(similarity: Similarity, texts: pa.ChunkedArray) -> np.ndarray:
+    """Which of a tile's texts are similar. The diagonal means nothing."""
+    sets = [similarity.shingles(data) for data in each_value(texts)]
     sizes = np.array([len(shingles) for shingles in sets])
     common = _intersection_sizes(sets)
-    linked = (100 * common >= similarity.percent * (sizes[:, None] + sizes - common)) & (common > 0)
-    roots, ids = _first_reachable(linked), tile["doc_id"].to_numpy()
+    return (100 * common >= similarity.percent * (sizes[:, None] + sizes - common)) & (common > 0)
+
+
+def _span_tile(similarity: Similarity, key: tuple, batches: Batches) -> Batches:
+    tile = pa.Table.from_batches(list(batches))
+    roots, ids = _first_reachable(_similar(similarity, tile["text"])), tile["doc_id"].to_numpy()
     followers = np.flatnonzero(roots != np.arange(len(roots)))
     if len(followers):
         yield pa.record_batch({"doc_id": ids[followers], "first": ids[roots[followers]]})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import combinations, groupby
 
@@ -20,9 +20,22 @@ def shingle_set(words: Sequence[str], width: int) -> set[tuple[str, ...]]:
     return {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1))} if words else set()
 
 
+def _jaccard_sets(rows: Rows, width: int) -> list[tuple[int | None, set]]:
+    return [(doc_id, shingle_set(re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text)), width)) for doc_id, text in rows]
+
+
+def jaccard_links(rows: Rows, width: int, percent: int) -> list[tuple]:
+    """``(doc_id, n_links)`` for each row."""
+    sets, links = [own for _, own in _jaccard_sets(rows, width)], Counter()
+    for (left, a), (right, b) in combinations(enumerate(sets), 2):
+        if (common := len(a & b)) and 100 * common >= percent * (len(a) + len(b) - common):
+            links.update([left, right])
+    return [(doc_id, links[row]) for row, (doc_id, _) in enumerate(rows)]
+
+
 def jaccard_groups(rows: Rows, width: int, percent: int) -> list[tuple]:
     """``(doc_id, n_shingles, component_id)`` for each row."""
-    sets = [(doc_id, shingle_set(re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text)), width)) for doc_id, text in rows]
+    sets = _jaccard_sets(rows, width)
     parent = {doc_id: doc_id for doc_id, _ in rows}
 
     def root(doc_id: int | None) -> int | None:

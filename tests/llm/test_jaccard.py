@@ -8,11 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortscore.llm.components import connected_components
-from cohortscore.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from cohortscore.llm.jaccard import count_links, drop_near_duplicates, near_duplicate_groups
 from cohortscore.llm.partenum import Similarity, signatures
 from cohortscore.sources.tables import small_table
 from tests.background import started
-from tests.llm.brute_force import jaccard_groups
+from tests.llm.brute_force import jaccard_groups, jaccard_links
 from tests.llm.corpora import Prose, bag, documents, with_odd_rows
 
 
@@ -39,6 +39,9 @@ def outcomes(spark, spread_out, rows):
         ),
         "dropped": lambda: drop_near_duplicates(documents(spark, rows)),
         "empty": lambda: near_duplicate_groups(documents(spark, [])),
+        "links in whole blocks": lambda: count_links(documents(spark, rows)),
+        "links in tiny blocks": lambda: count_links(documents(spread_out, rows), block_shingles=400),
+        "no links": lambda: count_links(documents(spark, [])),
     }
     with started(steps) as outcome:
         yield outcome
@@ -64,6 +67,11 @@ def test_groups_equal_brute_force(outcomes, rows, setup):
     assert bag(outcomes(setup)) == bag(jaccard_groups(rows, 3, 90))
 
 
+@pytest.mark.parametrize("setup", ["links in whole blocks", "links in tiny blocks"])
+def test_link_counts_equal_brute_force(outcomes, rows, setup):
+    assert bag(outcomes(setup)) == bag(jaccard_links(rows, 5, 80))
+
+
 def test_one_document_of_each_group_stays(spark, outcomes, rows):
     firsts = {doc_id for doc_id, _, component in jaccard_groups(rows, 5, 80) if doc_id == component}
     assert outcomes("dropped").columns == documents(spark, []).columns
@@ -72,6 +80,7 @@ def test_one_document_of_each_group_stays(spark, outcomes, rows):
 
 def test_an_empty_table(outcomes):
     assert outcomes("empty").collect() == []
+    assert outcomes("no links").collect() == []
 
 
 def test_a_shuffled_chain_and_a_star_become_two_components(spark):
