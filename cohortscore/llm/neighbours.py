@@ -1,9 +1,10 @@
 """Approximate nearest neighbours along shifted space-filling curves.
 
 Every distinct vector gets a rank on each of several Hilbert curves, by a range-partitioned sort.
-A query's candidates are the vectors within a radius of its own rank on any curve. The curves are cut
-into pages of a fixed size, each query visits the pages that its windows touch, and the best of
-each page, by exact distance, are merged.
+A query's candidates are the vectors within a radius of its own rank on any curve. Only the first
+curve carries vectors, in pages of a fixed size; the others merely tell which pages hold a query's
+candidates. The query visits those pages, where its windows are merged so that each candidate is
+measured once, and the best of each page, by exact distance, are reranked.
 
 The radius is measured, not guessed: a bounded sample of queries is searched exhaustively, and the
 radius is the smallest that would have reached the wanted share of their true neighbours. Clustered
@@ -13,7 +14,7 @@ vectors give narrow windows. Vectors without any structure give wide ones, at a
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 from cohortscore.functions.values import column, floor_div
 from cohortscore.llm.corpus import stored
 from cohortscore.llm.hilbert import Curves
-from cohortscore.llm.tasks import Batches, head_of_run, map_groups, run_heads
+from cohortscore.llm.tasks import Batches, head_of_run, map_groups, ranges, run_heads
 from cohortscore.operators.ordering import with_rank
 
 _FOUND = "query bigint, point bigint, ids array<bigint>, distance double"
 _QUERIES_PER_PRODUCT = 256
+# Below this share of a page, measuring the candidates one by one is cheaper than a matrix product.
+_DENSE_SHARE = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -76,11 +79,8 @@ def nearest_neighbours(
     lists = nearest.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("distance", "vec_id"))).alias("nearest"))
     others = F.filter("nearest", lambda row: (row["distance"] > 0) | (row["vec_id"] != F.col("query_id")))
     answers = askers.join(stored(lists, "neighbours"), "query").select("query_id", F.posexplode(F.slice(others, 1, k)))
-    return answers.select(
-        "query_id", (
-            F.col("pos") + 1
-        ).alias("rank"), "col.vec_id", "col.distance", F.lit(radius).cast("long").alias("window_radius")
-    )
+    rank, reach = F.col("pos") + 1, F.lit(radius).cast("long")
+    return answers.select("query_id", rank.alias("rank"), "col.vec_id", "col.distance", reach.alias("window_radius"))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -142,15 +142,23 @@ def _calibrated_radius(ranked: DataFrame, dimensions: int, wanted: int, search:
 def _search_windows(
     ranked: DataFrame, size: int, dimensions: int, wanted: int, radius: int, page_rows: int
 ) -> DataFrame:
-    placed = ranked.select("point", "ids", "vector", "asked", F.posexplode("ranks").alias("curve", "rank"))
-    first, last = F.greatest(F.col("rank") - radius, F.lit(0)), F.least(F.col("rank") + radius, F.lit(size - 1))
-    visited = F.explode(F.sequence(floor_div(first, page_rows), floor_div(last, page_rows)))
-    residents = placed.where(F.size("ids") > 0).withColumns(
-        {"page": floor_div(F.col("rank"), page_rows), "asked": F.lit(False)}
-    )
-    visitors = placed.where("asked").withColumn("page", visited)
+    page = floor_div(F.col("ranks")[0], page_rows)
+    residents = ranked.where(F.size("ids") > 0).withColumns({"page": page, "asked": F.lit(False)})
+    asked = ranked.where("asked")
+    visitors = asked.join(_pages_to_visit(asked, residents, size, radius, min(radius, page_rows)), "point")
     search_page = partial(_search_page, dimensions, wanted, radius)
-    return map_groups(residents.unionByName(visitors), ["curve", "page"], search_page, _FOUND, order=["asked"])
+    return map_groups(residents.unionByName(visitors), ["page"], search_page, _FOUND, order=["asked"])
+
+
+def _pages_to_visit(asked: DataFrame, residents: DataFrame, size: int, radius: int, stretch_rows: int) -> DataFrame:
+    """Each asked ``point`` with each ``page`` that has a vector on a stretch of curve that its windows touch."""
+    on_curves, rank = F.posexplode("ranks").alias("curve", "rank"), F.col("rank")
+    stretches = residents.select("page", on_curves).groupBy("curve", floor_div(rank, stretch_rows).alias("stretch"))
+    directory = stretches.agg(F.collect_set("page").alias("pages"))
+    first, last = F.greatest(rank - radius, F.lit(0)), F.least(rank + radius, F.lit(size - 1))
+    touched = F.explode(F.sequence(floor_div(first, stretch_rows), floor_div(last, stretch_rows)))
+    windows = asked.select("point", on_curves).withColumn("stretch", touched)
+    return windows.join(directory, ["curve", "stretch"]).select("point", F.explode("pages").alias("page")).distinct()
 
 
 def _search_page(dimensions: int, wanted: int, radius: int, key: tuple, batches: Batches) -> Batches:
@@ -178,9 +186,7 @@ class _Page:
         for begin in range(0, len(queries) if len(self.points) else 0, _QUERIES_PER_PRODUCT):
             some = queries.slice(begin, _QUERIES_PER_PRODUCT)
             asked = _matrix(some["vector"], self.vectors.shape[1])
-            allowed = True
-            if radius is not None:
-                allowed = np.abs(some["rank"].to_numpy()[:, None] - self.points["rank"].to_numpy()) <= radius
+            allowed = True if radius is None else self._in_windows(_rank_matrix(some), radius)
             query, point = self._shortlist(asked, allowed, min(wanted, len(self.points)))
             shortlists = np.split(point, np.searchsorted(query, np.arange(1, len(some))))
             distance = np.concatenate(
@@ -192,8 +198,24 @@ class _Page:
             columns = [some["point"].take(query[best]), *winners.columns, distance[best]]
             yield from pa.table(columns, ["query", "point", "ids", "distance"]).to_batches()
 
+    @cached_property
+    def _along_curves(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each curve, the page's points in its order, and their ranks on it."""
+        return [(np.argsort(ranks), np.sort(ranks)) for ranks in _rank_matrix(self.points).T]
+
+    def _in_windows(self, centres: np.ndarray, radius: int) -> np.ndarray:
+        """For each query and point, whether they lie within ``radius`` ranks on some curve."""
+        inside = np.zeros((len(centres), len(self.points)), bool)
+        for (order, ranks), centre in zip(self._along_curves, centres.T):
+            begins = np.searchsorted(ranks, centre - radius)
+            lengths = np.searchsorted(ranks, centre + radius, "right") - begins
+            inside[np.repeat(np.arange(len(centres)), lengths), order[ranges(begins, lengths)]] = True
+        return inside
+
     def _shortlist(self, asked: np.ndarray, allowed: np.ndarray | bool, wanted: int) -> tuple[np.ndarray, ...]:
         """The pairs that one matrix product cannot rule out, given its rounding error."""
+        if np.count_nonzero(allowed) < _DENSE_SHARE * np.size(allowed):
+            return np.nonzero(allowed)
         norms = np.square(asked).sum(axis=1)[:, None] + self.norms
         rough, error = np.where(allowed, norms - 2 * asked @ self.vectors.T, np.inf), 1e-12 * norms
         limit = np.partition(rough + error, wanted - 1, axis=1)[:, wanted - 1, None]
@@ -207,6 +229,10 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
+def _rank_matrix(points: pa.Table) -> np.ndarray:
+    return pc.list_flatten(points["ranks"]).to_numpy().reshape(len(points), -1)
+
+
 def _nearest_first(found: DataFrame, id_col: str, wanted: int) -> DataFrame:
     """The ``wanted`` nearest distinct finds of each query. Spark applies the limit before the shuffle too."""
     place = F.dense_rank().over(Window.partitionBy("query").orderBy("distance", id_col))

@@ -8,6 +8,8 @@ import pytest
 
 from cohortscore.llm.hilbert import hilbert_keys
 from cohortscore.llm.neighbours import CurveSearch, nearest_neighbours
+from cohortscore.llm.queries import nearest_vectors
+from cohortscore.sources.tables import load_table
 from tests.llm.brute_force import nearest
 from tests.llm.corpora import bag, documents
 
@@ -40,6 +42,23 @@ def test_narrow_windows_reach_the_recall_on_queries_outside_the_calibration(spar
         assert row.distance == pytest.approx(np.linalg.norm(np.subtract(vectors[row.query_id], vectors[row.vec_id])))
 
 
+def test_the_page_size_changes_no_result(spark):
+    table = documents(spark, enumerate(np.random.default_rng(5).standard_normal((1500, 6)).tolist()), COLUMNS)
+    one_page, many_pages = (
+        nearest_neighbours(table, table.where("vec_id < 50"), search=CurveSearch(curves=4, recall=0.7, page_rows=rows))
+        for rows in (2000, 7)
+    )
+    assert bag(one_page) == bag(many_pages)
+
+
+def test_recall_on_the_standard_embeddings(spark, data_dir):
+    vectors = dict(load_table(spark, data_dir, "embeddings").select("vec_id", "embedding").collect())
+    truth = nearest(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0], 10)
+    expected = {(query, vec_id) for query, neighbours in truth.items() for _, vec_id in neighbours}
+    found = bag(nearest_vectors(spark, data_dir).select("query_id", "vec_id"))
+    assert found.total() == len(expected) and len(expected & found.keys()) >= 0.9 * len(expected)
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     copies = [(number, [1.0, 1.0]) for number in range(10, 500)]
     unusable = list(enumerate([None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]])) + [(None, [1.0, 1.0])]
