@@ -11,7 +11,8 @@ inside a book. Containment needs sketches that are sized to the sets:
    miss a contained item, and one common phrase does not make a candidate.
 4. Candidates are verified by counting their shared shingles.
 
-Shingles are compared by 64-bit hashes. Item sketches are broadcast only if their measured size allows.
+Shingles are compared by 64-bit hashes. Items and matches are broadcast only if their measured size
+allows. Otherwise a widely leaked item or a much copied document is salted over several tasks.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def find_contamination(
     reported, while a repeated item counts once. If either table is empty, so is the result.
     """
     suspects, contained = _search(docs.select(column(id_col).alias("doc_id"), _text(text_col)), benchmark, rule)
-    return suspects.join(contained, "text_key").select(
+    return join_lookup(suspects.drop("text"), contained, ["text_key"], superset=contained).select(
         "doc_id",
         "item_id",
         F.col("size").cast("long").alias("item_shingles"),
@@ -111,7 +112,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> tuple[D
 
     texts = suspects.select("text_key", "text").distinct()
     held = texts.select("text_key", F.explode(F.array_distinct(rule.shingles(F.col("text")))).alias("hash"))
-    wanted = candidates.join(items, "item").select(
+    shingled = items.select("item", "item_id", "size", "hashes")
+    wanted = join_lookup(candidates, shingled, ["item"], superset=shingled).select(
         *candidates.columns, "item_id", "size", F.explode("hashes").alias("hash")
     )
     found = wanted.join(held, ["text_key", "hash"], "left_semi")

@@ -29,7 +29,7 @@ from cohortscore.llm.corpus import stored, text_of
 from cohortscore.llm.partenum import Similarity, signatures
 from cohortscore.llm.shared_keys import Entries, shared_keys
 from cohortscore.llm.tasks import Batches, each_value, has_twin, map_groups, per_text, run_heads
-from cohortscore.operators.joins import join_lookup
+from cohortscore.operators.joins import join_lookup, salted_join
 
 BLOCK_SHINGLES = 2**18
 _DOCUMENTS_PER_BLOCK = 512
@@ -131,7 +131,9 @@ def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity, block
     hubs = stored(hubs.where("members > 1"), "bucket-hubs")
     components = connected_components(copies.union(verify(blocks, _meetings_with_hub(present, hubs))))
 
-    unsettled = _unsettled(members.join(hubs.where("blocks > 2"), "bucket", "left_semi"), components, block_shingles)
+    wide = hubs.where("blocks > 2").select("bucket")
+    in_wide_buckets = join_lookup(members, wide, ["bucket"], "left_semi", superset=wide)
+    unsettled = _unsettled(in_wide_buckets, components, block_shingles)
     if unsettled is None:
         return components
     return connected_components(components.union(verify(unsettled, _meetings_across_groups(unsettled))))
@@ -164,7 +166,7 @@ def _bucket_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -
     buckets = stored(
         shared.groupBy("key").agg(bucket, F.count("*").alias("holders"), F.min("doc_id").alias("leader")), "signatures"
     )
-    held = shared.join(buckets, "key").groupBy("doc_id", "tag", "bucket", "holders", "leader").count()
+    held = salted_join(shared, buckets, ["key"]).groupBy("doc_id", "tag", "bucket", "holders", "leader").count()
 
     sides = sets.select("doc_id", "n_shingles", F.posexplode("must_share").alias("tag", "must_share"))
     needs = sides.groupBy("doc_id", "tag").agg(
@@ -224,11 +226,15 @@ def _meetings_across_groups(blocks: DataFrame) -> DataFrame:
 
 
 def _verify(texts: DataFrame, similarity: Similarity, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Links that span the similar documents of each tile."""
+    """Links that span the similar documents of each tile.
+
+    A hub block sits in as many tiles as its bucket has blocks, so both joins that copy it are salted.
+    """
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    seats = blocks.join(meetings, ["bucket", "block"]).select("doc_id", tile).distinct()
+    tiles = stored(meetings.select("bucket", "block", tile).repartition("tile").distinct(), "tiles")
+    seats = salted_join(tiles, blocks, ["bucket", "block"]).select("doc_id", "tile").distinct()
     return map_groups(
-        seats.join(texts, "doc_id"),
+        salted_join(stored(seats, "tile-seats"), texts, ["doc_id"]),
         ["tile"],
         partial(_span_tile, similarity),
         "doc_id bigint, first bigint",

@@ -26,6 +26,15 @@ def test_containment_equals_brute_force(spread_out, corpus):
     assert min(row.containment for row in found) == 0.8
 
 
+def test_a_widely_leaked_item_and_a_much_copied_document_lose_no_match(spread_out):
+    prose = Prose(3)
+    items = list(enumerate(prose.words(20) for _ in range(3)))
+    leaks = [f"{prose.words(15)} {items[0][1]}" for _ in range(100)]
+    docs = list(enumerate([*leaks, *[f"{items[1][1]} {items[2][1]}"] * 100, *(prose.words(30) for _ in range(100))]))
+    found = find_contamination(documents(spread_out, docs), documents(spread_out, items, ITEM_COLUMNS)).collect()
+    assert len(found) == 300 and bag(row[:4] for row in found) == bag(contained_items(docs, items))
+
+
 def test_only_contaminated_rows_are_dropped(spark, corpus):
     docs, items = corpus
     table = documents(spark, docs)

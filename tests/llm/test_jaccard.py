@@ -31,8 +31,17 @@ def rows() -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, spread_out, rows):
+def crowd() -> list[tuple]:
+    """Half of the texts are different near copies of one."""
+    prose = Prose(9)
+    base = prose.words(100)
+    return list(enumerate(text for n in range(150) for text in (f"{base} end{n}", prose.words(30))))
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, spread_out, rows, crowd):
     steps = {
+        "crowd": lambda: near_duplicate_groups(documents(spread_out, crowd), block_shingles=400),
         "whole blocks": lambda: near_duplicate_groups(documents(spark, rows), Similarity(3, 90)),
         "tiny blocks": lambda: near_duplicate_groups(
             documents(spread_out, rows), Similarity(3, 90), block_shingles=400
@@ -67,6 +76,10 @@ def test_groups_equal_brute_force(outcomes, rows, setup):
     assert bag(outcomes(setup)) == bag(jaccard_groups(rows, 3, 90))
 
 
+def test_a_hub_block_that_meets_many_others_loses_no_link(outcomes, crowd):
+    assert bag(outcomes("crowd")) == bag(jaccard_groups(crowd, 5, 80))
+
+
 @pytest.mark.parametrize("setup", ["links in whole blocks", "links in tiny blocks"])
 def test_link_counts_equal_brute_force(outcomes, rows, setup):
     assert bag(outcomes(setup)) == bag(jaccard_links(rows, 5, 80))
