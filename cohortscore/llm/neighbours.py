@@ -20,13 +20,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscore.functions.values import column, floor_div
 from cohortscore.llm.corpus import stored
 from cohortscore.llm.hilbert import Curves
 from cohortscore.llm.tasks import Batches, head_of_run, map_groups, ranges, run_heads
+from cohortscore.operators.joins import join_lookup
 from cohortscore.operators.ordering import with_rank
 
 _FOUND = "query bigint, point bigint, ids array<bigint>, distance double"
@@ -73,35 +74,51 @@ def nearest_neighbours(
         found = _search_windows(ranked, size, dimensions, k + 1, radius, search.page_rows)
 
     nearest = _nearest_first(found.select("query", F.explode("ids").alias("vec_id"), "distance"), "vec_id", k + 1)
-    askers = asking.join(points.where("asked"), "vector").select(
-        F.col("id").alias("query_id"), F.col("point").alias("query")
-    )
     lists = nearest.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("distance", "vec_id"))).alias("nearest"))
+    asked = points.where("asked").select(F.col("point").alias("query"), _digest())
+    askers = asking.select(F.col("id").alias("query_id"), _digest()).distinct()
+    answered = join_lookup(askers, lists.join(asked, "query").drop("query"), ["digest"])
     others = F.filter("nearest", lambda row: (row["distance"] > 0) | (row["vec_id"] != F.col("query_id")))
-    answers = askers.join(stored(lists, "neighbours"), "query").select("query_id", F.posexplode(F.slice(others, 1, k)))
+    answers = answered.select("query_id", F.posexplode(F.slice(others, 1, k)))
     rank, reach = F.col("pos") + 1, F.lit(radius).cast("long")
     return answers.select("query_id", rank.alias("rank"), "col.vec_id", "col.distance", reach.alias("window_radius"))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    typed = rows.select(
-        column(id_col).cast("long").alias("id"), column(vector_col).cast("array<double>").alias("vector")
-    )
+    """The rows that take part. Single-precision vectors travel as they are and are widened only inside tasks."""
+    typed = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
+    if dict(typed.dtypes)["vector"] != "array<float>":
+        typed = typed.withColumn("vector", F.col("vector").cast("array<double>"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
-    return typed.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)).distinct()
+    return typed.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
+
+
+def _hash(*prefix: Column) -> Column:
+    """64 bits of the vector that do not depend on the precision it is stored in."""
+    return F.xxhash64(*prefix, F.col("vector").cast("array<double>"))
+
+
+def _digest() -> Column:
+    """128 bits that stand for the vector in joins."""
+    return F.struct(_hash().alias("high"), _hash(F.lit(1)).alias("low")).alias("digest")
 
 
 def _distinct_points(rows: DataFrame, asking: DataFrame, wanted: int) -> DataFrame:
-    """One numbered ``point`` per distinct vector. Of its ids only the smallest ``wanted`` can ever win a tie."""
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    contenders = rows.withColumn("place", place).where(F.col("place") <= wanted)
-    merged = contenders.unionByName(asking.select("vector"), allowMissingColumns=True).groupBy("vector")
-    points = merged.agg(F.sort_array(F.collect_list("id")).alias("ids"), F.bool_or(F.isnull("id")).alias("asked"))
-    return points.withColumn("point", F.monotonically_increasing_id())
+    """One numbered ``point`` per distinct vector. Of its ids only the smallest ``wanted`` can ever win a tie.
+
+    The ids are chosen by digest, so that a vector is shuffled once.
+    """
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+    contenders = rows.select(_digest(), "id").distinct().withColumn("place", place).where(F.col("place") <= wanted)
+    holders = contenders.groupBy("digest").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    both = rows.withColumn("asked", F.lit(False)).union(asking.withColumn("asked", F.lit(True)))
+    distinct = both.groupBy(_digest()).agg(F.any_value("vector").alias("vector"), F.bool_or("asked").alias("asked"))
+    points = distinct.join(holders, "digest", "left").drop("digest")
+    return points.withColumns({"ids": F.coalesce("ids", F.array()), "point": F.monotonically_increasing_id()})
 
 
 def _sample(points: DataFrame, size: int) -> pa.Table:
-    return points.select("point", "vector").orderBy(F.xxhash64("vector")).limit(size).toArrow()
+    return points.select("point", "vector").orderBy(_hash()).limit(size).toArrow()
 
 
 def _ranked(points: DataFrame, size: int, dimensions: int, search: CurveSearch) -> DataFrame:
@@ -113,9 +130,7 @@ def _ranked(points: DataFrame, size: int, dimensions: int, search: CurveSearch)
     def curve_keys(vectors: pa.Array) -> pa.Array:
         return pa.array(list(curves.keys(_matrix(vectors, dimensions)).T), pa.list_(pa.int64()))
 
-    keyed = points.select(
-        "point", F.xxhash64("vector").alias("tie"), F.posexplode(curve_keys("vector")).alias("curve", "key")
-    )
+    keyed = points.select("point", _hash().alias("tie"), F.posexplode(curve_keys("vector")).alias("curve", "key"))
     in_order = with_rank(keyed, [F.col("curve"), F.col("key"), F.col("tie")], "place")
     ranks = F.transform(F.sort_array(F.collect_list("place")), lambda place: (place - 1) % size)
     return stored(points.join(in_order.groupBy("point").agg(ranks.alias("ranks")), "point"), "ranked-vectors")

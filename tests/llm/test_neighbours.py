@@ -51,6 +51,17 @@ def test_the_page_size_changes_no_result(spark):
     assert bag(one_page) == bag(many_pages)
 
 
+def test_the_stored_precision_and_the_join_plan_change_no_result(spark, spread_out):
+    vectors = np.random.default_rng(6).standard_normal((400, 6), np.float32).tolist()
+    rows = list(enumerate(vectors + vectors[:1] * 200))
+    doubles, singles = documents(spark, rows, COLUMNS), documents(spread_out, rows, COLUMNS.replace("double", "float"))
+    search, asked = CurveSearch(curves=4, recall=0.7), "vec_id % 10 = 0"
+    expected = bag(nearest_neighbours(doubles, doubles.where(asked), search=search))
+    assert expected.total() == 600
+    for queries in (singles, documents(spread_out, rows, COLUMNS)):
+        assert bag(nearest_neighbours(singles, queries.where(asked), search=search)) == expected
+
+
 def test_recall_on_the_standard_embeddings(spark, data_dir):
     vectors = dict(load_table(spark, data_dir, "embeddings").select("vec_id", "embedding").collect())
     truth = nearest(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0], 10)
