@@ -76,10 +76,13 @@ def salted_join(
     """A shuffle join that spreads each hot key of ``rows`` over several tasks.
 
     A row's salt comes from the partition it starts in, which also separates exact copies and is
-    the same when a lost task is run again. Only the lookup rows of hot keys are repeated.
+    the same when a lost task is run again. Only the lookup rows of hot keys are repeated, and
+    without any this is a plain join.
     """
     key_hash = F.xxhash64(*map(column, on))
     hot_keys = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key_hash")), size))
+    if hot_keys.count() == 0:
+        return rows.join(lookup, list(on), how)
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
