@@ -67,12 +67,15 @@ def drop_near_duplicates(
     verdicts = groups.groupBy("doc_id").agg(
         F.bool_or(F.col("component_id") < F.col("doc_id")).alias("goes"), F.count("*").alias("rows")
     )
-    exceptions = verdicts.where(F.col("goes") | (F.col("rows") > 1)).select("doc_id", "goes")
+    exceptions = stored(verdicts.where(F.col("goes") | (F.col("rows") > 1)), "near-duplicate-verdicts")
+    ids, repeated_ids = exceptions.select("doc_id"), exceptions.where(~F.col("goes")).select("doc_id")
     keyed = docs.select(F.struct("*").alias("row"), column(id_col).cast("long").alias("doc_id"))
-    judged = join_lookup(keyed, exceptions, ["doc_id"], "left")
+    single = join_lookup(keyed, ids, ["doc_id"], "left_anti", superset=ids).select("row.*")
+    if repeated_ids.count() == 0:
+        return single
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row")[text_col].asc_nulls_last()))
-    repeated = judged.where(~F.col("goes")).withColumn("copy", copy).where("copy = 1")
-    return judged.where(F.isnull("goes")).select("row.*").union(repeated.select("row.*"))
+    repeated = join_lookup(keyed, repeated_ids, ["doc_id"], "left_semi", superset=repeated_ids)
+    return single.union(repeated.withColumn("copy", copy).where("copy = 1").select("row.*"))
 
 
 def count_links(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortscore.functions.values import column
 from cohortscore.llm.corpus import sample_texts, stored, text_of
-from cohortscore.llm.tasks import Batches, each_value
+from cohortscore.llm.tasks import Batches, each_value, map_batches
 
 UNDETERMINED = "und"
 
@@ -157,7 +157,7 @@ def _normal_equations(
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
 
-    parts = sample.mapInArrow(partial_sums, "cell bigint, value double")
+    parts = map_batches(sample, partial_sums, "cell bigint, value double")
     totals = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     sums = np.zeros(shape)
     sums.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortscore.functions.values import column
 from cohortscore.llm.corpus import stored, text_of
-from cohortscore.llm.tasks import Batches, each_value, map_groups
+from cohortscore.llm.tasks import Batches, each_value, map_batches, map_groups
 from cohortscore.llm.tokenizing import ID_TYPE, TokenizerSpec
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -80,7 +80,7 @@ def pack_documents(
         return _pack(documents, packing, TaskContext.get().partitionId(), is_last=False)
 
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), F.make_valid_utf8(text_of(text_col)).alias("text"))
-    levels = [_numbered(texts.mapInArrow(pack_partition, _WINDOW_COLUMNS), 0)]
+    levels = [_numbered(map_batches(texts, pack_partition, _WINDOW_COLUMNS), 0)]
     while (last_origin := levels[-1].where("is_open").agg(F.max("origin")).first()[0]) is not None:
         leftovers = levels[-1].where("is_open").withColumn("origin", F.floor(F.col("origin") / packing.merge_fan_in))
         merge = partial(_merge_leftovers, packing, last_origin < packing.merge_fan_in)

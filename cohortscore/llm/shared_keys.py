@@ -12,7 +12,8 @@ shared and who holds it first. Its other holders bypass the shard, so a hot key
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, pairwise
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscore.llm.corpus import stored
-from cohortscore.llm.tasks import Batches, has_twin, head_of_run, map_groups, run_heads
+from cohortscore.llm.tasks import Batches, each_value, has_twin, head_of_run, map_batches, map_groups, run_heads
 from cohortscore.operators.joins import join_lookup
 
 # Unsigned 64-bit hashes, the ids of the documents that hold them, and a number that the caller attaches to each.
@@ -42,11 +43,11 @@ def shared_keys(rows: DataFrame, entries_of: Callable[[pa.RecordBatch], Iterable
     shards = 1 + expected // _SHARD_ENTRIES
 
     def pack(batches: Batches) -> Batches:
-        for entries in _buffered(chain.from_iterable(map(entries_of, batches))):
-            yield _blocks(entries, shards, bypass=-1 - TaskContext.get().partitionId())
+        to_blocks = partial(_blocks, shards=shards, bypass=-1 - TaskContext.get().partitionId())
+        return map(to_blocks, _buffered(chain.from_iterable(map(entries_of, batches))))
 
     # Which holders bypass a shard depends on row order, and a task that is run again must choose the same ones.
-    blocks = rows.sortWithinPartitions(*rows.columns).mapInArrow(pack, "shard bigint, block binary")
+    blocks = map_batches(rows.sortWithinPartitions(*rows.columns), pack, "shard bigint, block binary")
     return stored(map_groups(blocks, ["shard"], _shared_in_shard, _COLUMNS), "shared-keys")
 
 
@@ -59,41 +60,45 @@ def with_first_holder(shared: DataFrame) -> DataFrame:
 
 
 def _buffered(parts: Iterable[Entries]) -> Iterator[Entries]:
-    waiting, size = [], 0
+    """The entries in fillings of one fixed buffer. Each filling is overwritten by the next."""
+    buffer, size = tuple(np.empty(_BUFFERED_ENTRIES, kind) for kind in (np.uint64, np.int64, np.int64)), 0
     for part in parts:
-        waiting.append(part)
-        size += len(part[0])
-        if size >= _BUFFERED_ENTRIES:
-            yield tuple(map(np.concatenate, zip(*waiting)))
-            waiting, size = [], 0
+        done = 0
+        while taken := min(len(part[0]) - done, _BUFFERED_ENTRIES - size):
+            for held, values in zip(buffer, part):
+                held[size : size + taken] = values[done : done + taken]
+            done, size = done + taken, (size + taken) % _BUFFERED_ENTRIES
+            if size == 0:
+                yield buffer
     if size:
-        yield tuple(map(np.concatenate, zip(*waiting)))
+        yield tuple(held[:size] for held in buffer)
 
 
 def _blocks(entries: Entries, shards: int, bypass: int) -> pa.RecordBatch:
     hashes, ids, tags = entries
-    keys = (hashes % np.uint64(shards << 32)).astype(np.int64)
+    keys = (hashes % np.uint64(shards << 32)).view(np.int64)
     route = (keys >> 32).astype(np.min_scalar_type(shards))
     route[_surplus_holders(keys, ids)] = shards
     order = np.argsort(route, kind="stable")
-    table, route = np.stack([keys[order], ids[order], tags[order]]), route[order].astype(np.int64)
-    begins = np.flatnonzero(run_heads(route))
-    blocks = [_compress(table[:, begin:end]) for begin, end in pairwise([*begins, len(route)])]
-    return pa.record_batch({"shard": np.where(route[begins] == shards, bypass, route[begins]), "block": blocks})
+    begins = np.flatnonzero(run_heads(route[order]))
+    blocks = [_compress(keys[own], ids[own], tags[own]) for own in np.split(order, begins[1:])]
+    shard = route[order[begins]].astype(np.int64)
+    return pa.record_batch({"shard": np.where(shard == shards, bypass, shard), "block": blocks})
 
 
 def _surplus_holders(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The entries beyond the first few of their key, in order of id."""
     order = np.argsort(keys)
-    sizes = np.diff(np.flatnonzero(run_heads(keys[order])), append=len(keys))
-    crowded = order[np.repeat(sizes > _HOLDERS_PER_BUFFER, sizes)]
+    repeated = order[has_twin(run_heads(keys[order]))]
+    sizes = np.diff(np.flatnonzero(run_heads(keys[repeated])), append=len(repeated))
+    crowded = repeated[np.repeat(sizes > _HOLDERS_PER_BUFFER, sizes)]
     crowded = crowded[np.lexsort((ids[crowded], keys[crowded]))]
     return crowded[np.arange(len(crowded)) - head_of_run(run_heads(keys[crowded])) >= _HOLDERS_PER_BUFFER]
 
 
-def _compress(table: np.ndarray) -> bytes:
+def _compress(keys: np.ndarray, ids: np.ndarray, tags: np.ndarray) -> bytes:
     """Ids become differences and all numbers are laid out byte plane by byte plane, so unused bytes vanish."""
-    numbers = np.stack([table[0], np.diff(table[1], prepend=0), table[2]]).astype("<i8")
+    numbers = np.stack([keys, np.diff(ids, prepend=0), tags], dtype="<i8")
     planes = numbers.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1)
     return zstandard.compress(planes.tobytes(), 1)
 
@@ -106,7 +111,7 @@ def _decompress(block: bytes) -> np.ndarray:
 
 
 def _shared_in_shard(key: tuple, batches: Batches) -> Batches:
-    tables = (_decompress(block) for batch in batches for block in batch["block"].to_pylist())
+    tables = (_decompress(block) for batch in batches for block in each_value(batch["block"]))
     names = [field.split()[0] for field in _COLUMNS.split(",")]
     if key[0] < 0:
         for keys, ids, tags in tables:

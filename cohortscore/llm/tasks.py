@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -9,6 +11,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +30,28 @@ def per_text(text: Column, start: Callable[[], Callable[[bytes], object]], retur
         work = start()
         for texts in batches:
             yield pa.array([work(data) for data in each_value(texts)], arrow_type)
+        _release_free_memory()
 
     return F.arrow_udf(over_texts, spark_type)(text.cast("binary"))
 
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Call ``work(batches)`` for each partition, and then give back the memory that it took."""
+
+    def over_partition(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_free_memory()
+
+    return rows.mapInArrow(over_partition, schema)
+
+
+def _release_free_memory() -> None:
+    """Python workers outlive their tasks, and Arrow's and the C library's allocators would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -53,7 +74,7 @@ def map_groups(
         for key, group in groupby(slices(batches), itemgetter(0)):
             yield from work(key, map(itemgetter(1), group))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(over_groups, schema)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), over_groups, schema)
 
 
 def each_value(values: pa.Array | pa.ChunkedArray) -> Iterator:
@@ -62,6 +83,13 @@ def each_value(values: pa.Array | pa.ChunkedArray) -> Iterator:
         yield from values.slice(begin, 64).to_pylist()
 
 
+def in_portions(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive slices of non-null texts. Each holds under ``most_bytes`` before its last text."""
+    lengths = pc.binary_length(texts).to_numpy()
+    begins = np.flatnonzero(run_heads((np.cumsum(lengths, dtype=np.int64) - lengths) // most_bytes))
+    return (texts[begin:end] for begin, end in pairwise([*begins, len(texts)]))
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any of the columns."""
     heads = np.zeros(len(columns[0]), bool)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cohortscore.llm.tasks import each_value
+from cohortscore.llm.tasks import each_value, in_portions
 
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
@@ -22,6 +22,7 @@ ID_TYPE = np.dtype("<u4")
 _LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
 _TEXTS_PER_STEP = 256
 _WORDS_PER_STEP = 2**14
+_BYTES_PER_PORTION = 2**23
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class TokenizerSpec:
     """A tokenizer's definition, which travels with the tasks, and the id that ends each document.
 
     Set ``word_level`` if the tokenizer lower-cases, drops white space and parts letters from the
-    punctuation after them. Each distinct word of a batch is then encoded once, which is much faster.
+    punctuation after them. Each distinct word in 8 MiB is then encoded once, which is much faster.
     """
 
     definition: str
@@ -46,8 +47,13 @@ class TokenizerSpec:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         ending = np.array([self.end_id], ID_TYPE).tobytes()
-        encode = _encode_by_word if self.word_level else _encode_whole
-        return lambda texts: (ids + ending for some in encode(tokenizer, texts) for ids in some.to_pylist())
+        encode = partial(_encode_by_word if self.word_level else _encode_whole, tokenizer)
+
+        def ids_of(texts: pa.Array) -> Iterator[bytes]:
+            for some in chain.from_iterable(map(encode, in_portions(texts, _BYTES_PER_PORTION))):
+                yield from (ids + ending for ids in some.to_pylist())
+
+        return ids_of
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
