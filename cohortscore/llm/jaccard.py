@@ -4,7 +4,8 @@
 2. PartEnum signatures sort the rest into buckets. A similar pair shares a known number of
    signatures, so each document can leave that many of its fullest buckets, less one, and lose no link.
 3. Documents that share buckets are packed into blocks of bounded size. A *tile* holds what two
-   blocks have in common buckets. It is verified exactly and returns only a spanning forest.
+   blocks have in common buckets, and a document is joined to it once, however many those are.
+   It is verified exactly and returns only a spanning forest.
 4. At first each block meets just the first block of a bucket, which settles a tight group of any
    size in linear work. Then, wherever a bucket still spans several groups, its other blocks meet too.
 
@@ -123,11 +124,12 @@ def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity, block
     copies, redundant = _equal_sets(sets)
     originals = join_lookup(texts, redundant, ["doc_id"], "left_anti")
     members = stored(_bucket_members(originals, sets, similarity), "buckets")
-    suspects = join_lookup(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    ids = members.select("doc_id")
+    suspects = join_lookup(texts, ids, ["doc_id"], "left_semi", superset=ids)
     verify = partial(_verify, stored(suspects.distinct(), "near-duplicate-suspects"), similarity)
 
     blocks = _in_blocks(members, block_shingles)
-    present = blocks.groupBy("bucket", "block").count()
+    present = _by_bucket(blocks).groupBy("bucket", "block").count()
     hubs = present.groupBy("bucket").agg(
         F.min("block").alias("hub"), F.count("*").alias("blocks"), F.sum("count").alias("members")
     )
@@ -135,7 +137,7 @@ def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity, block
     components = connected_components(copies.union(verify(blocks, _meetings_with_hub(present, hubs))))
 
     wide = hubs.where("blocks > 2").select("bucket")
-    in_wide_buckets = join_lookup(members, wide, ["bucket"], "left_semi", superset=wide)
+    in_wide_buckets = join_lookup(_by_bucket(members), wide, ["bucket"], "left_semi", superset=wide)
     unsettled = _unsettled(in_wide_buckets, components, block_shingles)
     if unsettled is None:
         return components
@@ -152,7 +154,7 @@ def _equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _bucket_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket``, ``doc_id``, ``n_shingles`` and ``home``, the first document of any bucket that it stays in.
+    """Per ``doc_id``: ``n_shingles``, the ``buckets`` that it stays in, and ``home``, the first document of any.
 
     Signatures with the very same holders are one bucket.
     """
@@ -177,9 +179,18 @@ def _bucket_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -
     )
     fullest_first = Window.partitionBy("doc_id", "tag").orderBy(F.desc("holders"), "bucket")
     counted = held.join(needs, ["doc_id", "tag"]).withColumn("so_far", F.sum("count").over(fullest_first))
-    own = Window.partitionBy("doc_id")
-    size, home = F.max("n_shingles").over(own).alias("n_shingles"), F.min("leader").over(own).alias("home")
-    return counted.where("so_far >= must_share").select("bucket", "doc_id", size, home).distinct()
+    return _by_document(counted.where("so_far >= must_share"))
+
+
+def _by_document(entries: DataFrame, *kept: str) -> DataFrame:
+    """Gather each document's buckets. It has no more of them than signatures, so they weigh about as its text."""
+    return entries.groupBy("doc_id", *kept).agg(
+        F.max("n_shingles").alias("n_shingles"), F.min("leader").alias("home"), F.collect_set("bucket").alias("buckets")
+    )
+
+
+def _by_bucket(members: DataFrame) -> DataFrame:
+    return members.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
 def _weight(block_shingles: int) -> Column:
@@ -189,8 +200,7 @@ def _weight(block_shingles: int) -> Column:
 
 def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """Add the ``block`` of each document: its home, or a slice of it if the home is too heavy."""
-    homes = members.select("home", "doc_id", "n_shingles").distinct().groupBy("home")
-    heavy = homes.agg(F.ceil(F.sum(_weight(block_shingles))).alias("slices")).where("slices > 1")
+    heavy = members.groupBy("home").agg(F.ceil(F.sum(_weight(block_shingles))).alias("slices")).where("slices > 1")
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("slices")))
     return join_lookup(members, heavy, ["home"], "left").withColumn("block", block).drop("slices")
 
@@ -207,13 +217,11 @@ def _unsettled(members: DataFrame, components: DataFrame, block_shingles: int) -
         "component_id", F.coalesce("component_id", "doc_id")
     )
     spans = grouped.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("is_mixed"))
-    mixed = stored(
-        join_lookup(grouped, spans.where("is_mixed").select("bucket"), ["bucket"], "left_semi"), "mixed-buckets"
-    )
+    entries = join_lookup(grouped, spans.where("is_mixed").select("bucket"), ["bucket"], "left_semi")
+    mixed = stored(_by_document(entries.withColumnRenamed("home", "leader"), "component_id"), "mixed-buckets")
     if mixed.isEmpty():
         return None
-    groups = mixed.select("component_id", "doc_id", "n_shingles").distinct().groupBy("component_id")
-    large = groups.agg(F.sum(_weight(block_shingles)).alias("weight")).where("weight > 0.5")
+    large = mixed.groupBy("component_id").agg(F.sum(_weight(block_shingles)).alias("weight")).where("weight > 0.5")
     home = F.when(F.isnull("weight"), F.col("home")).otherwise(F.xxhash64("component_id"))
     return _in_blocks(join_lookup(mixed, large, ["component_id"], "left").withColumn("home", home), block_shingles)
 
@@ -222,37 +230,38 @@ def _meetings_across_groups(blocks: DataFrame) -> DataFrame:
     """The meetings of a bucket's blocks, except between two that lie wholly in the same group."""
     is_pure = F.min("component_id") == F.max("component_id")
     camp = F.struct(is_pure.alias("is_pure"), F.when(is_pure, F.min("component_id")).alias("component_id"))
-    present = stored(blocks.groupBy("bucket", "block").agg(camp.alias("camp")), "bucket-blocks")
+    present = stored(_by_bucket(blocks).groupBy("bucket", "block").agg(camp.alias("camp")), "bucket-blocks")
     others = present.select("bucket", F.col("camp").alias("other_camp"), F.col("block").alias("other"))
     opposed = present.join(others.drop("other").distinct(), "bucket").where("camp != other_camp or not camp.is_pure")
     return opposed.join(others, ["bucket", "other_camp"]).select("bucket", "block", "other")
 
 
-def _verify(texts: DataFrame, similarity: Similarity, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Links that span the similar documents of each tile.
+def _in_tiles(texts: DataFrame, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each text with its ``block``, once for each tile of blocks ``low`` and ``high`` that meet in a bucket of its own.
 
+    Near copies share dozens of buckets, so the meetings of two blocks are merged before any document is joined.
     A hub block sits in as many tiles as its bucket has blocks, so both joins that copy it are salted.
     """
-    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    tiles = stored(meetings.select("bucket", "block", tile).repartition("tile").distinct(), "tiles")
-    seats = salted_join(tiles, blocks, ["bucket", "block"]).select("doc_id", "tile").distinct()
-    return map_groups(
-        salted_join(stored(seats, "tile-seats"), texts, ["doc_id"]),
-        ["tile"],
-        partial(_span_tile, similarity),
-        "doc_id bigint, first bigint",
-        ["doc_id"],
-    )
+    tiles = stored(meetings.groupBy("block", "other").agg(F.collect_set("bucket").alias("common")), "tiles")
+    seats = salted_join(tiles, blocks, ["block"]).where(F.arrays_overlap("buckets", "common"))
+    tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    return salted_join(stored(seats.select("doc_id", "block", *tile), "tile-seats"), texts, ["doc_id"])
+
+
+def _verify(texts: DataFrame, similarity: Similarity, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Links that span the similar documents of each tile."""
+    seated, span = _in_tiles(texts, blocks, meetings), partial(_span_tile, similarity)
+    return map_groups(seated, ["low", "high"], span, "doc_id bigint, first bigint", ["doc_id"])
 
 
 def _partners(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """For distinct sets, the copies of all other similar ones as ``partners``. A set that has none may be absent."""
     members = stored(_bucket_members(sets.select("doc_id", "text"), sets, similarity), "buckets")
     blocks = _in_blocks(members, block_shingles)
-    others = blocks.select("bucket", F.col("block").alias("other")).distinct()
-    tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    seats = join_lookup(blocks, others, ["bucket"]).select("doc_id", "block", *tile).distinct()
-    seated = seats.join(sets.select("doc_id", "text", "copies"), "doc_id")
+    present = stored(_by_bucket(blocks).select("bucket", "block").distinct(), "bucket-blocks")
+    others = present.withColumnRenamed("block", "other")
+    meetings = join_lookup(present, others, ["bucket"], superset=others)
+    seated = _in_tiles(sets.select("doc_id", "text", "copies"), blocks, meetings)
     counts = map_groups(seated, ["low", "high"], partial(_count_in_tile, similarity), "doc_id bigint, partners bigint")
     return counts.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
 

@@ -12,6 +12,7 @@ from cohortscore.llm.jaccard import count_links, drop_near_duplicates, near_dupl
 from cohortscore.llm.partenum import Similarity, signatures
 from cohortscore.sources.tables import small_table
 from tests.background import started
+from tests.event_log import joined_rows, logged
 from tests.llm.brute_force import jaccard_groups, jaccard_links
 from tests.llm.corpora import Prose, bag, documents, with_odd_rows
 
@@ -39,8 +40,22 @@ def crowd() -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, spread_out, rows, crowd):
+def loose_crowd() -> list[tuple]:
+    """Edits of one text that share many buckets, though only some of them are linked."""
+    prose = Prose(10)
+    base = prose.words(150)
+    return list(enumerate(prose.edited(base, prose.randint(1, 8)) for _ in range(400)))
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, spread_out, rows, crowd, loose_crowd, tmp_path_factory):
+    def groups_and_joins() -> tuple:
+        folder, docs = tmp_path_factory.mktemp("loose-crowd"), documents(spark, loose_crowd)
+        groups, events = logged(spark, folder, lambda: near_duplicate_groups(docs, block_shingles=12_000).collect())
+        return groups, joined_rows(events, folder.name)
+
     steps = {
+        "loose crowd": groups_and_joins,
         "crowd": lambda: near_duplicate_groups(documents(spread_out, crowd), block_shingles=400),
         "whole blocks": lambda: near_duplicate_groups(documents(spark, rows), Similarity(3, 90)),
         "tiny blocks": lambda: near_duplicate_groups(
@@ -80,6 +95,12 @@ def test_a_hub_block_that_meets_many_others_loses_no_link(outcomes, crowd):
     assert bag(outcomes("crowd")) == bag(jaccard_groups(crowd, 5, 80))
 
 
+def test_a_document_joins_a_tile_once_however_many_buckets_lead_there(outcomes, loose_crowd):
+    groups, joins = outcomes("loose crowd")
+    assert bag(groups) == bag(jaccard_groups(loose_crowd, 5, 80))
+    assert len(loose_crowd) <= joins["block"] <= 25 * len(loose_crowd)
+
+
 @pytest.mark.parametrize("setup", ["links in whole blocks", "links in tiny blocks"])
 def test_link_counts_equal_brute_force(outcomes, rows, setup):
     assert bag(outcomes(setup)) == bag(jaccard_links(rows, 5, 80))
