@@ -136,9 +136,7 @@ def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity, block
     hubs = stored(hubs.where("members > 1"), "bucket-hubs")
     components = connected_components(copies.union(verify(blocks, _meetings_with_hub(present, hubs))))
 
-    wide = hubs.where("blocks > 2").select("bucket")
-    in_wide_buckets = join_lookup(_by_bucket(members), wide, ["bucket"], "left_semi", superset=wide)
-    unsettled = _unsettled(in_wide_buckets, components, block_shingles)
+    unsettled = _unsettled(members, hubs.where("blocks > 2").select("bucket"), components, block_shingles)
     if unsettled is None:
         return components
     return connected_components(components.union(verify(unsettled, _meetings_across_groups(unsettled))))
@@ -211,14 +209,18 @@ def _meetings_with_hub(present: DataFrame, hubs: DataFrame) -> DataFrame:
     return spokes.select("bucket", F.stack(F.lit(2), "block", "hub", "hub", "block").alias("block", "other"))
 
 
-def _unsettled(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame | None:
-    """The members of buckets that span several groups, in blocks that keep a large group to itself."""
-    grouped = members.join(components, "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
+def _unsettled(members: DataFrame, wide: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame | None:
+    """The members of ``wide`` buckets that span several groups, in blocks that keep a large group to itself.
+
+    The others move to the first home in their buckets, as every small block would get a copy of each one it meets.
+    """
+    labelled = members.join(components, "doc_id", "left")
+    entries = _by_bucket(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    spans = entries.groupBy("bucket").agg(
+        (F.min("component_id") < F.max("component_id")).alias("is_mixed"), F.min("home").alias("leader")
     )
-    spans = grouped.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("is_mixed"))
-    entries = join_lookup(grouped, spans.where("is_mixed").select("bucket"), ["bucket"], "left_semi")
-    mixed = stored(_by_document(entries.withColumnRenamed("home", "leader"), "component_id"), "mixed-buckets")
+    leaders = spans.where("is_mixed").join(wide, "bucket", "left_semi").select("bucket", "leader")
+    mixed = stored(_by_document(join_lookup(entries, leaders, ["bucket"]), "component_id"), "mixed-buckets")
     if mixed.isEmpty():
         return None
     large = mixed.groupBy("component_id").agg(F.sum(_weight(block_shingles)).alias("weight")).where("weight > 0.5")

@@ -101,6 +101,12 @@ def test_a_document_joins_a_tile_once_however_many_buckets_lead_there(outcomes,
     assert len(loose_crowd) <= joins["block"] <= 25 * len(loose_crowd)
 
 
+def test_all_joins_on_buckets_together_make_fewer_rows_than_there_are_signatures(outcomes):
+    groups, joins = outcomes("loose crowd")
+    signed = sum(3 * signing.parts for _, size, _ in groups for signing in Similarity().signings(size))
+    assert 0 < joins["bucket"] < signed
+
+
 @pytest.mark.parametrize("setup", ["links in whole blocks", "links in tiny blocks"])
 def test_link_counts_equal_brute_force(outcomes, rows, setup):
     assert bag(outcomes(setup)) == bag(jaccard_links(rows, 5, 80))
