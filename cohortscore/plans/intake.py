@@ -31,10 +31,9 @@ def load_deliveries(
     # Parsing the lines once for each output costs less than storing all of them in between.
     accepted = parsed.where(~rejected).drop(LINE_TEXT, REJECT_REASON)
     quarantined = parsed.where(rejected).select(FILE_NAME, LINE_NO, LINE_TEXT, REJECT_REASON)
-    run_together(
-        lines.sparkSession,
-        [lambda: _append_new_lines(accepted, table_path), lambda: _append_new_lines(quarantined, quarantine_path)],
-    )
+    # One at a time: Spark parses a local table while it plans, and two threads would share the lambdas' variables.
+    _append_new_lines(accepted, table_path)
+    _append_new_lines(quarantined, quarantine_path)
 
 
 def _append_new_lines(rows: DataFrame, path: str) -> None:

@@ -170,6 +170,16 @@ def test_every_line_is_stored_once_and_rejects_say_why(spark, tmp_path):
     assert_same_rows(spark.read.parquet(quarantine), rejected + headless)
 
 
+def test_the_lines_of_a_local_table_keep_their_own_values(spark, tmp_path):
+    texts = [HEADER, *(f'"{user}",2025-11-10,0,1,"c{user}",' for user in range(5000))]
+    lines = small_table(spark, [("train_a.csv", *line) for line in enumerate(texts, 1)], LINES_SCHEMA)
+    load_deliveries(lines, f"{tmp_path}/table", f"{tmp_path}/quarantine")
+
+    stored = spark.read.parquet(f"{tmp_path}/table").select("user_id", "country")
+    assert_same_rows(stored, [(user, f"c{user}") for user in range(5000)])
+    assert spark.read.parquet(f"{tmp_path}/quarantine").isEmpty()
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
