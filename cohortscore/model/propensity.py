@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
@@ -18,6 +18,7 @@ from cohortscore.model.learners import LEARNERS, PRODUCTION_TREES, Learner
 from cohortscore.operators.selection import labelled_rows
 from cohortscore.operators.splitting import CLASS_WEIGHT, balanced_weight
 from cohortscore.schema import DEFAULT_ROLES, SCORE, ColumnRoles, FeatureSet
+from cohortscore.session import Limit, Result, run_together
 from cohortscore.sources.storage import checkpoint, read_text, require_replaceable, write_text
 
 LABEL = "_label"
@@ -30,6 +31,9 @@ _MARGIN, _PROBABILITY, _CLASS = "_margin", "_probability", "_class"
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 250_000
 _TASKS_OF_A_SMALL_TABLE = 8
 
+# Fits that together hold this many rows for each core keep the cluster busy, and one more would only take memory.
+TRAINING_ROWS_PER_CORE = Limit("spark.cohortscore.trainingRowsPerCore", 3 * _MAX_ROWS_PER_TASK)
+
 
 @dataclass(frozen=True)
 class PropensityModel:
@@ -135,6 +139,15 @@ class TrainingSet:
         return PropensityModel(self.encoding, learner, estimator.fit(examples))
 
 
+def fit_together(spark: SparkSession, fits: Iterable[Callable[[], Result]], size: int) -> list[Result]:
+    """Run fits of up to ``size`` rows each, as many at a time as it takes to keep the cluster busy.
+
+    MLlib caches a copy of the rows for each fit. Copies that outgrow the memory are read from disk in every pass.
+    """
+    room = TRAINING_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+    return run_together(spark, fits, max(1, math.ceil(room / max(size, 1))))
+
+
 def _dealt_by_content(rows: DataFrame, tasks: int) -> DataFrame:
     """The rows in ``tasks`` partitions, placed and ordered by their hash. Copies of a row go round the tasks."""
     values, copies, turn = [column(name) for name in rows.columns], F.col("_copies"), F.col("_turn")

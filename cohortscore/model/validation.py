@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortscore.functions.days import monday_of
 from cohortscore.functions.values import column
 from cohortscore.model.learners import BoostedTrees, Learner
-from cohortscore.model.propensity import PropensityModel, TrainingSet, as_examples, train_model
+from cohortscore.model.propensity import PropensityModel, TrainingSet, as_examples, fit_together, train_model
 from cohortscore.operators.cohorts import DEFAULT_HORIZON
 from cohortscore.operators.metrics import AUC, roc_auc
 from cohortscore.operators.ranking import in_top_percent, rank_scores
@@ -48,7 +48,8 @@ class Contest:
     def run(cls, split: DataFrame, learners: Sequence[Learner], roles: ColumnRoles = DEFAULT_ROLES) -> Contest:
         features = FeatureSet.of(split.schema, roles, ignore=[DATASET])
         training = TrainingSet(in_dataset(split, TRAIN), features, [roles.target])
-        models = run_together(split.sparkSession, [partial(training.fit, learner) for learner in learners])
+        fits = [partial(training.fit, learner) for learner in learners]
+        models = fit_together(split.sparkSession, fits, training.size)
 
         held_out = training.encoding.transform(in_dataset(split, TEST))
         names = [f"_score_{number}" for number in range(len(models))]

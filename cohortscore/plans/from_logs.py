@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscore.model.learners import PRODUCTION_TREES, Learner
-from cohortscore.model.propensity import TrainingSet, train_model
+from cohortscore.model.propensity import TrainingSet, fit_together, train_model
 from cohortscore.operators.cohorts import DEFAULT_HORIZON, HORIZONS, label_name, require_closed_window, require_horizon
 from cohortscore.operators.log_features import build_cohort, build_day_cohort
 from cohortscore.operators.selection import scored_projection
@@ -99,7 +99,7 @@ def score_horizons(
 
     training = TrainingSet(cohorts.where(is_known), STANDARD_FEATURES, list(targets))
     fits = [partial(training.fit, learner, target, balanced=False) for target in targets]
-    models = run_together(cohorts.sparkSession, fits)
+    models = fit_together(cohorts.sparkSession, fits, training.size)
 
     scored = training.encoding.transform(cohorts.where(is_new))
     for name, model in zip(names, models):

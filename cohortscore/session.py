@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -54,8 +55,8 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_most: float = math.inf) -> list[Result]:
     """Submit independent Spark actions at once, so that one's idle executors serve the others."""
-    with ThreadPoolExecutor(CONCURRENT_STEPS.of(spark)) as pool:
+    with ThreadPoolExecutor(min(CONCURRENT_STEPS.of(spark), at_most)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

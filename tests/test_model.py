@@ -16,7 +16,7 @@ from cohortscore.model.encoding import VECTOR, Encoding
 from cohortscore.model.explanations import explain_scores
 from cohortscore.model.importance import permutation_importance, split_importance, tree_nodes, with_shuffled_copy
 from cohortscore.model.learners import LogisticRegression, RandomForest
-from cohortscore.model.propensity import PropensityModel, classifier_path, train_model
+from cohortscore.model.propensity import PropensityModel, TrainingSet, classifier_path, train_model
 from cohortscore.model.vocabulary import nonzero_slots
 from cohortscore.operators.splitting import stratified_split
 from cohortscore.schema import SCORE, TARGET, FeatureSet
@@ -36,6 +36,30 @@ def prediction(spark, awkward_dir):
     return load_table(spark, awkward_dir, "predict_cohort")
 
 
+@pytest.fixture
+def too_large_to_cache_twice(spark):
+    session = spark.newSession()
+    session.conf.set("spark.cohortscore.trainingRowsPerCore", "1")
+    rows = session.range(0, 2000, 1, 2)
+    return rows.selectExpr("id as user_id", "double(id % 17) as n", f"int(id % 17 + id % 5 > 10) as {TARGET}")
+
+
+@pytest.fixture
+def fits_at_once(monkeypatch) -> list[int]:
+    """For each fit, how many were running once it had begun."""
+    fit, running, seen = TrainingSet.fit, [], []
+
+    def counted_fit(*arguments):
+        running.append(None)
+        seen.append(len(running))
+        model = fit(*arguments)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(TrainingSet, "fit", counted_fit)
+    return seen
+
+
 def scores_of(model, cohort) -> list[float]:
     return [row[SCORE] for row in model.score(cohort).select(SCORE).collect()]
 
@@ -223,6 +247,13 @@ def test_boosting_curve_ends_at_the_balanced_loss_of_the_whole_model(training, t
     assert (curve[-1].train_loss, curve[-1].test_loss) == pytest.approx((losses["train"], losses["test"]))
 
 
+def test_large_candidates_are_fitted_one_at_a_time(too_large_to_cache_twice, fits_at_once, tiny_trees):
+    learners = [replace(tiny_trees, max_depth=depth) for depth in (1, 2, 3)]
+    contest = validation.Contest.run(stratified_split(too_large_to_cache_twice), learners)
+    assert fits_at_once == [1, 1, 1]
+    assert [model.learner for model in contest.models] == learners and min(contest.aucs) > 0.9
+
+
 def test_a_backtest_without_a_closed_window_is_empty(training, tiny_trees):
     first_fortnight = training.where("cohort_recharge_date < '2025-10-20'")
     assert validation.weekly_backtest(first_fortnight, tiny_trees).select("week_start", SCORE).collect() == []
