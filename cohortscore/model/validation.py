@@ -99,12 +99,19 @@ def out_of_fold_scores(
 ) -> DataFrame:
     """The labelled rows with their ``fold`` and the score of a model that saw no row of their user."""
     rows = with_user_folds(labelled_rows(cohort, roles), folds, seed, roles)
+    features = FeatureSet.of(rows.schema, roles, ignore=[FOLD])
+    sizes, positives = Counter(), Counter()
+    for fold, *counts in rows.groupBy(FOLD).agg(F.count("*"), F.count_if(column(roles.target) == 1)).collect():
+        sizes[fold], positives[fold] = counts
 
     def score_fold(fold: int) -> DataFrame:
-        model = train_model(rows.where(F.col(FOLD) != fold).drop(FOLD), learner, roles=roles)
+        counts = sizes.total() - sizes[fold], positives.total() - positives[fold]
+        model = TrainingSet(rows.where(F.col(FOLD) != fold).drop(FOLD), features, [roles.target], counts).fit(learner)
         return model.score(rows.where(F.col(FOLD) == fold), roles.score)
 
-    scored = run_together(cohort.sparkSession, [partial(score_fold, fold) for fold in range(1, folds + 1)])
+    numbers = range(1, folds + 1)
+    largest = sizes.total() - min(sizes[fold] for fold in numbers)
+    scored = fit_together(cohort.sparkSession, [partial(score_fold, fold) for fold in numbers], largest)
     return reduce(DataFrame.unionByName, scored)
 
 
@@ -154,6 +161,8 @@ def weekly_backtest(
         model = train_model(week.training, learner, roles=roles)
         return tagged(model.score(week.test, roles.score), week.monday, week.training_classes.total())
 
-    weeks = [partial(score_week, week) for week in trainable_weeks(cohort, horizon, roles)]
+    weeks = list(trainable_weeks(cohort, horizon, roles))
+    largest = max((week.training_classes.total() for week in weeks), default=0)
+    scored = fit_together(cohort.sparkSession, [partial(score_week, week) for week in weeks], largest)
     no_weeks = tagged(cohort.limit(0).withColumn(roles.score, F.lit(None).cast("double")), None, 0)
-    return reduce(DataFrame.unionByName, run_together(cohort.sparkSession, weeks), no_weeks)
+    return reduce(DataFrame.unionByName, scored, no_weeks)

@@ -254,6 +254,14 @@ def test_large_candidates_are_fitted_one_at_a_time(too_large_to_cache_twice, fit
     assert [model.learner for model in contest.models] == learners and min(contest.aucs) > 0.9
 
 
+def test_large_folds_are_fitted_one_at_a_time_and_score_the_same(too_large_to_cache_twice, fits_at_once, tiny_trees):
+    scored = validation.out_of_fold_scores(too_large_to_cache_twice, tiny_trees, folds=2)
+    assert fits_at_once == [1, 1]
+    alone = train_model(scored.where("fold = 2").drop("fold", SCORE), tiny_trees)
+    rows = alone.score(scored.where("fold = 1"), "alone").toPandas()
+    assert len(rows) > 900 and rows[SCORE].tolist() == rows["alone"].tolist()
+
+
 def test_a_backtest_without_a_closed_window_is_empty(training, tiny_trees):
     first_fortnight = training.where("cohort_recharge_date < '2025-10-20'")
     assert validation.weekly_backtest(first_fortnight, tiny_trees).select("week_start", SCORE).collect() == []
