@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortscore.functions.values import column
+from cohortscore.functions.values import column, constant_array
 from cohortscore.session import BROADCAST_BYTES
 from cohortscore.sources.storage import checkpoint
 
@@ -80,21 +80,26 @@ def salted_join(
     without any this is a plain join.
     """
     key_hash = F.xxhash64(*map(column, on))
-    hot_keys = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key_hash")), size))
-    if hot_keys.count() == 0:
+    hot_keys = _hot_keys(rows.select(key_hash.alias("_key_hash")), size)
+    if not hot_keys:
         return rows.join(lookup, list(on), how)
-    pieces = F.coalesce("_pieces", F.lit(1))
+    pieces = _pieces(key_hash, hot_keys)
+    spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
 
-    spread = salted(rows, F.pmod(F.spark_partition_id(), pieces))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+def _pieces(key_hash: Column, hot_keys: Mapping[int, int]) -> Column:
+    """The pieces of a row's key, 1 unless it is hot. The hot keys form a constant hash table, which spares a join."""
+    buckets: list[list[int]] = [[] for _ in hot_keys]
+    for key in sorted(hot_keys):
+        buckets[key % len(buckets)].append(key)
+    answers = constant_array(([1, *(hot_keys[key] for key in keys)] for keys in buckets), "array<int>")
+    bucket = F.pmod(key_hash, F.lit(len(buckets)))
+    return answers[bucket][F.array_position(constant_array(buckets, "array<bigint>")[bucket], key_hash)]
 
 
-def _hot_keys(keys: DataFrame, size: int | None = None) -> DataFrame:
+def _hot_keys(keys: DataFrame, size: int | None = None) -> dict[int, int]:
     """The keys above a quarter of one task's fair share, and the number of pieces each needs.
 
     There are at most four such keys per shuffle partition, which bounds the result. They are
@@ -105,4 +110,4 @@ def _hot_keys(keys: DataFrame, size: int | None = None) -> DataFrame:
     fraction = min(1.0, _SAMPLED_KEYS_PER_TASK * tasks / total)
     piece_rows = max(1.0, total * fraction / (4 * tasks))
     counts = keys.sample(fraction, seed=0).groupBy("_key_hash").count().where(F.col("count") > piece_rows)
-    return checkpoint(counts.select("_key_hash", F.ceil(F.col("count") / piece_rows).cast("int").alias("_pieces")))
+    return dict(counts.select("_key_hash", F.ceil(F.col("count") / piece_rows)).collect())

@@ -3,9 +3,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cohortscore.operators.joins import fits_broadcast, join_lookup
+from cohortscore.operators.joins import fits_broadcast, join_lookup, salted_join
 from cohortscore.session import BROADCAST_BYTES
 from tests.comparison import assert_same_rows
+from tests.event_log import joined_rows, logged
 
 
 def skewed_sides(session):
@@ -30,6 +31,12 @@ def test_a_hot_key_is_spread_over_the_tasks(spread_out):
     assert hot_rows_per_task.max() <= 2000
 
 
+def test_a_hot_key_adds_no_joined_rows_beyond_the_result(spread_out, tmp_path):
+    rows, lookup = skewed_sides(spread_out)
+    joined, events = logged(spread_out, tmp_path, lambda: salted_join(rows, lookup, ["key"]).collect())
+    assert joined_rows(events, tmp_path.name) == {"key": len(joined), "_salt": len(joined)}
+
+
 def test_a_small_lookup_leaves_the_rows_where_they_are(spark):
     rows, lookup = skewed_sides(spark)
     plan = join_lookup(rows, lookup, ["key"])._jdf.queryExecution().executedPlan().toString()
