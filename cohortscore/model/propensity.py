@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscore.functions.values import column, floor_div
+from cohortscore.model.boosting import fit_on_bins, suits_bins
 from cohortscore.model.encoding import VECTOR, Encoding, nominal
 from cohortscore.model.learners import LEARNERS, PRODUCTION_TREES, Learner
 from cohortscore.operators.selection import labelled_rows
@@ -136,6 +137,8 @@ class TrainingSet:
         examples = as_examples(self._matrix, target, class_sizes if balanced else None)
         estimator = learner.estimator().setFeaturesCol(VECTOR).setLabelCol(LABEL).setWeightCol(CLASS_WEIGHT)
         estimator.setRawPredictionCol(_MARGIN).setProbabilityCol(_PROBABILITY).setPredictionCol(_CLASS)
+        if suits_bins(examples.sparkSession, learner, self.encoding, self.size):
+            return PropensityModel(self.encoding, learner, fit_on_bins(estimator, examples, self.encoding, self.size))
         return PropensityModel(self.encoding, learner, estimator.fit(examples))
 
 
