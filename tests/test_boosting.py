@@ -66,3 +66,16 @@ def test_the_loss_curve_of_a_large_table_is_fitted_on_bins_and_stays_the_same(sp
     expected = curve(spark)
     monkeypatch.setattr(GBTClassifier, "fit", refuse_to_fit)
     assert_same_rows(curve(large), expected)
+
+
+def test_a_large_table_is_fitted_on_bins_and_scores_the_same(spark, by_rows, by_bins):
+    expected = scores_of(by_rows, noisy_cohort(spark))
+    assert scores_of(by_bins, noisy_cohort(spark)) == pytest.approx(expected, abs=1e-10) and len(set(expected)) > 100
+
+
+@pytest.mark.parametrize("feature", ["balance", "constant", "town"])
+def test_a_single_feature_of_any_kind_scores_the_same(spark, large, feature):
+    learner = replace(LEARNER, trees=2, max_depth=2, min_leaf_rows=20, feature_fraction=1)
+    cohorts = [noisy_cohort(session).select(feature, TARGET) for session in (spark, large)]
+    expected, found = (scores_of(train_model(cohort, learner), cohort) for cohort in cohorts)
+    assert found == pytest.approx(expected, abs=1e-10)
