@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from cohortscore.model.learners import BoostedTrees
-from cohortscore.model.propensity import train_model
+from cohortscore.model.propensity import PropensityModel, train_model
 from cohortscore.model.validation import boosting_curve
 from cohortscore.schema import DATASET, SCORE, TARGET
 from tests.comparison import assert_same_rows
@@ -79,3 +79,9 @@ def test_a_single_feature_of_any_kind_scores_the_same(spark, large, feature):
     cohorts = [noisy_cohort(session).select(feature, TARGET) for session in (spark, large)]
     expected, found = (scores_of(train_model(cohort, learner), cohort) for cohort in cohorts)
     assert found == pytest.approx(expected, abs=1e-10)
+
+
+def test_a_model_fitted_on_bins_is_restored_with_its_scores(spark, by_bins, tmp_path):
+    by_bins.save(spark, str(tmp_path))
+    restored = PropensityModel.load(spark, str(tmp_path))
+    assert scores_of(restored, noisy_cohort(spark)) == scores_of(by_bins, noisy_cohort(spark))
