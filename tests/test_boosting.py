@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from cohortscore.model.importance import split_importance, tree_nodes
 from cohortscore.model.learners import BoostedTrees
 from cohortscore.model.propensity import PropensityModel, train_model
 from cohortscore.model.validation import boosting_curve
@@ -85,3 +86,14 @@ def test_a_model_fitted_on_bins_is_restored_with_its_scores(spark, by_bins, tmp_
     by_bins.save(spark, str(tmp_path))
     restored = PropensityModel.load(spark, str(tmp_path))
     assert scores_of(restored, noisy_cohort(spark)) == scores_of(by_bins, noisy_cohort(spark))
+
+
+def test_trees_fitted_on_bins_have_the_same_nodes_and_importances(spark, by_rows, by_bins, tmp_path):
+    expected, found = f"{tmp_path}/rows", f"{tmp_path}/bins"
+    by_rows.save(spark, expected)
+    by_bins.save(spark, found)
+    nodes = [tree_nodes(spark, path).withColumn("test", F.col("test").cast("string")) for path in (found, expected)]
+    assert_same_rows(nodes[0], nodes[1].collect())
+    assert_same_rows(split_importance(spark, found), split_importance(spark, expected).collect())
+    gains = [list(model.classifier.featureImportances) for model in (by_bins, by_rows)]
+    assert gains[0] == pytest.approx(gains[1], abs=1e-10)
