@@ -28,8 +28,9 @@ BLOCK_SCHEMA = "sign double, weight double, rows int, bins binary"
 # The sums that a histogram holds for each bin, in the order in which MLlib saves those of a node.
 WEIGHT, RESIDUALS, SQUARES, ROWS = range(4)
 
-_BLOCK_ROWS = 2**17
-_JOINT_BINS = 1024
+# A block, and the table that its rows are counted into, should fit in a core's cache.
+_BLOCK_ROWS = 2**15
+_TABLE_CELLS = 2**13
 
 
 def bin_vectors(
@@ -81,66 +82,108 @@ def gather_blocks(widths: Sequence[int], pieces: Iterable[tuple]) -> Iterator[Bl
     yield from map(finish, list(waiting))
 
 
+def _between(bins: np.ndarray, low: int, high: int) -> np.ndarray:
+    return (bins >= low) & (bins <= high) if low else bins <= high
+
+
 def _reached(tests: Tests, bins: np.ndarray) -> dict[int, np.ndarray]:
     """For each leaf, which rows end there."""
     reached = {1: np.ones(bins.shape[1], bool)}
     for node, (feature, low, high, inside_goes_left) in tests.items():
         rows = reached.pop(node)
-        inside = rows & (bins[feature] >= low) & (bins[feature] <= high)
+        inside = rows & _between(bins[feature], low, high)
         reached[2 * node + (not inside_goes_left)], reached[2 * node + inside_goes_left] = inside, rows ^ inside
     return reached
 
 
+def _leaf_numbers(tree: Tree, bins: np.ndarray) -> np.ndarray:
+    """For each row, the place of its leaf among the tree's outputs."""
+    tests, outputs = tree
+    below = dict(zip(outputs, np.arange(len(outputs), dtype=np.min_scalar_type(len(outputs)))))
+    for node, (feature, low, high, inside_goes_left) in reversed(tests.items()):
+        inside, outside = below.pop(2 * node + (not inside_goes_left)), below.pop(2 * node + inside_goes_left)
+        # This picks one of the two like ``np.where``, but without a branch for each row.
+        below[node] = outside ^ ((inside ^ outside) * _between(bins[feature], low, high).view(np.uint8))
+    return np.full(bins.shape[1], below[1], np.intp)
+
+
+def _outputs(tree: Tree) -> np.ndarray:
+    return np.array(list(tree[1].values()))
+
+
+def _residuals(sign: float, margins: np.ndarray, is_first_tree: bool) -> np.ndarray:
+    """The first tree fits the signs, the others the gradient."""
+    return np.full(len(margins), sign) if is_first_tree else 4 * sign / (1 + np.exp(2 * sign * margins))
+
+
 def add_trees(trees: Sequence[Tree], block: Block) -> Block:
     """The block with the outputs of ``trees`` added to its margins."""
     sign, weight, bins, margins = block
-    for tests, outputs in trees:
-        reached, leaf = _reached(tests, bins), np.zeros(len(margins), np.min_scalar_type(len(outputs)))
-        for number, node in enumerate(outputs):
-            leaf += reached[node].view(np.uint8) * leaf.dtype.type(number)
-        margins = margins + np.array(list(outputs.values())).take(leaf)
+    for tree in trees:
+        margins = margins + _outputs(tree).take(_leaf_numbers(tree, bins))
     return sign, weight, bins, margins
 
 
+def sum_leaf_squares(trees: Sequence[Tree], blocks: Iterable[Block]) -> Iterator[np.ndarray]:
+    """For one leaf of a whole model after the other, the weighted squares of the residuals that it was fitted to."""
+    totals = [np.zeros(len(outputs)) for _, outputs in trees]
+    for sign, weight, bins, _ in blocks:
+        margins = np.zeros(bins.shape[1])
+        for number, (tree, total) in enumerate(zip(trees, totals)):
+            leaf = _leaf_numbers(tree, bins)
+            total += weight * np.bincount(leaf, _residuals(sign, margins, number == 0) ** 2, len(total))
+            margins += _outputs(tree).take(leaf)
+    yield np.concatenate(totals)
+
+
 def sum_residuals(
-    widths: Sequence[int], tests: Tests, nodes: Sequence[int], is_first_tree: bool, blocks: Iterable[Block]
+    widths: Sequence[int],
+    newer: Sequence[Tree],
+    tests: Tests,
+    nodes: Sequence[int],
+    is_first_tree: bool,
+    blocks: Iterable[Block],
 ) -> Iterator[np.ndarray]:
-    """One histogram per node over all the features' bins. The first tree fits the signs, the others the gradient."""
-    bundles = _bundles(widths)
-    tables = [np.zeros((math.prod(bundle.values()), len(nodes), 4)) for bundle in bundles]
+    """One histogram per node over all the features' bins. ``newer`` are the trees that the margins still lack.
+
+    Only the first feature's bins get ``SQUARES``, as choosing a split takes no more than the node's total.
+    """
+    bundles = _bundles(widths, _TABLE_CELLS // len(nodes))
+    tables = [np.zeros((4, math.prod(bundle.values()) * len(nodes))) for bundle in bundles]
+    squares = np.zeros(widths[0] * len(nodes))
     for sign, weight, bins, margins in blocks:
-        reached = _reached(tests, bins)
-        for number, node in enumerate(nodes):
-            own_bins, own_margins = bins, margins
-            if tests:
-                rows = np.flatnonzero(reached[node])
-                own_bins, own_margins = bins.take(rows, axis=1), margins.take(rows)
-            if is_first_tree:
-                residuals = np.full(len(own_margins), sign)
-            else:
-                residuals = 4 * sign / (1 + np.exp(2 * sign * own_margins))
-            squares = residuals * residuals
-            for bundle, table in zip(bundles, tables):
-                cells, sums = _joint_bins(bundle, own_bins), table[:, number]
-                counts = np.bincount(cells, minlength=len(table))
-                sums[:, WEIGHT] += weight * counts
-                sums[:, RESIDUALS] += weight * np.bincount(cells, residuals, len(table))
-                sums[:, SQUARES] += weight * np.bincount(cells, squares, len(table))
-                sums[:, ROWS] += counts
+        owners = np.zeros(len(margins), np.uint16)
+        if tests:
+            reached = _reached(tests, bins)
+            own_rows = [np.flatnonzero(reached[node]) for node in nodes]
+            owners = np.repeat(np.arange(len(nodes), dtype=np.uint16), list(map(len, own_rows)))
+            rows = np.concatenate(own_rows)
+            bins, margins = bins.take(rows, axis=1), margins.take(rows)
+        *_, margins = add_trees(newer, (sign, weight, bins, margins))
+        residuals = _residuals(sign, margins, is_first_tree)
+        squares += weight * np.bincount(_cells({0: widths[0]}, bins, owners, len(squares)), residuals**2, len(squares))
+        for bundle, sums in zip(bundles, tables):
+            size = sums.shape[1]
+            cells = _cells(bundle, bins, owners, size)
+            counts = np.bincount(cells, minlength=size).astype(float)
+            sums[WEIGHT] += weight * counts
+            sums[RESIDUALS] += weight * np.bincount(cells, residuals, size)
+            sums[ROWS] += counts
     by_feature = {}
     for bundle, table in zip(bundles, tables):
         for feature, width in bundle.items():
-            joint = table.reshape(width, -1, len(nodes), 4)
-            by_feature[feature], table = joint.sum(axis=1), joint.sum(axis=0)
-    yield np.concatenate([by_feature[feature] for feature in range(len(widths))]).swapaxes(0, 1)
+            joint = table.reshape(4, len(nodes), width, -1)
+            by_feature[feature], table = joint.sum(axis=3), joint.sum(axis=2)
+    by_feature[0][SQUARES] = squares.reshape(len(nodes), -1)
+    yield np.concatenate([by_feature[feature] for feature in range(len(widths))], axis=2).transpose(1, 2, 0)
 
 
-def _bundles(widths: Sequence[int]) -> list[dict[int, int]]:
+def _bundles(widths: Sequence[int], joint_bins: int) -> list[dict[int, int]]:
     """Groups of features, with their widths, that have so few combinations of bins that one count serves them all."""
     bundles: list[dict[int, int]] = []
     for feature, width in sorted(enumerate(widths), key=lambda entry: -entry[1]):
         for bundle in bundles:
-            if math.prod(bundle.values()) * width <= _JOINT_BINS:
+            if math.prod(bundle.values()) * width <= joint_bins:
                 bundle[feature] = width
                 break
         else:
@@ -148,9 +191,10 @@ def _bundles(widths: Sequence[int]) -> list[dict[int, int]]:
     return bundles
 
 
-def _joint_bins(bundle: dict[int, int], bins: np.ndarray) -> np.ndarray:
-    first, *others = bundle
-    cells = bins[first]
-    for feature in others:
-        cells = cells * np.uint16(bundle[feature]) + bins[feature]
+def _cells(bundle: dict[int, int], bins: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    """Each row's place in a table of ``size`` cells, by the node that owns it and then by its bins."""
+    cells = owners.astype(np.min_scalar_type(size))
+    for feature, width in bundle.items():
+        cells *= width
+        cells += bins[feature]
     return cells.astype(np.intp)

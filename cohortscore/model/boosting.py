@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscore.model import binned_rows
-from cohortscore.model.binned_rows import RESIDUALS, ROWS, SQUARES, WEIGHT, Tests, Tree
+from cohortscore.model.binned_rows import RESIDUALS, ROWS, SQUARES, WEIGHT, Block, Tests, Tree
 from cohortscore.model.encoding import Encoding
 from cohortscore.model.learners import BoostedTrees, Learner
 from cohortscore.session import Limit
@@ -42,9 +42,14 @@ _MAX_DEPTH, _MAX_BINS_PER_LEVEL = 8, 2**21
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 4_000_000
 _RESULTS_PER_MERGE = 32
-_TREES_PER_LINEAGE = 10
 _THRESHOLD_SAMPLE_ROWS = 10_000
 
+# Caching the blocks anew costs more than sending the rows that a pass counts down a tree or two.
+_TREES_PER_UPDATE = 3
+
+# The JVM holds a block as bytes either way. At a serialised level it would also decompress them in every pass.
+_CACHE = StorageLevel.MEMORY_AND_DISK_DESER
+
 # Sums that differ by less than this share count as equal, so the order of adding does not shape a tree.
 _ROUNDING = 1e-10
 
@@ -74,19 +79,25 @@ def fit_on_bins(estimator: GBTClassifier, examples: DataFrame, encoding: Encodin
     estimator = estimator.copy()
     thresholds = _thresholds(rows, len(encoding.medians), size, estimator)
     splits = _Splits(thresholds, [len(known) for known in encoding.categories.values()])
-    fresh = _blocks(rows, splits, size)
-    grown, trees, cached = [], [], [fresh.persist(StorageLevel.MEMORY_AND_DISK)]
+    grown, trees, cached = [], [], [_blocks(rows, splits, size).persist(_CACHE)]
+    stride = _TREES_PER_UPDATE * max(1, math.isqrt(estimator.getMaxIter() // _TREES_PER_UPDATE))
     try:
         for number in range(estimator.getMaxIter()):
-            count = partial(_histograms, cached[-1], splits.widths, number == 0)
+            added = number - number % _TREES_PER_UPDATE
+            if 0 < added == number:
+                # Taking each stride again in one step shortens the chain of steps that every task carries.
+                blocks, missing = (cached[-1], _TREES_PER_UPDATE) if added % stride else (cached[0], stride)
+                cached.append(blocks.map(partial(binned_rows.add_trees, trees[-missing:])).persist(_CACHE))
+            count = partial(_histograms, cached[-1], splits.widths, trees[added:], number == 0)
             draws = _drawn_slots(spark, splits.slots, estimator, number)
             grown.append(_grow(count, splits, draws, estimator))
             trees.append(grown[-1].outputs(estimator.getStepSize() if number else 1.0))
-            if len(cached) > 2:
-                cached.pop(1).unpersist()
-            # Starting over now and then bounds the chain of steps that a lost executor has to repeat.
-            blocks, missing = (cached[-1], trees[-1:]) if len(trees) % _TREES_PER_LINEAGE else (fresh, trees[:])
-            cached.append(blocks.map(partial(binned_rows.add_trees, missing)).persist(StorageLevel.MEMORY_AND_DISK))
+            # Only the newest blocks stay, and those that the current stride began with.
+            while len(cached) > (2 if added % stride else 1):
+                cached.pop(-2).unpersist()
+        squares = _total(cached[0], partial(binned_rows.sum_leaf_squares, trees))
+        for sums, total in zip((tree.sums[leaf] for tree in grown for leaf in tree.leaves), squares, strict=True):
+            sums[SQUARES] = total
     finally:
         for blocks in cached:
             blocks.unpersist()
@@ -153,9 +164,14 @@ def _blocks(rows: DataFrame, splits: _Splits, size: int) -> RDD:
     return pieces.repartition(tasks).rdd.mapPartitions(partial(binned_rows.gather_blocks, splits.widths))
 
 
-def _histograms(blocks: RDD, widths: list[int], is_first_tree: bool, tests: Tests, nodes: list[int]) -> np.ndarray:
+def _histograms(
+    blocks: RDD, widths: list[int], newer: list[Tree], is_first_tree: bool, tests: Tests, nodes: list[int]
+) -> np.ndarray:
+    return _total(blocks, partial(binned_rows.sum_residuals, widths, newer, tests, nodes, is_first_tree))
+
+
+def _total(blocks: RDD, count: Callable[[Iterable[Block]], Iterator[np.ndarray]]) -> np.ndarray:
     levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), _RESULTS_PER_MERGE)))
-    count = partial(binned_rows.sum_residuals, widths, tests, nodes, is_first_tree)
     return blocks.mapPartitions(count).treeReduce(np.add, levels)
 
 
@@ -220,9 +236,12 @@ class _Grown:
     tests: Tests = field(default_factory=dict)
     splits: dict[int, tuple[float, tuple]] = field(default_factory=dict)
 
+    @property
+    def leaves(self) -> list[int]:
+        return [node for node in self.sums if node not in self.tests]
+
     def outputs(self, weight: float) -> Tree:
-        leaves = (node for node in self.sums if node not in self.tests)
-        return self.tests, {node: weight * float(_mean(self.sums[node])) for node in leaves}
+        return self.tests, {node: weight * float(_mean(self.sums[node])) for node in self.leaves}
 
     def saved_nodes(self) -> Iterator[tuple]:
         """The nodes as MLlib saves them, numbered depth first."""

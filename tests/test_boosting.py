@@ -3,12 +3,14 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from cohortscore.model.binned_rows import add_trees
 from cohortscore.model.importance import split_importance, tree_nodes
 from cohortscore.model.learners import BoostedTrees
-from cohortscore.model.propensity import PropensityModel, train_model
+from cohortscore.model.propensity import PropensityModel, classifier_path, train_model
 from cohortscore.model.validation import boosting_curve
 from cohortscore.schema import DATASET, SCORE, TARGET
 from tests.comparison import assert_same_rows
@@ -97,3 +99,28 @@ def test_trees_fitted_on_bins_have_the_same_nodes_and_importances(spark, by_rows
     assert_same_rows(split_importance(spark, found), split_importance(spark, expected).collect())
     gains = [list(model.classifier.featureImportances) for model in (by_bins, by_rows)]
     assert gains[0] == pytest.approx(gains[1], abs=1e-10)
+
+
+def test_trees_fitted_on_bins_are_saved_with_the_same_sums_in_every_node(spark, by_rows, by_bins, tmp_path):
+    def node_sums(model, path):
+        model.save(spark, path)
+        nodes = spark.read.parquet(f"{classifier_path(path)}/data").select("treeID", "nodeData.*")
+        return nodes.selectExpr("treeID", "id", *(f"impurityStats[{n}] / rawCount" for n in range(3)))
+
+    assert_same_rows(node_sums(by_bins, f"{tmp_path}/bins"), node_sums(by_rows, f"{tmp_path}/rows").collect())
+
+
+def test_blocks_are_cached_ready_to_read_and_get_each_tree_twice_at_most(large, monkeypatch):
+    plain_map, steps, held = RDD.map, [], []
+
+    def watched_map(blocks, function, *more):
+        if getattr(function, "func", None) is add_trees:
+            steps.append((blocks, blocks.getStorageLevel().deserialized, len(function.args[0])))
+            held.append(len({source.id() for source, *_ in steps if source.is_cached}))
+        return plain_map(blocks, function, *more)
+
+    monkeypatch.setattr(RDD, "map", watched_map)
+    train_model(noisy_cohort(large), replace(LEARNER, trees=30, max_depth=1))
+    sources, ready, added = zip(*steps)
+    assert all(ready) and len(steps) <= 30 / 3 and sum(added) <= 2 * 30
+    assert max(held) == 2 and not any(source.is_cached for source in sources)
