@@ -25,6 +25,9 @@ VECTOR = "_features"
 MAX_CATEGORIES = Limit("spark.cohortscore.maxCategories", 100_000)
 MAX_CATEGORY_BYTES = Limit("spark.cohortscore.maxCategoryBytes", 64 * 1024 * 1024)
 
+# Up to this many indicators, writing out all the zeros costs less than searching a sparse vector at every node.
+_MAX_DENSE_INDICATORS = 256
+
 
 class Slot(NamedTuple):
     """One position of the input vector."""
@@ -82,10 +85,7 @@ class Encoding:
         require_columns(cohort, self.features.names, "the cohort")
         rows, parts = cohort, []
         if self.medians:
-            # One array for all the numbers keeps the generated code small however wide the cohort is.
-            numbers = F.array(*(column(name).cast("double") for name in self.medians))
-            filled = F.zip_with(numbers, constant_array(self.medians.values(), "double"), _filled_number)
-            rows = rows.withColumn("_numbers", array_to_vector(filled))
+            rows = rows.withColumn("_numbers", array_to_vector(self._filled_numbers()))
             rows = rows.withMetadata("_numbers", {"ml_attr": {"num_attrs": len(self.medians)}})
             parts.append("_numbers")
         if self.categories:
@@ -99,6 +99,25 @@ class Encoding:
         assembled = VectorAssembler(inputCols=parts, outputCol=VECTOR).transform(rows)
         return assembled.select(*map(column, cohort.columns), VECTOR)
 
+    def transform_for_scoring(self, cohort: DataFrame) -> DataFrame:
+        """``transform`` without the metadata that only fitting needs. A short vector is built dense, in one step."""
+        if sum(map(len, self.categories.values())) > _MAX_DENSE_INDICATORS:
+            return self.transform(cohort)
+        require_columns(cohort, self.features.names, "the cohort")
+        slots = F.concat(self._filled_numbers(), *map(self._indicators, self.categories))
+        return cohort.withColumn(VECTOR, array_to_vector(slots))
+
+    def _filled_numbers(self) -> Column:
+        """One array for all the numbers, which keeps the generated code small however wide the cohort is."""
+        numbers = F.array(*(column(name).cast("double") for name in self.medians)).cast("array<double>")
+        return F.zip_with(numbers, constant_array(self.medians.values(), "double"), _filled_number)
+
+    def _indicators(self, name: str) -> Column:
+        """A window on a lone 1 among zeros, moved so that the 1 is at the row's category, or just outside."""
+        width = len(self.categories[name])
+        lone_one = constant_array([0] * width + [1] + [0] * width, "double")
+        return F.slice(lone_one, width + 1 - self.category_index(name), width)
+
 
 def nominal(values: int) -> dict:
     """Column metadata that tells MLlib how many values there are, which spares it a scan."""

@@ -50,7 +50,7 @@ class PropensityModel:
 
     def score(self, cohort: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the probability of class 1 to each row. There is no shuffle, and streams work too."""
-        return self.score_encoded(self.encoding.transform(cohort), name).drop(VECTOR)
+        return self.score_encoded(self.encoding.transform_for_scoring(cohort), name).drop(VECTOR)
 
     def score_encoded(self, encoded: DataFrame, name: str = SCORE) -> DataFrame:
         probability = vector_to_array(F.col(_PROBABILITY))[1]

@@ -5,14 +5,17 @@ from dataclasses import replace
 import pytest
 from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from cohortscore.model.binned_rows import add_trees
+from cohortscore.model.encoding import VECTOR, Encoding
 from cohortscore.model.importance import split_importance, tree_nodes
 from cohortscore.model.learners import BoostedTrees
 from cohortscore.model.propensity import PropensityModel, classifier_path, train_model
 from cohortscore.model.validation import boosting_curve
-from cohortscore.schema import DATASET, SCORE, TARGET
+from cohortscore.schema import DATASET, SCORE, TARGET, FeatureSet
 from tests.comparison import assert_same_rows
 
 LEARNER = BoostedTrees(trees=12, learning_rate=0.2, max_depth=3, feature_fraction=0.6, min_leaf_rows=150)
@@ -37,6 +40,10 @@ def refuse_to_fit(*_):
     pytest.fail("a large table was fitted row by row")
 
 
+def refuse_to_assemble(*_):
+    pytest.fail("a sparse vector was assembled for each row")
+
+
 @pytest.fixture(scope="module")
 def large(spark):
     """A session that treats any training set as large."""
@@ -124,3 +131,22 @@ def test_blocks_are_cached_ready_to_read_and_get_each_tree_twice_at_most(large,
     sources, ready, added = zip(*steps)
     assert all(ready) and len(steps) <= 30 / 3 and sum(added) <= 2 * 30
     assert max(held) == 2 and not any(source.is_cached for source in sources)
+
+
+def test_short_vectors_are_scored_dense_and_get_the_very_same_scores(spark, tiny_trees, monkeypatch):
+    model = train_model(noisy_cohort(spark).drop("town"), tiny_trees)
+    odd = {"source": "if(user_id % 7 = 0, 'unseen', source)", "balance": "if(user_id % 5 = 0, double('nan'), balance)"}
+    cohort = noisy_cohort(spark).withColumns({name: F.expr(value) for name, value in odd.items()})
+    expected = model.score_encoded(model.encoding.transform(cohort)).select(SCORE).collect()
+    monkeypatch.setattr(VectorAssembler, "transform", refuse_to_assemble)
+    assert scores_of(model, cohort) == [score for (score,) in expected]
+
+
+@pytest.mark.parametrize("medians, towns", [({"balance": 0.5}, 0), ({}, 1), ({}, 40), ({"balance": 0.5}, 300)])
+def test_scoring_gets_the_inputs_that_fitting_gets_and_long_vectors_stay_sparse(spark, medians, towns):
+    cohort = noisy_cohort(spark).where("user_id < 500").select("balance", "town")
+    categories = {"town": sorted(map(str, range(towns)))} if towns else {}
+    encoding = Encoding(FeatureSet.of(cohort.schema), medians, dict.fromkeys(categories, "0"), categories)
+    found, expected = encoding.transform_for_scoring(cohort).collect(), encoding.transform(cohort).collect()
+    assert [list(row[VECTOR].toArray()) for row in found] == [list(row[VECTOR].toArray()) for row in expected]
+    assert isinstance(found[0][VECTOR], SparseVector) == (towns == 300)
