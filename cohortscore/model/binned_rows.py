@@ -33,41 +33,26 @@ _BLOCK_ROWS = 2**15
 _TABLE_CELLS = 2**13
 
 
-def bin_vectors(
+def bin_rows(
     thresholds: Sequence[np.ndarray], widths: Sequence[int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn unwrapped input vectors into one bin per raw feature. A category's bin is the place of its indicator."""
-    numeric = len(thresholds)
-    slots = [1] * numeric + list(widths[numeric:])
-    owner, place = np.repeat(np.arange(len(slots)), slots), np.concatenate([np.arange(count) for count in slots])
+    """Turn filled numbers and places of categories into one bin per raw feature. A category's bin is its place."""
+    categories = np.array(widths[len(thresholds) :], int)
     for batch in batches:
-        row, slot, value = _nonzero_entries(batch["vector"])
-        numbers = np.zeros((len(widths), len(batch)))
-        numbers[owner[slot], row] = np.where(slot < numeric, value, place[slot])
-        for feature, cuts in enumerate(thresholds):
-            numbers[feature] = np.searchsorted(cuts, numbers[feature])
-        bins, labels = numbers.astype(_bin_type(widths)), batch["label"].to_numpy()
+        numbers, places = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("numbers", "places"))
+        by_feature = [*map(np.searchsorted, thresholds, numbers.T), *np.where(places < categories, places, 0).T]
+        bins, labels = np.array(by_feature, _bin_type(widths)), batch["label"].to_numpy()
         for label, first, rows in zip(*np.unique(labels, return_index=True, return_counts=True)):
             block = 2 * label - 1, batch["weight"][first].as_py(), np.int32(rows), bins[:, labels == label].tobytes()
             yield pa.record_batch([pa.array([part]) for part in block], ["sign", "weight", "rows", "bins"])
 
 
-def _nonzero_entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths, value = vectors.field("values").value_lengths().to_numpy(), vectors.field("values").flatten().to_numpy()
-    row = np.repeat(np.arange(len(vectors)), lengths)
-    slot = np.arange(len(row)) - (np.cumsum(lengths) - lengths)[row]
-    is_sparse = vectors.field("type").to_numpy() == 0
-    slot[is_sparse[row]] = vectors.field("indices").flatten().to_numpy()
-    kept = value != 0
-    return row[kept], slot[kept], value[kept]
-
-
 def _bin_type(widths: Sequence[int]) -> np.dtype:
     return np.min_scalar_type(max(widths) - 1)
 
 
 def gather_blocks(widths: Sequence[int], pieces: Iterable[tuple]) -> Iterator[Block]:
-    """Merge what ``bin_vectors`` made into blocks of bounded size, with margins of zero."""
+    """Merge what ``bin_rows`` made into blocks of bounded size, with margins of zero."""
     waiting: dict[tuple[float, float], list[np.ndarray]] = {}
 
     def finish(key: tuple[float, float]) -> Block:

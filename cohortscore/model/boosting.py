@@ -21,10 +21,7 @@ from functools import partial
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortscore.model import binned_rows
 from cohortscore.model.binned_rows import RESIDUALS, ROWS, SQUARES, WEIGHT, Block, Tests, Tree
@@ -70,14 +67,15 @@ def suits_bins(spark: SparkSession, learner: Learner, encoding: Encoding, size:
 def fit_on_bins(estimator: GBTClassifier, examples: DataFrame, encoding: Encoding, size: int) -> GBTClassificationModel:
     """``estimator.fit(examples)``, for the ``size`` rows that ``encoding`` was learned from.
 
-    The rows of a class must share one weight, and all the weights must add up to ``size``.
+    The features come as ``Encoding.compact`` makes them. The rows of a class must share one weight,
+    and all the weights must add up to ``size``.
     """
     spark = examples.sparkSession
-    rows = examples.select(estimator.getFeaturesCol(), estimator.getLabelCol(), estimator.getWeightCol())
-    rows = rows.toDF("vector", "label", "weight")
+    rows = examples.select(f"{estimator.getFeaturesCol()}.*", estimator.getLabelCol(), estimator.getWeightCol())
+    rows = rows.toDF("numbers", "places", "label", "weight")
     # Copying hands the settings to MLlib, which refuses those out of range.
     estimator = estimator.copy()
-    thresholds = _thresholds(rows, len(encoding.medians), size, estimator)
+    thresholds = _thresholds(rows.select("numbers", "weight"), len(encoding.medians), size, estimator)
     splits = _Splits(thresholds, [len(known) for known in encoding.categories.values()])
     grown, trees, cached = [], [], [_blocks(rows, splits, size).persist(_CACHE)]
     stride = _TREES_PER_UPDATE * max(1, math.isqrt(estimator.getMaxIter() // _TREES_PER_UPDATE))
@@ -118,8 +116,7 @@ def _thresholds(rows: DataFrame, numeric: int, size: int, estimator: GBTClassifi
     if fraction < 1:
         drawn = rows._jdf.javaRDD().sample(False, fraction, _generator(spark, estimator.getSeed()).nextInt())
         rows = DataFrame(spark._jsparkSession.createDataFrame(drawn, rows._jdf.schema()), spark)
-    sliced = VectorSlicer(inputCol="vector", outputCol="numbers", indices=list(range(numeric))).transform(rows)
-    numbers, weights = map(np.array, zip(*sliced.select(vector_to_array("numbers"), "weight").collect()))
+    numbers, weights = map(np.array, zip(*rows.collect()))
     return [_quantile_cuts(values, weights, fraction * size, bins) for values in numbers.T]
 
 
@@ -159,8 +156,8 @@ def _blocks(rows: DataFrame, splits: _Splits, size: int) -> RDD:
     """The binned rows in few tasks, since each of the many passes pays for starting them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(math.ceil(size / _MIN_ROWS_PER_TASK), cores * math.ceil(size / _MAX_ROWS_PER_TASK / cores))
-    to_bins = partial(binned_rows.bin_vectors, splits.thresholds, splits.widths)
-    pieces = rows.withColumn("vector", F.unwrap_udt("vector")).mapInArrow(to_bins, binned_rows.BLOCK_SCHEMA)
+    to_bins = partial(binned_rows.bin_rows, splits.thresholds, splits.widths)
+    pieces = rows.mapInArrow(to_bins, binned_rows.BLOCK_SCHEMA)
     return pieces.repartition(tasks).rdd.mapPartitions(partial(binned_rows.gather_blocks, splits.widths))
 
 

@@ -107,6 +107,11 @@ class Encoding:
         slots = F.concat(self._filled_numbers(), *map(self._indicators, self.categories))
         return cohort.withColumn(VECTOR, array_to_vector(slots))
 
+    def compact(self, cohort: DataFrame) -> DataFrame:
+        """Add as ``_features`` what the vector is made of: the filled ``numbers`` and the categories' ``places``."""
+        places = F.array(*map(self.category_index, self.categories)).cast("array<int>")
+        return cohort.withColumn(VECTOR, F.struct(self._filled_numbers().alias("numbers"), places.alias("places")))
+
     def _filled_numbers(self) -> Column:
         """One array for all the numbers, which keeps the generated code small however wide the cohort is."""
         numbers = F.array(*(column(name).cast("double") for name in self.medians)).cast("array<double>")

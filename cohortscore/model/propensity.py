@@ -6,6 +6,7 @@ import json
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from threading import Lock
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -123,8 +124,17 @@ class TrainingSet:
             min(math.ceil(self.size / _MIN_ROWS_PER_TASK), _TASKS_OF_A_SMALL_TABLE),
             math.ceil(self.size / _MAX_ROWS_PER_TASK),
         )
-        spread = _dealt_by_content(rows.select(*map(column, [*features.names, *targets])), tasks)
-        self._matrix = checkpoint(self.encoding.transform(spread).select(VECTOR, *map(column, targets)))
+        self._rows = _dealt_by_content(rows.select(*map(column, [*features.names, *targets])), tasks)
+        self._pinned: dict[bool, DataFrame] = {}
+        self._pinning = Lock()
+
+    def _encoded(self, on_bins: bool) -> DataFrame:
+        """The rows in the form that a fit reads, pinned by the first fit that asks. Bins need no vectors."""
+        with self._pinning:
+            if on_bins not in self._pinned:
+                encode = self.encoding.compact if on_bins else self.encoding.transform
+                self._pinned[on_bins] = checkpoint(encode(self._rows).select(VECTOR, *map(column, self._positives)))
+            return self._pinned[on_bins]
 
     def fit(self, learner: Learner, target: str | None = None, balanced: bool = True) -> PropensityModel:
         """Fit one classifier, for the first target unless another is named.
@@ -134,10 +144,11 @@ class TrainingSet:
         """
         target = target or next(iter(self._positives))
         class_sizes = {0: self.size - self._positives[target], 1: self._positives[target]}
-        examples = as_examples(self._matrix, target, class_sizes if balanced else None)
+        on_bins = suits_bins(self._rows.sparkSession, learner, self.encoding, self.size)
+        examples = as_examples(self._encoded(on_bins), target, class_sizes if balanced else None)
         estimator = learner.estimator().setFeaturesCol(VECTOR).setLabelCol(LABEL).setWeightCol(CLASS_WEIGHT)
         estimator.setRawPredictionCol(_MARGIN).setProbabilityCol(_PROBABILITY).setPredictionCol(_CLASS)
-        if suits_bins(examples.sparkSession, learner, self.encoding, self.size):
+        if on_bins:
             return PropensityModel(self.encoding, learner, fit_on_bins(estimator, examples, self.encoding, self.size))
         return PropensityModel(self.encoding, learner, estimator.fit(examples))
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark import RDD
@@ -9,11 +10,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from cohortscore.model import propensity
 from cohortscore.model.binned_rows import add_trees
 from cohortscore.model.encoding import VECTOR, Encoding
 from cohortscore.model.importance import split_importance, tree_nodes
 from cohortscore.model.learners import BoostedTrees
-from cohortscore.model.propensity import PropensityModel, classifier_path, train_model
+from cohortscore.model.propensity import PropensityModel, TrainingSet, classifier_path, fit_together, train_model
 from cohortscore.model.validation import boosting_curve
 from cohortscore.schema import DATASET, SCORE, TARGET, FeatureSet
 from tests.comparison import assert_same_rows
@@ -150,3 +152,12 @@ def test_scoring_gets_the_inputs_that_fitting_gets_and_long_vectors_stay_sparse(
     found, expected = encoding.transform_for_scoring(cohort).collect(), encoding.transform(cohort).collect()
     assert [list(row[VECTOR].toArray()) for row in found] == [list(row[VECTOR].toArray()) for row in expected]
     assert isinstance(found[0][VECTOR], SparseVector) == (towns == 300)
+
+
+def test_fits_on_bins_share_one_pinned_copy_that_holds_no_vectors(large, by_rows, monkeypatch):
+    monkeypatch.setattr(VectorAssembler, "transform", refuse_to_assemble)
+    monkeypatch.setattr(propensity, "checkpoint", pin := Mock(wraps=propensity.checkpoint))
+    training = TrainingSet(noisy_cohort(large), by_rows.features, [TARGET])
+    models = fit_together(large, [lambda: training.fit(LEARNER)] * 2, training.size)
+    expected = pytest.approx(list(by_rows.classifier.featureImportances), abs=1e-10)
+    assert [list(model.classifier.featureImportances) for model in models] == [expected] * 2 and pin.call_count == 1
