serving_skew_audit: derive served features from the final ones

Symptom: The audit shuffled 341 MB for 61 MB of logs.
Evidence: The served features were a second timeline of both whole logs, with two steps per row, joined back to the final ones. That timeline and the join wrote 223 MB, although only late rows can make the two differ.
Fix: Take the outstanding rows off the final features, which stay in their partitions, and rebuild only the user-days that have a late payment. No broadcast is asked for, and Spark can split the remaining join on a hot user's day.
Effect: at 1 GB of input CPU 727 -> 516 s, shuffle 3.73 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 3019 -> 1764 s, shuffle 22.84 -> 9.42 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 7.07 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1242 -> 1040 MB; with hot keys, at 1 GB of input CPU 790 -> 496 s, shuffle 3.28 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -1,4 +1,8 @@
-"""How the features that nightly scoring saw differ from those that training later rebuilds from complete logs."""
+"""How the features that nightly scoring saw differ from those that training later rebuilds from complete logs.
+
+The features are built once, from the complete logs. The served values follow from them by taking out
+the rows that had not arrived yet, so a second timeline of the whole logs is never shuffled.
+"""
 
 from __future__ import annotations
 
@@ -16,19 +20,22 @@ from cohortscore.schema import COHORT_DATE, COHORT_KEY, USER_ID
 # A day is scored this long after it ends.
 SCORING_DELAY = timedelta(hours=2)
 
+_EXACT = "decimal(30,2)"
+
+# The features that depend on the cohort day's own payments alone.
+_ON_DAY = ("recharge_amount_on_day", "recharge_count_on_day", "wallet_balance_after_recharge", "has_used_coupon_on_day")
+
 
 def serving_skew(recharges: DataFrame, app_events: DataFrame, delay: timedelta = SCORING_DELAY) -> DataFrame:
     """Per cohort day and feature: the users served and missed, and how often and how far their values differ."""
     final = log_features.activity_features(recharges, app_events)
     names = [name for name in final.columns if name not in COHORT_KEY]
 
-    def values(features: DataFrame, alias: str) -> DataFrame:
-        return features.select(
-            *COHORT_KEY, F.array(*(F.col(name).cast("decimal(30,2)") for name in names)).alias(alias)
-        )
+    def values(prefix: str) -> Column:
+        return F.array(*(F.col(prefix + name).cast(_EXACT) for name in names))
 
-    as_served = values(_served(recharges, app_events, delay), "_served")
-    both = values(final, "_final").join(as_served, list(COHORT_KEY), "left")
+    as_served = F.when(F.col("_was_served"), values("_served_")).alias("_served")
+    both = _served(final, recharges, app_events, delay).select(COHORT_DATE, values("").alias("_final"), as_served)
     compared = both.select(COHORT_DATE, "_served", F.posexplode("_final").alias("_number", "_value"))
     was_served, served = F.isnotnull("_served"), F.col("_served")[F.col("_number")]
     return compared.groupBy(COHORT_DATE, F.lit(names)[F.col("_number")].alias("feature")).agg(
@@ -39,52 +46,92 @@ def serving_skew(recharges: DataFrame, app_events: DataFrame, delay: timedelta =
     )
 
 
-def _served(recharges: DataFrame, app_events: DataFrame, delay: timedelta) -> DataFrame:
-    """The features of every cohort row from only the log rows that had arrived when its day was scored.
+def _served(final: DataFrame, recharges: DataFrame, app_events: DataFrame, delay: timedelta) -> DataFrame:
+    """The ``final`` rows with ``_was_served``, and each feature as it stood at scoring in ``_served_<name>``."""
+    # The final rows are partitioned by user already, and stay in place if the corrections are too.
+    corrections = _corrections(recharges, app_events, delay).repartition(USER_ID)
+    timeline = final.withColumn("_is_member", F.lit(True)).unionByName(corrections, allowMissingColumns=True)
+    history = so_far(Window.partitionBy(USER_ID).orderBy(COHORT_DATE, F.asc_nulls_first("_is_member")))
+    day = F.col(COHORT_DATE)
+    outstanding = {
+        "lifetime_recharge_count_before_day": "_paid",
+        "lifetime_recharge_amount_before_day": "_amount",
+        **{f"{name}_last_7d": name for name in log_features.ENGAGEMENT_EVENTS},
+    }
+    running = {
+        **{name: or_zero(F.sum(name).over(history)) for name in (*outstanding.values(), "_promos")},
+        "_last_late_day": F.max(F.when(F.col("_late") > 0, day)).over(history),
+        "_on_day": F.last("_on_day", ignorenulls=True).over(history),
+    }
+    rows = timeline.withColumns(running).where("_is_member")
+
+    none_late, rebuilt = ~F.col("_last_late_day").eqNullSafe(day), F.col("_on_day")
+    served = {
+        **{name: F.when(none_late, F.col(name)).otherwise(rebuilt[name]) for name in _ON_DAY},
+        **{name: F.col(name).cast(_EXACT) - F.col(total) for name, total in outstanding.items()},
+        "has_done_promo_recharge": flag(F.col("_promos") > 0),
+    }
+    was_served = F.isnotnull(USER_ID) & (none_late | rebuilt[COHORT_DATE].eqNullSafe(day))
+    return rows.withColumns({"_was_served": was_served, **{f"_served_{name}": served[name] for name in served}})
+
+
+def _corrections(recharges: DataFrame, app_events: DataFrame, delay: timedelta) -> DataFrame:
+    """What sets the served features apart from the final ones, in at most three rows per user and day.
 
-    Each log row becomes a step in a user's running totals on the first cohort day that it counts
-    for, and an event also a step back on the day that it leaves the look-back window.
+    A log row is ``_known_from`` the first cohort day that is scored after its arrival.
     """
-    known_from, day = (F.col("received_at") - F.lit(delay)).cast("date"), F.col(COHORT_DATE)
+    known_from = (F.col("received_at") - F.lit(delay)).cast("date")
+    late = ~F.coalesce(known_from <= F.col(COHORT_DATE), F.lit(False))
+    paid = payments(recharges).where(F.isnotnull(USER_ID)).withColumns({"_known_from": known_from, "_late": late})
+    payment_steps, event_steps = _payment_steps(paid), _event_steps(app_events.withColumn("_known_from", known_from))
+
+    # A balance or a coupon cannot be subtracted, so a day with a late payment is rebuilt from its other payments.
+    # The days are not read off the daily sums, because Spark would then not split this join on a hot user's day.
+    late_days = payment_steps.where(F.col("_late") > 0).distinct()
+    on_time = log_features.recharge_features(paid.where(~late).join(late_days, list(COHORT_KEY), "left_semi"))
+    return (
+        on_time.select(*COHORT_KEY, F.struct(COHORT_DATE, *_ON_DAY).alias("_on_day"))
+        .unionByName(_daily(payment_steps), allowMissingColumns=True)
+        .unionByName(_daily(event_steps), allowMissingColumns=True)
+    )
 
-    def step(from_day: Column, **changes: Column) -> Column:
-        when = F.greatest(from_day, F.col("_known_from")).alias(COHORT_DATE)
-        return F.struct(when, *(change.alias(name) for name, change in changes.items()))
 
-    paid = payments(recharges).select("recharge_id", *COHORT_KEY, "amount", "is_promo", known_from.alias("_known_from"))
-    payment_steps = F.array(
-        step(day, _paid=F.lit(0), _amount=F.lit(0), _promos=flag(F.col("is_promo"))),
-        step(day + 1, _paid=F.lit(1), _amount=F.col("amount"), _promos=F.lit(0)),
+def _payment_steps(paid: DataFrame) -> DataFrame:
+    """A mark for each payment that was too ``_late`` for its own day, and the steps in three running totals.
+
+    ``_paid`` and ``_amount`` add up to the earlier days' payments that are still outstanding, and
+    ``_promos`` to the promotional payments that are known.
+    """
+    day, known_from, late, promo = map(F.col, (COHORT_DATE, "_known_from", "_late", "is_promo"))
+    overdue = known_from > day + 1
+    return _steps(
+        paid.where(late | promo).select("recharge_id", *COHORT_KEY, "amount", promo, known_from, late),
+        {COHORT_DATE: F.when(late, day), "_late": F.lit(1)},
+        {COHORT_DATE: F.when(overdue, day + 1), "_paid": F.lit(1), "_amount": F.col("amount")},
+        {COHORT_DATE: F.when(overdue, known_from), "_paid": F.lit(-1), "_amount": -F.col("amount")},
+        {COHORT_DATE: F.when(promo, F.greatest(day, known_from)), "_promos": F.lit(1)},
     )
-    event_day = F.col("event_at").cast("date").alias(COHORT_DATE)
-    events = app_events.where(log_features.is_engagement())
-    events = events.select("event_id", USER_ID, event_day, "event_type", known_from.alias("_known_from"))
-    kinds = {
-        f"{name}_last_7d": flag(F.col("event_type") == kind) for name, kind in log_features.ENGAGEMENT_EVENTS.items()
-    }
-    leaving = {name: -counts for name, counts in kinds.items()}
-    event_steps = F.array(step(day + 1, **kinds), step(day + (log_features.LOOKBACK_DAYS + 1), **leaving))
-
-    on_time = log_features.recharge_features(recharges.where(known_from <= F.col("paid_at").cast("date")))
-    timeline = (
-        on_time.select(*COHORT_KEY, F.struct(*on_time.drop(*COHORT_KEY).columns).alias("_on_day"))
-        .unionByName(_daily(paid, payment_steps), allowMissingColumns=True)
-        .unionByName(_daily(events, event_steps), allowMissingColumns=True)
+
+
+def _event_steps(app_events: DataFrame) -> DataFrame:
+    """The steps in the running counts of events that lie in the look-back window but are still outstanding."""
+    day, known_from = F.col(COHORT_DATE), F.col("_known_from")
+    events = app_events.where(log_features.is_engagement()).withColumn(COHORT_DATE, F.col("event_at").cast("date"))
+    kinds = {name: flag(F.col("event_type") == kind) for name, kind in log_features.ENGAGEMENT_EVENTS.items()}
+    known_or_expired = F.least(known_from, day + (log_features.LOOKBACK_DAYS + 1))
+    return _steps(
+        events.where(known_from > day + 1).select("event_id", *COHORT_KEY, "event_type", known_from),
+        {COHORT_DATE: day + 1, **kinds},
+        {COHORT_DATE: known_or_expired, **{name: -counts for name, counts in kinds.items()}},
     )
 
-    def total(name: str) -> Column:
-        return or_zero(F.sum(name).over(so_far(Window.partitionBy(USER_ID).orderBy(COHORT_DATE, "_is_member"))))
 
-    history = {
-        "lifetime_recharge_count_before_day": total("_paid"),
-        "lifetime_recharge_amount_before_day": total("_amount").cast("double"),
-        "has_done_promo_recharge": flag(total("_promos") > 0),
-        **{name: total(name) for name in kinds},
-    }
-    rows = timeline.select("*", "_on_day.*", F.isnotnull("_on_day").alias("_is_member"))
-    return rows.withColumns(history).where("_is_member")
+def _steps(log: DataFrame, *steps: dict[str, Column]) -> DataFrame:
+    """One row for each distinct log row and each of ``steps`` whose day is not null. What a step omits is 0."""
+    names = dict.fromkeys(name for step in steps for name in step)
+    filled = (F.struct(*(step.get(name, F.lit(0)).alias(name) for name in names)) for step in steps)
+    return log.distinct().select(USER_ID, F.inline(F.array(*filled))).where(F.isnotnull(COHORT_DATE))
 
 
-def _daily(log: DataFrame, steps: Column) -> DataFrame:
-    changes = log.distinct().select(USER_ID, F.inline(steps))
-    return changes.groupBy(*COHORT_KEY).agg(*(F.sum(name).alias(name) for name in changes.drop(*COHORT_KEY).columns))
+def _daily(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(*COHORT_KEY).agg(*(F.sum(name).alias(name) for name in steps.drop(*COHORT_KEY).columns))

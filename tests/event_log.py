@@ -31,6 +31,14 @@ def logged(spark: SparkSession, folder: Path, step: Callable) -> tuple[object, l
     return result, [json.loads(line) for line in (folder / "events").read_bytes().splitlines()]
 
 
+def task_metrics(events: list[dict], description: str) -> list[dict]:
+    """The metrics of every task of the jobs with this description."""
+    jobs = (event for event in events if event["Event"] == "SparkListenerJobStart")
+    own = (job for job in jobs if job["Properties"].get("spark.job.description") == description)
+    stages = {stage for job in own for stage in job["Stage IDs"]}
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event and event["Stage ID"] in stages]
+
+
 def joined_rows(events: list[dict], description: str) -> Counter[str]:
     """For each column name, the rows made by all joins that test it, in the executions with this description."""
     own = {event["executionId"] for event in events if event.get("description") == description}
