license_scan: split texts into words more cheaply

Symptom: The licence scan took 437 CPU seconds per GB of documents, about half in each of its two passes.
Evidence: Timing the expressions one by one put most of it in making the words: translate looks up every character in a map, and the word pattern tests each one against a chain of ranges.
Fix: Split on a listed set of separators, and use lower where the templates are ASCII, with the Kelvin sign kept from turning into a k. Templates with other letters still use translate, so the matches stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 529 -> 155 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4147 -> 640 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.09 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 247 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -27,6 +27,9 @@ from cohortscore.llm.corpus import once, text_of
 # A word is a run of digits, lower-case ASCII letters and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# What lies between words. Java looks listed characters up in a table, which is much faster than its chained ranges.
+_SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not re.match(WORD, chr(code))) + "]+"
+
 # How many words a key phrase may lie outside the place where the template is expected.
 _DRIFT = 4
 _MOST_INDEXED_WORDS = 8
@@ -139,11 +142,24 @@ def scan_licenses(
         matches = F.filter(checked, lambda match: match["score"] >= min_score)
         return F.struct(F.size(words).cast("long").alias("n_words"), matches.alias("matches"))
 
-    return docs.select(column(id_col).alias("doc_id"), F.inline(F.array(once(_words(text_col), scan))))
+    scanned = once(_words(text_col, _vocabulary(templates)), scan)
+    return docs.select(column(id_col).alias("doc_id"), F.inline(F.array(scanned)))
+
+
+def _vocabulary(templates: Sequence[Template]) -> list[str]:
+    texts = (text for template in templates for text in (template.text, *template.key_phrases))
+    return sorted({word for text in texts for word in _split(text)})
 
 
-def _words(text_col: str) -> Column:
-    return F.regexp_extract_all(F.translate(text_of(text_col), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+def _words(text_col: str, vocabulary: Sequence[str]) -> Column:
+    """A text's words. One equals a word of ``vocabulary`` if they differ at most in the case of ASCII letters."""
+    text = text_of(text_col)
+    if all(word.isascii() for word in vocabulary):
+        # ``lower`` is far cheaper, and the Kelvin sign is the only other letter that it turns into plain ASCII.
+        folded = F.lower(F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}")))
+    else:
+        folded = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.array_remove(F.split(folded, _SEPARATORS), "")
 
 
 def _constant(value: object, data_type: str) -> Column:
@@ -152,8 +168,8 @@ def _constant(value: object, data_type: str) -> Column:
 
 def _inverse_frequencies(docs: DataFrame, text_col: str, templates: Sequence[Template]) -> dict[str, float]:
     """The IDF over all documents of each template word. The empty word stands for the document itself."""
-    vocabulary = sorted({word for template in templates for word in _split(template.text)})
-    present = F.array_distinct(F.filter(_words(text_col), lambda word: word.isin(vocabulary)))
+    vocabulary = _vocabulary(templates)
+    present = F.array_distinct(F.filter(_words(text_col, vocabulary), lambda word: word.isin(vocabulary)))
     counts = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
     return {word: math.log((counts.get("", 0) + 2) / (counts.get(word, 0) + 1)) for word in vocabulary}
 

@@ -4,6 +4,7 @@ import pytest
 
 from cohortscore.llm.licenses import STANDARD_TEMPLATES, Template, scan_licenses
 from cohortscore.llm.queries import license_scan
+from tests.event_log import logged
 from tests.llm.brute_force import named_licenses
 from tests.llm.corpora import Prose, bag, documents, runs_python, with_odd_rows
 
@@ -40,6 +41,33 @@ def test_a_reworded_notice_matches_only_with_its_key_phrases(spark):
     assert reversed_in_meaning == []
 
 
+def test_every_character_either_parts_words_or_belongs_to_one(spark):
+    characters = [chr(code) for code in range(0x20000) if not 0xD800 <= code <= 0xDFFF]
+    texts = [f"{mark}a{mark}b{mark}" for mark in characters[:256]] + ["x".join(characters), " ".join(characters)]
+    rows = with_odd_rows(texts)
+    counts = scan_licenses(documents(spark, rows)).select("doc_id", "n_words")
+    assert bag(counts) == bag((doc_id, named_licenses(text)[0]) for doc_id, text in rows)
+
+
+@pytest.mark.parametrize(
+    ("template", "same", "others"),
+    [
+        (Template("plain", "keep it"), "KEEP IT É", ["\N{KELVIN SIGN}eep it", "keep İt", "keep ıt"]),
+        (Template("accented", "École libre"), "ÉCOLE LIBRE", ["école libre"]),
+        (Template("accented phrase", "keep it", ("É",)), "KEEP IT É", ["keep it é"]),
+    ],
+)
+def test_only_ascii_letters_match_in_either_case(spark, template, same, others):
+    found, *not_found = matches_of(spark, [same, *others], templates=[template])
+    assert len(found) == 1 and not any(not_found)
+
+
+def test_ascii_templates_need_no_letter_by_letter_translation(spark, tmp_path):
+    _, events = logged(spark, tmp_path, lambda: scan_licenses(spark.range(3), id_col="id", text_col="id").collect())
+    plans = "".join(event["physicalPlanDescription"] for event in events if event.get("description") == tmp_path.name)
+    assert "split(" in plans and "translate(" not in plans
+
+
 def test_an_empty_table_and_a_one_word_template(spark):
     assert matches_of(spark, []) == []
     with pytest.raises(ValueError, match="two words"):
