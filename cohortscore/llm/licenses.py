license_scan: read and split each text once

Symptom: With cheaper splitting the scan still took 193 CPU seconds per GB.
Evidence: Counting the template words took 45 s of JVM CPU and matching 51 s, and each of them read and split every text.
Fix: Split once and store a small outline per document: its word count, the template words it holds and, if it has all key-phrase words of some template, their places. The counts, the rare-word index and the key-phrase test work on the outlines.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 529 -> 155 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4147 -> 640 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.09 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 247 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,7 +5,9 @@ template go into an index of ``word -> (template, offset)``. In a second pass ev
 of a document votes for the place where its template would begin. Two votes for one place make a
 candidate, which is scored against the whole template and must show its key phrases.
 
-The index depends on the templates alone and is part of the plan, so no text is ever shuffled.
+Splitting a text into words costs more than either pass, so it is done once, and both passes read a
+stored outline of each document. The index depends on the templates alone and is part of the plan,
+so no text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -16,13 +18,14 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscore.functions.values import column
-from cohortscore.llm.corpus import once, text_of
+from cohortscore.functions.values import column, constant_array
+from cohortscore.llm.corpus import once, stored, text_of
 
 # A word is a run of digits, lower-case ASCII letters and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -133,17 +136,42 @@ def scan_licenses(
 
     A null or empty text has no words and no matches. Null ids and repeated rows are passed through.
     """
-    idf = _inverse_frequencies(docs, text_col, templates)
+    outlines = stored(_outlines(docs, id_col, text_col, templates), "license-outlines")
+    idf = _inverse_frequencies(outlines, templates)
     index = _rare_word_index(templates, idf)
     wordings = _constant([_wording(template, idf) for template in templates], _TEMPLATE_TYPE)
 
     def scan(words: Column) -> Column:
         checked = F.transform(_candidates(words, index), lambda place: _verified(words, place, wordings))
-        matches = F.filter(checked, lambda match: match["score"] >= min_score)
-        return F.struct(F.size(words).cast("long").alias("n_words"), matches.alias("matches"))
+        return F.filter(checked, lambda match: match["score"] >= min_score)
 
-    scanned = once(_words(text_col, _vocabulary(templates)), scan)
-    return docs.select(column(id_col).alias("doc_id"), F.inline(F.array(scanned)))
+    matches = once(F.split("outline", " "), scan)
+    return outlines.select("doc_id", "n_words", F.inline(F.array(F.struct(matches.alias("matches")))))
+
+
+def _outlines(docs: DataFrame, id_col: str, text_col: str, templates: Sequence[Template]) -> DataFrame:
+    """For each row: ``doc_id``, ``n_words``, the template words that are ``present`` and its ``outline``.
+
+    The outline has the template words in their places and a dash for every other word. It is empty
+    if each template has a key-phrase word that the text lacks, because nothing can match then.
+    """
+    vocabulary = _vocabulary(templates)
+    key_words = (_split(" ".join(template.key_phrases or (template.text,))) for template in templates)
+    mandatory = constant_array(key_words, "array<string>")
+
+    def summary(words: Column, present: Column) -> Column:
+        may_match = F.exists(mandatory, lambda due: F.forall(due, lambda word: F.array_contains(present, word)))
+        outline = F.array_join(F.transform(words, lambda word: F.when(word.isin(vocabulary), word).otherwise("-")), " ")
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            present.alias("present"),
+            F.when(may_match, outline).otherwise("").alias("outline"),
+        )
+
+    def summarise(words: Column) -> Column:
+        return once(F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))), partial(summary, words))
+
+    return docs.select(column(id_col).alias("doc_id"), F.inline(F.array(once(_words(text_col, vocabulary), summarise))))
 
 
 def _vocabulary(templates: Sequence[Template]) -> list[str]:
@@ -166,12 +194,11 @@ def _constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _inverse_frequencies(docs: DataFrame, text_col: str, templates: Sequence[Template]) -> dict[str, float]:
+def _inverse_frequencies(outlines: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
     """The IDF over all documents of each template word. The empty word stands for the document itself."""
-    vocabulary = _vocabulary(templates)
-    present = F.array_distinct(F.filter(_words(text_col, vocabulary), lambda word: word.isin(vocabulary)))
-    counts = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
-    return {word: math.log((counts.get("", 0) + 2) / (counts.get(word, 0) + 1)) for word in vocabulary}
+    words = outlines.select(F.explode(F.array_append("present", "")).alias("word"))
+    counts = dict(words.groupBy("word").count().collect())
+    return {word: math.log((counts.get("", 0) + 2) / (counts.get(word, 0) + 1)) for word in _vocabulary(templates)}
 
 
 def _rare_word_index(templates: Sequence[Template], idf: Mapping[str, float]) -> dict[str, list[dict]]:

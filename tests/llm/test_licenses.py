@@ -68,6 +68,24 @@ def test_ascii_templates_need_no_letter_by_letter_translation(spark, tmp_path):
     assert "split(" in plans and "translate(" not in plans
 
 
+def test_the_texts_are_read_once(spark, tmp_path):
+    documents(spark, [(1, "All rights reserved")]).write.parquet(f"{tmp_path}/documents.parquet")
+    (found,), events = logged(spark, tmp_path, lambda: license_scan(spark, str(tmp_path)).collect())
+    plans = [event["physicalPlanDescription"] for event in events if event.get("description") == tmp_path.name]
+    assert found.labels == "all-rights-reserved" and sum("text:string" in plan for plan in plans) == 1
+
+
+def test_other_words_keep_their_places_and_break_key_phrases(spark):
+    template = Template("mine", "you may freely copy this booklet but never sell it", ("never sell", "amen"))
+    texts = [
+        f"kato - ruk {template.text}, amen",
+        f"{template.text}, kato",
+        f"{template.text.replace('sell', 'kato sell')}, amen",
+        f"{template.text}, kato kato kato kato amen",
+    ]
+    assert matches_of(spark, texts, templates=[template], min_score=0) == [[(0, "mine", 2, 1.0, True)], [], [], []]
+
+
 def test_an_empty_table_and_a_one_word_template(spark):
     assert matches_of(spark, []) == []
     with pytest.raises(ValueError, match="two words"):
