@@ -38,15 +38,16 @@ def join_lookup(
     return salted_join(rows, lookup, on, how, size)
 
 
-def prefiltered(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
+def prefiltered(tables: Sequence[DataFrame], keys: DataFrame, cached: bool = False) -> list[DataFrame]:
     """Drop the rows that match none of ``keys`` before any shuffle, if the keys are few enough to broadcast.
 
     Otherwise the tables come back whole, so use this only where those rows would fall away anyway.
+    Keys that are ``cached`` are not pinned. They are measured with their copies, and shuffled only if they fit.
     """
-    keys = checkpoint(keys.distinct())
-    if not fits_broadcast(keys):
+    distinct = keys.distinct() if cached else checkpoint(keys.distinct())
+    if not fits_broadcast(keys if cached else distinct):
         return list(tables)
-    return [table.join(F.broadcast(keys), keys.columns, "left_semi") for table in tables]
+    return [table.join(F.broadcast(distinct), keys.columns, "left_semi") for table in tables]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +47,19 @@ class EngagementStream(MicroBatchJob):
         self.counts = Totals(spark, f"{folder}/counts", user_day, sums, ACTIVITY_DATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.where(is_engagement())
         too_late = F.coalesce(F.col("received_at") > F.col("event_at") + F.lit(self.max_delay), F.lit(False))
-        write_parquet(events.where(too_late), f"{self.too_late_path}/batch={batch_id}")
-
-        timely = events.where(~too_late).withColumn(ACTIVITY_DATE, F.col("event_at").cast("date"))
-        new, days = self.ledger.admit(timely, batch_id)
+        day = F.col("event_at").cast("date").alias(ACTIVITY_DATE)
+        whole_if_late = F.when(too_late, F.struct(*batch.columns)).alias("_late")
+
+        # Every action on a batch reads all columns of its files again, so what is needed of it is kept on local disk.
+        events = batch.where(is_engagement()).select(USER_ID, day, "event_id", "event_type", whole_if_late)
+        events.persist(StorageLevel.DISK_ONLY)
+        try:
+            set_aside = events.where(F.isnotnull("_late")).select("_late.*")
+            write_parquet(set_aside, f"{self.too_late_path}/batch={batch_id}")
+            new, days = self.ledger.admit(events.where(F.isnull("_late")), batch_id, cached=True)
+        finally:
+            events.unpersist()
         self.counts.add(new.groupBy(USER_ID, ACTIVITY_DATE).agg(*engagement_counts()), days, batch_id)
 
     def result(self) -> DataFrame:

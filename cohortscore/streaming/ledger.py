@@ -34,14 +34,17 @@ class Ledger:
         self._day = day_column
         self._key = list(key)
 
-    def admit(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, set[date]]:
-        """Record and return the rows that no earlier batch brought, and the days of the batch."""
+    def admit(self, rows: DataFrame, batch_id: int, cached: bool = False) -> tuple[DataFrame, set[date]]:
+        """Record and return the rows that no earlier batch brought, and the days of the batch.
+
+        ``rows`` is read several times, but the result is pinned. If ``rows`` is ``cached``, its keys need no pinning.
+        """
         if batch_id and batch_id % COMPACT_EVERY == 0:
             self._table.compact()
         days, new = days_in(rows, self._day), rows.select(*self._columns).distinct()
         if self._table.partitions(among={monday_of(day) for day in days}):
-            earlier = self.read(days, new.select(*self._key)).where(F.col(BATCH) < batch_id)
-            new = new.join(earlier, self._key, "left_anti")
+            (stored,) = prefiltered([self.read(days)], rows.select(*self._key), cached)
+            new = new.join(stored.where(F.col(BATCH) < batch_id), self._key, "left_anti")
         new = checkpoint(new.withColumn(BATCH, F.lit(batch_id).cast("long")))
         self._table.append(new.withColumn(_WEEK, F.trunc(self._day, "week")))
         return new, days

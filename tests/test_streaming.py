@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -17,8 +17,8 @@ from cohortscore.queries import streams
 from cohortscore.queries.campaigns import STREAM_CONTACT_ATTRIBUTION_SQL
 from cohortscore.queries.common import OBSERVED_THROUGH
 from cohortscore.queries.models import score_propensity
-from cohortscore.schema import COHORT_KEY, SCORE
-from cohortscore.sources.tables import load_table, table_path
+from cohortscore.schema import APP_EVENTS_SCHEMA, COHORT_KEY, SCORE
+from cohortscore.sources.tables import load_table, small_table, table_path
 from cohortscore.streaming.attribution import ContactAttributionStream
 from cohortscore.streaming.features import CurrentProfileStream, EngagementStream
 from cohortscore.streaming.ledger import Totals
@@ -83,6 +83,40 @@ def test_events_that_came_too_late_are_set_aside_once(spark, interrupted_and_res
     assert_matches_sql(too_late.drop("batch"), statement, awkward_dir)
 
 
+def test_a_batch_of_events_is_read_once_and_not_kept(spark, awkward_dir, tmp_path, monkeypatch):
+    reads, persisted = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for rows in batches:
+            reads.add(len(rows))
+            yield rows
+
+    events, job = load_table(spark, awkward_dir, "app_events"), EngagementStream(spark, str(tmp_path))
+    persist = type(events).persist
+    monkeypatch.setattr(type(events), "persist", lambda rows, *level: persisted.append(rows) or persist(rows, *level))
+    for batch_id in range(2):
+        job.apply(events.mapInArrow(counted, events.schema), batch_id)
+    assert reads.value == 2 * events.count()
+    assert not any(rows.storageLevel.useDisk for rows in persisted)
+    assert_matches_sql(job.result(), streams.STREAM_ENGAGEMENT_COUNTS_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("session", ["spark", "spread_out"])
+def test_events_with_nulls_and_repeated_ids_and_an_empty_batch(request, session, tmp_path):
+    # These events are made up for the test.
+    spark, noon = request.getfixturevalue(session), datetime(2026, 1, 5, 12)
+    launch, no_id = (1, 7, noon, "app_launch", None, noon), (None, 7, noon, "session_start", None, noon)
+    late = (2, 7, noon, "app_launch", "kept whole", noon + timedelta(hours=73))
+    no_arrival, reused_id = (3, 7, noon, "notification_click", "", None), (1, 8, noon, "app_launch", None, noon)
+    ignored = [(4, None, *launch[2:]), (5, 7, None, *launch[3:]), (6, 7, noon, None, None, noon)]
+    batches = [[launch, launch, no_id, no_id, late, late, no_arrival, *ignored], [], [late], [launch, no_id, reused_id]]
+    job = EngagementStream(spark, str(tmp_path))
+    for batch_id, rows in enumerate(batches):
+        job.apply(small_table(spark, rows, APP_EVENTS_SCHEMA), batch_id)
+    assert_same_rows(job.result(), [(7, noon.date(), 2, 1, 1)])
+    assert_same_rows(spark.read.parquet(job.too_late_path), [(*late, 0), (*late, 0), (*late, 2)])
+
+
 def test_the_stored_profiles_are_current_after_a_one_row_batch(spark, awkward_dir, tmp_path):
     landing = land_in_halves(awkward_dir, "user_profiles", tmp_path / "landing")
     job = CurrentProfileStream(spark, str(tmp_path), load_table(spark, awkward_dir, "campaigns"), bucket_rows=40)
